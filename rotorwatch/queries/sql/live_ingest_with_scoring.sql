@@ -1,0 +1,10 @@
+SELECT turbine_id, ts, proba, false AS is_new FROM stored_predictions
+UNION ALL
+SELECT turbine_id, ts, proba, true
+FROM merged_scores
+ANTI JOIN stored_predictions USING (turbine_id, ts)
+LEFT JOIN (
+    SELECT turbine_id, max(ts) AS end_ts FROM merged_records WHERE sensor = 'logger_time' GROUP BY ALL
+) USING (turbine_id)
+LEFT JOIN prediction_marks USING (turbine_id)
+WHERE ts <= greatest(scored_until, end_ts)
