@@ -1,10 +1,17 @@
+-- Scoring reaches a turbine's last pending reading, and every reading before that is caught up.
 SELECT turbine_id, ts, proba, false AS is_new FROM stored_predictions
 UNION ALL
 SELECT turbine_id, ts, proba, true
 FROM merged_scores
 ANTI JOIN stored_predictions USING (turbine_id, ts)
 LEFT JOIN (
-    SELECT turbine_id, max(ts) AS end_ts FROM merged_records WHERE sensor = 'logger_time' GROUP BY ALL
+    SELECT turbine_id, max(ts) AS end_ts
+    FROM merged_records
+    WHERE sensor = 'logger_time' AND ts > TIMESTAMP '2000-01-01'
+    GROUP BY ALL
 ) USING (turbine_id)
 LEFT JOIN prediction_marks USING (turbine_id)
-WHERE ts <= greatest(scored_until, end_ts)
+QUALIFY ts <= greatest(
+    scored_until,
+    max(ts) FILTER (ts BETWEEN TIMESTAMP '2000-01-01' AND end_ts) OVER (PARTITION BY turbine_id)
+)

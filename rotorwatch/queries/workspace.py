@@ -2,9 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+from rotorwatch.jobs import upkeep
 from rotorwatch.session import work_folder
 from rotorwatch.sources.fleet import Fleet
-from rotorwatch.sources.store import PredictionTable, SensorStore
 
 
 class Workspace:
@@ -23,8 +23,8 @@ class Workspace:
 
     def copy_store(self, fleet: Fleet) -> None:
         """Start from a writable copy of the fleet's sensor store."""
-        SensorStore(self.spark, self.store).replace(fleet.records())
+        upkeep.copy_store(self.spark, fleet.store_path, self.store)
 
     def copy_predictions(self, fleet: Fleet) -> None:
         """Start from a writable copy of the fleet's predictions."""
-        PredictionTable(self.spark, self.predictions).replace(fleet.predictions())
+        upkeep.copy_predictions(self.spark, fleet.predictions_path, self.predictions)

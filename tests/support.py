@@ -1,13 +1,20 @@
 """Helpers that the tests share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from rotorwatch.schema import FEATURES
+from rotorwatch.sources.folders import Folder
+
 TABLES = (
     "scada_files",
     "scada_raw",
@@ -62,3 +69,32 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
 
 def _kind(arrow_type: pa.DataType) -> str:
     return f"list<{arrow_type.value_type}>" if pa.types.is_list(arrow_type) else str(arrow_type)
+
+
+def scada_line(line_id: int, date_time: str | None, wind: float | None = 1.0, **others) -> tuple:
+    """A raw telemetry line of turbine 1 whose other cells are unremarkable unless given."""
+    cells = {"turbine_id": 1, "date_time": date_time, "logger_time": 1, "error_code": 0}
+    cells |= dict.fromkeys(FEATURES, 1.0) | {FEATURES[0]: wind, "control_mode": "auto"}
+    return (line_id, *(cells | others).values())
+
+
+def roc_auc(proba: np.ndarray, faulty: np.ndarray, normal: np.ndarray) -> float:
+    """ROC AUC by comparing all pairs; each row counts `faulty` and `normal` times."""
+    wins = (np.sign(proba[faulty > 0, None] - proba[None, normal > 0]) + 1) / 2
+    return faulty[faulty > 0] @ wins @ normal[normal > 0] / faulty.sum() / normal.sum()
+
+
+@contextmanager
+def crash_before_commit(path: Path) -> Iterator[None]:
+    """Make the body fail when its next write below `path` has its files ready, but is not visible."""
+    adding = Folder.adding
+
+    @contextmanager
+    def failing(folder: Folder, name: str) -> Iterator[str]:
+        with adding(folder, name) as staging:
+            yield staging
+            if folder.path.startswith(str(path)):
+                raise OSError("simulated crash")
+
+    with patch.object(Folder, "adding", failing), pytest.raises(Exception, match="simulated crash"):
+        yield
