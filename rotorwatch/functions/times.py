@@ -7,6 +7,7 @@ those that fall into a skipped hour. The functions here give the same result in
 
 import re
 from datetime import datetime, timedelta
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,13 +33,13 @@ def parse_time(text: ColumnOrName, pattern: str) -> Column:
 
     Nothing is trimmed and no other format is tried, since guessing would swap days and months.
     """
-    shape = ""
+    shape, groups = "", count(1)
     fields = {"hour": "0", "minute": "0", "second": "0"}
     for piece in re.split("([A-Za-z]+)", pattern):
         if piece in _PATTERN_FIELDS:
             field, digits = _PATTERN_FIELDS[piece]
-            shape += f"(?<{field}>{digits})"
-            fields[field] = f"${{{field}}}"
+            shape += f"({digits})"
+            fields[field] = f"${next(groups)}"
         elif piece.isalpha():
             raise ValueError(f"{piece!r} in the time pattern {pattern!r} is not supported")
         else:
@@ -62,7 +63,8 @@ def time_literal(moment: datetime) -> Column:
 
 def interval(length: timedelta) -> Column:
     """Turn a length of time into a constant that can be added to times."""
-    return F.expr(f"make_dt_interval({length.days}, 0, 0, {length.seconds}.{length.microseconds:06})")
+    seconds = f"{length.seconds}.{length.microseconds:06}"
+    return F.expr(f"make_dt_interval({length.days}, 0, 0, {seconds})")
 
 
 def _epoch() -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.jobs.ingest import merge_delivery
 from rotorwatch.models.loading import load_model
-from rotorwatch.operators.joins import join_per_series
+from rotorwatch.operators.joins import join_lookup, keep_matching
 from rotorwatch.plans.features import (
     feature_columns,
     latest_predictions,
@@ -55,7 +55,7 @@ def score_pending(
 
     backlog = Period(first, last)
     is_pending = F.col("ts").between(F.col("period_start"), F.col("period_end"))
-    records = join_per_series(store.read(backlog), periods, [TURBINE], "ts").where(is_pending)
+    records = join_lookup(store.read(backlog), periods, [TURBINE], "ts").where(is_pending)
     readings = feature_columns(records, model.features)
     if wait_for_features:
         readings = readings.where("all_stored")
@@ -78,15 +78,15 @@ def score_skipped(
     marks = materialize(latest_predictions(scored))
     anchors = store.read_sensors(source_sensors(model.features)[:1])
     skipped = materialize(
-        join_per_series(anchors, marks, [TURBINE], "ts")
+        join_lookup(anchors, marks, [TURBINE], "ts")
         .where(F.col("ts") < F.col("scored_until"))
         .select(READING_KEY)
         .join(scored, READING_KEY, "left_anti")
     )
     days = days_of(skipped)
-    records = store.read(days).join(skipped, READING_KEY, "left_semi")
-    readings = feature_columns(records, model.features)
-    return predictions.read_marking(predictions.insert_if_absent(model.score(readings), during=days))
+    readings = feature_columns(keep_matching(store.read(days), skipped), model.features)
+    load = predictions.insert_if_absent(model.score(readings), during=days)
+    return predictions.read_marking(load)
 
 
 def ingest_and_score(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rotorwatch.models import studies
 from rotorwatch.models.forest import Forest, ForestSettings
 from rotorwatch.models.per_turbine import TurbineForests
-from rotorwatch.operators.joins import join_per_series
+from rotorwatch.operators.joins import join_lookup
 from rotorwatch.operators.rows import later_than, time_slice
 from rotorwatch.plans import examples, faults
 from rotorwatch.schema import FEATURES, MODEL_FEATURES, OPERATING_FEATURES, TURBINE
@@ -17,7 +17,7 @@ from rotorwatch.settings import TRAINING_PERIOD, Period
 from rotorwatch.sources.logs import FAULT_LOG, SCADA_LOG, STATUS_LOG
 
 # Three operating states are far easier to tell apart than faults, so a small forest will do.
-_STATE_FOREST = ForestSettings(trees=20, min_split=10, max_depth=8)
+_STATE_FOREST = ForestSettings(trees=20, min_split=10)
 
 
 def train_model(
@@ -34,14 +34,27 @@ def train_model(
     Returns the training readings with their counts of ticks, scored by the model as reloaded.
     """
     readings, messages = SCADA_LOG.read(spark, scada_path), FAULT_LOG.read(spark, fault_path)
-    counted = materialize(examples.training_readings(readings, messages, period))
     settings = ForestSettings(max_depth=max_depth, seed=seed)
-    forest = Forest.fit(examples.weighted_examples(counted), MODEL_FEATURES, settings, weight="weight")
-    forest.save(spark, model_path)
+    counted = publish_model(readings, messages, model_path, period, settings)
     scored = Forest.load(spark, model_path).score(counted)
     return scored.select("line_id", TURBINE, "ticks", "fault_ticks", "proba")
 
 
+def publish_model(
+    readings: DataFrame,
+    messages: DataFrame,
+    model_path: str,
+    period: Period = TRAINING_PERIOD,
+    settings: ForestSettings = studies.FAULT_FOREST,
+) -> DataFrame:
+    """Fit and publish the fault model, and return the training readings that it was fitted on."""
+    counted = materialize(examples.training_readings(readings, messages, period))
+    weighted = examples.weighted_examples(counted)
+    forest = Forest.fit(weighted, MODEL_FEATURES, settings, weight="weight")
+    forest.save(readings.sparkSession, model_path)
+    return counted
+
+
 def read_examples(spark: SparkSession, scada_path: str, fault_path: str) -> DataFrame:
     """Label the complete readings of the raw log, once, for all the passes of a training run."""
     episodes = faults.episodes(FAULT_LOG.read(spark, fault_path))
@@ -75,7 +88,7 @@ def train_turbine_models(
     forests = TurbineForests.load(spark, model_path)
     scored = forests.score(later_than(labelled, period))
     return (
-        join_per_series(scored, forests.turbines, [TURBINE], "ts", "left")
+        join_lookup(scored, forests.turbines, [TURBINE], "ts", "left")
         .fillna(0, "train_examples")
         .select(TURBINE, "ts", "is_fault", "train_examples", "proba")
     )

@@ -25,11 +25,15 @@ _FEWEST_ROWS_PER_TASK = 5_000
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. No node with fewer than `min_split` examples is split."""
+    """The size of a forest. No node with fewer than `min_split` examples is split.
+
+    Every level of depth costs a pass over the examples. Beyond 8 levels the forest has not been
+    found to do better on held-out readings; `tune_model` checks that for a given fleet.
+    """
 
     trees: int = 100
     min_split: int = 100
-    max_depth: int = 10
+    max_depth: int = 8
     seed: int = 0
 
 

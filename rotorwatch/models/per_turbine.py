@@ -1,13 +1,13 @@
 """A forest of its own for every turbine.
 
 Spark ML fits one model at a time, which is hopeless for thousands of turbines. Here all forests
-grow in one job, inside tasks, and stay a distributed table of nodes. A turbine with more examples
-than one task should hold is dealt into shards that each grow their share of its trees, so every
-example is used and no task grows with the turbine.
+grow in one job, inside tasks, and stay a distributed table of nodes. A busy turbine's trees are
+shared out among several tasks. If it has more examples than a task should hold, these are dealt
+into shards that each feed some of the tasks, so every example is still used.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from rotorwatch import schema
 from rotorwatch.functions.times import slot_number
 from rotorwatch.models.forest import ForestSettings
 from rotorwatch.models.trees import Trees, as_matrix, grow_tree
-from rotorwatch.operators.joins import join_per_series
+from rotorwatch.operators.joins import join_lookup
 from rotorwatch.schema import TURBINE
 from rotorwatch.session import materialize, parallelism
 from rotorwatch.settings import DAY
@@ -26,7 +26,11 @@ from rotorwatch.sources.folders import locate, replacing
 
 # One turbine has far fewer examples than the fleet, so its trees must split smaller nodes.
 TURBINE_FOREST = ForestSettings(min_split=10)
-EXAMPLES_PER_SHARD = 20_000
+
+# About a year of readings at the usual interval.
+EXAMPLES_PER_SHARD = 50_000
+# Examples times trees that one task takes on: a few seconds of work.
+_WORK_PER_TASK = 100_000
 
 # Readings are scored a turbine-week at a time: at most 10,080 rows for one reading a minute.
 _SCORING_SLOT = 7 * DAY
@@ -56,28 +60,31 @@ class TurbineForests:
                 (F.min("is_fault") < F.max("is_fault")).alias("has_model"),
             )
         )
-        shards = F.least(F.ceil(F.col("train_examples") / examples_per_shard), F.lit(settings.trees))
-        trees, min_split, max_depth, seed = asdict(settings).values()
-
-        def grow_shard(rows: pa.Table) -> pa.Table:
-            turbine, shard, stride = (rows[name][0].as_py() for name in (TURBINE, "shard", "shards"))
+        size, most = F.col("train_examples"), F.lit(settings.trees)
+        shards = F.least(F.ceil(size / examples_per_shard), most)
+        tasks = F.least(F.greatest(F.ceil(size * settings.trees / _WORK_PER_TASK), shards), most)
+        shard = F.pmod(F.xxhash64("ts"), shards)
+        trees, min_split, max_depth, seed = astuple(settings)
+
+        def grow_trees(rows: pa.Table) -> pa.Table:
+            turbine, task, stride = (rows[name][0].as_py() for name in (TURBINE, "task", "tasks"))
             rows = rows.sort_by("ts")
             values, labels = as_matrix(rows.select(features).columns), rows["is_fault"].to_numpy()
-            random = np.random.default_rng([abs(seed), abs(turbine), shard])
+            random = np.random.default_rng([abs(seed), abs(turbine), task])
             nodes = [
                 {TURBINE: turbine, "tree_no": tree_no, **node}
-                for tree_no in range(shard, trees, stride)
+                for tree_no in range(task, trees, stride)
                 for node in grow_tree(values, labels, features, min_split, max_depth, random)
             ]
             return pa.Table.from_pylist(nodes)
 
         nodes = (
-            join_per_series(examples, turbines.where("has_model"), [TURBINE], "ts")
-            .select(TURBINE, "ts", *features, "is_fault", shards.alias("shards"))
-            .withColumn("shard", F.pmod(F.xxhash64("ts"), "shards"))
-            .repartition(parallelism(examples.sparkSession), TURBINE, "shard")
-            .groupBy(TURBINE, "shard")
-            .applyInArrow(grow_shard, _NODES)
+            join_lookup(examples, turbines.where("has_model"), [TURBINE], "ts")
+            .withColumn("task", F.explode(F.sequence(shard, tasks - 1, shards)))
+            .select(TURBINE, "task", tasks.alias("tasks"), "ts", *features, "is_fault")
+            .repartition(parallelism(examples.sparkSession), TURBINE, "task")
+            .groupBy(TURBINE, "task")
+            .applyInArrow(grow_trees, _NODES)
         )
         return cls(list(features), turbines, nodes)
 

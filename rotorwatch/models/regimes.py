@@ -1,23 +1,21 @@
 """Operating regimes, such as idle, partial load and full load, found without labels."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.models.scaling import SCALED, standardize
-from rotorwatch.session import materialize, side_by_side
+from rotorwatch.session import materialize
 
 
 def assign_regimes(
-    readings: DataFrame, features: Sequence[str], regimes: int = 4, starts: int = 3, seed: int = 0
+    readings: DataFrame, features: Sequence[str], regimes: int = 4, seed: int = 0
 ) -> DataFrame:
     """Add `regime`, a k-means cluster of the standardized features.
 
-    K-means can settle in a poor optimum, so the best of several `starts` is kept. Regimes are
-    numbered from 0 by their mean of the first feature.
+    Regimes are numbered from 0 by their mean of the first feature.
     """
     readings = materialize(readings)
     if readings.isEmpty():
@@ -25,10 +23,7 @@ def assign_regimes(
 
     points = standardize(readings, features)
     k_means = KMeans(k=regimes, featuresCol=SCALED, predictionCol="_cluster", maxIter=100, tol=1e-3)
-    fits = [partial(k_means.fit, points, {k_means.seed: seed + start}) for start in range(starts)]
-    best = min(side_by_side(readings.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
-
-    clustered = best.transform(points)
+    clustered = k_means.setSeed(seed).fit(points).transform(points)
     means = dict(clustered.groupBy("_cluster").avg(features[0]).collect())
     ranking = F.lit(sorted(means, key=lambda cluster: (means[cluster], cluster)))
     regime = F.array_position(ranking, F.col("_cluster")) - 1

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.models.forest import Forest, ForestSettings
-from rotorwatch.operators.joins import join_per_series
+from rotorwatch.operators.joins import join_lookup
 from rotorwatch.operators.rows import later_than, time_slice
 from rotorwatch.operators.windows import number_rows
 from rotorwatch.plans.monitoring import score_quality
@@ -23,9 +23,9 @@ from rotorwatch.settings import TRAINING_PERIOD, Period
 
 FAULT_FOREST = ForestSettings()
 # Only readings inside episodes teach a diagnosis, so there are few and nodes must be small.
-DIAGNOSIS_FOREST = ForestSettings(trees=50, min_split=4, max_depth=8)
+DIAGNOSIS_FOREST = ForestSettings(trees=50, min_split=4)
 # Elimination fits a forest per feature, and a ranking needs fewer trees than a probability.
-SELECTION_FOREST = ForestSettings(trees=30, max_depth=8)
+SELECTION_FOREST = ForestSettings(trees=30)
 
 
 def holdout_scores(
@@ -43,7 +43,7 @@ def cross_validate(
     turbines = materialize(examples.select(TURBINE).distinct())
     numbered = number_rows(turbines, [], [TURBINE], "turbine_no")
     dealt = numbered.select(TURBINE, F.pmod("turbine_no", F.lit(folds)).cast("int").alias("fold"))
-    examples = join_per_series(examples, materialize(dealt), [TURBINE], "ts")
+    examples = join_lookup(examples, materialize(dealt), [TURBINE], "ts")
 
     def score_fold(fold: int) -> DataFrame:
         forest = Forest.fit(examples.where(F.col("fold") != fold), FEATURES, settings)

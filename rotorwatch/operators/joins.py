@@ -62,14 +62,14 @@ def join_as_of(
         allowMissingColumns=True,
     )
     return (
-        Series.by_quantiles(merged, keys, [time, "_is_row", order])
+        Series.balanced(merged, keys, [time, "_is_row", order])
         .with_columns({name: last_known(name)})
         .where(F.col("_is_row") == 1)
         .drop("_is_row")
     )
 
 
-def join_per_series(
+def join_lookup(
     rows: DataFrame,
     facts: DataFrame,
     keys: Sequence[str],
@@ -88,3 +88,12 @@ def join_per_series(
     repeated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the rows whose key is in `wanted`, a materialized table of evenly spread keys.
+
+    The keys are counted, and if they are few they are broadcast so that `rows` is not shuffled.
+    """
+    is_small = wanted.count() <= BROADCAST_ROWS
+    return rows.join(F.broadcast(wanted) if is_small else wanted, wanted.columns, "left_semi")

@@ -66,7 +66,9 @@ def _keep_one(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]
 ) -> DataFrame:
     values = F.struct(*(column for column in frame.columns if column not in keys))
-    chosen = frame.groupBy(*keys).agg(choose(values, F.struct(*order)).alias("_row"))
+    position = F.struct(*order) if len(order) > 1 else order[0]
+    # This aggregation sorts, which is fastest with the finest key, usually a time, in front.
+    chosen = frame.groupBy(*reversed(keys)).agg(choose(values, position).alias("_row"))
     return chosen.select(*keys, "_row.*").select(frame.columns)
 
 

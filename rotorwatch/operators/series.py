@@ -11,11 +11,10 @@ may hold a third of the fleet's rows. `Series` cuts each series into consecutive
 The result equals the plain window's, wherever the cuts fall.
 """
 
-import math
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,9 +24,10 @@ from rotorwatch.functions import ColumnOrName, as_column
 from rotorwatch.functions.times import to_epoch_micros
 from rotorwatch.session import parallelism
 
-# The number of quantiles follows the cluster's parallelism, within these limits.
+# The number of blocks follows the cluster's parallelism, within these limits.
 _FEWEST_BLOCKS = 32
-_MOST_BLOCKS = 4096
+_MOST_BLOCKS = 8192
+_PROBES_PER_BLOCK = 24
 
 # Beyond this, different whole numbers can share a double.
 _EXACT_IN_DOUBLE = 2**53
@@ -70,8 +70,8 @@ class Running:
 
 def row_index() -> Running:
     """The row's position in its series, from 0."""
-    earlier_rows = _Fold(_SUM.ordered, _SUM.unordered, lambda own, more: _SUM.merge(own, more) - 1)
-    return Running(F.lit(1), earlier_rows, _START, 0)
+    count_less_one = replace(_SUM, merge=lambda own, inherited: _SUM.merge(own, inherited) - 1)
+    return Running(F.lit(1), count_less_one, _START, 0)
 
 
 def running_sum(value: ColumnOrName) -> Running:
@@ -125,37 +125,35 @@ class Series:
     @classmethod
     def by_day(cls, frame: DataFrame, keys: Sequence[str], time: str) -> "Series":
         """Cut at midnight. For one row per tick or second, where the calendar bounds a block."""
+        for key in keys:
+            # Spark infers this filter for the summaries alone. Stated for all rows, it lets both
+            # branches share the shuffles that `frame` comes from.
+            frame = frame.where(F.isnotnull(key))
         return cls(frame.withColumn("_day", F.to_date(time)), keys, [time], ["_day"], F.lit(True))
 
     @classmethod
-    def by_quantiles(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
+    def balanced(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """Cut so that no block holds much more than a task's fair share, whatever the skew.
 
-        One pass over the key and order columns estimates their quantiles. A key that shows up at
-        several quantiles is too heavy for one task and is cut along the first order column. If a
-        single value of that column is heavy too, it is cut along the next one. All other series
-        stay in one piece and need no summary.
+        One pass over the key and order columns probes where the rows lie. A series that is too
+        heavy for one block is cut along the first order column. If a single value of that column
+        is too heavy as well, it is cut along the next one. All other series stay in one piece and
+        need no summary.
         """
-        axes = [F.hash(*keys)] if keys else []
-        axes += [_as_number(frame, column) for column in order]
-        names = [f"_block{number}" for number in range(len(axes))]
         block_count = min(max(2 * parallelism(frame.sparkSession), _FEWEST_BLOCKS), _MOST_BLOCKS)
-        levels = [number / block_count for number in range(block_count + 1)]
-        positions = frame.select(axes).toDF(*names)
-        quantiles = positions.approxQuantile(names, levels, 0.25 / block_count)
-
-        cuts = list(zip(names, axes, quantiles))
-        is_cut = F.lit(True)
-        if keys:
-            _, key_hash, key_quantiles = cuts.pop(0)
-            is_cut = key_hash.isin(_heavy_values(key_quantiles))
-
-        blocks, needs_cut = [], is_cut
-        for name, axis, points in cuts:
-            heavy = _heavy_values(points)
-            edges = [*points, *(math.nextafter(value, math.inf) for value in heavy)]
-            frame = _with_range_number(frame, name, F.when(needs_cut, axis), edges)
-            blocks.append(name)
+        axes = [F.hash(*keys) if keys else F.lit(0), *(_as_number(frame, name) for name in order)]
+        probes = _probe(frame, axes, F.xxhash64(*keys, *order), block_count * _PROBES_PER_BLOCK)
+        fair_share = max(len(probes) // block_count, 1)
+
+        heavy = _heavy_values(probes[:, 0], fair_share)
+        is_cut = needs_cut = axes[0].isin(heavy)
+        blocks = []
+        for level, axis in enumerate(axes[1:], start=1):
+            probes = probes[np.isin(probes[:, level - 1], heavy)]
+            heavy = _heavy_values(probes[:, level], fair_share)
+            edges = [*np.sort(probes[:, level])[::fair_share], *heavy, *np.nextafter(heavy, np.inf)]
+            blocks.append(f"_block{level}")
+            frame = _with_range_number(frame, blocks[-1], F.when(needs_cut, axis), edges)
             if not heavy:
                 break
             needs_cut &= axis.isin(heavy)
@@ -166,7 +164,7 @@ class Series:
         block = [*self.keys, *self.blocks]
         in_block = Window.partitionBy(*block).orderBy(*self.order)
         over_blocks = Window.partitionBy(*self.keys).orderBy(*self.blocks)
-        position = F.struct(*self.order)
+        position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
 
         own, summaries, inherited, merged = {}, [], {}, {}
         for number, (name, running) in enumerate(columns.items()):
@@ -174,18 +172,18 @@ class Series:
             mine, others = f"_own{number}", f"_inherited{number}"
             own[mine] = fold.ordered(running.value).over(in_block.rowsBetween(first, last))
             summaries.append(fold.unordered(running.value, position).alias(others))
-            if (first, last) == (_START, _END):
+            neighbours = over_blocks.rowsBetween(first, -1 if last == 0 else last)
+            inherited[others] = fold.ordered(F.col(others)).over(neighbours)
+            if last == _END:
                 # The summaries of a whole series already include the row's own block.
-                neighbours, merged[name] = (first, last), F.coalesce(others, mine)
+                merged[name] = F.coalesce(others, mine)
             else:
-                neighbours = (first, -1 if last == 0 else last)
                 merged[name] = fold.merge(F.col(mine), F.col(others))
-            inherited[others] = fold.ordered(F.col(others)).over(over_blocks.rowsBetween(*neighbours))
 
-        carried = self.frame.where(self.is_cut).groupBy(block).agg(*summaries).withColumns(inherited)
+        summarised = self.frame.where(self.is_cut).groupBy(block).agg(*summaries)
         return (
             self.frame.withColumns(own)
-            .join(carried, block, "left")
+            .join(summarised.withColumns(inherited), block, "left")
             .withColumns(merged)
             .select(*dict.fromkeys([*self.frame.columns, *columns]))
             .drop(*self.blocks)
@@ -199,16 +197,27 @@ def _as_number(frame: DataFrame, column: str) -> Column:
     return F.col(column).cast("double") + 0.0
 
 
-def _heavy_values(quantiles: Sequence[float]) -> list[float]:
-    repeats = Counter(quantiles)
-    return [value for value in repeats if repeats[value] > 1 and abs(value) < _EXACT_IN_DOUBLE]
+def _probe(frame: DataFrame, axes: Sequence[Column], row_hash: Column, count: int) -> np.ndarray:
+    """The `axes` of at most `count` rows picked evenly from `frame`, with NaN for null.
+
+    The rows are dealt into `count` lots and the lowest hash wins each. Unlike sampling by a
+    fraction this needs no row count, and unlike a quantile sketch it is not merged in one task.
+    """
+    winners = [F.min_by(axis, row_hash).alias(f"axis{number}") for number, axis in enumerate(axes)]
+    lots = frame.groupBy(F.pmod(row_hash, F.lit(count)).alias("lot")).agg(*winners)
+    return np.array(lots.drop("lot").collect(), dtype=float).reshape(-1, len(axes))
+
+
+def _heavy_values(probes: np.ndarray, fair_share: int) -> list[float]:
+    values, counts = np.unique(probes, return_counts=True)
+    return values[(counts > fair_share) & (np.abs(values) < _EXACT_IN_DOUBLE)].tolist()
 
 
 def _with_range_number(
     frame: DataFrame, name: str, value: Column, edges: Sequence[float]
 ) -> DataFrame:
     """Add the number of the range between `edges` that holds `value`; nulls come first."""
-    splits = sorted({-math.inf, 0.0, *edges, math.inf})
+    splits = sorted({-np.inf, 0.0, np.inf, *(float(edge) for edge in edges if np.isfinite(edge))})
     ranges = Bucketizer(splits=splits, inputCol="_value", outputCol=name, handleInvalid="keep")
     numbered = ranges.transform(frame.withColumn("_value", value))
     return numbered.withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(-1))).drop("_value")

@@ -110,16 +110,15 @@ def hold_until_next(
     return walked.withColumns(ends).withColumnRenamed(TICK, FIRST).drop("_next")
 
 
-def upsample(
-    changes: DataFrame, keys: Sequence[str], step: timedelta, ordered: bool = False
-) -> DataFrame:
-    """Give every tick from a series' first through its last the latest known value of each column.
-
-    `changes` has at most one row per series and `tick`.
-    """
+def hold_changes(changes: DataFrame, keys: Sequence[str], step: timedelta) -> DataFrame:
+    """Turn at most one row per series and `tick` into spans of each column's latest known value."""
     values = [column for column in changes.columns if column not in (*keys, TICK)]
-    spans = hold_until_next(Series.by_day(changes, keys, TICK), step, values).drop("is_replaced")
-    return time_grid(spans, step, keys if ordered else None).select(changes.columns)
+    return hold_until_next(Series.by_day(changes, keys, TICK), step, values).drop("is_replaced")
+
+
+def upsample(changes: DataFrame, keys: Sequence[str], step: timedelta) -> DataFrame:
+    """Give every tick from a series' first change through its last the latest known values."""
+    return time_grid(hold_changes(changes, keys, step), step).select(changes.columns)
 
 
 def join_timelines(
@@ -143,7 +142,7 @@ def join_timelines(
 
     # Nulls sort first, so a change takes effect before the events on its tick.
     spans = hold_until_next(
-        Series.by_quantiles(materialize(merged), keys, [TICK, *event_order]),
+        Series.balanced(materialize(merged), keys, [TICK, *event_order]),
         step,
         [*event_columns, *change_columns],
         {

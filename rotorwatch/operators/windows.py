@@ -24,7 +24,7 @@ def number_rows(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Add `name`, which counts each series' rows from 0 without holes."""
-    return Series.by_quantiles(frame, keys, order).with_columns({name: row_index()})
+    return Series.balanced(frame, keys, order).with_columns({name: row_index()})
 
 
 def forward_fill(
@@ -32,7 +32,7 @@ def forward_fill(
 ) -> DataFrame:
     """Give each null in `columns` the column's last known value, however old."""
     filled = {column: last_known(column) for column in columns}
-    return Series.by_quantiles(frame, keys, order).with_columns(filled)
+    return Series.balanced(frame, keys, order).with_columns(filled)
 
 
 def time_since_previous(
@@ -40,7 +40,7 @@ def time_since_previous(
 ) -> DataFrame:
     """Add `seconds_since_previous`: null on a first row, negative where time runs backwards."""
     return (
-        Series.by_quantiles(frame, keys, order)
+        Series.balanced(frame, keys, order)
         .with_columns({"_before": previous(time)})
         .withColumn("seconds_since_previous", seconds_between("_before", time))
         .drop("_before")
@@ -56,7 +56,7 @@ def state_durations(
         "duration_minutes": minutes_between(time, "_until"),
     }
     return (
-        Series.by_quantiles(frame, keys, order)
+        Series.balanced(frame, keys, order)
         .with_columns({"record_id": row_index(), "_until": following(time)})
         .withColumns(durations)
         .drop("_until")
@@ -68,7 +68,7 @@ def stamp_with_previous(
 ) -> DataFrame:
     """File each row but the first under the time of the row before; its own becomes `own_ts`."""
     return (
-        Series.by_quantiles(frame.withColumn("own_ts", F.col(time)), keys, order)
+        Series.balanced(frame.withColumn("own_ts", F.col(time)), keys, order)
         .with_columns({time: previous(time)})
         .where(F.isnotnull(time))
     )

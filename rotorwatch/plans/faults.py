@@ -17,12 +17,12 @@ from rotorwatch.operators.episodes import (
     number_episodes,
     sessionize,
 )
-from rotorwatch.operators.joins import join_intervals
+from rotorwatch.operators.joins import join_intervals, join_lookup
 from rotorwatch.operators.rows import distinct_values, select_records
 from rotorwatch.operators.timeline import TICK
 from rotorwatch.operators.windows import number_rows, time_since_previous
 from rotorwatch.schema import TURBINE
-from rotorwatch.session import materialize
+from rotorwatch.session import materialize, parallelism
 from rotorwatch.settings import EPISODE_RULE, EpisodeRule
 
 FLAG_PREFIX = "Fault_"
@@ -135,8 +135,7 @@ def encode_faults(faults: DataFrame, names: DataFrame, rule: EpisodeRule = EPISO
     numbers = F.sequence(F.lit(0), F.lit(names.count() - 1))
     flags = F.transform(numbers, lambda number: flag(F.array_contains("raised", number)))
     return (
-        on_ticks(faults, rule)
-        .join(names, "fault")
+        join_lookup(on_ticks(faults, rule), names, ["fault"], "line_id")
         .groupBy(TURBINE, TICK)
         .agg(F.collect_set("flag_no").alias("raised"))
         .select(TURBINE, TICK, flags.alias("flags"))
@@ -187,7 +186,8 @@ def cooccurrence(faults: DataFrame, rule: EpisodeRule = EPISODE_RULE) -> DataFra
     members = code_sets.withColumn("fault", F.explode("codes"))
     totals = members.groupBy("fault").agg(F.sum("count").alias("episodes"))
     return (
-        members.withColumn("other_fault", F.explode(F.array_remove("codes", F.col("fault"))))
+        members.repartition(parallelism(faults.sparkSession))
+        .withColumn("other_fault", F.explode(F.array_remove("codes", F.col("fault"))))
         .groupBy("fault", "other_fault")
         .agg(F.sum("count").alias("shared_episodes"))
         .join(totals, "fault")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.functions.times import format_time, time_literal
 from rotorwatch.functions.values import count_nulls
-from rotorwatch.operators.joins import join_per_series
+from rotorwatch.operators.joins import join_lookup
 from rotorwatch.operators.reshape import to_wide
 from rotorwatch.schema import CLOCK_SENSOR, HAS_MISSING, TURBINE
 from rotorwatch.session import materialize
@@ -113,7 +113,7 @@ def scoring_backlog(records: DataFrame, predictions: DataFrame) -> DataFrame:
     periods = materialize(scoring_periods(records, predictions))
     clock_records = records.where(F.col("sensor") == CLOCK_SENSOR)
     waiting = (
-        join_per_series(clock_records, periods, [TURBINE], "ts")
+        join_lookup(clock_records, periods, [TURBINE], "ts")
         .where(F.col("ts") > F.col("period_start"))
         .groupBy(TURBINE)
         .count()

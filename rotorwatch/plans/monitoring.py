@@ -27,7 +27,7 @@ def _by_probability(scored: DataFrame, keys: Sequence[str]) -> Series:
         F.count_if(F.col("is_fault") == 1).alias("faulty"),
         F.count_if(F.col("is_fault") == 0).alias("normal"),
     )
-    return Series.by_quantiles(materialize(counts), keys, ["proba"])
+    return Series.balanced(materialize(counts), keys, ["proba"])
 
 
 def score_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -36,10 +36,14 @@ def changes(statuses: DataFrame, step: timedelta, *more_columns: str) -> DataFra
     return latest.select(TURBINE, TICK, *CODES, *more_columns)
 
 
+def numbered_changes(statuses: DataFrame, step: timedelta) -> DataFrame:
+    """`changes` with their record ids, materialized so that the numbering is done only once."""
+    return materialize(changes(number_records(statuses), step, RECORD_ID))
+
+
 def timeline(statuses: DataFrame, step: timedelta) -> DataFrame:
-    """The codes and record id in force on every tick, in time order for each turbine."""
-    numbered_changes = materialize(changes(number_records(statuses), step, RECORD_ID))
-    return upsample(numbered_changes, [TURBINE], step, ordered=True)
+    """The codes and the record id in force on every tick."""
+    return upsample(numbered_changes(statuses, step), [TURBINE], step)
 
 
 def legacy_codes(statuses: DataFrame, step: timedelta) -> DataFrame:

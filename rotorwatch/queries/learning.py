@@ -29,7 +29,7 @@ def train_fault_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def trained_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature matters to a newly trained fault model."""
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "train")
-    training.train_model(spark, fleet.scada_path, fleet.fault_path, work.model)
+    training.publish_model(fleet.readings(), fleet.faults(), work.model)
     importances = Forest.load(spark, work.model).importances()
     rows = [(name, number, share) for number, (name, share) in enumerate(importances.items())]
     return small_frame(spark, rows, "feature string, feature_no int, importance double")
@@ -38,7 +38,7 @@ def trained_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame
 def retrain_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions that a newly trained and published model adds for the store's backlog."""
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "retrain")
-    training.train_model(spark, fleet.scada_path, fleet.fault_path, work.model)
+    training.publish_model(fleet.readings(), fleet.faults(), work.model)
     work.copy_predictions(fleet)
     table = scoring.score_pending(spark, fleet.store_path, work.model, work.predictions)
     return table.where("is_new").drop("is_new")

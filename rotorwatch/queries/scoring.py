@@ -53,8 +53,7 @@ def score_skipped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions added by one cycle of merging the telemetry log and scoring the backlog."""
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "production-cycle")
-    work.copy_store(fleet)
-    work.copy_predictions(fleet)
+    work.copy_store_and_predictions(fleet)
     table = scoring.ingest_and_score(
         spark, fleet.scada_path, work.store, work.quarantine, fleet.model_path, work.predictions
     )

@@ -6,15 +6,16 @@ The archive arrives in several deliveries, and the job is stopped and resumed be
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch.functions import ColumnOrName
-from rotorwatch.functions.times import to_epoch_micros
+from rotorwatch.functions.times import steps_since_epoch
 from rotorwatch.jobs.scoring import score_pending, score_skipped
 from rotorwatch.operators.rows import later_than
 from rotorwatch.queries.workspace import Workspace
+from rotorwatch.settings import HOUR
 from rotorwatch.sources.fleet import Fleet
 from rotorwatch.sources.logs import FAULT_LOG, SCADA_LOG, STATUS_LOG, with_parsed_time
 from rotorwatch.sources.store import PredictionTable, SensorStore
@@ -48,10 +49,10 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A prediction table filled from single-sensor records that arrive in no order at all."""
+    """A prediction table filled from single-sensor records, each sensor with a delay of its own."""
     fleet = Fleet(spark, data_dir)
-    scattered = F.hash("turbine_id", "sensor", "ts")
-    return _replay_to_scorer(fleet, fleet.records(), scattered, scoring.score_records)
+    arrival = _hours() + F.pmod(F.hash("sensor"), F.lit(24))
+    return _replay_to_scorer(fleet, fleet.records(), arrival, scoring.score_records)
 
 
 def live_ingest_with_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +63,7 @@ def live_ingest_with_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     `is_new` marks the rows that the fleet's own table lacked.
     """
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "live")
-    work.copy_store(fleet)
-    work.copy_predictions(fleet)
+    work.copy_store_and_predictions(fleet)
     scored_store = work.store, fleet.model_path, work.predictions
     for _ in deliver(fleet.lines(SCADA_LOG), "line_id", work.landing):
         running = [
@@ -105,7 +105,7 @@ def stream_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's hourly minimum, mean and maximum, kept from the store as a stream."""
-    path = _replay(Fleet(spark, data_dir).records(), to_epoch_micros("ts"), dashboards.track_hours)
+    path = _replay(Fleet(spark, data_dir).records(), _hours(), dashboards.track_hours)
     return dashboards.hour_table(spark, path).read().drop("value_sum")
 
 
@@ -117,10 +117,14 @@ def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each run of high probabilities, kept from the predictions as a stream."""
-    path = _replay(Fleet(spark, data_dir).predictions(), to_epoch_micros("ts"), alerts.track_alerts)
+    path = _replay(Fleet(spark, data_dir).predictions(), _hours(), alerts.track_alerts)
     return alerts.alert_table(spark, path).read()
 
 
+def _hours() -> Column:
+    return steps_since_epoch("ts", HOUR)
+
+
 def _replay(archive: DataFrame, order: ColumnOrName, job: Callable[..., StreamingQuery]) -> str:
     """Replay an archive to a job that keeps one table, and return that table's path."""
     spark = archive.sparkSession

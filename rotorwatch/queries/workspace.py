@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from rotorwatch.jobs import upkeep
-from rotorwatch.session import work_folder
+from rotorwatch.session import meanwhile, work_folder
 from rotorwatch.sources.fleet import Fleet
 
 
@@ -28,3 +28,8 @@ class Workspace:
     def copy_predictions(self, fleet: Fleet) -> None:
         """Start from a writable copy of the fleet's predictions."""
         upkeep.copy_predictions(self.spark, fleet.predictions_path, self.predictions)
+
+    def copy_store_and_predictions(self, fleet: Fleet) -> None:
+        """Start from writable copies of both."""
+        with meanwhile(self.spark, lambda: self.copy_predictions(fleet)):
+            self.copy_store(fleet)

@@ -7,7 +7,7 @@ mid-scan keeps its files, and a mistyped location costs no data, because nothing
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -21,7 +21,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -35,20 +35,31 @@ class Folder:
         """Create the folder and its parents, if they are absent."""
         self._files.mkdirs(self._location)
 
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a wildcard pattern, in alphabetical order."""
+        return [match.getPath().getName() for match in self._matches(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last entry that matches a wildcard pattern."""
-        matches = self._files.globStatus((self / pattern)._location)
+        matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._location.suffix(f"/{pattern}")) or []
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this entry to a path that is not yet taken."""
+        if target.exists():
+            raise FileExistsError(f"another job wrote {target.path} in the meantime")
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     @contextmanager
     def adding(self, name: str) -> Iterator[str]:
         """Yield a hidden path to write to, and rename it to the new entry `name` afterwards."""
-        staging, target = self / f"_staging-{uuid.uuid4().hex}", self / name
+        staging = self / f"_staging-{uuid.uuid4().hex}"
         yield staging.path
-        if target.exists():
-            raise FileExistsError(f"another job wrote {target.path} in the meantime")
-        if not self._files.rename(staging._location, target._location):
-            raise OSError(f"could not rename {staging.path} to {target.path}")
+        staging.move_to(self / name)
 
     def newest_version(self) -> "Folder | None":
         """The folder of the newest version, if this location holds versions."""

@@ -1,5 +1,7 @@
 """The three raw logs: how their lines are read, validated and typed."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +12,7 @@ from rotorwatch.functions import ColumnOrName
 from rotorwatch.functions.times import parse_time
 from rotorwatch.functions.values import nan_to_null
 from rotorwatch.schema import TURBINE
+from rotorwatch.session import meanwhile
 from rotorwatch.sources.folders import locate
 from rotorwatch.sources.tables import Layout, Table
 
@@ -87,7 +90,8 @@ class Quarantine(Table):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, _QUARANTINE)
 
-    def screen(self, log: Log, lines: DataFrame) -> DataFrame:
-        """Store the unusable lines, and return the valid ones typed."""
-        self.insert_if_absent(log.rejects(lines))
-        return log.valid(lines)
+    @contextmanager
+    def screening(self, log: Log, lines: DataFrame) -> Iterator[DataFrame]:
+        """Yield the valid lines, typed, and store the unusable ones while the body works on them."""
+        with meanwhile(self.spark, lambda: self.insert_if_absent(log.rejects(lines))):
+            yield log.valid(lines)

@@ -22,7 +22,8 @@ class SensorStore(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, Layout(schema.RECORDS, ("sensor", TURBINE, "ts"), "ts"))
+        layout = Layout(schema.RECORDS, (TURBINE, "sensor", "ts"), "ts", cluster_by=("sensor",))
+        super().__init__(spark, path, layout)
 
     def read_loads(self, during: TimeFilter | None = None) -> DataFrame:
         """Return the records, with NaN from earlier feeds as null."""
@@ -48,9 +49,11 @@ class SensorStore(Table):
             self.append(to_long(first_lines, sensors), load)
             return load
 
+        # A flag per sensor aggregates far faster than a list of names.
+        names = [F.when(F.bool_or(F.col("sensor") == sensor), sensor) for sensor in sensors]
         stored = self.read_sensors(sensors, days_of(readings))
-        known = stored.groupBy(READING_KEY).agg(F.collect_list("sensor").alias("stored_sensors"))
-        records = to_long(first_lines.join(known, READING_KEY, "left"), sensors)
+        known = stored.groupBy("ts", TURBINE).agg(F.array(names).alias("stored_sensors"))
+        records = to_long(first_lines.join(known, ["ts", TURBINE], "left"), sensors)
         is_stored = F.array_contains("stored_sensors", F.col("sensor")).eqNullSafe(True)
         self.append(records.where(~is_stored), load)
         return load

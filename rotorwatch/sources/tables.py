@@ -20,17 +20,21 @@ from rotorwatch.sources.folders import Folder, locate, replacing
 
 LOAD = "load"
 
+# Narrow rows compress so well that a row group of the default size would span many days.
+_ROWS_PER_ROW_GROUP = 500_000
+
 # The part of a table's history to read: a period, or a set of calendar days.
 TimeFilter = Period | Collection[date]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its key in sort order, and the time column that it is filed by."""
+    """A table's columns and key. Rows are filed by the day of `time`, then by `cluster_by`."""
 
     schema: str
     key: tuple[str, ...]
     time: str | None = None
+    cluster_by: tuple[str, ...] = ()
 
 
 def days_of(frame: DataFrame, time: str = "ts") -> list[date]:
@@ -144,9 +148,10 @@ class Table:
             rows.write.parquet(path)
             return
         # Rebalancing gathers quiet days into one file and splits a busy day over several.
-        clustered = rows.hint("rebalance", "day")
-        in_order = clustered.sortWithinPartitions("month", "day", *self.layout.key)
-        in_order.write.partitionBy("month").parquet(path)
+        place = ["day", *self.layout.cluster_by]
+        clustered = rows.hint("rebalance", *place).sortWithinPartitions("month", *place)
+        writer = clustered.write.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
+        writer.partitionBy("month").parquet(path)
 
 
 def _load_name(load: int) -> str:
@@ -155,14 +160,15 @@ def _load_name(load: int) -> str:
 
 def _calendar_filter(during: TimeFilter) -> Column:
     """Filter on dates, because Spark does not push filters on zone-less times down to Parquet."""
-    month, day = F.col("month"), F.col("day")
     if isinstance(during, Period):
-        first, last = during.start.date(), during.end.date()
-        in_months = month.between(str(first.replace(day=1)), str(last))
-        return in_months & day.between(str(first), str(last))
+        first, last = f"DATE '{during.start.date()}'", f"DATE '{during.end.date()}'"
+        in_months = f"month BETWEEN trunc({first}, 'month') AND {last}"
+        return F.expr(f"{in_months} AND day BETWEEN {first} AND {last}")
+    if not during:
+        return F.lit(False)
 
-    def literals(dates: Collection[date]) -> list[Column]:
-        return [F.expr(f"DATE '{value}'") for value in sorted(dates)]
+    def listed(dates: Collection[date]) -> str:
+        return ", ".join(f"DATE '{value}'" for value in sorted(dates))
 
-    months = {value.replace(day=1) for value in during}
-    return month.isin(literals(months)) & day.isin(literals(during))
+    months = {day.replace(day=1) for day in during}
+    return F.expr(f"month IN ({listed(months)}) AND day IN ({listed(during)})")

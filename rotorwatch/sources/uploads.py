@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from rotorwatch import schema
 from rotorwatch.functions.values import clean_name
+from rotorwatch.operators.joins import join_lookup
 from rotorwatch.operators.rows import keep_first
 from rotorwatch.schema import TURBINE
-from rotorwatch.session import parallelism
+from rotorwatch.session import materialize, parallelism
 from rotorwatch.sources.folders import locate
 from rotorwatch.sources.logs import SCADA_TIME, with_parsed_time
 
@@ -118,17 +119,14 @@ def records(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Turn the accepted lines into typed records; the earliest file and line wins each key."""
     value = F.when(~F.col("cell").isin(*MISSING_CELLS), F.col("cell"))
     cells = _cells(lines).where(F.col("field_no") > 0).drop("field_no")
-    text_sensors = catalog.where(F.col("dtype") == "object").select("sensor").distinct()
-    return (
-        keep_first(cells, [TURBINE, "ts", "sensor"], ["file_id", "line_no"])
-        .join(text_sensors.withColumn("is_text", F.lit(True)), "sensor", "left")
-        .select(
-            TURBINE,
-            "sensor",
-            "ts",
-            F.when(F.isnull("is_text"), value.try_cast("double")).alias("num_value"),
-            F.when(F.col("is_text"), value).alias("text_value"),
-        )
+    winners = keep_first(cells, ["sensor", TURBINE, "ts"], ["file_id", "line_no"])
+    kinds = catalog.select("sensor", (F.col("dtype") == "object").alias("is_text")).distinct()
+    return join_lookup(winners, materialize(kinds), ["sensor"], "ts").select(
+        TURBINE,
+        "sensor",
+        "ts",
+        F.when(~F.col("is_text"), value.try_cast("double")).alias("num_value"),
+        F.when(F.col("is_text"), value).alias("text_value"),
     )
 
 

@@ -16,6 +16,7 @@ from rotorwatch.functions.times import seconds_between
 from rotorwatch.operators.episodes import END, START
 from rotorwatch.operators.series import Series, earlier_max, running_sum, series_sum
 from rotorwatch.schema import TURBINE
+from rotorwatch.session import meanwhile
 from rotorwatch.settings import ALERT_THRESHOLD
 from rotorwatch.sources.logs import SCADA_LOG
 from rotorwatch.sources.tables import Layout
@@ -69,7 +70,7 @@ def track_alerts(
         rows = single_rows.union(still_open.select(single_rows.columns))
         lows = is_low.cast("int")
         runs = (
-            Series.by_quantiles(rows, [TURBINE], [START])
+            Series.balanced(rows, [TURBINE], [START])
             .with_columns({"lows_before": running_sum(lows), "lows": series_sum(lows)})
             .where(~is_low)
             .groupBy(TURBINE, "lows_before", "lows")
@@ -107,14 +108,18 @@ def flag_late_readings(
         # A mark has no line id, and so sorts before its turbine's new lines.
         carried = marks.read_load(batch - 1).select(TURBINE, "ts")
         rows = readings.unionByName(carried, allowMissingColumns=True)
-        behind = (
-            Series.by_quantiles(rows, [TURBINE], ["line_id"])
-            .with_columns({"high_water_ts": earlier_max("ts")})
-            .where(F.col("ts") < F.col("high_water_ts"))
-            .withColumn("late_seconds", seconds_between("ts", "high_water_ts"))
-        )
-        late.write_batch(batch, behind)
-        marks.write_batch(batch, rows.groupBy(TURBINE).agg(F.max("ts").alias("ts")))
+        newest = rows.groupBy(TURBINE).agg(F.max("ts").alias("ts"))
+        with meanwhile(spark, lambda: marks.write_batch(batch, newest)):
+            late.write_batch(batch, _behind_the_newest(rows))
 
     readings = SCADA_LOG.valid(lines).select("line_id", TURBINE, "ts")
     return start(readings, update, progress_path, every)
+
+
+def _behind_the_newest(readings: DataFrame) -> DataFrame:
+    return (
+        Series.balanced(readings, [TURBINE], ["line_id"])
+        .with_columns({"high_water_ts": earlier_max("ts")})
+        .where(F.col("ts") < F.col("high_water_ts"))
+        .withColumn("late_seconds", seconds_between("ts", "high_water_ts"))
+    )

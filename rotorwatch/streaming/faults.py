@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from rotorwatch.operators.rows import keep_first
 from rotorwatch.operators.timeline import TICK
 from rotorwatch.plans.faults import on_ticks
 from rotorwatch.schema import FEATURE_COLUMNS, FEATURES, TURBINE
+from rotorwatch.session import side_by_side
 from rotorwatch.settings import CONTEXT_MARGIN, DAY, EPISODE_RULE, EpisodeRule, Period
 from rotorwatch.sources.logs import FAULT_LOG, SCADA_LOG
 from rotorwatch.sources.store import READING_KEY
@@ -124,8 +126,9 @@ def match_readings(
         days = days_of(rows.withColumn("ts", F.coalesce("ts", TICK)))
         first_lines = keep_first(rows.where(F.isnull(TICK)), READING_KEY, ["line_id"])
         alarms = rows.where(F.isnotnull(TICK)).select(ticks.columns).distinct()
-        new_readings = readings.admit(batch, first_lines, days)
-        new_ticks = ticks.admit(batch, alarms, days)
+        admit_readings = partial(readings.admit, batch, first_lines, days)
+        admit_ticks = partial(ticks.admit, batch, alarms, days)
+        new_readings, new_ticks = side_by_side(spark, [admit_readings, admit_ticks])
 
         nearby = _days_around(days, margin)
         for_new_ticks = pair(readings.before(batch + 1, nearby), new_ticks)

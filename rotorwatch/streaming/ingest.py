@@ -35,7 +35,8 @@ def ingest_stream(
     store.create()
 
     def store_batch(batch_lines: DataFrame, _: int) -> None:
-        store.add_readings(quarantine.screen(SCADA_LOG, batch_lines))
+        with quarantine.screening(SCADA_LOG, batch_lines) as readings:
+            store.add_readings(readings)
 
     return start(lines, store_batch, progress_path, every)
 
@@ -68,8 +69,8 @@ def backfill_and_stream(
     noted, this_cutover = notes.last_name("*"), history.end.date().isoformat()
     if noted is None:
         lines = SCADA_LOG.read_lines(spark, history_path)
-        readings = Quarantine(spark, quarantine_path).screen(SCADA_LOG, lines)
-        SensorStore(spark, store_path).replace_readings(time_slice(readings, history))
+        with Quarantine(spark, quarantine_path).screening(SCADA_LOG, lines) as readings:
+            SensorStore(spark, store_path).replace_readings(time_slice(readings, history))
         (notes / this_cutover).make()
     elif noted != this_cutover:
         raise ValueError(f"{progress_path} belongs to a backfill up to {noted}, not {this_cutover}")

@@ -1,13 +1,13 @@
 """Feeding an archived table to a streaming job, to rebuild its output or to try it out."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch.functions import ColumnOrName, as_column
+from rotorwatch.functions.values import flag
 from rotorwatch.sources.folders import Folder
 
 DELIVERIES = 3
@@ -23,11 +23,13 @@ def deliver(
     position = as_column(order).cast("double")
     levels = [number / deliveries for number in range(1, deliveries)]
     cuts = archive.select(position.alias("position")).approxQuantile("position", levels, 0.01)
-    edges = [float("-inf"), *(cuts or [0.0] * len(levels)), float("inf")]
+    delivery = sum((flag(position > cut) for cut in cuts), F.lit(0))
     landing = Folder(archive.sparkSession, landing_path)
-    for number, (low, high) in enumerate(pairwise(edges)):
-        with landing.adding(f"delivery-{number:06}") as staging:
-            archive.where((position > low) & (position <= high)).write.parquet(staging)
+    waiting = landing / "_waiting"
+    archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
+    for number in range(deliveries):
+        for name in waiting.names(f"delivery={number}"):
+            (waiting / name).move_to(landing / name)
         yield number
 
 

@@ -15,9 +15,10 @@ def read_arrivals(spark: SparkSession, path: str, schema: str) -> DataFrame:
     A batch takes everything that has arrived. A delivery that appears as a whole, such as a renamed
     folder, is therefore never split, and batches follow the order of the deliveries.
     """
+    locate(spark, path, "stream source")
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(locate(spark, path, "stream source"))
+    return reader.option("maxFileAge", "36500d").parquet(str(path))
 
 
 def start(

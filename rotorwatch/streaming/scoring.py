@@ -3,6 +3,7 @@
 The model is looked up for every batch, so a newly published one takes over without a restart.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch import schema
-from rotorwatch.functions.values import nan_to_null
+from rotorwatch.functions.values import count_nulls, nan_to_null
 from rotorwatch.jobs.scoring import score_pending
 from rotorwatch.models.loading import DeployedModel
 from rotorwatch.operators.rows import keep_first, select_records
 from rotorwatch.plans.features import derive_features, source_sensors
 from rotorwatch.schema import TURBINE
-from rotorwatch.session import materialize
+from rotorwatch.session import materialize, side_by_side
 from rotorwatch.settings import SCORING_INTERVAL
 from rotorwatch.sources.logs import SCADA_LOG
 from rotorwatch.sources.store import READING_KEY, PredictionTable, SensorStore
@@ -24,10 +25,6 @@ from rotorwatch.sources.tables import Layout, days_of
 from rotorwatch.streaming.runner import read_arrivals, start
 from rotorwatch.streaming.state import RETIRED, RevisedTable
 
-_INCOMPLETE_READINGS = Layout(
-    "turbine_id bigint, ts timestamp_ntz, arrived map<string, double>", (TURBINE, "ts"), "ts"
-)
-
 
 def score_readings(
     spark: SparkSession,
@@ -65,38 +62,48 @@ def score_records(
     records = read_arrivals(spark, source_path, schema.RECORDS)
     deployed, predictions = DeployedModel(spark, model_path), PredictionTable(spark, predictions_path)
     predictions.create()
-    incomplete = RevisedTable(spark, f"{progress_path}/incomplete", _INCOMPLETE_READINGS)
 
     def score_batch(batch_records: DataFrame, batch: int) -> None:
         model = deployed.current()
         sensors, days = source_sensors(model.features), days_of(batch_records)
-        fresh = select_records(batch_records, "sensor", sensors)
-        readings = materialize(_gather(fresh, incomplete.before(batch, days)))
-
-        is_complete = F.size(F.array_except(F.lit(sensors), F.map_keys("arrived"))) == 0
-        values = {sensor: nan_to_null(F.col("arrived")[sensor]) for sensor in sensors}
-        complete = derive_features(readings.where(is_complete).withColumns(values), model.features)
-        predictions.insert_if_absent(model.score(complete), during=days)
+        incomplete = _incomplete_readings(spark, f"{progress_path}/incomplete", sensors)
+        readings = materialize(_gather(batch_records, incomplete.before(batch, days), sensors))
 
+        is_complete = count_nulls(sensors) == 0
         revisions = readings.where(F.col("was_waiting") | ~is_complete)
-        incomplete.write_batch(batch, revisions.withColumn(RETIRED, is_complete))
+        values = {sensor: nan_to_null(sensor) for sensor in sensors}
+        complete = derive_features(readings.where(is_complete).withColumns(values), model.features)
+        side_by_side(
+            spark,
+            [
+                lambda: predictions.insert_if_absent(model.score(complete), during=days),
+                lambda: incomplete.write_batch(batch, revisions.withColumn(RETIRED, is_complete)),
+            ],
+        )
 
     return start(records, score_batch, progress_path, every)
 
 
-def _gather(records: DataFrame, waiting: DataFrame) -> DataFrame:
-    """For each reading that `records` touch, all that has `arrived`, and if it `was_waiting`."""
-    fresh = (
-        records.groupBy(*READING_KEY, "sensor")
-        .agg(F.min("num_value").alias("num_value"))
+def _incomplete_readings(spark: SparkSession, path: str, sensors: Sequence[str]) -> RevisedTable:
+    cells = ", ".join(f"`{sensor}` double" for sensor in sensors)
+    layout = Layout(f"turbine_id bigint, ts timestamp_ntz, {cells}", (TURBINE, "ts"), "ts")
+    return RevisedTable(spark, path, layout)
+
+
+def _gather(records: DataFrame, waiting: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    """The readings that `records` touch, with all that has arrived, and if they were waiting.
+
+    A null cell is still to come. A record that arrived without a value is held as NaN.
+    """
+    value = F.coalesce("num_value", F.lit(float("nan")))
+    cells = [F.when(F.col("sensor") == sensor, value).alias(sensor) for sensor in sensors]
+    fresh = select_records(records, "sensor", sensors).select(*READING_KEY, *cells)
+    return (
+        fresh.withColumn("is_touched", F.lit(True))
+        .unionByName(waiting.withColumn("was_waiting", F.lit(True)), allowMissingColumns=True)
         .groupBy(READING_KEY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("sensor", "num_value"))).alias("fresh"))
-    )
-    news = F.map_filter("fresh", lambda sensor, _: ~F.array_contains(F.map_keys("arrived"), sensor))
-    return fresh.join(waiting, READING_KEY, "left").select(
-        *READING_KEY,
-        F.coalesce(F.map_concat("arrived", news), "fresh").alias("arrived"),
-        F.isnotnull("arrived").alias("was_waiting"),
+        .agg(*(F.min(name).alias(name) for name in (*sensors, "is_touched", "was_waiting")))
+        .where("is_touched")
     )
 
 

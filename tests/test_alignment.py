@@ -42,8 +42,10 @@ def test_a_reading_without_logger_time_is_masked_but_still_fills(spark):
 
 def test_the_last_status_logged_for_a_tick_holds_until_the_next(spark):
     lines = [(n, 1, f"1/6/2014 0:00:{second:02}", 200, 0, "") for n, second in enumerate((1, 4, 6, 21))]
-    ticks = status.timeline(valid(spark, STATUS_LOG, lines), 5 * SECOND).collect()
-    assert [(row.status_record_id, row.main_status) for row in ticks] == [(n, 200) for n in (0, 2, 2, 2, 3)]
+    ticks = status.timeline(valid(spark, STATUS_LOG, lines), 5 * SECOND)
+    _, record_ids, codes = zip(*rows(ticks, "tick", "status_record_id", "main_status"))
+    assert record_ids == (0, 2, 2, 2, 3)
+    assert set(codes) == {200}
 
 
 def test_episode_codes_are_listed_in_order_of_appearance(spark):

@@ -98,7 +98,7 @@ def test_an_as_of_join_takes_the_latest_state_at_or_before_each_row(spark):
 def test_facts_too_many_to_broadcast_are_joined_under_salts(spark, how):
     many = spark.range(900).select((F.col("id") % 3).alias("unit"), "id")
     facts = small_frame(spark, [(0, "a"), (1, "b")], "unit bigint, fact string")
-    salted = joins.join_per_series(many, facts, ["unit"], "id", how, broadcast_rows=1)
+    salted = joins.join_lookup(many, facts, ["unit"], "id", how, broadcast_rows=1)
     assert_same_rows(salted, many.join(facts, "unit", how).toArrow())
 
 

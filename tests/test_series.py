@@ -64,8 +64,8 @@ def plain(frame, keys, order):
 
 @pytest.mark.parametrize("keys", [["unit"], []])
 @pytest.mark.parametrize("order", [["ts", "line"], ["line"]])
-def test_quantile_blocks_match_a_plain_window_and_stay_small(skewed, keys, order):
-    cut = Series.by_quantiles(skewed, keys, order)
+def test_balanced_blocks_match_a_plain_window_and_stay_small(skewed, keys, order):
+    cut = Series.balanced(skewed, keys, order)
     assert_same_rows(blocked(cut), plain(skewed, keys, order))
     (largest,) = cut.frame.groupBy(*keys, *cut.blocks).count().agg(F.max("count")).first()
     assert largest <= SIZE / 12
@@ -79,7 +79,7 @@ def test_day_blocks_match_a_plain_window(skewed, keys):
 
 def test_series_of_ordinary_size_are_not_cut(skewed):
     even = skewed.where("unit > 0")
-    cut = Series.by_quantiles(even, ["unit"], ["line"])
+    cut = Series.balanced(even, ["unit"], ["line"])
     assert cut.frame.select("unit", *cut.blocks).distinct().count() == 199
     assert_same_rows(blocked(cut), plain(even, ["unit"], ["line"]))
 
@@ -93,7 +93,7 @@ def test_values_that_a_double_cannot_tell_apart_keep_their_order(spark):
 
 
 def test_an_empty_series_gives_no_rows(spark):
-    assert blocked(Series.by_quantiles(small_frame(spark, [], SCHEMA), ["unit"], ["ts"])).count() == 0
+    assert blocked(Series.balanced(small_frame(spark, [], SCHEMA), ["unit"], ["ts"])).count() == 0
 
 
 def test_durations_follow_file_order_even_backwards_in_time(spark):
