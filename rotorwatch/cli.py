@@ -68,10 +68,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rotorwatch", description=__doc__)
     kinds = parser.add_subparsers(required=True, metavar="KIND")
     for kind, (purpose, functions) in groups.items():
-        commands = kinds.add_parser(kind, help=purpose).add_subparsers(required=True, metavar="NAME")
+        commands = kinds.add_parser(kind, help=purpose).add_subparsers(
+            required=True, metavar="NAME"
+        )
         for function in functions:
             about = inspect.getdoc(function)
-            command = commands.add_parser(function.__name__, help=about.split("\n")[0], description=about)
+            command = commands.add_parser(
+                function.__name__, help=about.split("\n")[0], description=about
+            )
             command.set_defaults(function=function)
             for parameter in list(inspect.signature(function).parameters.values())[1:]:
                 _add_option(command, parameter)
@@ -94,7 +98,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, nargs="+", type=_READERS[get_args(kind)[0]], **settings)
     elif get_origin(kind) is UnionType and NoneType in get_args(kind):
         if read := _READERS.get(get_args(kind)[0]):
-            command.add_argument(flag, type=lambda text: None if text == "none" else read(text), **settings)
+            command.add_argument(
+                flag, type=lambda text: None if text == "none" else read(text), **settings
+            )
     elif kind in _READERS:
         command.add_argument(flag, type=_READERS[kind], **settings)
 

@@ -40,8 +40,8 @@ def score_pending(
     `wait_for_features`, a reading that lacks a record is passed over instead of getting a null.
     """
     model = load_model(spark, model_path)
-    store, predictions = SensorStore(spark, store_path), PredictionTable(spark, predictions_path)
-    predictions.create()
+    store = SensorStore(spark, store_path)
+    predictions = PredictionTable(spark, predictions_path).create()
 
     recent = Period(since) if since else None
     timing_sensors = [CLOCK_SENSOR, source_sensors(model.features)[0]]
@@ -71,8 +71,8 @@ def score_skipped(
     Returns the whole prediction table, with `is_new` on the rows that this run added.
     """
     model = load_model(spark, model_path)
-    store, predictions = SensorStore(spark, store_path), PredictionTable(spark, predictions_path)
-    predictions.create()
+    store = SensorStore(spark, store_path)
+    predictions = PredictionTable(spark, predictions_path).create()
 
     scored = predictions.read()
     marks = materialize(latest_predictions(scored))

@@ -69,7 +69,7 @@ def tune_model(
     depths: Sequence[int] = (4, 8, 16),
     period: Period = TRAINING_PERIOD,
 ) -> DataFrame:
-    """Try depth limits on the readings after `period`, publish the best forest and report on all."""
+    """Try depth limits on the readings after `period`, publish the best and report on all."""
     report, best = studies.tune_depth(read_examples(spark, scada_path, fault_path), depths, period)
     best.save(spark, model_path)
     return report

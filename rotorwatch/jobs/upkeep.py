@@ -27,15 +27,17 @@ def import_turbine(
     data_dir: str,
     turbine_id: int = 1,
 ) -> None:
-    """Make the three logs of a data folder from the CSV files that a single turbine writes.
+    """Make a data folder from the CSV files that a single turbine writes.
 
-    A sensor that the file lacks is null throughout, and so is a cell that is not of its type.
+    The telemetry log gets the fleet's sensors; one that the file lacks is null throughout, and so
+    is a cell that is not of its type. The file also becomes the folder's only upload, from which
+    `ingest_uploads` stores whatever sensors it has.
     """
-    fleet = Fleet(spark, data_dir)
+    fleet, turbine = Fleet(spark, data_dir), F.lit(turbine_id).cast("bigint")
     paths = {SCADA_LOG: scada_csv_path, STATUS_LOG: status_csv_path, FAULT_LOG: fault_csv_path}
     files = {log: read_turbine_file(spark, path) for log, path in paths.items()}
     for log, file in files.items():
-        lines = file.withColumnsRenamed(_TURBINE_HEADERS[log]).withColumn(TURBINE, F.lit(turbine_id))
+        lines = file.withColumnsRenamed(_TURBINE_HEADERS[log]).withColumn(TURBINE, turbine)
         if "date_time" not in lines.columns:
             raise ValueError(f"{paths[log]} has no time column")
         typed = [
@@ -46,6 +48,10 @@ def import_turbine(
         ]
         publish(lines.select(typed), fleet.path(log.name))
 
+    whole_file = spark.read.text(str(scada_csv_path), wholetext=True)
+    upload = whole_file.select(F.lit(0).cast("bigint"), turbine, "value")
+    publish(upload.toDF("file_id", TURBINE, "csv_text"), fleet.uploads_path)
+
 
 def copy_store(spark: SparkSession, source_path: str, store_path: str) -> None:
     """Make a writable sensor store from another one, or from plain Parquet with its columns."""

@@ -14,7 +14,9 @@ from rotorwatch.session import materialize, small_frame
 PENALTY = 0.005
 
 
-def odds_ratios(examples: DataFrame, features: Sequence[str], penalty: float = PENALTY) -> DataFrame:
+def odds_ratios(
+    examples: DataFrame, features: Sequence[str], penalty: float = PENALTY
+) -> DataFrame:
     """By how much one standard deviation of each feature multiplies the odds of a fault.
 
     The last `term` is the intercept. Without examples of both classes there are no rows.
@@ -28,6 +30,8 @@ def odds_ratios(examples: DataFrame, features: Sequence[str], penalty: float = P
             featuresCol=SCALED, labelCol="is_fault", regParam=2 * penalty, tol=1e-12, maxIter=200
         )
         model = regression.fit(standardize(examples, features))
-        weights = {**dict(zip(features, model.coefficients.toArray())), "intercept": model.intercept}
+        weights = dict(zip(features, model.coefficients.toArray()), intercept=model.intercept)
     terms = [(term, math.exp(weight), count) for term, weight in weights.items()]
-    return small_frame(examples.sparkSession, terms, "term string, odds_ratio double, examples bigint")
+    return small_frame(
+        examples.sparkSession, terms, "term string, odds_ratio double, examples bigint"
+    )

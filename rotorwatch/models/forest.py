@@ -21,6 +21,8 @@ _CLASS = "_class"
 
 # A task below this size spends more time on exchanging split statistics than on gathering them.
 _FEWEST_ROWS_PER_TASK = 5_000
+# With its draws for 100 trees, a cached example takes about 500 bytes.
+_MOST_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -55,28 +57,23 @@ class Forest:
         weight: str | None = None,
     ) -> "Forest":
         """Fit on complete examples whose `label` counts from 0; one counts `weight` times."""
-        # Naming the classes saves a pass, and keeps one that the examples happen to lack.
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 2)}}
-        columns = [
-            *features,
-            F.col(label).cast("double").alias("_label", metadata=nominal),
-            (F.col(weight) if weight else F.lit(1)).cast("double").alias("_weight"),
-        ]
-        needed = examples.select(columns)
-        rows, total_weight = needed.agg(F.count("*"), F.sum("_weight")).first()
+        weights = (F.col(weight) if weight else F.lit(1)).cast("double")
+        rows, total_weight = examples.agg(F.count("*"), F.sum(weights)).first()
         if rows == 0:
             raise ValueError("there are no examples to train on")
 
-        # The bootstrap draws by position. Fixing the positions makes the forest the same on every
-        # run, also when a lost executor's partitions have to be read again halfway through.
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        tasks = min(math.ceil(rows / _FEWEST_ROWS_PER_TASK), max(cores, rows // 5_000_000))
-        fixed = needed.repartition(tasks, *needed.columns).sortWithinPartitions(needed.columns)
+        # Naming the classes saves a pass, and keeps one that the examples happen to lack.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 2)}}
+        labels = F.col(label).cast("double").alias("_label", metadata=nominal)
+        arranged = _in_fixed_order(examples, rows)
+        fixed = materialize(arranged.select(*features, labels, weights.alias("_weight")))
 
         # Spark limits the size of a split's children, so each must hold half of `min_split`.
         child_share = settings.min_split / 2 / total_weight
         can_split = child_share < 0.5
-        assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR, handleInvalid="keep")
+        assembler = VectorAssembler(
+            inputCols=list(features), outputCol=_VECTOR, handleInvalid="keep"
+        )
         classifier = RandomForestClassifier(
             numTrees=settings.trees,
             maxDepth=settings.max_depth if can_split else 0,
@@ -90,7 +87,7 @@ class Forest:
             predictionCol=_CLASS,
             rawPredictionCol="",
         )
-        return cls(PipelineModel([assembler, classifier.fit(assembler.transform(materialize(fixed)))]))
+        return cls(PipelineModel([assembler, classifier.fit(assembler.transform(fixed))]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
@@ -124,3 +121,15 @@ class Forest:
             predicted.alias("predicted_class"),
             F.get(F.lit(list(names)), predicted).alias("class_name"),
         )
+
+
+def _in_fixed_order(examples: DataFrame, rows: int) -> DataFrame:
+    """Give every example a position that does not depend on how the input was partitioned.
+
+    The bootstrap draws by position, so this makes a seed give the same forest on every run.
+    """
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
+    tasks = max(worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
+    row_hash = F.xxhash64(*examples.columns)
+    return examples.repartition(tasks, row_hash).sortWithinPartitions(row_hash)

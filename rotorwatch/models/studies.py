@@ -29,11 +29,14 @@ SELECTION_FOREST = ForestSettings(trees=30)
 
 
 def holdout_scores(
-    examples: DataFrame, period: Period = TRAINING_PERIOD, settings: ForestSettings = FAULT_FOREST
+    examples: DataFrame,
+    label: str = "is_fault",
+    period: Period = TRAINING_PERIOD,
+    settings: ForestSettings = FAULT_FOREST,
 ) -> DataFrame:
-    """Train on `period` and score only the examples after it."""
-    forest = Forest.fit(time_slice(examples, period), FEATURES, settings)
-    return forest.score(later_than(examples, period)).select(TURBINE, "ts", "is_fault", "proba")
+    """Learn `label` on `period` and score only the examples after it."""
+    forest = Forest.fit(time_slice(examples, period), FEATURES, settings, label)
+    return forest.score(later_than(examples, period)).select(TURBINE, "ts", label, "proba")
 
 
 def cross_validate(
@@ -134,7 +137,9 @@ def diagnose(
     else:
         numbering = StringIndexer(inputCol="actual_fault", outputCol="code_no").fit(training)
         codes = numbering.labelsArray[0]
-        forest = Forest.fit(numbering.transform(training), FEATURES, settings, "code_no", len(codes))
+        forest = Forest.fit(
+            numbering.transform(training), FEATURES, settings, "code_no", len(codes)
+        )
         diagnosed = forest.classify(held_out, codes)
     predicted = F.col("class_name").alias("predicted_fault")
     return diagnosed.select(TURBINE, "ts", "actual_fault", predicted)

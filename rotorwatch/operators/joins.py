@@ -1,4 +1,4 @@
-"""Interval, as-of and per-series joins, each shaped so that a busy series is spread over tasks."""
+"""Interval, as-of and lookup joins, each shaped so that a busy series is spread over tasks."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -77,10 +77,10 @@ def join_lookup(
     how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join rows to `facts`, a materialized table with one narrow row per series.
+    """Join rows to `facts`, a materialized table with one narrow row per value of `keys`.
 
     The facts are counted and broadcast if they are few. Otherwise each is repeated under several
-    salts, and the hash of `spread_by` deals a busy series' rows out among them.
+    salts, and the hash of `spread_by` deals a frequent key's rows out among them.
     """
     if facts.count() <= broadcast_rows:
         return rows.join(F.broadcast(facts), list(keys), how)

@@ -35,8 +35,8 @@ def to_long(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
         return F.struct(number.cast("double").alias("number"), text.cast("string").alias("text"))
 
     others = [column for column in readings.columns if column not in sensors]
-    cells = readings.unpivot(others, [record(name).alias(name) for name in sensors], "sensor", "cell")
-    return cells.select(
+    cells = [record(sensor).alias(sensor) for sensor in sensors]
+    return readings.unpivot(others, cells, "sensor", "cell").select(
         *others,
         "sensor",
         nan_to_null("cell.number").alias("num_value"),

@@ -155,7 +155,8 @@ def join_timelines(
 
     # A span that begins on a timeline's final tick loses that timeline one tick later.
     first = F.col(FIRST)
-    spans = _detach_first_tick(spans, first.isin(F.col("_final_event"), F.col("_final_change")), step)
+    is_final = first.isin(F.col("_final_event"), F.col("_final_change"))
+    spans = _detach_first_tick(spans, is_final, step)
     on_events = first.between(F.col("_latest_event"), F.col("_final_event"))
     on_changes = first.between(F.col("_latest_change"), F.col("_final_change"))
     spans = null_unless(spans, on_events, event_columns)

@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.times import seconds_between
 from rotorwatch.functions.values import nan_to_null
 from rotorwatch.operators.episodes import END, EPISODE, START
-from rotorwatch.operators.joins import join_intervals
+from rotorwatch.operators.joins import join_intervals, join_lookup
+from rotorwatch.operators.reshape import to_wide
 from rotorwatch.operators.rows import flag_errors, keep_last
 from rotorwatch.plans.faults import label_faults
 from rotorwatch.plans.quality import feature_values
 from rotorwatch.plans.status import CODES
 from rotorwatch.schema import TURBINE
+from rotorwatch.session import materialize
 from rotorwatch.settings import CONTEXT_MARGIN
 
+# Power curves are customarily measured in bins of half a metre per second.
+WIND_BIN = 0.5
+
 
 def around_episodes(
     rows: DataFrame, episodes: DataFrame, margin: timedelta = CONTEXT_MARGIN
 ) -> DataFrame:
-    """The rows within `margin` of an episode, with it and their `phase`: before, during or after."""
+    """The rows within `margin` of an episode, with their `phase`: before, during or after it."""
     ts = F.col("ts")
     phase = F.when(ts < F.col(START), "before").when(ts > F.col(END), "after").otherwise("during")
     nearby = join_intervals(rows, episodes, [TURBINE], "ts", before=margin, after=margin)
@@ -91,6 +96,28 @@ def error_flag_agreement(readings: DataFrame, episodes: DataFrame) -> DataFrame:
     )
 
 
+def power_curve(records: DataFrame, episodes: DataFrame, bin_width: float = WIND_BIN) -> DataFrame:
+    """Each turbine's mean power by wind speed outside faults, set against the whole fleet's.
+
+    A `relative_power` that stays below 1 shows wear that no alarm reports, such as eroded blades.
+    """
+    wind, power = F.col("wec_ava_windspeed"), F.col("grid_power")
+    readings = to_wide(records, [TURBINE, "ts"], ["wec_ava_windspeed", "grid_power"]).dropna()
+    bins = materialize(
+        label_faults(readings, episodes)
+        .where(F.col("is_fault") == 0)
+        .groupBy(TURBINE, (F.floor(wind / bin_width + 0.5) * bin_width).alias("wind_speed"))
+        .agg(F.count("*").alias("readings"), F.avg(power).alias("mean_power"))
+    )
+    fleet_power = F.sum(F.col("readings") * F.col("mean_power")) / F.sum("readings")
+    fleet = materialize(bins.groupBy("wind_speed").agg(fleet_power.alias("fleet_power")))
+    return join_lookup(bins, fleet, ["wind_speed"], TURBINE).select(
+        *bins.columns,
+        "fleet_power",
+        F.try_divide("mean_power", "fleet_power").alias("relative_power"),
+    )
+
+
 def fleet_snapshot(
     records: DataFrame, statuses: DataFrame, faults: DataFrame, predictions: DataFrame
 ) -> DataFrame:

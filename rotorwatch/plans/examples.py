@@ -1,12 +1,15 @@
 """Labelled examples to train and test models on."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.times import count_ticks, interval
+from rotorwatch.functions.values import flag
 from rotorwatch.operators.episodes import END, EPISODE, START
+from rotorwatch.operators.joins import join_intervals
 from rotorwatch.operators.rows import keep_first, observed_only, time_slice
 from rotorwatch.operators.timeline import FIRST, LAST, TICK
 from rotorwatch.plans import alignment
@@ -16,6 +19,7 @@ from rotorwatch.plans.status import attach_status
 from rotorwatch.schema import FEATURES, HAS_MISSING, MODEL_FEATURES, OPERATING_FEATURES, TURBINE
 from rotorwatch.session import materialize
 from rotorwatch.settings import (
+    CONTEXT_MARGIN,
     EPISODE_RULE,
     TRAINING_GRID,
     TRAINING_PERIOD,
@@ -32,7 +36,8 @@ def _training_spans(
     readings: DataFrame, faults: DataFrame, period: Period, grid: Grid, rule: EpisodeRule
 ) -> DataFrame:
     """The period is cut out after filling, since earlier readings supply the missing values."""
-    observed = time_slice(observed_only(alignment.reading_spans(readings, grid)), period, READING_TS)
+    spans = alignment.reading_spans(readings, grid)
+    observed = time_slice(observed_only(spans), period, READING_TS)
     bucket_end = F.col(FIRST) + interval(grid.bucket - grid.step)
     in_own_bucket = observed.withColumn(LAST, F.least(LAST, bucket_end))
     return alignment.attach_episodes(in_own_bucket, faults, grid, rule)
@@ -47,7 +52,9 @@ def training_set(
 ) -> DataFrame:
     """The labelled ticks that a real reading from `period` backs."""
     ticks = alignment.labelled_ticks(_training_spans(readings, faults, period, grid, rule), grid)
-    return ticks.select("line_id", TICK, TURBINE, *READING_COLUMNS, HAS_MISSING, "is_fault", EPISODE)
+    return ticks.select(
+        "line_id", TICK, TURBINE, *READING_COLUMNS, HAS_MISSING, "is_fault", EPISODE
+    )
 
 
 def training_readings(
@@ -94,6 +101,18 @@ def fault_examples(readings: DataFrame, episodes: DataFrame) -> DataFrame:
     return label_faults(complete_readings(readings, FEATURES).drop("line_id"), episodes)
 
 
+def warning_examples(
+    readings: DataFrame, episodes: DataFrame, horizon: timedelta = CONTEXT_MARGIN
+) -> DataFrame:
+    """The complete readings outside episodes; `fault_ahead` if one starts within `horizon`."""
+    complete = complete_readings(readings, FEATURES).drop("line_id")
+    nearby = join_intervals(complete, episodes, [TURBINE], "ts", "left", before=horizon)
+    # A horizon longer than the episode gap reaches several episodes, of which the first counts.
+    nearest = nearby.groupBy(complete.columns).agg(F.min(START).alias(START))
+    outside = nearest.where(F.isnull(START) | (F.col("ts") < F.col(START)))
+    return outside.withColumn("fault_ahead", flag(F.isnotnull(START))).drop(START)
+
+
 def state_examples(readings: DataFrame, statuses: DataFrame) -> DataFrame:
     """One example per complete reading; `actual_class` is its operating state, null if unknown."""
     complete = materialize(complete_readings(readings, OPERATING_FEATURES))

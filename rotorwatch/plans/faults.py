@@ -45,7 +45,7 @@ def group_faults(faults: DataFrame, rule: EpisodeRule = EPISODE_RULE) -> DataFra
 
 
 def episodes(faults: DataFrame, rule: EpisodeRule = EPISODE_RULE) -> DataFrame:
-    """Each turbine's episodes: `episode_id`, and the first and last tick as `start_ts`, `end_ts`."""
+    """Each turbine's episodes, with `episode_id` and the outer ticks `start_ts` and `end_ts`."""
     return episode_bounds(on_ticks(faults, rule), [TURBINE], TICK, rule.gap)
 
 
@@ -97,7 +97,9 @@ def fleet_episodes(faults: DataFrame, rule: EpisodeRule = EPISODE_RULE) -> DataF
     numbering, by aggregations that spread over ticks and turbines.
     """
     messages = on_ticks(faults, rule)
-    parts = bursts(messages.select(TICK).distinct(), [], TICK, rule.gap, F.count("*").alias("ticks"))
+    parts = bursts(
+        messages.select(TICK).distinct(), [], TICK, rule.gap, F.count("*").alias("ticks")
+    )
     found = materialize(merge_parts(parts, [], rule.gap, F.sum("ticks").alias("ticks")))
     visits = bursts(messages, [TURBINE], TICK, rule.gap).select(TURBINE, F.col(START).alias(TICK))
     return (
@@ -108,7 +110,7 @@ def fleet_episodes(faults: DataFrame, rule: EpisodeRule = EPISODE_RULE) -> DataF
 
 
 def search_ticks(faults: DataFrame, pattern: str, rule: EpisodeRule = EPISODE_RULE) -> DataFrame:
-    """The ticks whose joined codes match a regular expression; `has_exact` if one code equals it."""
+    """The ticks whose joined codes match a regular expression; `has_exact` if a code equals it."""
     return (
         group_faults(faults, rule)
         .where(mentions_code("codes", pattern))
@@ -130,7 +132,9 @@ def flag_names(faults: DataFrame) -> DataFrame:
     )
 
 
-def encode_faults(faults: DataFrame, names: DataFrame, rule: EpisodeRule = EPISODE_RULE) -> DataFrame:
+def encode_faults(
+    faults: DataFrame, names: DataFrame, rule: EpisodeRule = EPISODE_RULE
+) -> DataFrame:
     """Give each fault tick its `flags`: a 0 or 1 for every code in `names`, matched exactly."""
     numbers = F.sequence(F.lit(0), F.lit(names.count() - 1))
     flags = F.transform(numbers, lambda number: flag(F.array_contains("raised", number)))
@@ -142,6 +146,12 @@ def encode_faults(faults: DataFrame, names: DataFrame, rule: EpisodeRule = EPISO
     )
 
 
+def flag_columns(ticks: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Add to the result of `group_faults` a named 0/1 column for each of some codes."""
+    flags = {FLAG_PREFIX + code: flag(F.array_contains("codes", code)) for code in codes}
+    return ticks.withColumns(flags)
+
+
 def count_faults(faults: DataFrame) -> DataFrame:
     """Each code's `messages` and `turbines`, ranked by frequency and by first appearance."""
     counts = (

@@ -1,4 +1,4 @@
-"""How well fault probabilities match the faults that were logged. All figures are exact."""
+"""Watching the model: how well it matches the logged faults, and whether its inputs drift."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,14 +6,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.times import seconds_between
+from rotorwatch.functions.times import seconds_between, time_literal
 from rotorwatch.operators.episodes import EPISODE, START
 from rotorwatch.operators.joins import join_intervals
+from rotorwatch.operators.rows import time_slice
 from rotorwatch.operators.series import Series, running_sum, series_sum
 from rotorwatch.plans.faults import label_faults
+from rotorwatch.plans.quality import feature_values
 from rotorwatch.schema import TURBINE
 from rotorwatch.session import materialize
-from rotorwatch.settings import ALERT_THRESHOLD, CONTEXT_MARGIN
+from rotorwatch.settings import ALERT_THRESHOLD, CONTEXT_MARGIN, TRAINING_PERIOD, Period
 
 
 def labelled_predictions(predictions: DataFrame, episodes: DataFrame) -> DataFrame:
@@ -38,7 +40,8 @@ def score_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     proba, faulty, normal = F.col("proba"), F.col("faulty"), F.col("normal")
     squared_error = faulty * (proba - 1) * (proba - 1) + normal * proba * proba
-    pairs_won = faulty * (F.col("normal_so_far") - normal / 2)
+    pairs_won = F.sum(faulty * (F.col("normal_so_far") - normal / 2))
+    pairs = F.sum(faulty).cast("double") * F.sum(normal)
     return (
         _by_probability(scored, keys)
         .with_columns({"normal_so_far": running_sum(normal)})
@@ -47,7 +50,7 @@ def score_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.sum(faulty + normal).alias("predictions"),
             F.sum(faulty).alias("faulty"),
             (F.sum(squared_error) / F.sum(faulty + normal)).alias("brier"),
-            F.try_divide(F.sum(pairs_won), F.sum(faulty).cast("double") * F.sum(normal)).alias("auc"),
+            F.try_divide(pairs_won, pairs).alias("auc"),
         )
     )
 
@@ -96,3 +99,29 @@ def episode_detection(
         .fillna(0, "predictions")
         .withColumn("lead_seconds", seconds_between("first_alert_ts", START))
     )
+
+
+def feature_drift(records: DataFrame, period: Period = TRAINING_PERIOD) -> DataFrame:
+    """How far each feature's values after `period` have moved from those within it.
+
+    `distance` is the Kolmogorov-Smirnov statistic, the widest gap between the two distributions:
+    0 if they are equal and 1 if they do not overlap. A high value calls for retraining.
+    """
+    values = time_slice(feature_values(records), Period(period.start))
+    is_later = F.col("ts") > time_literal(period.end)
+    counts = values.groupBy("sensor", "num_value").agg(
+        F.count_if(~is_later).alias("trained"), F.count_if(is_later).alias("later")
+    )
+    cumulative = Series.balanced(materialize(counts), ["sensor"], ["num_value"]).with_columns(
+        {
+            "trained_so_far": running_sum("trained"),
+            "later_so_far": running_sum("later"),
+            "training_records": series_sum("trained"),
+            "later_records": series_sum("later"),
+        }
+    )
+    trained_share = F.try_divide("trained_so_far", "training_records")
+    later_share = F.try_divide("later_so_far", "later_records")
+    return cumulative.groupBy("sensor", "training_records", "later_records").agg(
+        F.max(F.abs(trained_share - later_share)).alias("distance")
+    )

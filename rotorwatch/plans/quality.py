@@ -90,7 +90,7 @@ def daily_completeness(readings: DataFrame, bucket: timedelta = READING_INTERVAL
 
 
 def reconcile(readings: DataFrame, records: DataFrame) -> DataFrame:
-    """Per series, the times found only in the log or only in the store, and how the rest compare."""
+    """Per series, the times only in the log or only in the store, and how the rest compare."""
     key = ["ts", TURBINE, "sensor"]
     is_text = F.col("sensor").isin(*TEXT_SENSORS)
     value = F.struct(F.when(~is_text, F.col("num_value")), F.when(is_text, F.col("text_value")))

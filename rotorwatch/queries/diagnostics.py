@@ -33,6 +33,12 @@ def error_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.error_flag_agreement(fleet.readings(), episodes(fleet.faults()))
 
 
+def power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each turbine's power by wind speed outside faults, relative to the fleet's."""
+    fleet = Fleet(spark, data_dir)
+    return diagnostics.power_curve(fleet.records(), episodes(fleet.faults()))
+
+
 def fleet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's latest reading time, status, fault and fault probability."""
     fleet = Fleet(spark, data_dir)
@@ -61,3 +67,8 @@ def episode_detection(
     """For every episode, whether the stored predictions caught it, and how early."""
     fleet = Fleet(spark, data_dir)
     return monitoring.episode_detection(fleet.predictions(), episodes(fleet.faults()), threshold)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has moved since the training period."""
+    return monitoring.feature_drift(Fleet(spark, data_dir).records())

@@ -26,7 +26,9 @@ def fault_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.episode_ticks(Fleet(spark, data_dir).faults()).drop(START, END)
 
 
-def episode_lookup(spark: SparkSession, data_dir: str, episode_ids: Sequence[int] = (3,)) -> DataFrame:
+def episode_lookup(
+    spark: SparkSession, data_dir: str, episode_ids: Sequence[int] = (3,)
+) -> DataFrame:
     """The fault ticks of chosen episodes."""
     return faults.look_up_episodes(Fleet(spark, data_dir).faults(), episode_ids)
 

@@ -10,7 +10,7 @@ from rotorwatch.models.forest import Forest
 from rotorwatch.models.regimes import assign_regimes
 from rotorwatch.operators.reshape import to_wide
 from rotorwatch.operators.rows import time_slice
-from rotorwatch.plans.examples import fault_examples
+from rotorwatch.plans.examples import fault_examples, warning_examples
 from rotorwatch.plans.faults import episode_causes, episodes
 from rotorwatch.queries.workspace import Workspace
 from rotorwatch.schema import FEATURES, OPERATING_FEATURES
@@ -67,6 +67,13 @@ def holdout_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.holdout_scores(_examples(spark, data_dir))
 
 
+def early_warning_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later healthy readings, each with the probability of a fault within the next hour."""
+    fleet = Fleet(spark, data_dir)
+    labelled = materialize(warning_examples(fleet.readings(), episodes(fleet.faults())))
+    return studies.holdout_scores(labelled, "fault_ahead")
+
+
 def cross_validate_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading, scored by a model that has not seen its turbine."""
     return studies.cross_validate(_examples(spark, data_dir))

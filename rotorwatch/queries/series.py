@@ -15,7 +15,9 @@ from rotorwatch.sources.fleet import Fleet
 ROTOR_SENSORS = ("wec_ava_windspeed", "wec_max_windspeed", "wec_ava_rotation")
 
 
-def read_sensor_series(spark: SparkSession, data_dir: str, sensor: str = "ambient_temp") -> DataFrame:
+def read_sensor_series(
+    spark: SparkSession, data_dir: str, sensor: str = "ambient_temp"
+) -> DataFrame:
     """One sensor's whole history, sorted and numbered by time for each turbine."""
     records = Fleet(spark, data_dir).store().read_sensors([sensor])
     numbered = number_rows(records, [TURBINE], ["ts"], "seq_no")

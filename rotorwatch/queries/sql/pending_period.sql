@@ -1,6 +1,7 @@
 WITH starts AS (
     SELECT turbine_id, coalesce(scored_until, TIMESTAMP '2000-01-01') AS start_ts
-    FROM (SELECT DISTINCT turbine_id FROM sensor_store) FULL JOIN prediction_marks USING (turbine_id)
+    FROM (SELECT DISTINCT turbine_id FROM sensor_store)
+    FULL JOIN prediction_marks USING (turbine_id)
 )
 SELECT turbine_id,
     strftime(start_ts, '%Y-%m-%d %H:%M:%S') AS start_time,

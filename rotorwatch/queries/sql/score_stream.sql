@@ -8,7 +8,8 @@ FROM (
         'grid_voltage', 'blade_angle', 'bearing_temp', 'stator_temp', 'converter_temp',
         'ambient_temp'
     ))
-    SEMI JOIN (SELECT * FROM logged_records WHERE sensor = 'wec_ava_windspeed') USING (turbine_id, ts)
+    SEMI JOIN (SELECT * FROM logged_records WHERE sensor = 'wec_ava_windspeed')
+        USING (turbine_id, ts)
 )
 LEFT JOIN leaf_boxes
     ON wec_ava_windspeed > low_1 AND wec_ava_windspeed <= high_1

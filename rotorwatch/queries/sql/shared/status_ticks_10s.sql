@@ -4,7 +4,8 @@ SELECT turbine_id, tick,
     last_value(sub_status IGNORE NULLS) OVER earlier AS sub_status,
     last_value(status_record_id IGNORE NULLS) OVER earlier AS status_record_id
 FROM (
-    SELECT turbine_id, unnest(generate_series(min(tick_10s), max(tick_10s), INTERVAL 10 SECOND)) AS tick
+    SELECT turbine_id,
+        unnest(generate_series(min(tick_10s), max(tick_10s), INTERVAL 10 SECOND)) AS tick
     FROM valid_statuses
     GROUP BY turbine_id
 )

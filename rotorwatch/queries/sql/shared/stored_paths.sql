@@ -12,7 +12,8 @@ WITH RECURSIVE path AS (
         if(r.num_value <= n.threshold, n.left_no, n.right_no), n.feature, n.rate
     FROM path p
     JOIN rated_nodes n ON n.tree_no = p.tree_no AND n.node_no = p.node_no AND n.left_no >= 0
-    LEFT JOIN stored_records r ON r.turbine_id = p.turbine_id AND r.ts = p.ts AND r.sensor = n.feature
+    LEFT JOIN stored_records r
+        ON r.turbine_id = p.turbine_id AND r.ts = p.ts AND r.sensor = n.feature
 )
 SELECT turbine_id, ts, credited, rate - parent_rate AS credit, rate, left_no < 0 AS is_leaf
 FROM path JOIN rated_nodes USING (tree_no, node_no)

@@ -26,18 +26,24 @@ from rotorwatch.streaming.replay import deliver, replay
 def ingest_scada_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sensor store filled from the telemetry log as a stream."""
     work = Workspace(spark, "ingest-stream")
-    job = partial(ingest.ingest_stream, spark, work.landing, work.store, work.quarantine, work.progress)
+    job = partial(
+        ingest.ingest_stream, spark, work.landing, work.store, work.quarantine, work.progress
+    )
     replay(Fleet(spark, data_dir).lines(SCADA_LOG), "line_id", work.landing, job)
     return SensorStore(spark, work.store).read()
 
 
-def backfill_then_live(spark: SparkSession, data_dir: str, cutover: str = "2015.01.01") -> DataFrame:
+def backfill_then_live(
+    spark: SparkSession, data_dir: str, cutover: str = "2015.01.01"
+) -> DataFrame:
     """What a backfill up to the cutover, and the live stream after it, put into each series."""
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "backfill")
     timed = with_parsed_time(fleet.lines(SCADA_LOG), "date_time", SCADA_LOG.time_pattern)
     live_lines = later_than(timed, ingest.history_until(cutover)).drop("ts")
     outputs = work.store, work.quarantine, work.progress
-    job = partial(ingest.backfill_and_stream, spark, fleet.scada_path, cutover, work.landing, *outputs)
+    job = partial(
+        ingest.backfill_and_stream, spark, fleet.scada_path, cutover, work.landing, *outputs
+    )
     replay(live_lines, "line_id", work.landing, job)
     return ingest.phase_report(SensorStore(spark, work.store))
 
@@ -129,7 +135,9 @@ def _replay(archive: DataFrame, order: ColumnOrName, job: Callable[..., Streamin
     """Replay an archive to a job that keeps one table, and return that table's path."""
     spark = archive.sparkSession
     work = Workspace(spark, job.__name__)
-    replay(archive, order, work.landing, partial(job, spark, work.landing, work.output, work.progress))
+    replay(
+        archive, order, work.landing, partial(job, spark, work.landing, work.output, work.progress)
+    )
     return work.output
 
 

@@ -1,8 +1,8 @@
 """Folders on any file system that Spark can reach, and safe ways to put results there.
 
 A result is written under a hidden name and renamed when complete, so readers see all of it or none.
-A result that replaces an earlier one becomes the location's next version (`v000001`, `v000002`, ...)
-and readers take the newest. A failed rerun thus leaves the last good result in place, a reader in
+A result that replaces an earlier one becomes the location's next version, such as `v000002`, and
+readers take the newest. A failed rerun thus leaves the last good result in place, a reader in
 mid-scan keeps its files, and a mistyped location costs no data, because nothing is ever deleted.
 """
 

@@ -14,7 +14,7 @@ from rotorwatch.functions.values import nan_to_null
 from rotorwatch.schema import TURBINE
 from rotorwatch.session import meanwhile
 from rotorwatch.sources.folders import locate
-from rotorwatch.sources.tables import Layout, Table
+from rotorwatch.sources.tables import Layout, Table, TimeFilter
 
 # The time formats of the sources. Telemetry puts the month first, the status log the day.
 SCADA_TIME = "M/d/yyyy H:mm"
@@ -90,8 +90,14 @@ class Quarantine(Table):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, _QUARANTINE)
 
+    def absent(self, rows: DataFrame, during: TimeFilter | None = None) -> DataFrame:
+        """Rejects have no time to be filed by, so their range of line ids narrows the search."""
+        low, high = rows.agg(F.min("line_id"), F.max("line_id")).first()
+        nearby = self.read().where(F.col("line_id").between(low, high))
+        return rows.join(nearby, list(self.layout.key), "left_anti")
+
     @contextmanager
     def screening(self, log: Log, lines: DataFrame) -> Iterator[DataFrame]:
-        """Yield the valid lines, typed, and store the unusable ones while the body works on them."""
+        """Yield the valid lines, typed, and store the unusable ones while the body runs."""
         with meanwhile(self.spark, lambda: self.insert_if_absent(log.rejects(lines))):
             yield log.valid(lines)

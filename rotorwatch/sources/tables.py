@@ -9,6 +9,7 @@ writer at a time and any number of readers.
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def publish(report: DataFrame, path: str) -> DataFrame:
 
 
 class Table:
-    """A table at `path`. Plain Parquet with the same columns can be read as one, but not written."""
+    """A table at `path`. Plain Parquet with its columns can be read as one, but not written."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark = spark
@@ -59,10 +60,11 @@ class Table:
         self.layout = layout
         self.columns = StructType.fromDDL(layout.schema).names
 
-    def create(self) -> None:
+    def create(self) -> Self:
         """Create the table, empty, unless it exists."""
         if self.folder.newest_version() is None:
             (self.folder / self.folder.next_version_name()).make()
+        return self
 
     def read(self, during: TimeFilter | None = None) -> DataFrame:
         """Return the rows, opening only the months and row groups that `during` touches."""
@@ -94,8 +96,7 @@ class Table:
 
     def next_load(self) -> int:
         """The number that the next write gets."""
-        self.create()
-        newest = self.folder.newest_version().last_name(f"{LOAD}=*")
+        newest = self.create().folder.newest_version().last_name(f"{LOAD}=*")
         return int(newest.removeprefix(f"{LOAD}=")) + 1 if newest else 0
 
     def append(self, rows: DataFrame, load: int) -> None:

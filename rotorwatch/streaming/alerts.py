@@ -53,8 +53,8 @@ def track_alerts(
 
     Each turbine's predictions must arrive in time order. Only a lower probability closes an alert.
     """
-    alerts = alert_table(spark, table_path)
-    alerts.create()
+    arrivals = read_arrivals(spark, source_path, schema.PREDICTIONS)
+    alerts = alert_table(spark, table_path).create()
     is_low = F.col("max_proba") < threshold
 
     def update(predictions: DataFrame, batch: int) -> None:
@@ -83,7 +83,7 @@ def track_alerts(
         )
         alerts.write_batch(batch, runs.withColumn("is_open", F.col("lows_before") == F.col("lows")))
 
-    return start(read_arrivals(spark, source_path, schema.PREDICTIONS), update, progress_path, every)
+    return start(arrivals, update, progress_path, every)
 
 
 def late_reading_table(spark: SparkSession, path: str) -> BatchTable:
@@ -98,11 +98,10 @@ def flag_late_readings(
     progress_path: str,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """List readings that arrive behind a newer one of their turbine; scoring may have missed them."""
+    """List readings that arrive behind a newer one of their turbine, which scoring can miss."""
     lines = read_arrivals(spark, source_path, SCADA_LOG.schema)
-    late = late_reading_table(spark, table_path)
-    marks = RevisedTable(spark, f"{progress_path}/marks", _MARKS)
-    marks.create()
+    late = late_reading_table(spark, table_path).create()
+    marks = RevisedTable(spark, f"{progress_path}/marks", _MARKS).create()
 
     def update(readings: DataFrame, batch: int) -> None:
         # A mark has no line id, and so sorts before its turbine's new lines.

@@ -47,10 +47,11 @@ def track_status(
 
     The state is a single row per turbine, so Spark's own streaming aggregation holds it.
     """
-    table = status_table(spark, table_path)
+    arrivals = read_arrivals(spark, source_path, STATUS_LOG.schema)
+    table = status_table(spark, table_path).create()
     message = F.struct(F.col("ts").alias("status_ts"), "line_id", *CODES, "status_text")
     latest = (
-        STATUS_LOG.valid(read_arrivals(spark, source_path, STATUS_LOG.schema))
+        STATUS_LOG.valid(arrivals)
         .groupBy(TURBINE)
         .agg(F.max(message).alias("latest"), F.count("*").alias("messages"))
         .select(TURBINE, "latest.*", "messages")
@@ -77,7 +78,8 @@ def track_hours(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep every feature's hourly minimum, mean and maximum current as records arrive."""
-    table = hour_table(spark, table_path)
+    arrivals = read_arrivals(spark, source_path, schema.RECORDS)
+    table = hour_table(spark, table_path).create()
     key, value = list(_HOURS.key), nan_to_null("num_value")
 
     def update(records: DataFrame, batch: int) -> None:
@@ -104,4 +106,4 @@ def track_hours(
         mean = F.try_divide("value_sum", F.col("records") - F.col("missing"))
         table.write_batch(batch, hours.where("has_changed").withColumn("mean_value", mean))
 
-    return start(read_arrivals(spark, source_path, schema.RECORDS), update, progress_path, every)
+    return start(arrivals, update, progress_path, every)

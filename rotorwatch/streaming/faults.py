@@ -54,7 +54,8 @@ def track_episodes(
 ) -> StreamingQuery:
     """Keep a table of fault episodes current. A late message can extend one or merge two."""
     rule = EpisodeRule(tick, gap)
-    episodes = episode_table(spark, table_path)
+    arrivals = read_arrivals(spark, source_path, FAULT_LOG.schema)
+    episodes = episode_table(spark, table_path).create()
     seen = BatchTable(spark, f"{progress_path}/messages", _MESSAGES)
 
     def update(lines: DataFrame, batch: int) -> None:
@@ -64,7 +65,7 @@ def track_episodes(
         in_reach = Period(datetime.combine(days[0], time.min) - gap) if days else days
         episodes.write_batch(batch, _revise(episodes.before(batch, in_reach), fresh, gap))
 
-    return start(read_arrivals(spark, source_path, FAULT_LOG.schema), update, progress_path, every)
+    return start(arrivals, update, progress_path, every)
 
 
 def _revise(stored: DataFrame, fresh: DataFrame, gap: timedelta) -> DataFrame:
@@ -108,12 +109,10 @@ def match_readings(
     """
     scada_lines = read_arrivals(spark, scada_source_path, SCADA_LOG.schema)
     fault_lines = read_arrivals(spark, fault_source_path, FAULT_LOG.schema)
-    both = (
-        SCADA_LOG.valid(scada_lines)
-        .select("line_id", *READING_KEY, *FEATURES)
-        .unionByName(on_ticks(FAULT_LOG.valid(fault_lines)).select(TURBINE, TICK), True)
-    )
-    matches = match_table(spark, table_path)
+    telemetry = SCADA_LOG.valid(scada_lines).select("line_id", *READING_KEY, *FEATURES)
+    fault_ticks = on_ticks(FAULT_LOG.valid(fault_lines)).select(TURBINE, TICK)
+    both = telemetry.unionByName(fault_ticks, allowMissingColumns=True)
+    matches = match_table(spark, table_path).create()
     readings = BatchTable(spark, f"{progress_path}/readings", _READINGS)
     ticks = BatchTable(spark, f"{progress_path}/ticks", _TICKS)
 

@@ -31,8 +31,7 @@ def ingest_stream(
     A batch is one load of the store, so all records of a reading appear together.
     """
     lines = read_arrivals(spark, source_path, SCADA_LOG.schema)
-    store, quarantine = SensorStore(spark, store_path), Quarantine(spark, quarantine_path)
-    store.create()
+    store, quarantine = SensorStore(spark, store_path).create(), Quarantine(spark, quarantine_path)
 
     def store_batch(batch_lines: DataFrame, _: int) -> None:
         with quarantine.screening(SCADA_LOG, batch_lines) as readings:
@@ -78,7 +77,7 @@ def backfill_and_stream(
 
 
 def phase_report(store: SensorStore) -> DataFrame:
-    """What the backfill, which is the store's first load, and the live stream put in each series."""
+    """What the backfill, the store's first load, and the live stream put into each series."""
     phase = F.when(F.col(LOAD) == 0, "backfill").otherwise("live")
     return (
         store.read_loads()

@@ -28,7 +28,7 @@ def start(
     every: timedelta | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call `handle_batch` with each batch and its number; after a crash, again with the last one."""
+    """Call `handle_batch` with each batch and its number; after a crash, with the last again."""
     writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handle_batch)

@@ -36,13 +36,14 @@ def score_readings(
 ) -> StreamingQuery:
     """Score telemetry lines as they arrive, however late; the first line for a time counts."""
     lines = read_arrivals(spark, source_path, SCADA_LOG.schema)
-    deployed, predictions = DeployedModel(spark, model_path), PredictionTable(spark, predictions_path)
-    predictions.create()
+    deployed = DeployedModel(spark, model_path)
+    predictions = PredictionTable(spark, predictions_path).create()
 
     def score_batch(batch_lines: DataFrame, _: int) -> None:
         model, readings = deployed.current(), SCADA_LOG.valid(batch_lines)
-        first_lines = derive_features(keep_first(readings, READING_KEY, ["line_id"]), model.features)
-        predictions.insert_if_absent(model.score(first_lines), during=days_of(readings))
+        first_lines = keep_first(readings, READING_KEY, ["line_id"])
+        scored = model.score(derive_features(first_lines, model.features))
+        predictions.insert_if_absent(scored, during=days_of(readings))
 
     return start(lines, score_batch, progress_path, every)
 
@@ -60,8 +61,8 @@ def score_records(
     Until then its records wait in a table under `progress_path`. A null record counts as arrived.
     """
     records = read_arrivals(spark, source_path, schema.RECORDS)
-    deployed, predictions = DeployedModel(spark, model_path), PredictionTable(spark, predictions_path)
-    predictions.create()
+    deployed = DeployedModel(spark, model_path)
+    predictions = PredictionTable(spark, predictions_path).create()
 
     def score_batch(batch_records: DataFrame, batch: int) -> None:
         model = deployed.current()
@@ -123,10 +124,13 @@ def follow_store(
     """
     SensorStore(spark, store_path).create()
     PredictionTable(spark, predictions_path).create()
+    arrivals = read_arrivals(spark, store_path, "ts timestamp_ntz")
 
     def score_backlog(new_records: DataFrame, _: int) -> None:
         if days := days_of(new_records):
             since = datetime.combine(days[0], time.min)
-            score_pending(spark, store_path, model_path, predictions_path, since, wait_for_features=True)
+            score_pending(
+                spark, store_path, model_path, predictions_path, since, wait_for_features=True
+            )
 
-    return start(read_arrivals(spark, store_path, "ts timestamp_ntz"), score_backlog, progress_path, every)
+    return start(arrivals, score_backlog, progress_path, every)

@@ -21,8 +21,7 @@ class BatchTable(Table):
 
     def before(self, batch: int, during: TimeFilter | None = None) -> DataFrame:
         """The table as the batch with that number found it."""
-        self.create()
-        return self._content(self.read_loads(during).where(F.col(LOAD) < batch))
+        return self._content(self.create().read_loads(during).where(F.col(LOAD) < batch))
 
     def read(self, during: TimeFilter | None = None) -> DataFrame:
         """The table as it is now."""

@@ -33,7 +33,19 @@ _STARTS = {
 
 # Deliberately corrupted times and texts.
 _BAD_TIMES = [None, "", " ", "soon", "2/30/2014 8:10", "1/1/2015 24:00", "١/١/٢٠١٥ ٠:٠٠"]
-_TEXTS = [None, "", "auto", "Auto ", " a,b", 'say "stop"', "back\\", "two\r\nlines", "NULL", "é", "é"]
+_TEXTS = [
+    None,
+    "",
+    "auto",
+    "Auto ",
+    " a,b",
+    'say "stop"',
+    "back\\",
+    "two\r\nlines",
+    "NULL",
+    "é",
+    "é",
+]
 _CODES = ["F1", "F1", "F1", "F2", "F10", "f1", "F2 ", "F1,F2", 'F"3', "", None]
 
 _UPLOADS = [
@@ -48,7 +60,8 @@ _UPLOADS = [
     "DateTime,Date.Time\n1/1/2015 0:00,1",
     "\nDateTime,Öl: Füllstand (%),Count\r\n1/1/2015 0:00,,7\r\n\r\n01/01/2015 00:00,2.5,-8\r\n",
     "DateTime,Count,ÖL FÜLLSTAND (%)\n1/1/2015 0:00,9,3\n1/1/2015 0:10,10,NaN\n1/1/2015 0:20,1",
-    "DateTime,Mode,Long,Empty\n1/1/2015 0:00,1,1234567890123456789,\n3/9/2014 2:30,1e3,5,\nsoon,x,x,x",
+    "DateTime,Mode,Long,Empty\n1/1/2015 0:00,1,1234567890123456789,\nsoon,x,x,x",
+    "DateTime,Mode,Long,Empty\n3/9/2014 2:30,1e3,5,",
     "DateTime,Tail,\n1/1/2015 0:00,1,2\n1/1/2015 0:10,1,2,3\n1/1/2015 0:20,4,5\r",
 ]
 
@@ -66,7 +79,10 @@ def write_awkward_fleet(folder: Path, seed: int = 7) -> None:
     """Write all tables of a data folder, with their rows in no order."""
     dice = random.Random(seed)
     tables = {
-        "scada_files": (schema.UPLOADS, [(2**40 - n, n % 2, t) for n, t in enumerate(_UPLOADS * 3)]),
+        "scada_files": (
+            schema.UPLOADS,
+            [(2**40 - n, n % 2, t) for n, t in enumerate(_UPLOADS * 3)],
+        ),
         "scada_raw": (schema.SCADA_LINES, _scada_lines(dice)),
         "status_log": (schema.STATUS_LINES, _status_lines(dice)),
         "fault_log": (schema.FAULT_LINES, _fault_lines(dice)),
@@ -106,7 +122,11 @@ def _value(dice: random.Random) -> float | None:
 
 def _scada_lines(dice: random.Random) -> list[tuple]:
     steps = [600] * 12 + [0, 60, 300, 300, -1800, 4200]
-    timed = [(turbine, time) for turbine, start in _STARTS.items() for time in _walk(dice, start, 80, steps)]
+    timed = [
+        (turbine, time)
+        for turbine, start in _STARTS.items()
+        for time in _walk(dice, start, 80, steps)
+    ]
     timed += [(1, datetime(2014, 12, 31, 23, 55))] * 240
     timed += [(1, datetime(2015, 1, 1)), (1, datetime(2015, 1, 3, 1)), (-3, datetime(2014, 5, 1))]
     timed += [(7, datetime(2014, 6, 1, 0, 5))]
@@ -118,7 +138,10 @@ def _scada_lines(dice: random.Random) -> list[tuple]:
                 dice.choice([f"{t:%m/%d/%Y %H:%M}", f"{t.month}/{t.day}/{t.year} {t.hour}:{t:%M}"]),
                 dice.choice([None, *range(2**53, 2**53 + 8)]),
                 dice.choice([None, 0, 0, 0, 17]),
-                *(None if (turbine, name) == (2, "stator_temp") else _value(dice) for name in FEATURES),
+                *(
+                    None if (turbine, name) == (2, "stator_temp") else _value(dice)
+                    for name in FEATURES
+                ),
                 dice.choice(_TEXTS),
             )
             for turbine, t in timed
@@ -127,14 +150,24 @@ def _scada_lines(dice: random.Random) -> list[tuple]:
 
 
 def _status_lines(dice: random.Random) -> list[tuple]:
-    starts = {**_STARTS, -3: datetime(2014, 4, 28), 5: datetime(1970, 1, 3), 8: datetime(2014, 1, 5)}
+    starts = {
+        **_STARTS,
+        -3: datetime(2014, 4, 28),
+        5: datetime(1970, 1, 3),
+        8: datetime(2014, 1, 5),
+    }
     del starts[2**40]
     steps = [0, 1, 2, 5, 5, 15, 600, 2400, -4, -300]
     codes = [None, 0, 0, 0, 1, 1, 2, 128, 604, -129, 2**31 - 1]
     return _with_line_ids(
         dice,
         [
-            (turbine, f"{t.day}/{t:%m/%Y} {t.hour}:{t:%M:%S}", *dice.choices(codes, k=2), dice.choice(_TEXTS))
+            (
+                turbine,
+                f"{t.day}/{t:%m/%Y} {t.hour}:{t:%M:%S}",
+                *dice.choices(codes, k=2),
+                dice.choice(_TEXTS),
+            )
             for turbine, start in starts.items()
             for t in _walk(dice, start, 700 if turbine == 1 else 120, steps)
         ],
@@ -160,7 +193,9 @@ def _records(dice: random.Random) -> list[tuple]:
     records = []
     for turbine, start in _STARTS.items():
         times = {*_walk(dice, start - timedelta(hours=1), 60, [600] * 9 + [300, 3000])}
-        times |= {start + timedelta(seconds=offset) for offset in (7, 299.999999, 300.000001, 60000.5)}
+        times |= {
+            start + timedelta(seconds=offset) for offset in (7, 299.999999, 300.000001, 60000.5)
+        }
         for time in sorted(times):
             for sensor in (*SENSORS, "Ambient_Temp", "oil_level"):
                 if dice.random() > 0.02 and (turbine, sensor) != (6, "logger_time"):

@@ -42,16 +42,20 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:
             path = Path(data_dir) / f"{table}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            database.read_parquet(
+                str(path / "*.parquet" if path.is_dir() else path)
+            ).create_view(table)
         return database.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
-    """Require equal names, types and rows, in any order; doubles may differ in their last digits."""
+    """Require equal names, types and rows, in any order; doubles may differ very slightly."""
     if isinstance(actual, DataFrame):
         actual = actual.toArrow()
     assert actual.column_names == expected.column_names
-    assert [_kind(field.type) for field in actual.schema] == [_kind(f.type) for f in expected.schema]
+    assert [_kind(field.type) for field in actual.schema] == [
+        _kind(f.type) for f in expected.schema
+    ]
     assert actual.num_rows == expected.num_rows
 
     flat = [field for field in actual.schema if not pa.types.is_list(field.type)]
@@ -86,7 +90,7 @@ def roc_auc(proba: np.ndarray, faulty: np.ndarray, normal: np.ndarray) -> float:
 
 @contextmanager
 def crash_before_commit(path: Path) -> Iterator[None]:
-    """Make the body fail when its next write below `path` has its files ready, but is not visible."""
+    """Make the body fail when its next write below `path` is complete but not yet visible."""
     adding = Folder.adding
 
     @contextmanager

@@ -22,7 +22,9 @@ def valid(spark, log, lines):
 
 def test_cells_are_filled_across_a_gap_that_itself_stays_empty(spark):
     winds = {"0:00": 5.0, "0:09": 6.0, "0:31": None, "0:40": 8.0}
-    lines = [scada_line(n, f"6/1/2014 {clock}", wind) for n, (clock, wind) in enumerate(winds.items())]
+    lines = [
+        scada_line(n, f"6/1/2014 {clock}", wind) for n, (clock, wind) in enumerate(winds.items())
+    ]
     ticks = alignment.sensor_timeline(valid(spark, SCADA_LOG, lines), COARSE)
     _, wind, has_missing = zip(*rows(ticks, "tick", WIND, "has_missing"))
     assert wind == (5, 5, 6, 6, None, None, 6, 6, 8)
@@ -41,7 +43,9 @@ def test_a_reading_without_logger_time_is_masked_but_still_fills(spark):
 
 
 def test_the_last_status_logged_for_a_tick_holds_until_the_next(spark):
-    lines = [(n, 1, f"1/6/2014 0:00:{second:02}", 200, 0, "") for n, second in enumerate((1, 4, 6, 21))]
+    lines = [
+        (n, 1, f"1/6/2014 0:00:{second:02}", 200, 0, "") for n, second in enumerate((1, 4, 6, 21))
+    ]
     ticks = status.timeline(valid(spark, STATUS_LOG, lines), 5 * SECOND)
     _, record_ids, codes = zip(*rows(ticks, "tick", "status_record_id", "main_status"))
     assert record_ids == (0, 2, 2, 2, 3)
@@ -49,7 +53,13 @@ def test_the_last_status_logged_for_a_tick_holds_until_the_next(spark):
 
 
 def test_episode_codes_are_listed_in_order_of_appearance(spark):
-    logged = [("00:00:01", "B"), ("00:00:03", "A"), ("00:00:05", "B"), ("06:00:00", "A"), ("12:00:10", "C")]
+    logged = [
+        ("00:00:01", "B"),
+        ("00:00:03", "A"),
+        ("00:00:05", "B"),
+        ("06:00:00", "A"),
+        ("12:00:10", "C"),
+    ]
     lines = [(n, 1, f"2014-06-01 {clock}", code) for n, (clock, code) in enumerate(logged)]
     assert rows(faults.describe_episodes(valid(spark, FAULT_LOG, lines))) == [
         (1, 0, at("00:00"), at("06:00"), 2, "B,A"),
@@ -57,6 +67,12 @@ def test_episode_codes_are_listed_in_order_of_appearance(spark):
     ]
 
 
+def test_a_code_sets_only_its_own_flag(spark):
+    ticks = faults.group_faults(valid(spark, FAULT_LOG, [(1, 1, "2014-06-01 00:00:00", "F1.5")]))
+    flags = faults.flag_columns(ticks, ["F1", "F1.5"]).first()
+    assert (flags["Fault_F1"], flags["Fault_F1.5"]) == (0, 1)
+
+
 @pytest.mark.parametrize("grid", [Grid(10 * SECOND), Grid(MINUTE)])
 def test_counted_ticks_equal_the_expanded_training_set(spark, awkward_fleet, grid):
     fleet = Fleet(spark, awkward_fleet)
@@ -77,8 +93,20 @@ def test_labels_need_a_gap_of_at_least_a_bucket(spark, awkward_fleet):
 
 
 def test_callers_can_supply_computed_features(spark):
-    stored = [("power", "00:00", 8.0), ("wind", "00:00", 2.0), ("wind", "00:10", None), ("power", "00:20", 1.0)]
-    records = small_frame(spark, [(1, s, at(clock), v, None) for s, clock, v in stored], schema.RECORDS)
-    computed = {"yield": features.ComputedFeature(("power", "wind"), lambda power, wind: power / wind)}
+    stored = [
+        ("power", "00:00", 8.0),
+        ("wind", "00:00", 2.0),
+        ("wind", "00:10", None),
+        ("power", "00:20", 1.0),
+    ]
+    records = small_frame(
+        spark, [(1, s, at(clock), v, None) for s, clock, v in stored], schema.RECORDS
+    )
+    computed = {
+        "yield": features.ComputedFeature(("power", "wind"), lambda power, wind: power / wind)
+    }
     vectors = features.feature_vectors(records, ["wind", "yield", "has_missing"], computed)
-    assert rows(vectors) == [(1, at("00:00"), [2.0, 4.0, 1.0], True), (1, at("00:10"), [None, None, 1.0], False)]
+    assert rows(vectors) == [
+        (1, at("00:00"), [2.0, 4.0, 1.0], True),
+        (1, at("00:10"), [None, None, 1.0], False),
+    ]

@@ -17,7 +17,9 @@ def parse(command: str):
 
 
 def test_options_are_converted_to_the_parameters_types():
-    tuning = parse("job tune_model --scada a --fault b --model c --depths 2 3 --period 2014-01-01..2014-02-01")
+    tuning = parse(
+        "job tune_model --scada a --fault b --model c --depths 2 3 --period 2014-01-01..2014-02-01"
+    )
     assert (tuning.scada_path, tuning.depths) == ("a", [2, 3])
     assert tuning.period == Period(datetime(2014, 1, 1), datetime(2014, 2, 1))
 
@@ -31,7 +33,18 @@ def test_options_are_converted_to_the_parameters_types():
 
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, small_fleet, tmp_path):
     fleet = Fleet(spark, small_fleet)
-    cli.main(["job", "find_episodes", "--fault", fleet.fault_path, "--gap", "9999d", "--save", str(tmp_path)])
+    cli.main(
+        [
+            "job",
+            "find_episodes",
+            "--fault",
+            fleet.fault_path,
+            "--gap",
+            "9999d",
+            "--save",
+            str(tmp_path),
+        ]
+    )
     turbines = fleet.faults().select("turbine_id").distinct().count()
     assert spark.read.parquet(locate(spark, tmp_path)).count() == turbines
 

@@ -21,11 +21,15 @@ def evaluate(spark):
 
 
 def test_each_log_is_read_in_its_own_field_order(evaluate):
-    month_first = evaluate(times.parse_time("x", SCADA_TIME), "string", ["1/2/2015 3:04", "01/02/2015 03:04"])
+    month_first = evaluate(
+        times.parse_time("x", SCADA_TIME), "string", ["1/2/2015 3:04", "01/02/2015 03:04"]
+    )
     assert month_first == [datetime(2015, 1, 2, 3, 4)] * 2
     day_first = evaluate(times.parse_time("x", STATUS_TIME), "string", ["01/05/2014 0:00:09"])
     assert day_first == [datetime(2014, 5, 1, 0, 0, 9)]
-    dates = evaluate(times.parse_time("x", "yyyy.M.d"), "string", ["2016.2.29", "2015.2.29", "2016x2x1"])
+    dates = evaluate(
+        times.parse_time("x", "yyyy.M.d"), "string", ["2016.2.29", "2015.2.29", "2016x2x1"]
+    )
     assert dates == [datetime(2016, 2, 29), None, None]
 
 
@@ -58,8 +62,12 @@ def test_ties_go_to_the_even_multiple(evaluate, day):
 
 def test_the_hour_that_the_session_zone_skips_is_an_ordinary_hour(evaluate):
     moment = [datetime(2014, 3, 9, 2, 25, 0, 1)]
-    assert evaluate(times.round_time("x", 10 * MINUTE), "timestamp_ntz", moment) == [at("02:30", "2014-03-09")]
-    assert evaluate(times.floor_time("x", HOUR), "timestamp_ntz", moment) == [at("02:00", "2014-03-09")]
+    assert evaluate(times.round_time("x", 10 * MINUTE), "timestamp_ntz", moment) == [
+        at("02:30", "2014-03-09")
+    ]
+    assert evaluate(times.floor_time("x", HOUR), "timestamp_ntz", moment) == [
+        at("02:00", "2014-03-09")
+    ]
     assert evaluate(times.format_time("x"), "timestamp_ntz", moment) == ["2014-03-09 02:25:00"]
     assert evaluate(times.to_epoch_ns("x"), "timestamp_ntz", moment) == [1_394_331_900_000_001_000]
 
@@ -80,7 +88,15 @@ def test_durations_and_tick_counts(evaluate):
 
 def test_narrowing_wraps_into_a_signed_byte(evaluate):
     inputs = [127, 128, 200, 604, -129, 2**63 - 1, None]
-    assert evaluate(values.narrow_int8("x"), "bigint", inputs) == [127, -128, -56, 92, 127, -1, None]
+    assert evaluate(values.narrow_int8("x"), "bigint", inputs) == [
+        127,
+        -128,
+        -56,
+        92,
+        127,
+        -1,
+        None,
+    ]
 
 
 def test_names_lose_only_dots_and_colons(evaluate):

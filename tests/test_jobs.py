@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch import schema
 from rotorwatch.jobs import exports, ingest, scoring, upkeep
+from rotorwatch.queries.ingest import ingest_scada_files
 from rotorwatch.queries.timelines import labelled_frame
 from rotorwatch.sources.fleet import Fleet
 from rotorwatch.sources.folders import locate
@@ -35,7 +36,9 @@ def cycle(spark, tmp_path, wind_model):
     return run
 
 
-def test_scoring_moves_forward_only_and_a_sweep_catches_late_readings(spark, tmp_path, cycle, wind_model):
+def test_scoring_moves_forward_only_and_a_sweep_catches_late_readings(
+    spark, tmp_path, cycle, wind_model
+):
     assert cycle(("0:10", 5.0)) == [(at("00:10"), 0.25, True)]
     assert cycle(("0:05", 6.0), ("0:10", 9.0), ("0:20", None)) == [
         (at("00:10"), 0.25, False),
@@ -44,7 +47,9 @@ def test_scoring_moves_forward_only_and_a_sweep_catches_late_readings(spark, tmp
     assert not any(is_new for *_, is_new in cycle(("0:20", 9.0)))
 
     paths = tmp_path / "store", wind_model, tmp_path / "predictions"
-    assert rows(scoring.score_skipped(spark, *paths).where("is_new"), "ts", "proba") == [(at("00:05"), 0.75)]
+    assert rows(scoring.score_skipped(spark, *paths).where("is_new"), "ts", "proba") == [
+        (at("00:05"), 0.75)
+    ]
     assert scoring.score_skipped(spark, *paths).where("is_new").count() == 0
 
 
@@ -55,12 +60,19 @@ def test_a_cycle_that_stopped_ends_in_the_same_tables_when_rerun(spark, tmp_path
         cycle(*delivery)
     assert cycle(*delivery) == [(at("00:00"), 0.25, True), (at("00:10"), 0.75, True)]
     assert SensorStore(spark, tmp_path / "store").read().count() == 26
-    assert rows(Quarantine(spark, tmp_path / "quarantine").read(), "line_id", "reason") == [(2, "bad_time")]
+    assert rows(Quarantine(spark, tmp_path / "quarantine").read(), "line_id", "reason") == [
+        (2, "bad_time")
+    ]
 
 
 def test_uploads_replace_the_store_and_rejects_get_a_reason(spark, tmp_path):
     # Files that are damaged on purpose.
-    texts = [None, "Wind\n1", "DateTime,A b,a. B\n", "DateTime,Wind\n6/1/2014 0:00,1\nsoon,2\n6/1/2014 0:20"]
+    texts = [
+        None,
+        "Wind\n1",
+        "DateTime,A b,a. B\n",
+        "DateTime,Wind\n6/1/2014 0:00,1\nsoon,2\n6/1/2014 0:20",
+    ]
     paths = [tmp_path / name for name in ("uploads.parquet", "store", "quarantine")]
     write_table(paths[0], schema.UPLOADS, [(9, 1, "DateTime,Old\n6/1/2014 0:00,1\nbad")])
     ingest.ingest_uploads(spark, *paths)
@@ -76,7 +88,9 @@ def test_uploads_replace_the_store_and_rejects_get_a_reason(spark, tmp_path):
     ]
 
     ingest.catalog_uploads(spark, paths[0], tmp_path / "clashes")
-    assert rows(spark.read.parquet(locate(spark, tmp_path / "clashes"))) == [(2, 1, "a_b", ["A b", "a. B"])]
+    assert rows(spark.read.parquet(locate(spark, tmp_path / "clashes"))) == [
+        (2, 1, "a_b", ["A b", "a. B"])
+    ]
 
 
 def test_status_files_are_split_between_the_table_and_the_quarantine(spark, tmp_path):
@@ -86,7 +100,9 @@ def test_status_files_are_split_between_the_table_and_the_quarantine(spark, tmp_
         "5,1,05/13/2014 0:00:00,0,0,month first\n"
         '2,1,2/5/2014 0:00:00,0,0,""\n'
     )
-    table = ingest.load_status_files(spark, *(tmp_path / n for n in ("status.csv", "table", "rejects")))
+    table = ingest.load_status_files(
+        spark, *(tmp_path / n for n in ("status.csv", "table", "rejects"))
+    )
     assert rows(table) == [
         (2, 1, at("00:00", "2014-05-02"), 0, 0, 0, None),
         (9, 1, at("00:00", "2014-05-01"), 1, 300, None, ' a,"b"\nc'),
@@ -100,7 +116,9 @@ def test_loading_fault_files_again_adds_nothing(spark, tmp_path):
         f"line_id,turbine_id,DateTime,Fault\n1{line}F1 \n1{line}F1 \n2{line}F1 \n3{line}\n"
     )
     for _ in range(2):
-        table = ingest.load_fault_files(spark, *(tmp_path / n for n in ("faults.csv", "table", "rejects")))
+        table = ingest.load_fault_files(
+            spark, *(tmp_path / n for n in ("faults.csv", "table", "rejects"))
+        )
         assert rows(table, "line_id", "fault") == [(1, "F1 "), (2, "F1 ")]
         assert rows(Quarantine(spark, tmp_path / "rejects").read(), "reason") == [("no_code",)]
 
@@ -126,13 +144,17 @@ def csv_lines(spark, path):
             yield from csv.DictReader(opened)
 
 
-def test_the_frame_is_written_in_time_order_and_replaces_earlier_output(spark, awkward_fleet, tmp_path):
+def test_the_frame_is_written_in_time_order_and_replaces_earlier_output(
+    spark, awkward_fleet, tmp_path
+):
     fleet, output = Fleet(spark, awkward_fleet), tmp_path / "output"
     exports.export_sensors(spark, fleet.store_path, output)
     written = [(int(line["turbine_id"]), line["ts"]) for line in csv_lines(spark, output)]
     assert written == sorted(written)
 
-    frame = exports.prepare_frame(spark, fleet.store_path, fleet.status_path, output, tmp_path / "rejects")
+    frame = exports.prepare_frame(
+        spark, fleet.store_path, fleet.status_path, output, tmp_path / "rejects"
+    )
     written = [(int(line["turbine_id"]), line["tick"]) for line in csv_lines(spark, output)]
     assert written == sorted(written)
     empty_as_null = frame.withColumn("control_mode", F.nullif("control_mode", F.lit("")))
@@ -148,16 +170,31 @@ def test_any_query_and_transform_can_be_exported(spark, small_fleet, tmp_path):
         SELECT mode, value FROM modes JOIN grid_power USING (turbine_id, datetime)
     """
     exported = exports.export_query(
-        spark, fleet.store_path, query, tmp_path, transform=lambda t: t.groupBy("mode").agg(F.max("value"))
+        spark, fleet.store_path, query, tmp_path, transform=lambda t: t.groupBy("mode").agg(
+            F.max("value")
+        )
     )
     assert "auto" in dict(rows(exported))
     assert not spark.catalog.tableExists("grid_power")
 
 
+def test_a_pandas_function_can_serve_as_the_transform(spark, small_fleet, tmp_path):
+    def in_kelvin(result):
+        return result.mapInPandas(lambda parts: (part + 273 for part in parts), result.schema)
+
+    fleet = Fleet(spark, small_fleet)
+    query = "SELECT value FROM ambient_temp"
+    exported = exports.export_query(spark, fleet.store_path, query, tmp_path, transform=in_kelvin)
+    series = fleet.store().read_series("ambient_temp")
+    assert rows(exported) == rows(series.select((F.col("num_value") + 273).alias("value")))
+
+
 def test_a_single_turbines_files_become_a_data_folder(spark, tmp_path):
     files = {
-        "scada.csv": "DateTime,Time,Error,WEC: ava. windspeed,Other\n6/1/2014 0:00,7,0,5.5,x\n6/1/2014 0:09,8,0,,x\n",
-        "status.csv": "Time,Main Status,Sub Status,Status Text\n01/06/2014 00:00:04,1,0,a\n01/06/2014 00:00:01,2,0,b\n",
+        "scada.csv": "DateTime,Time,Error,WEC: ava. windspeed,Other\n"
+        "6/1/2014 0:00,7,0,5.5,x\n6/1/2014 0:09,8,0,,x\n",
+        "status.csv": "Time,Main Status,Sub Status,Status Text\n"
+        "01/06/2014 00:00:04,1,0,a\n01/06/2014 00:00:01,2,0,b\n",
         "faults.csv": "DateTime,Time,Fault\n2014-06-01 00:10:01,1,GF\n",
     }
     for name, text in files.items():
@@ -166,3 +203,4 @@ def test_a_single_turbines_files_become_a_data_folder(spark, tmp_path):
     frame = labelled_frame(spark, tmp_path / "fleet")
     summary = frame.groupBy("logger_time", "wec_ava_windspeed", "main_status", "is_fault").count()
     assert rows(summary) == [(7, 5.5, None, 0, 59), (7, 5.5, 2, 0, 1), (8, 5.5, None, 1, 1)]
+    assert ("other",) in rows(ingest_scada_files(spark, tmp_path / "fleet"), "sensor")

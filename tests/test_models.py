@@ -48,11 +48,13 @@ def planted(spark):
             ts = TRAINING_PERIOD.end + (number - count * 3 // 4) * MINUTE
             is_fault = {1: heat > 0.7, 2: heat < 0.3, 3: False}[turbine]
             data.append((turbine, ts, noise, heat, 4.0, int(is_fault)))
-    columns = "turbine_id bigint, ts timestamp_ntz, noise double, heat double, still double, is_fault int"
-    return small_frame(spark, data, columns)
+    sensors = "noise double, heat double, still double"
+    return small_frame(spark, data, f"turbine_id bigint, ts timestamp_ntz, {sensors}, is_fault int")
 
 
-def test_the_fault_model_fits_its_ticks_and_is_saved_with_its_features(spark, medium_fleet, tmp_path):
+def test_the_fault_model_fits_its_ticks_and_is_saved_with_its_features(
+    spark, medium_fleet, tmp_path
+):
     fleet = Fleet(spark, medium_fleet)
     scored = expect(
         training.train_model(spark, fleet.scada_path, fleet.fault_path, tmp_path),
@@ -93,24 +95,43 @@ def test_the_model_holds_up_on_later_readings(spark, medium_fleet):
     assert auc_of(scored) >= 0.8
 
 
+def test_faults_can_be_seen_coming(spark, medium_fleet):
+    ahead = f"""
+        SELECT x.turbine_id, ts, (e.episode_id IS NOT NULL)::INTEGER AS fault_ahead
+        FROM fault_examples x
+        LEFT JOIN episode_bounds e ON e.turbine_id = x.turbine_id
+            AND e.start_ts BETWEEN ts AND ts + INTERVAL 1 HOUR
+        WHERE is_fault = 0 AND {LATER}
+    """
+    scored = expect(learning.early_warning_scores(spark, medium_fleet), ahead, medium_fleet)
+    assert auc_of(scored.rename(columns={"fault_ahead": "is_fault"})) >= 0.65
+
+
 def test_the_model_holds_up_on_unseen_turbines(spark, medium_fleet):
     folds = """SELECT turbine_id, ts, is_fault,
                    ((dense_rank() OVER (ORDER BY turbine_id) - 1) % 3)::INTEGER AS fold
                FROM fault_examples"""
-    assert auc_of(expect(learning.cross_validate_turbines(spark, medium_fleet), folds, medium_fleet)) >= 0.8
+    assert auc_of(
+        expect(learning.cross_validate_turbines(spark, medium_fleet), folds, medium_fleet)
+    ) >= 0.8
 
 
 def test_tuning_chooses_the_shallowest_of_the_best_depths(spark, medium_fleet):
-    sizes = f"""SELECT unnest([4, 8, 16]) AS max_depth, count(*) FILTER (ts {IN_PERIOD}) AS train_examples,
+    sizes = f"""SELECT unnest([4, 8, 16]) AS max_depth,
+                    count(*) FILTER (ts {IN_PERIOD}) AS train_examples,
                     count(*) FILTER ({LATER}) AS test_examples
                 FROM fault_examples"""
     report = expect(learning.tune_fault_model(spark, medium_fleet), sizes, medium_fleet)
     assert report.auc.min() >= 0.8
-    assert list(report[report.chosen].max_depth) == [report[report.auc == report.auc.max()].max_depth.min()]
+    assert list(report[report.chosen].max_depth) == [
+        report[report.auc == report.auc.max()].max_depth.min()
+    ]
 
 
 def test_turbines_with_both_classes_get_a_model_of_their_own(spark, medium_fleet):
-    result = learning.per_turbine_models(spark, medium_fleet).withColumn("has_model", F.isnotnull("proba"))
+    result = learning.per_turbine_models(spark, medium_fleet).withColumn(
+        "has_model", F.isnotnull("proba")
+    )
     census = f"""SELECT turbine_id, ts, is_fault,
                      count(*) FILTER (ts {IN_PERIOD}) OVER turbine AS train_examples,
                      count(DISTINCT is_fault) FILTER (ts {IN_PERIOD}) OVER turbine = 2 AS has_model
@@ -138,25 +159,32 @@ def test_a_busy_turbines_forest_is_grown_in_shards_that_use_every_example(spark,
 
 def test_operating_states_are_recognised_in_later_readings(spark, medium_fleet):
     states = f"""SELECT r.turbine_id, r.ts,
-                     CASE WHEN main_status IN (0, 1) THEN main_status WHEN main_status IS NOT NULL THEN 2 END
-                         AS actual_class
+                     CASE WHEN main_status IN (0, 1) THEN main_status
+                         WHEN main_status IS NOT NULL THEN 2 END AS actual_class
                  FROM first_readings r JOIN ({expected_sql("readings_with_status")}) USING (line_id)
                  WHERE r.{LATER} AND list_count([{", ".join(OPERATING_FEATURES)}]) = 4"""
     result = expect(learning.classify_operating_state(spark, medium_fleet), states, medium_fleet)
-    assert (result.predicted_class.map({0: "producing", 1: "waiting", 2: "other"}) == result.class_name).all()
-    assert (result.actual_class == result.predicted_class).groupby(result.actual_class).mean().mean() >= 0.7
+    assert (
+        result.predicted_class.map({0: "producing", 1: "waiting", 2: "other"}) == result.class_name
+    ).all()
+    assert (result.actual_class == result.predicted_class).groupby(
+        result.actual_class
+    ).mean().mean() >= 0.7
 
 
 def test_fault_codes_are_diagnosed_in_later_episodes(spark, medium_fleet):
     causes = f"""SELECT e.turbine_id, e.ts, arg_min(fault, f.line_id) AS actual_fault
-                 FROM fault_examples e JOIN valid_faults f ON f.turbine_id = e.turbine_id AND tick = start_ts
+                 FROM fault_examples e
+                 JOIN valid_faults f ON f.turbine_id = e.turbine_id AND tick = start_ts
                  WHERE e.{LATER} GROUP BY ALL"""
     result = expect(learning.diagnose_fault_code(spark, medium_fleet), causes, medium_fleet)
     assert (result.actual_fault == result.predicted_fault).mean() >= 0.45
 
 
 def test_without_training_examples_no_code_is_diagnosed(planted):
-    later = planted.where("year(ts) = 2015 AND minute(ts) > 0").withColumn("actual_fault", F.lit("F1"))
+    later = planted.where("year(ts) = 2015 AND minute(ts) > 0").withColumn(
+        "actual_fault", F.lit("F1")
+    )
     assert set(rows(studies.diagnose(later), "predicted_fault")) == {(None,)}
 
 
@@ -183,13 +211,17 @@ def test_a_forest_depends_on_its_seed_but_not_on_partitioning_or_saving(spark, p
 
 def test_a_forest_copes_with_a_single_class_but_not_with_nothing(planted):
     healthy = planted.where("turbine_id = 3")
-    assert set(rows(Forest.fit(healthy, ["heat"], ForestSettings(trees=3)).score(healthy), "proba")) == {(0,)}
+    assert set(
+        rows(Forest.fit(healthy, ["heat"], ForestSettings(trees=3)).score(healthy), "proba")
+    ) == {(0,)}
     with pytest.raises(ValueError, match="no examples"):
         Forest.fit(healthy.limit(0), ["heat"], SMALL_FOREST)
 
 
 def test_the_baseline_is_the_minimum_that_newtons_method_finds(spark, medium_fleet):
-    examples = run_sql(with_shared_views(f"SELECT * FROM fault_examples WHERE ts {IN_PERIOD}"), medium_fleet)
+    examples = run_sql(
+        with_shared_views(f"SELECT * FROM fault_examples WHERE ts {IN_PERIOD}"), medium_fleet
+    )
     values, labels = examples.select(FEATURES).to_pandas(), examples["is_fault"].to_numpy()
     design = ((values - values.mean()) / values.std()).assign(intercept=1.0)
     matrix, penalty, weights = design.to_numpy(), np.diag([0.01] * 10 + [0.0]), np.zeros(11)
@@ -230,22 +262,31 @@ def test_regimes_are_tight_settled_and_ordered_by_wind(spark, medium_fleet):
 
 def test_two_distinct_points_make_two_regimes(spark):
     points = small_frame(spark, [(9.0, 1.0)] * 30 + [(2.0, 1.0)] * 3, "wind double, still double")
-    assert set(rows(assign_regimes(points, points.columns), "wind", "regime")) == {(2.0, 0), (9.0, 1)}
+    assert set(rows(assign_regimes(points, points.columns), "wind", "regime")) == {
+        (2.0, 0),
+        (9.0, 1),
+    }
 
 
 @pytest.mark.parametrize("fleet", ["medium_fleet", "awkward_fleet"])
 @pytest.mark.parametrize(
     ("query", "values"),
     [
-        (quality.sensor_quantiles, "SELECT turbine_id, sensor, num_value AS value FROM feature_records"),
+        (
+            quality.sensor_quantiles,
+            "SELECT turbine_id, sensor, num_value AS value FROM feature_records",
+        ),
         (
             status.status_duration_quantiles,
-            f"SELECT main_status, duration_seconds AS value FROM ({expected_sql('status_durations')}) WHERE value >= 0",
+            "SELECT main_status, duration_seconds AS value "
+            f"FROM ({expected_sql('status_durations')}) WHERE value >= 0",
         ),
     ],
     ids=["sensors", "durations"],
 )
-def test_estimated_quantiles_are_values_of_about_the_right_rank(spark, request, fleet, query, values):
+def test_estimated_quantiles_are_values_of_about_the_right_rank(
+    spark, request, fleet, query, values
+):
     data_dir = request.getfixturevalue(fleet)
     exact = run_sql(with_shared_views(values), data_dir).to_pandas().dropna()
     groups = {key: np.sort(group.value) for key, group in exact.groupby(list(exact.columns[:-1]))}
@@ -265,7 +306,8 @@ def test_estimated_distinct_counts_are_close(spark, request, fleet):
     data_dir = request.getfixturevalue(fleet)
     counts = """SELECT turbine_id, sensor, count(*) AS records, count(*) - count(value) AS missing,
                     count(DISTINCT value) AS exact
-                FROM (SELECT *, if(sensor = 'control_mode', text_value, num_value::TEXT) AS value FROM stored_records)
+                FROM (SELECT *, if(sensor = 'control_mode', text_value, num_value::TEXT) AS value
+                      FROM stored_records)
                 GROUP BY ALL"""
     exact = run_sql(with_shared_views(counts), data_dir).to_pandas()
     both = exact.merge(quality.sensor_cardinality(spark, data_dir).toPandas(), "outer")

@@ -20,19 +20,25 @@ def ticks(*numbers):
 def test_a_grid_runs_from_the_first_time_through_the_last(spark):
     times = small_frame(spark, [(at("00:00") + 3 * DAY,), (at("00:00"),)], "tick timestamp_ntz")
     grid = timeline.time_grid(timeline.time_bounds(times, []), 10 * MINUTE, ordered_by=[])
-    assert [tick for (tick,) in grid.collect()] == [at("00:00") + n * 10 * MINUTE for n in range(433)]
+    assert [tick for (tick,) in grid.collect()] == [
+        at("00:00") + n * 10 * MINUTE for n in range(433)
+    ]
 
 
 def test_a_step_that_does_not_divide_a_day_loses_no_tick(spark):
     step = 7 * SECOND
     first = at("00:00", "1970-01-01") + 12_000 * step
-    span = small_frame(spark, [(first, first + 30_000 * step)], "first_tick timestamp_ntz, last_tick timestamp_ntz")
+    span = small_frame(
+        spark, [(first, first + 30_000 * step)], "first_tick timestamp_ntz, last_tick timestamp_ntz"
+    )
     assert rows(timeline.time_grid(span, step)) == [(first + n * step,) for n in range(30_001)]
 
 
 def test_upsampling_fills_each_column_on_its_own(spark):
     changes = small_frame(
-        spark, list(zip(ticks(0, 1, 4), [None, 2, None], [7, None, 9])), "tick timestamp_ntz, a int, b int"
+        spark,
+        list(zip(ticks(0, 1, 4), [None, 2, None], [7, None, 9])),
+        "tick timestamp_ntz, a int, b int",
     )
     expected = list(zip(ticks(0, 1, 2, 3, 4), [None, 2, 2, 2, 2], [7, 7, 7, 7, 9]))
     assert rows(timeline.upsample(changes, [], 5 * SECOND)) == expected
@@ -59,11 +65,21 @@ def test_joining_spans_equals_joining_the_expanded_timelines(spark):
 @pytest.mark.parametrize("keys", [["unit"], []])
 def test_a_gap_of_exactly_the_limit_stays_in_the_episode(spark, keys):
     clocks = ["00:00:00", "06:00:00", "12:00:10", "12:00:20"]
-    events = small_frame(spark, [(1, at(clock)) for clock in clocks], "unit int, tick timestamp_ntz")
+    events = small_frame(
+        spark, [(1, at(clock)) for clock in clocks], "unit int, tick timestamp_ntz"
+    )
     numbered = episodes.sessionize(events, keys, "tick", 6 * HOUR)
-    assert rows(numbered, "episode_id", "seconds_since_previous") == [(0, None), (0, 21600), (1, 10), (1, 21610)]
+    assert rows(numbered, "episode_id", "seconds_since_previous") == [
+        (0, None),
+        (0, 21600),
+        (1, 10),
+        (1, 21610),
+    ]
     bounds = episodes.episode_bounds(events, keys, "tick", 6 * HOUR)
-    assert rows(bounds, "start_ts", "end_ts") == [(at("00:00"), at("06:00")), (at("12:00:10"), at("12:00:20"))]
+    assert rows(bounds, "start_ts", "end_ts") == [
+        (at("00:00"), at("06:00")),
+        (at("12:00:10"), at("12:00:20")),
+    ]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -73,7 +89,9 @@ def test_an_interval_join_equals_a_plain_range_join(spark, how):
     def moment():
         return at("00:00") + dice.randrange(300) * 10 * MINUTE
 
-    points = small_frame(spark, [(n % 3, moment()) for n in range(400)], "unit int, ts timestamp_ntz")
+    points = small_frame(
+        spark, [(n % 3, moment()) for n in range(400)], "unit int, ts timestamp_ntz"
+    )
     starts = [moment() for _ in range(30)]
     intervals = small_frame(
         spark,
@@ -81,17 +99,26 @@ def test_an_interval_join_equals_a_plain_range_join(spark, how):
         "unit int, start_ts timestamp_ntz, end_ts timestamp_ntz",
     )
     joined = joins.join_intervals(points, intervals, ["unit"], "ts", how, HOUR, 10 * MINUTE)
-    in_range = "unit = other AND ts BETWEEN start_ts - INTERVAL 1 HOUR AND end_ts + INTERVAL 10 MINUTE"
-    plain = points.join(intervals.withColumnRenamed("unit", "other"), F.expr(in_range), how)
+    in_range = "ts BETWEEN start_ts - INTERVAL 1 HOUR AND end_ts + INTERVAL 10 MINUTE"
+    condition = F.expr(f"unit = other AND {in_range}")
+    plain = points.join(intervals.withColumnRenamed("unit", "other"), condition, how)
     assert_same_rows(joined, plain.drop("other").toArrow())
 
 
 def test_an_as_of_join_takes_the_latest_state_at_or_before_each_row(spark):
     schema = "unit int, ts timestamp_ntz, line int"
-    points = small_frame(spark, [(1, at("00:00"), 1), (1, at("01:00"), 2), (2, at("09:00"), 3)], schema)
-    states = small_frame(spark, [(1, at("01:00"), 9), (1, at("01:00"), 8), (1, at("00:30"), 10)], schema)
+    points = small_frame(
+        spark, [(1, at("00:00"), 1), (1, at("01:00"), 2), (2, at("09:00"), 3)], schema
+    )
+    states = small_frame(
+        spark, [(1, at("01:00"), 9), (1, at("01:00"), 8), (1, at("00:30"), 10)], schema
+    )
     joined = joins.join_as_of(points, states, ["unit"], "ts", "line", "state")
-    assert rows(joined.select("line", F.col("state.line").alias("found"))) == [(1, None), (2, 9), (3, None)]
+    assert rows(joined.select("line", F.col("state.line").alias("found"))) == [
+        (1, None),
+        (2, 9),
+        (3, None),
+    ]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -108,13 +135,18 @@ def test_wide_rows_survive_being_split_and_gathered(spark):
     sensors = ["wind", "control_mode", "spare"]
     records = reshape.to_long(wide, sensors)
     assert records.count() == 6
-    assert_same_rows(reshape.to_wide(records.where("sensor != 'spare'"), ["unit"], sensors), wide.toArrow())
+    assert_same_rows(
+        reshape.to_wide(records.where("sensor != 'spare'"), ["unit"], sensors), wide.toArrow()
+    )
     assert rows(reshape.to_wide(records, ["unit"], ["control_mode"])) == [(1, " a,b"), (2, None)]
 
 
 def test_headers_that_name_the_same_sensor_are_refused(spark):
     frame = spark.range(1).select("id", "id")
-    assert reshape.normalize_columns(frame.toDF("WEC: ava. Rotation", "Öl")).columns == ["wec_ava_rotation", "öl"]
+    assert reshape.normalize_columns(frame.toDF("WEC: ava. Rotation", "Öl")).columns == [
+        "wec_ava_rotation",
+        "öl",
+    ]
     with pytest.raises(ValueError, match="oil_temp"):
         reshape.normalize_columns(frame.toDF("Oil temp.", "OIL: TEMP"))
 
@@ -125,7 +157,9 @@ def test_only_a_code_of_zero_clears_the_error_flag(spark):
 
 
 def test_the_first_row_wins_even_with_a_null(spark):
-    frame = small_frame(spark, [(1, 2, 5), (1, 1, None), (1, 3, 6)], "unit int, line int, value int")
+    frame = small_frame(
+        spark, [(1, 2, 5), (1, 1, None), (1, 3, 6)], "unit int, line int, value int"
+    )
     assert rows(row_operators.keep_first(frame, ["unit"], ["line"])) == [(1, 1, None)]
     assert rows(row_operators.keep_last(frame, ["unit"], ["line"])) == [(1, 3, 6)]
 

@@ -73,7 +73,9 @@ def test_balanced_blocks_match_a_plain_window_and_stay_small(skewed, keys, order
 
 @pytest.mark.parametrize("keys", [["unit"], []])
 def test_day_blocks_match_a_plain_window(skewed, keys):
-    unique = skewed.groupBy(*keys, "ts").agg(F.min("line").alias("line"), F.max("value").alias("value"))
+    unique = skewed.groupBy(*keys, "ts").agg(
+        F.min("line").alias("line"), F.max("value").alias("value")
+    )
     assert_same_rows(blocked(Series.by_day(unique, keys, "ts")), plain(unique, keys, ["ts"]))
 
 
@@ -98,7 +100,9 @@ def test_an_empty_series_gives_no_rows(spark):
 
 def test_durations_follow_file_order_even_backwards_in_time(spark):
     clocks = ["00:00:01", "00:00:04", "00:00:02", "00:00:32"]
-    frame = small_frame(spark, [(1, at(clock), 10 * n, None) for n, clock in enumerate(clocks)], SCHEMA)
+    frame = small_frame(
+        spark, [(1, at(clock), 10 * n, None) for n, clock in enumerate(clocks)], SCHEMA
+    )
     timed = windows.state_durations(frame, ["unit"], ["line"])
     assert rows(timed, "record_id", "duration_seconds") == [(0, 3), (1, -2), (2, 30), (3, None)]
 

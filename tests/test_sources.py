@@ -31,8 +31,12 @@ def table(spark, tmp_path):
 @pytest.fixture
 def hard_values(spark):
     moment = datetime(2014, 3, 9, 2, 30, 0, 123_456)
-    data = [(number, moment, 0.1 + 0.2 * 10**number, text) for number, text in enumerate(HARD_TEXTS)]
-    return small_frame(spark, [*data, (-1, None, None, None)], "id int, ts timestamp_ntz, x double, text string")
+    data = [
+        (number, moment, 0.1 + 0.2 * 10**number, text) for number, text in enumerate(HARD_TEXTS)
+    ]
+    return small_frame(
+        spark, [*data, (-1, None, None, None)], "id int, ts timestamp_ntz, x double, text string"
+    )
 
 
 def test_the_first_write_wins_and_a_second_adds_nothing(spark, table):
@@ -90,20 +94,26 @@ def test_a_folder_with_other_data_is_never_written_to(spark, tmp_path):
 
 def test_csv_returns_every_value_to_spark_and_to_other_readers(spark, hard_values, tmp_path):
     text_files.write_csv(hard_values.coalesce(1), tmp_path)
-    assert_same_rows(text_files.read_csv(spark, tmp_path, hard_values.schema), hard_values.toArrow())
+    assert_same_rows(
+        text_files.read_csv(spark, tmp_path, hard_values.schema), hard_values.toArrow()
+    )
     with next(tmp_path.glob("*/*.csv")).open(newline="", encoding="utf-8") as file:
         assert [line["text"] or None for line in csv.DictReader(file)] == [*HARD_TEXTS, None]
 
 
 def test_json_returns_every_value_and_spells_out_nulls(spark, hard_values, tmp_path):
     text_files.write_json(hard_values.coalesce(1), tmp_path)
-    assert_same_rows(text_files.read_json(spark, tmp_path, hard_values.schema), hard_values.toArrow())
+    assert_same_rows(
+        text_files.read_json(spark, tmp_path, hard_values.schema), hard_values.toArrow()
+    )
     last_line = next(tmp_path.glob("*/*.json")).read_text("utf-8").splitlines()[-1]
     assert json.loads(last_line) == {"id": -1, "ts": None, "x": None, "text": None}
 
 
 def test_csv_with_other_headers_is_refused(spark, tmp_path):
-    (tmp_path / "faults.csv").write_text("turbine_id,line_id,DateTime,Fault\n1,2,2014-06-01 00:00:00,F1\n")
+    (tmp_path / "faults.csv").write_text(
+        "turbine_id,line_id,DateTime,Fault\n1,2,2014-06-01 00:00:00,F1\n"
+    )
     with pytest.raises(Exception, match="header"):
         text_files.read_fault_csv(spark, tmp_path).collect()
 
@@ -120,18 +130,24 @@ def test_a_turbine_file_keeps_its_line_order_across_tasks(spark, tmp_path):
 
 def test_a_database_table_is_read_once_in_parallel_time_slices(spark):
     java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     columns = "TURBINE_ID int, DATETIME timestamp_ntz, VALUE"
     numbers = [(1, at(f"{hour:02}:00:00.000001"), hour or None) for hour in range(24)]
     small_frame(spark, numbers, f"{columns} int").write.jdbc(url, "error_code")
-    small_frame(spark, [(1, at("00:00"), " a,b")], f"{columns} string").write.jdbc(url, "control_mode")
+    small_frame(spark, [(1, at("00:00"), " a,b")], f"{columns} string").write.jdbc(
+        url, "control_mode"
+    )
     small_frame(spark, [], f"{columns} double").write.jdbc(url, "spare")
 
     database = Database(url, rows_per_query=5)
     records = database.read_records(spark, ["error_code", "control_mode", "spare"])
     assert records.select(F.spark_partition_id()).distinct().count() == 6
     assert rows(records.where("sensor = 'error_code'"), "turbine_id", "ts", "num_value") == numbers
-    assert rows(records.where("sensor != 'error_code'"), "num_value", "text_value") == [(None, " a,b")]
+    assert rows(records.where("sensor != 'error_code'"), "num_value", "text_value") == [
+        (None, " a,b")
+    ]
     with pytest.raises(ValueError, match="table name"):
         database.read_records(spark, ["spare; DROP TABLE spare"])

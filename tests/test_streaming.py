@@ -108,7 +108,9 @@ def test_a_restart_does_not_load_the_history_again(spark, tmp_path):
 
 @crashes
 def test_a_late_fault_merges_two_episodes(spark, tmp_path, feed, crash):
-    stream, table = feed(faults.track_episodes, schema.FAULT_LINES), faults.episode_table(spark, tmp_path / "table")
+    stream, table = feed(faults.track_episodes, schema.FAULT_LINES), faults.episode_table(
+        spark, tmp_path / "table"
+    )
     stream.run(fault(1, "02:00"), fault(2, "14:00"))
     assert table.read().count() == 2
     with crash(tmp_path / "table"):
@@ -118,7 +120,9 @@ def test_a_late_fault_merges_two_episodes(spark, tmp_path, feed, crash):
 
 
 def test_a_stream_carries_on_after_its_table_is_compacted(spark, tmp_path, feed):
-    stream, table = feed(faults.track_episodes, schema.FAULT_LINES), faults.episode_table(spark, tmp_path / "table")
+    stream, table = feed(faults.track_episodes, schema.FAULT_LINES), faults.episode_table(
+        spark, tmp_path / "table"
+    )
     stream.run(fault(1, "02:00"))
     stream.run(fault(2, "01:00"))
     stream.run(fault(3, "25:00"))
@@ -127,7 +131,9 @@ def test_a_stream_carries_on_after_its_table_is_compacted(spark, tmp_path, feed)
     assert rows(table.read()) == [(1, at("01:00"), at("03:00"), 3)]
 
     with pytest.raises(Exception, match="does not belong"):
-        faults.track_episodes(spark, stream.landing, tmp_path / "table", tmp_path / "other").awaitTermination()
+        faults.track_episodes(
+            spark, stream.landing, tmp_path / "table", tmp_path / "other"
+        ).awaitTermination()
 
 
 @crashes
@@ -136,7 +142,9 @@ def test_readings_and_faults_match_whichever_comes_first(spark, tmp_path, feed,
     alarms = Feed(tmp_path / "alarms", schema.FAULT_LINES, readings.start_job)
     readings.deliver(scada_line(1, "5/31/2014 23:30", 1.0), scada_line(2, "5/31/2014 23:29"))
     alarms.run(fault(1, "12:00"))
-    readings.deliver(scada_line(3, "5/31/2014 23:30", 9.0), reading(4, "12:00", 4.0), reading(5, "12:01"))
+    readings.deliver(
+        scada_line(3, "5/31/2014 23:30", 9.0), reading(4, "12:00", 4.0), reading(5, "12:01")
+    )
     with crash(tmp_path / "table"):
         alarms.run(fault(2, "00:30"), fault(3, "12:00"))
     alarms.run()
@@ -164,7 +172,9 @@ def test_an_hour_is_revised_once_by_a_repeated_batch(spark, tmp_path, feed, cras
         stream.run((1, FEATURES[0], at("09:59:59"), 4.0, None))
     stream.run()
     table = dashboards.hour_table(spark, tmp_path / "table").read()
-    assert rows(table, "hour_start", "records", "missing", "min_value", "mean_value", "max_value") == [
+    assert rows(
+        table, "hour_start", "records", "missing", "min_value", "mean_value", "max_value"
+    ) == [
         (at("09:00"), 2, 0, 1.0, 2.5, 4.0),
         (at("10:00"), 1, 1, None, None, None),
     ]
@@ -197,9 +207,13 @@ def test_the_newest_time_is_remembered_across_stops(spark, tmp_path, feed, crash
 
 
 @crashes
-def test_a_reading_is_scored_by_the_batch_that_completes_it(spark, tmp_path, feed, wind_model, crash):
+def test_a_reading_is_scored_by_the_batch_that_completes_it(
+    spark, tmp_path, feed, wind_model, crash
+):
     records = [(1, feature, at("00:00"), 6.0, None) for feature in FEATURES]
-    stream, table = feed(scoring.score_records, schema.RECORDS, wind_model), PredictionTable(spark, tmp_path / "table")
+    stream, table = feed(scoring.score_records, schema.RECORDS, wind_model), PredictionTable(
+        spark, tmp_path / "table"
+    )
     stream.run(*records[:9], (1, "logger_time", at("00:00"), 1.0, None))
     assert table.read().count() == 0
     with crash(tmp_path / "table"):
@@ -214,7 +228,9 @@ def test_a_running_scorer_takes_up_a_newly_published_model(spark, tmp_path):
         publish(small_frame(spark, [leaf], schema.FOREST_NODES), tmp_path / "model")
 
     paths = [tmp_path / name for name in ("landing", "model", "predictions", "progress")]
-    stream = Feed(paths[0], schema.SCADA_LINES, partial(scoring.score_readings, spark, *paths, SECOND / 10))
+    stream = Feed(
+        paths[0], schema.SCADA_LINES, partial(scoring.score_readings, spark, *paths, SECOND / 10)
+    )
     publish_constant_model(1)
     job = stream.start_job()
     try:
@@ -232,8 +248,14 @@ def test_a_running_scorer_takes_up_a_newly_published_model(spark, tmp_path):
 def test_ingest_and_scoring_stop_and_restart_on_their_own(spark, tmp_path, wind_model):
     store, predictions, pace = tmp_path / "store", tmp_path / "predictions", SECOND / 10
     ingest_paths = tmp_path / "landing", store, tmp_path / "quarantine", tmp_path / "ingest"
-    stream = Feed(ingest_paths[0], schema.SCADA_LINES, partial(ingest.ingest_stream, spark, *ingest_paths, pace))
-    start_scorer = partial(scoring.follow_store, spark, store, wind_model, predictions, tmp_path / "scorer", pace)
+    stream = Feed(
+        ingest_paths[0],
+        schema.SCADA_LINES,
+        partial(ingest.ingest_stream, spark, *ingest_paths, pace),
+    )
+    start_scorer = partial(
+        scoring.follow_store, spark, store, wind_model, predictions, tmp_path / "scorer", pace
+    )
     scorer, loader = start_scorer(), stream.start_job()
     try:
         stream.deliver(reading(1, "0:00", 1.0))
