@@ -1,3 +1,3 @@
-"""Predictive maintenance for wind-turbine fleets on Apache Spark."""
+"""Fault prediction for wind-turbine fleets on Apache Spark."""
 
 __version__ = "0.1.0"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rotorwatch.models import studies
 from rotorwatch.models.forest import Forest, ForestSettings
+from rotorwatch.models.node_table import nodes_of_saved_forest
 from rotorwatch.models.per_turbine import TurbineForests
 from rotorwatch.operators.joins import join_lookup
 from rotorwatch.operators.rows import later_than, time_slice
@@ -15,6 +16,7 @@ from rotorwatch.schema import FEATURES, MODEL_FEATURES, OPERATING_FEATURES, TURB
 from rotorwatch.session import materialize
 from rotorwatch.settings import TRAINING_PERIOD, Period
 from rotorwatch.sources.logs import FAULT_LOG, SCADA_LOG, STATUS_LOG
+from rotorwatch.sources.tables import publish
 
 # Three operating states are far easier to tell apart than faults, so a small forest will do.
 _STATE_FOREST = ForestSettings(trees=20, min_split=10)
@@ -55,6 +57,11 @@ def publish_model(
     return counted
 
 
+def export_model(spark: SparkSession, model_path: str, nodes_path: str) -> None:
+    """Publish a trained model as a table of nodes, which scores faster and can be explained."""
+    publish(nodes_of_saved_forest(spark, model_path), nodes_path)
+
+
 def read_examples(spark: SparkSession, scada_path: str, fault_path: str) -> DataFrame:
     """Label the complete readings of the raw log, once, for all the passes of a training run."""
     episodes = faults.episodes(FAULT_LOG.read(spark, fault_path))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rotorwatch import schema
+from rotorwatch.models.forest import Forest
 from rotorwatch.models.trees import Trees, as_matrix
 from rotorwatch.schema import FEATURES, MODEL_FEATURES
 from rotorwatch.sources.folders import locate
@@ -25,6 +26,23 @@ def read_nodes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.FOREST_NODES).parquet(locate(spark, path, "model"))
 
 
+def nodes_of_saved_forest(spark: SparkSession, path: str) -> DataFrame:
+    """Read a fault model that `Forest.save` published as a table of tree nodes."""
+    folder = locate(spark, path, "model")
+    features = F.lit(Forest.load(spark, folder).features)
+    saved = spark.read.parquet(f"{folder}/stages/1_*/data").select("treeID", "nodeData.*")
+    return saved.select(
+        F.col("treeID").cast("bigint").alias("tree_no"),
+        F.col("id").cast("bigint").alias("node_no"),
+        F.coalesce(F.get(features, F.col("split.featureIndex")), F.lit("")).alias("feature"),
+        F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
+        F.col("leftChild").cast("bigint").alias("left_no"),
+        F.col("rightChild").cast("bigint").alias("right_no"),
+        F.get("impurityStats", 0).cast("bigint").alias("n_normal"),
+        F.get("impurityStats", 1).cast("bigint").alias("n_fault"),
+    )
+
+
 class NodeForest:
     """Scores readings where they are: the forest is broadcast and walked on Arrow batches.
 

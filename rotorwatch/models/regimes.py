@@ -3,17 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.models.scaling import SCALED, standardize
+from rotorwatch.models.scaling import standardize
 from rotorwatch.session import materialize
 
 
 def assign_regimes(
     readings: DataFrame, features: Sequence[str], regimes: int = 4, seed: int = 0
 ) -> DataFrame:
-    """Add `regime`, a k-means cluster of the standardized features.
+    """Replace `features` with `regime`, a k-means cluster of their standardized values.
 
     Regimes are numbered from 0 by their mean of the first feature.
     """
@@ -21,10 +22,13 @@ def assign_regimes(
     if readings.isEmpty():
         return readings.withColumn("regime", F.lit(None).cast("int"))
 
-    points = standardize(readings, features)
-    k_means = KMeans(k=regimes, featuresCol=SCALED, predictionCol="_cluster", maxIter=100, tol=1e-3)
-    clustered = k_means.setSeed(seed).fit(points).transform(points)
-    means = dict(clustered.groupBy("_cluster").avg(features[0]).collect())
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_point")
+    points = assembler.transform(standardize(readings, features))
+    k_means = KMeans(
+        k=regimes, featuresCol="_point", predictionCol="regime", maxIter=100, tol=1e-3, seed=seed
+    )
+    clustered = k_means.fit(points).transform(points)
+    means = dict(clustered.groupBy("regime").avg(features[0]).collect())
     ranking = F.lit(sorted(means, key=lambda cluster: (means[cluster], cluster)))
-    regime = F.array_position(ranking, F.col("_cluster")) - 1
-    return clustered.select(*readings.columns, regime.cast("int").alias("regime"))
+    rank = F.array_position(ranking, F.col("regime")) - 1
+    return clustered.withColumn("regime", rank.cast("int")).drop("_point", *features)

@@ -2,17 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
-
-SCALED = "scaled_features"
+from pyspark.sql import functions as F
 
 
 def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the vector `scaled_features`: each feature less its mean, over its sample deviation.
-
-    A constant feature becomes 0.
-    """
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_unscaled").transform(rows)
-    scaler = StandardScaler(inputCol="_unscaled", outputCol=SCALED, withMean=True, withStd=True)
-    return scaler.fit(assembled).transform(assembled).drop("_unscaled")
+    """Centre each feature and divide it by its sample standard deviation; a constant becomes 0."""
+    moments = rows.agg(*(F.struct(F.avg(name), F.stddev_samp(name)) for name in features)).first()
+    return rows.withColumns(
+        {
+            name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+            for name, (mean, deviation) in zip(features, moments)
+        }
+    )

@@ -54,7 +54,8 @@ def expand_spans(
     if ordered_by is None:
         spread = spans.repartition(tasks)
     else:
-        order = [*ordered_by, FIRST, LAST]
+        # The remaining columns break ties, so that even one crowded tick can be split.
+        order = dict.fromkeys([*ordered_by, FIRST, LAST, *spans.columns])
         spread = spans.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     ticks = F.sequence(FIRST, LAST, interval(step))
     return spread.withColumn(TICK, F.explode(ticks)).drop(FIRST, LAST)

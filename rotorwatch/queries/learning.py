@@ -102,7 +102,7 @@ def logistic_fault_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def operating_regimes(spark: SparkSession, data_dir: str, regimes: int = 4) -> DataFrame:
     """Each stored reading's operating regime, numbered by ascending wind speed."""
     readings = to_wide(Fleet(spark, data_dir).records(), READING_KEY, OPERATING_FEATURES).dropna()
-    return assign_regimes(readings, OPERATING_FEATURES, regimes).select(*READING_KEY, "regime")
+    return assign_regimes(readings, OPERATING_FEATURES, regimes)
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:

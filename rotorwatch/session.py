@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_MOST_TASKS_PER_CORE = 4
 
 
 def session_builder(app_name: str = "rotorwatch") -> SparkSession.Builder:
@@ -67,8 +68,10 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 def parallelism(spark: SparkSession) -> int:
     """Return the number of tasks that a stage needs to keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return tasks if can_grow else min(tasks, _MOST_TASKS_PER_CORE * cores)
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list:

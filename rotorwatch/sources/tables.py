@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rotorwatch.operators.rows import keep_first, time_slice
+from rotorwatch.session import small_frame
 from rotorwatch.settings import Period
 from rotorwatch.sources.folders import Folder, locate, replacing
 
@@ -67,28 +68,27 @@ class Table:
         return self
 
     def read(self, during: TimeFilter | None = None) -> DataFrame:
-        """Return the rows, opening only the months and row groups that `during` touches."""
+        """Return the rows; with `during`, only its months are listed and only its days are read."""
         return self.read_loads(during).drop(LOAD)
 
     def read_loads(self, during: TimeFilter | None = None) -> DataFrame:
         """Like `read`, with the number of the `load` that brought each row."""
-        path = locate(self.spark, self.folder.path, "table")
-        if path == self.folder.path:
-            plain = self.spark.read.schema(self.layout.schema).parquet(path)
+        if locate(self.spark, self.folder.path, "table") == self.folder.path:
+            plain = self.spark.read.schema(self.layout.schema).parquet(self.folder.path)
             rows = self._with_calendar(plain.withColumn(LOAD, F.lit(0).cast("bigint")))
+        elif during is None:
+            rows = self._scan("")
         else:
-            calendar = ", day date, month date" if self.layout.time else ""
-            schema = f"{self.layout.schema}, {LOAD} bigint{calendar}"
-            rows = self.spark.read.schema(schema).parquet(path)
+            rows = self._scan(f"{LOAD}=*/month={{{','.join(self._months(during))}}}")
         if during is not None:
-            rows = rows.where(_calendar_filter(during))
+            rows = rows.where(_day_filter(during))
         if isinstance(during, Period):
             rows = time_slice(rows, during, self.layout.time)
         return rows.select(*self.columns, LOAD)
 
     def read_load(self, load: int) -> DataFrame:
-        """Return the rows that one load brought."""
-        return self.read_loads().where(F.col(LOAD) == load).drop(LOAD)
+        """Return the rows that one load brought; none if there is no such load."""
+        return self._scan(_load_name(load)).select(self.columns)
 
     def read_marking(self, load: int) -> DataFrame:
         """Return all rows, with `is_new` on those that one load brought."""
@@ -137,6 +137,26 @@ class Table:
         """Rewrite all loads as one, so that frequent small writes do not slow down reading."""
         self.replace(self.read())
 
+    def _months(self, during: TimeFilter) -> list[str]:
+        """The first days of the months that can hold rows of `during`."""
+        if not isinstance(during, Period):
+            return sorted({str(day.replace(day=1)) for day in during})
+        first, last = str(during.start.date().replace(day=1)), str(during.end.date())
+        names = self.folder.newest_version().names(f"{LOAD}=*/month=*")
+        stored = {name.removeprefix("month=") for name in names}
+        return sorted(month for month in stored if first <= month <= last)
+
+    def _scan(self, pattern: str) -> DataFrame:
+        """Read the folders that match `pattern`. A filter would first list every file there is."""
+        calendar = ", day date, month date" if self.layout.time else ""
+        schema = f"{self.layout.schema}, {LOAD} bigint{calendar}"
+        version = self.folder.newest_version()
+        matching = version / pattern
+        if not matching.exists():
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", version.path)
+        return reader.parquet(matching.path)
+
     def _with_calendar(self, rows: DataFrame) -> DataFrame:
         if self.layout.time is None:
             return rows
@@ -159,17 +179,9 @@ def _load_name(load: int) -> str:
     return f"{LOAD}={load:09}"
 
 
-def _calendar_filter(during: TimeFilter) -> Column:
-    """Filter on dates, because Spark does not push filters on zone-less times down to Parquet."""
+def _day_filter(during: TimeFilter) -> Column:
+    """Filter on a date, because Spark does not push filters on zone-less times down to Parquet."""
     if isinstance(during, Period):
-        first, last = f"DATE '{during.start.date()}'", f"DATE '{during.end.date()}'"
-        in_months = f"month BETWEEN trunc({first}, 'month') AND {last}"
-        return F.expr(f"{in_months} AND day BETWEEN {first} AND {last}")
-    if not during:
-        return F.lit(False)
-
-    def listed(dates: Collection[date]) -> str:
-        return ", ".join(f"DATE '{value}'" for value in sorted(dates))
-
-    months = {day.replace(day=1) for day in during}
-    return F.expr(f"month IN ({listed(months)}) AND day IN ({listed(during)})")
+        return F.expr(f"day BETWEEN DATE '{during.start.date()}' AND DATE '{during.end.date()}'")
+    days = ", ".join(f"DATE '{day}'" for day in sorted(during))
+    return F.expr(f"day IN ({days})") if days else F.lit(False)

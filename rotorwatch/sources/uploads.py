@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch import schema
-from rotorwatch.functions.values import clean_name
+from rotorwatch.functions.values import clean_name, flag
 from rotorwatch.operators.joins import join_lookup
 from rotorwatch.operators.rows import keep_first
 from rotorwatch.schema import TURBINE
@@ -43,6 +43,7 @@ def inspect_files(uploads: DataFrame) -> DataFrame:
         .when(F.size(F.array_distinct("sensors")) < F.size("sensors"), "clashing_names")
     )
     return (
+        # Coming from a generator, the split is done once however many columns and filters use it.
         uploads.select("file_id", TURBINE, F.explode(F.array(lines)).alias("lines"))
         .withColumn("header", F.get("lines", 0))
         .withColumn("body", F.slice("lines", 2, F.size("lines")))
@@ -54,28 +55,36 @@ def inspect_files(uploads: DataFrame) -> DataFrame:
 
 
 def inspect_lines(files: DataFrame) -> DataFrame:
-    """Return the lines of the accepted files, numbered from 1 after the header, with their `ts`.
+    """Return the files' lines with their `cells` and `ts`, numbered from 1 after the header.
 
-    A line that cannot be used gets a `reason`: `field_count` or `bad_time`. The lines are dealt
-    out over the cluster before they are parsed, so one huge file does not hold up the rest.
+    A line that cannot be used gets a `reason`: `field_count` or `bad_time`. Of a rejected file only
+    the header comes out, as line 0 with the file's reason. The lines are dealt out over the cluster
+    before they are parsed, so one huge file does not hold up the rest.
     """
+    is_accepted = F.isnull("reason")
+    listed = F.when(is_accepted, F.col("body")).otherwise(F.array("header"))
+    about_file = ["file_id", TURBINE, "sensors", "reason"]
     lines = (
-        files.where(F.isnull("reason"))
-        .select("file_id", TURBINE, "sensors", F.posexplode("body").alias("line_no", "line"))
+        files.select(*about_file, F.posexplode(listed).alias("line_no", "line"))
         .repartition(parallelism(files.sparkSession), "file_id", "line_no")
-        .withColumns({"line_no": F.col("line_no") + 1, "cells": F.split("line", ",")})
+        .select(
+            *about_file,
+            (F.col("line_no") + flag(is_accepted)).alias("line_no"),
+            F.split("line", ",").alias("cells"),
+        )
     )
-    reason = F.when(F.size("cells") != F.size("sensors"), "field_count").when(
-        F.isnull("ts"), "bad_time"
+    reason = (
+        F.when(~is_accepted, F.col("reason"))
+        .when(F.size("cells") != F.size("sensors"), "field_count")
+        .when(F.isnull("ts"), "bad_time")
     )
     return with_parsed_time(lines, F.get("cells", 0), SCADA_TIME).withColumn("reason", reason)
 
 
-def rejects(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """List rejected lines, and rejected files as their line 0, with the text and the reason."""
-    headers = files.withColumns({"line_no": F.lit(0), "line": F.col("header")})
-    columns = ["file_id", TURBINE, "line_no", "line", "reason"]
-    return headers.select(columns).union(lines.select(columns)).where(F.isnotnull("reason"))
+def rejects(lines: DataFrame) -> DataFrame:
+    """List the rejected files and lines with their text and the reason."""
+    text = F.array_join("cells", ",").alias("line")
+    return lines.where(F.isnotnull("reason")).select("file_id", TURBINE, "line_no", text, "reason")
 
 
 def name_clashes(files: DataFrame) -> DataFrame:
@@ -88,45 +97,43 @@ def name_clashes(files: DataFrame) -> DataFrame:
     )
 
 
-def sensor_catalog(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """List each `raw_name` with its `sensor`, the sensor's types and the number of `files`.
-
-    A sensor's type is the narrowest that fits every one of its cells, under any spelling.
-    """
+def sensor_types(lines: DataFrame) -> DataFrame:
+    """Give each `sensor` that has cells the narrowest `dtype` that fits all of them."""
     cell = F.col("cell")
-    types = (
-        _cells(lines)
-        .groupBy("sensor")
-        .agg(
-            F.every(cell.rlike(_INTEGER)).alias("all_integers"),
-            F.every(cell.isin(*MISSING_CELLS) | cell.rlike(_NUMBER)).alias("all_numbers"),
-        )
+    dtype = (
+        F.when(F.every(cell.rlike(_INTEGER)), "int64")
+        .when(F.every(cell.isin(*MISSING_CELLS) | cell.rlike(_NUMBER)), "float64")
+        .otherwise("object")
     )
-    dtype = F.when(F.col("all_integers"), "int64").when(~F.col("all_numbers"), "object")
+    return _cells(lines).groupBy("sensor").agg(dtype.alias("dtype"))
+
+
+def sensor_catalog(files: DataFrame) -> DataFrame:
+    """List each `raw_name` with its `sensor`, the sensor's types and the number of `files`."""
     storage_types = F.create_map(*(F.lit(name) for pair in STORAGE_TYPES.items() for name in pair))
     return (
         _header_fields(files.where(F.isnull("reason")))
         .groupBy("raw_name", "sensor")
         .agg(F.count("*").alias("files"))
-        .join(types, "sensor", "left")
-        .withColumn("dtype", dtype.otherwise("float64"))
+        .join(sensor_types(inspect_lines(files)), "sensor", "left")
+        .fillna("float64", "dtype")
         .withColumn("storage_type", storage_types[F.col("dtype")])
         .select("raw_name", "sensor", "dtype", "storage_type", "files")
     )
 
 
-def records(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def records(lines: DataFrame) -> DataFrame:
     """Turn the accepted lines into typed records; the earliest file and line wins each key."""
     value = F.when(~F.col("cell").isin(*MISSING_CELLS), F.col("cell"))
     cells = _cells(lines).where(F.col("field_no") > 0).drop("field_no")
     winners = keep_first(cells, ["sensor", TURBINE, "ts"], ["file_id", "line_no"])
-    kinds = catalog.select("sensor", (F.col("dtype") == "object").alias("is_text")).distinct()
-    return join_lookup(winners, materialize(kinds), ["sensor"], "ts").select(
+    is_text = F.col("dtype") == "object"
+    return join_lookup(winners, materialize(sensor_types(lines)), ["sensor"], "ts").select(
         TURBINE,
         "sensor",
         "ts",
-        F.when(~F.col("is_text"), value.try_cast("double")).alias("num_value"),
-        F.when(F.col("is_text"), value).alias("text_value"),
+        F.when(~is_text, value.try_cast("double")).alias("num_value"),
+        F.when(is_text, value).alias("text_value"),
     )
 
 

@@ -9,7 +9,7 @@ from rotorwatch.models import studies
 from rotorwatch.models.baseline import odds_ratios
 from rotorwatch.models.forest import Forest, ForestSettings
 from rotorwatch.models.loading import load_model
-from rotorwatch.models.node_table import NodeForest
+from rotorwatch.models.node_table import NodeForest, nodes_of_saved_forest
 from rotorwatch.models.per_turbine import TurbineForests
 from rotorwatch.models.regimes import assign_regimes
 from rotorwatch.queries import learning, quality, status
@@ -68,6 +68,10 @@ def test_the_fault_model_fits_its_ticks_and_is_saved_with_its_features(
     assert roc_auc(scored.proba.to_numpy(), faulty, scored.ticks.to_numpy() - faulty) >= 0.85
     assert load_model(spark, tmp_path).features == list(MODEL_FEATURES)
 
+    splits = nodes_of_saved_forest(spark, tmp_path).where("left_no >= 0").toPandas()
+    assert splits.tree_no.nunique() == 100
+    assert (splits.n_normal + splits.n_fault).min() >= 100
+
 
 def test_trained_importances_favour_the_sensors_that_show_faults(spark, medium_fleet):
     result = learning.trained_feature_importances(spark, medium_fleet)
@@ -209,6 +213,14 @@ def test_a_forest_depends_on_its_seed_but_not_on_partitioning_or_saving(spark, p
     assert rows(forest.score(gaps), "proba") == [(None,), (None,)]
 
 
+def test_an_exported_forest_gives_the_same_probabilities(spark, small_fleet, tmp_path):
+    fleet, model, nodes = Fleet(spark, small_fleet), tmp_path / "model", tmp_path / "nodes"
+    counted = training.publish_model(fleet.readings(), fleet.faults(), model, settings=SMALL_FOREST)
+    training.export_model(spark, model, nodes)
+    original, exported = (load_model(spark, path).score(counted) for path in (model, nodes))
+    assert_same_rows(exported, original.toArrow())
+
+
 def test_a_forest_copes_with_a_single_class_but_not_with_nothing(planted):
     healthy = planted.where("turbine_id = 3")
     assert set(
@@ -234,7 +246,7 @@ def test_the_baseline_is_the_minimum_that_newtons_method_finds(spark, medium_fle
     result = learning.logistic_fault_baseline(spark, medium_fleet)
     assert set(rows(result, "examples")) == {(len(labels),)}
     expected = dict(zip(design.columns, np.exp(weights)))
-    assert dict(rows(result, "term", "odds_ratio")) == pytest.approx(expected, rel=1e-6)
+    assert dict(rows(result, "term", "odds_ratio")) == pytest.approx(expected, rel=1e-10)
 
 
 def test_the_baseline_ignores_a_constant_and_needs_both_classes(planted):
@@ -262,7 +274,8 @@ def test_regimes_are_tight_settled_and_ordered_by_wind(spark, medium_fleet):
 
 def test_two_distinct_points_make_two_regimes(spark):
     points = small_frame(spark, [(9.0, 1.0)] * 30 + [(2.0, 1.0)] * 3, "wind double, still double")
-    assert set(rows(assign_regimes(points, points.columns), "wind", "regime")) == {
+    assigned = assign_regimes(points.withColumn("tag", F.col("wind")), points.columns)
+    assert set(rows(assigned)) == {
         (2.0, 0),
         (9.0, 1),
     }

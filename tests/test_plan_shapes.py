@@ -94,7 +94,8 @@ def test_a_log_is_parsed_once_and_only_needed_columns_are_read(cluster, small_fl
 def test_store_reads_skip_other_months_days_and_sensors(cluster, small_fleet, plan_of, tmp_path):
     store = SensorStore(cluster, tmp_path)
     store.replace(Fleet(cluster, small_fleet).records())
-    plan = plan_of(store.read_sensors(["grid_power"], [date(2014, 12, 31)]))
-    assert re.search(r"PartitionFilters: \[[^]]*month#\d+ = 2014-12-01", plan)
+    one_day = store.read_sensors(["grid_power"], [date(2014, 12, 31)])
+    assert {path.split("/")[-2] for path in one_day.inputFiles()} == {"month=2014-12-01"}
+    plan = plan_of(one_day)
     assert "EqualTo(day,2014-12-31)" in plan
     assert "EqualTo(sensor,grid_power)" in plan
