@@ -19,11 +19,6 @@ def spark() -> Iterator[SparkSession]:
         session_builder("rotorwatch tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
-        # The tests run too briefly for the JVM's optimizing compiler to pay off.
-        .config(
-            "spark.driver.extraJavaOptions",
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        )
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.showConsoleProgress", "false")
