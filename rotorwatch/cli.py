@@ -113,7 +113,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = session_builder(f"rotorwatch {function.__name__}").getOrCreate()
     try:
         result = function(spark, **options)
-    except (FileNotFoundError, FileExistsError) as error:
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
         parser.exit(1, f"rotorwatch: {error}\n")
 
     if isinstance(result, StreamingQuery):

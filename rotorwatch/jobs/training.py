@@ -62,12 +62,6 @@ def export_model(spark: SparkSession, model_path: str, nodes_path: str) -> None:
     publish(nodes_of_saved_forest(spark, model_path), nodes_path)
 
 
-def read_examples(spark: SparkSession, scada_path: str, fault_path: str) -> DataFrame:
-    """Label the complete readings of the raw log, once, for all the passes of a training run."""
-    episodes = faults.episodes(FAULT_LOG.read(spark, fault_path))
-    return materialize(examples.fault_examples(SCADA_LOG.read(spark, scada_path), episodes))
-
-
 def tune_model(
     spark: SparkSession,
     scada_path: str,
@@ -77,7 +71,7 @@ def tune_model(
     period: Period = TRAINING_PERIOD,
 ) -> DataFrame:
     """Try depth limits on the readings after `period`, publish the best and report on all."""
-    report, best = studies.tune_depth(read_examples(spark, scada_path, fault_path), depths, period)
+    report, best = studies.tune_depth(_read_examples(spark, scada_path, fault_path), depths, period)
     best.save(spark, model_path)
     return report
 
@@ -90,7 +84,7 @@ def train_turbine_models(
     period: Period = TRAINING_PERIOD,
 ) -> DataFrame:
     """Train and publish a forest per turbine, and score each turbine's later readings with it."""
-    labelled = read_examples(spark, scada_path, fault_path)
+    labelled = _read_examples(spark, scada_path, fault_path)
     TurbineForests.fit(time_slice(labelled, period), FEATURES).save(spark, model_path)
     forests = TurbineForests.load(spark, model_path)
     scored = forests.score(later_than(labelled, period))
@@ -123,3 +117,9 @@ def train_state_classifier(
     forest.save(spark, model_path)
     classified = Forest.load(spark, model_path).classify(later_than(labelled, period), states)
     return classified.select(TURBINE, "ts", "actual_class", "predicted_class", "class_name")
+
+
+def _read_examples(spark: SparkSession, scada_path: str, fault_path: str) -> DataFrame:
+    """Label the complete readings of the raw log, once, for all the passes of a training run."""
+    episodes = faults.episodes(FAULT_LOG.read(spark, fault_path))
+    return materialize(examples.fault_examples(SCADA_LOG.read(spark, scada_path), episodes))

@@ -15,7 +15,7 @@ from rotorwatch import schema
 from rotorwatch.models.forest import Forest
 from rotorwatch.models.trees import Trees, as_matrix
 from rotorwatch.schema import FEATURES, MODEL_FEATURES
-from rotorwatch.sources.folders import locate
+from rotorwatch.sources.folders import Folder, locate
 
 # A node takes 40 bytes in memory, so a broadcast forest stays under 200 MB.
 MOST_NODES = 5_000_000
@@ -30,7 +30,8 @@ def nodes_of_saved_forest(spark: SparkSession, path: str) -> DataFrame:
     """Read a fault model that `Forest.save` published as a table of tree nodes."""
     folder = locate(spark, path, "model")
     features = F.lit(Forest.load(spark, folder).features)
-    saved = spark.read.parquet(f"{folder}/stages/1_*/data").select("treeID", "nodeData.*")
+    (trees_path,) = Folder(spark, folder).paths("stages/1_*/data")
+    saved = spark.read.parquet(trees_path).select("treeID", "nodeData.*")
     return saved.select(
         F.col("treeID").cast("bigint").alias("tree_no"),
         F.col("id").cast("bigint").alias("node_no"),

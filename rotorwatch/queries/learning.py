@@ -107,4 +107,4 @@ def operating_regimes(spark: SparkSession, data_dir: str, regimes: int = 4) -> D
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
-    return training.read_examples(spark, fleet.scada_path, fleet.fault_path)
+    return materialize(fault_examples(fleet.readings(), episodes(fleet.faults())))

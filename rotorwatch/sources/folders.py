@@ -35,9 +35,9 @@ class Folder:
         """Create the folder and its parents, if they are absent."""
         self._files.mkdirs(self._location)
 
-    def names(self, pattern: str) -> list[str]:
-        """The entries that match a wildcard pattern, in alphabetical order."""
-        return [match.getPath().getName() for match in self._matches(pattern)]
+    def paths(self, pattern: str) -> list[str]:
+        """The full paths of the entries that match a wildcard pattern."""
+        return [match.getPath().toString() for match in self._matches(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last entry that matches a wildcard pattern."""

@@ -73,13 +73,16 @@ class Table:
 
     def read_loads(self, during: TimeFilter | None = None) -> DataFrame:
         """Like `read`, with the number of the `load` that brought each row."""
-        if locate(self.spark, self.folder.path, "table") == self.folder.path:
-            plain = self.spark.read.schema(self.layout.schema).parquet(self.folder.path)
+        location = locate(self.spark, self.folder.path, "table")
+        if location == self.folder.path:
+            plain = self.spark.read.schema(self.layout.schema).parquet(location)
             rows = self._with_calendar(plain.withColumn(LOAD, F.lit(0).cast("bigint")))
         elif during is None:
-            rows = self._scan("")
+            rows = self._scan(location, [location])
         else:
-            rows = self._scan(f"{LOAD}=*/month={{{','.join(self._months(during))}}}")
+            # A filter on the month would prune as well, but only after listing every file.
+            months = Folder(self.spark, location).paths(f"{LOAD}=*/month=*")
+            rows = self._scan(location, [path for path in months if _touches(during, path)])
         if during is not None:
             rows = rows.where(_day_filter(during))
         if isinstance(during, Period):
@@ -88,7 +91,8 @@ class Table:
 
     def read_load(self, load: int) -> DataFrame:
         """Return the rows that one load brought; none if there is no such load."""
-        return self._scan(_load_name(load)).select(self.columns)
+        version = self.folder.newest_version()
+        return self._scan(version.path, version.paths(_load_name(load))).select(self.columns)
 
     def read_marking(self, load: int) -> DataFrame:
         """Return all rows, with `is_new` on those that one load brought."""
@@ -137,25 +141,12 @@ class Table:
         """Rewrite all loads as one, so that frequent small writes do not slow down reading."""
         self.replace(self.read())
 
-    def _months(self, during: TimeFilter) -> list[str]:
-        """The first days of the months that can hold rows of `during`."""
-        if not isinstance(during, Period):
-            return sorted({str(day.replace(day=1)) for day in during})
-        first, last = str(during.start.date().replace(day=1)), str(during.end.date())
-        names = self.folder.newest_version().names(f"{LOAD}=*/month=*")
-        stored = {name.removeprefix("month=") for name in names}
-        return sorted(month for month in stored if first <= month <= last)
-
-    def _scan(self, pattern: str) -> DataFrame:
-        """Read the folders that match `pattern`. A filter would first list every file there is."""
+    def _scan(self, version: str, folders: Sequence[str]) -> DataFrame:
         calendar = ", day date, month date" if self.layout.time else ""
         schema = f"{self.layout.schema}, {LOAD} bigint{calendar}"
-        version = self.folder.newest_version()
-        matching = version / pattern
-        if not matching.exists():
+        if not folders:
             return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", version.path)
-        return reader.parquet(matching.path)
+        return self.spark.read.schema(schema).option("basePath", version).parquet(*folders)
 
     def _with_calendar(self, rows: DataFrame) -> DataFrame:
         if self.layout.time is None:
@@ -179,6 +170,13 @@ def _load_name(load: int) -> str:
     return f"{LOAD}={load:09}"
 
 
+def _touches(during: TimeFilter, month_folder: str) -> bool:
+    month = date.fromisoformat(month_folder.rpartition("=")[2])
+    if isinstance(during, Period):
+        return during.start.date().replace(day=1) <= month <= during.end.date()
+    return any(day.replace(day=1) == month for day in during)
+
+
 def _day_filter(during: TimeFilter) -> Column:
     """Filter on a date, because Spark does not push filters on zone-less times down to Parquet."""
     if isinstance(during, Period):

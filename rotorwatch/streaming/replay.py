@@ -28,7 +28,8 @@ def deliver(
     waiting = landing / "_waiting"
     archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
     for number in range(deliveries):
-        for name in waiting.names(f"delivery={number}"):
+        name = f"delivery={number}"
+        if (waiting / name).exists():
             (waiting / name).move_to(landing / name)
         yield number
 
