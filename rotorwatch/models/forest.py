@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.values import is_complete
@@ -65,8 +65,12 @@ class Forest:
         # Naming the classes saves a pass, and keeps one that the examples happen to lack.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 2)}}
         labels = F.col(label).cast("double").alias("_label", metadata=nominal)
-        arranged = _in_fixed_order(examples, rows)
-        fixed = materialize(arranged.select(*features, labels, weights.alias("_weight")))
+        columns = [
+            *(_finite(name).alias(name) for name in features),
+            labels,
+            weights.alias("_weight"),
+        ]
+        fixed = materialize(_in_fixed_order(examples, rows).select(columns))
 
         # Spark limits the size of a split's children, so each must hold half of `min_split`.
         child_share = settings.min_split / 2 / total_weight
@@ -123,6 +127,11 @@ class Forest:
         )
 
 
+def _finite(feature: str) -> Column:
+    """Spark ML refuses infinite values. A tree only compares, so a huge one does as well."""
+    return F.least(F.greatest(feature, F.lit(-1e300)), F.lit(1e300))
+
+
 def _in_fixed_order(examples: DataFrame, rows: int) -> DataFrame:
     """Give every example a position that does not depend on how the input was partitioned.
 

@@ -4,21 +4,23 @@ A reading goes to `left_no` if its value is at most the threshold, else to `righ
 probability is the mean over the trees of its leaf's `n_fault / (n_normal + n_fault)`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rotorwatch import schema
 from rotorwatch.models.forest import Forest
 from rotorwatch.models.trees import Trees, as_matrix
 from rotorwatch.schema import FEATURES, MODEL_FEATURES
+from rotorwatch.session import materialize
 from rotorwatch.sources.folders import Folder, locate
 
-# A node takes 40 bytes in memory, so a broadcast forest stays under 200 MB.
-MOST_NODES = 5_000_000
+# A node takes 40 bytes in memory, so this many are about 80 MB.
+NODES_PER_PASS = 2_000_000
 
 
 def read_nodes(spark: SparkSession, path: str) -> DataFrame:
@@ -45,31 +47,38 @@ def nodes_of_saved_forest(spark: SparkSession, path: str) -> DataFrame:
 
 
 class NodeForest:
-    """Scores readings where they are: the forest is broadcast and walked on Arrow batches.
+    """Scores readings where they are: the trees travel with the tasks and walk Arrow batches.
 
     Thousands of nested `CASE` branches would exceed what Spark can compile, and a join per tree
-    level would shuffle every reading once per tree.
+    level would shuffle every reading once per tree. A forest of more than `nodes_per_pass` nodes
+    is applied a few trees at a time.
     """
 
-    def __init__(self, nodes: DataFrame, features: Sequence[str] = FEATURES) -> None:
-        table = nodes.limit(MOST_NODES + 1).toArrow()
-        if not 0 < len(table) <= MOST_NODES:
-            raise ValueError(f"a forest must have from 1 to {MOST_NODES} nodes")
-        unknown = set(table["feature"].unique().to_pylist()) - {"", *features}
-        if unknown:
-            raise ValueError(f"the forest splits on unknown features: {sorted(unknown)}")
+    def __init__(
+        self,
+        nodes: DataFrame,
+        features: Sequence[str] = FEATURES,
+        nodes_per_pass: int = NODES_PER_PASS,
+    ) -> None:
         self.features = list(features)
-        self._trees = Trees(table, features)
+        self._nodes = nodes
+        self._nodes_per_pass = nodes_per_pass
+        size = nodes.count()
+        if size == 0:
+            raise ValueError("the forest has no nodes")
+        self._whole = Trees(nodes.toArrow(), features) if size <= nodes_per_pass else None
 
     def score(self, readings: DataFrame) -> DataFrame:
         """Add `proba`, the fault probability, which is null where a feature is missing."""
-        trees = self._trees
 
-        @F.arrow_udf("double")
-        def fault_probability(*columns: pa.Array) -> pa.Array:
-            return trees.probabilities(as_matrix(columns))
+        def probability(trees: Trees, share: float) -> Column:
+            @F.arrow_udf("double")
+            def mean_fault_rate(*columns: pa.Array) -> pa.Array:
+                return trees.probabilities(as_matrix(columns))
 
-        return readings.withColumn("proba", fault_probability(*self.features))
+            return mean_fault_rate(*self.features) * share
+
+        return self._sum_over_passes(readings, "proba", probability, add)
 
     def explain(self, readings: DataFrame) -> DataFrame:
         """Turn each complete reading into a row per `feature`, with that feature's `contribution`.
@@ -77,17 +86,51 @@ class NodeForest:
         Every step down a tree credits the split's feature with the change in fault rate. A
         reading's contributions add up to its probability less the mean rate of the roots.
         """
-        trees = self._trees
 
-        @F.arrow_udf("array<double>")
-        def contributions(*columns: pa.Array) -> pa.Array:
-            credit = trees.contributions(as_matrix(columns))
-            offsets = np.arange(0, credit.size + 1, len(columns), dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, credit.T.ravel())
+        def credit_by_feature(trees: Trees, share: float) -> Column:
+            @F.arrow_udf("array<double>")
+            def contributions(*columns: pa.Array) -> pa.Array:
+                credit = trees.contributions(as_matrix(columns)) * share
+                offsets = np.arange(0, credit.size + 1, len(columns), dtype=np.int32)
+                return pa.ListArray.from_arrays(offsets, credit.T.ravel())
+
+            return contributions(*self.features)
+
+        def add_arrays(left: Column, right: Column) -> Column:
+            return F.zip_with(left, right, lambda x, y: x + y)
 
-        by_feature = F.map_from_arrays(F.lit(self.features), contributions(*self.features))
+        by_feature = F.map_from_arrays(F.lit(self.features), "_credits")
         others = [column for column in readings.columns if column not in self.features]
-        return readings.select(*others, F.explode(by_feature).alias("feature", "contribution"))
+        credited = self._sum_over_passes(readings, "_credits", credit_by_feature, add_arrays)
+        return credited.select(*others, F.explode(by_feature).alias("feature", "contribution"))
+
+    def _sum_over_passes(
+        self,
+        readings: DataFrame,
+        name: str,
+        evaluate: Callable[[Trees, float], Column],
+        plus: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        passes = self._passes()
+        readings = readings.withColumn(name, evaluate(*next(passes)))
+        for trees, share in passes:
+            # Cutting the lineage lets go of the earlier trees.
+            total = plus(F.col(name), evaluate(trees, share))
+            readings = materialize(readings).withColumn(name, total)
+        return readings
+
+    def _passes(self) -> Iterator[tuple[Trees, float]]:
+        """Yield groups of whole trees, each with its share of the forest."""
+        if self._whole is not None:
+            yield self._whole, 1.0
+            return
+        highest = self._nodes.agg(F.max("tree_no"), F.max("node_no")).first()
+        tree_count, largest_tree = (number + 1 for number in highest)
+        per_pass = max(self._nodes_per_pass // largest_tree, 1)
+        for first in range(0, tree_count, per_pass):
+            group = self._nodes.where(F.col("tree_no").between(first, first + per_pass - 1))
+            trees = Trees(group.toArrow(), self.features)
+            yield trees, len(trees.roots) / tree_count
 
 
 def importances(nodes: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:

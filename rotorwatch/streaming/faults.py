@@ -62,7 +62,9 @@ def track_episodes(
         messages = on_ticks(FAULT_LOG.valid(lines), rule).select(seen.columns)
         days = days_of(messages, TICK)
         fresh = seen.admit(batch, messages.distinct(), days)
-        in_reach = Period(datetime.combine(days[0], time.min) - gap) if days else days
+        # An episode that ended more than a gap before the earliest message cannot change.
+        earliest = min(_days_around(days, gap), default=date.max)
+        in_reach = Period(datetime.combine(earliest, time.min))
         episodes.write_batch(batch, _revise(episodes.before(batch, in_reach), fresh, gap))
 
     return start(arrivals, update, progress_path, every)
@@ -137,6 +139,8 @@ def match_readings(
     return start(both, update, progress_path, every)
 
 
-def _days_around(days: Sequence[date], margin: timedelta) -> set[date]:
+def _days_around(days: Sequence[date], margin: timedelta) -> list[date]:
+    """The days of the calendar that hold a time within `margin` of one of `days`."""
     reach = margin // DAY + 1
-    return {day + DAY * offset for day in days for offset in range(-reach, reach + 1)}
+    numbers = {day.toordinal() + offset for day in days for offset in range(-reach, reach + 1)}
+    return [date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()]

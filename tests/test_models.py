@@ -9,7 +9,7 @@ from rotorwatch.models import studies
 from rotorwatch.models.baseline import odds_ratios
 from rotorwatch.models.forest import Forest, ForestSettings
 from rotorwatch.models.loading import load_model
-from rotorwatch.models.node_table import NodeForest, nodes_of_saved_forest
+from rotorwatch.models.node_table import NodeForest, nodes_of_saved_forest, read_nodes
 from rotorwatch.models.per_turbine import TurbineForests
 from rotorwatch.models.regimes import assign_regimes
 from rotorwatch.queries import learning, quality, status
@@ -221,6 +221,21 @@ def test_an_exported_forest_gives_the_same_probabilities(spark, small_fleet, tmp
     assert_same_rows(exported, original.toArrow())
 
 
+def test_a_forest_too_large_for_one_pass_gives_the_same_results(spark, awkward_fleet):
+    fleet = Fleet(spark, awkward_fleet)
+    nodes, readings = read_nodes(spark, fleet.model_path), fleet.readings()
+    whole, in_parts = NodeForest(nodes), NodeForest(nodes, nodes_per_pass=60)
+    assert_same_rows(in_parts.score(readings), whole.score(readings).toArrow())
+    complete = readings.dropna(subset=FEATURES)
+    assert_same_rows(in_parts.explain(complete), whole.explain(complete).toArrow())
+
+
+def test_a_forest_learns_from_a_sensor_that_overflows(planted):
+    overflowing = planted.withColumn("heat", F.expr("if(is_fault = 1, double('inf'), noise)"))
+    forest = Forest.fit(overflowing, ["heat"], SMALL_FOREST)
+    assert auc_of(forest.score(overflowing).toPandas()) > 0.95
+
+
 def test_a_forest_copes_with_a_single_class_but_not_with_nothing(planted):
     healthy = planted.where("turbine_id = 3")
     assert set(

@@ -119,6 +119,21 @@ def test_a_late_fault_merges_two_episodes(spark, tmp_path, feed, crash):
     assert rows(table.read()) == [(1, at("01:00"), at("14:00"), 4)]
 
 
+def test_clocks_at_either_end_of_the_calendar_are_handled(spark, tmp_path, feed):
+    stream = feed(faults.track_episodes, schema.FAULT_LINES)
+    stream.run((1, 1, "0001-01-01 00:00:00", "F1"), (2, 1, "9999-12-31 23:00:00", "F1"))
+    stream.run((3, 1, "0001-01-01 01:00:00", "F1"))
+    assert rows(faults.episode_table(spark, tmp_path / "table").read(), "end_ts", "messages") == [
+        (at("01:00", "0001-01-01"), 2),
+        (at("23:00", "9999-12-31"), 1),
+    ]
+
+
+def test_a_stream_that_has_received_nothing_has_an_empty_table(spark, tmp_path, feed):
+    feed(faults.track_episodes, schema.FAULT_LINES).run()
+    assert faults.episode_table(spark, tmp_path / "table").read().count() == 0
+
+
 def test_a_stream_carries_on_after_its_table_is_compacted(spark, tmp_path, feed):
     stream, table = feed(faults.track_episodes, schema.FAULT_LINES), faults.episode_table(
         spark, tmp_path / "table"
