@@ -12,7 +12,7 @@ from rotorwatch.models.per_turbine import TurbineForests
 from rotorwatch.operators.joins import join_lookup
 from rotorwatch.operators.rows import later_than, time_slice
 from rotorwatch.plans import examples, faults
-from rotorwatch.schema import FEATURES, MODEL_FEATURES, OPERATING_FEATURES, TURBINE
+from rotorwatch.schema import FEATURES, HAS_MISSING, OPERATING_FEATURES, TURBINE
 from rotorwatch.session import materialize
 from rotorwatch.settings import TRAINING_PERIOD, Period
 from rotorwatch.sources.logs import FAULT_LOG, SCADA_LOG, STATUS_LOG
@@ -30,6 +30,7 @@ def train_model(
     period: Period = TRAINING_PERIOD,
     seed: int = ForestSettings.seed,
     max_depth: int = ForestSettings.max_depth,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Train the fleet's fault model on the ticks of `period` and publish it.
 
@@ -37,7 +38,7 @@ def train_model(
     """
     readings, messages = SCADA_LOG.read(spark, scada_path), FAULT_LOG.read(spark, fault_path)
     settings = ForestSettings(max_depth=max_depth, seed=seed)
-    counted = publish_model(readings, messages, model_path, period, settings)
+    counted = publish_model(readings, messages, model_path, period, settings, features)
     scored = Forest.load(spark, model_path).score(counted)
     return scored.select("line_id", TURBINE, "ticks", "fault_ticks", "proba")
 
@@ -48,11 +49,12 @@ def publish_model(
     model_path: str,
     period: Period = TRAINING_PERIOD,
     settings: ForestSettings = studies.FAULT_FOREST,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Fit and publish the fault model, and return the training readings that it was fitted on."""
-    counted = materialize(examples.training_readings(readings, messages, period))
+    counted = materialize(examples.training_readings(readings, messages, period, features=features))
     weighted = examples.weighted_examples(counted)
-    forest = Forest.fit(weighted, MODEL_FEATURES, settings, weight="weight")
+    forest = Forest.fit(weighted, [*features, HAS_MISSING], settings, weight="weight")
     forest.save(readings.sparkSession, model_path)
     return counted
 

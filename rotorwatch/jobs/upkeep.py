@@ -2,22 +2,15 @@
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rotorwatch.schema import CLOCK_SENSOR, ERROR_SENSOR, TURBINE
+from rotorwatch.schema import TURBINE
+from rotorwatch.session import small_frame
 from rotorwatch.sources.fleet import Fleet
 from rotorwatch.sources.logs import FAULT_LOG, SCADA_LOG, STATUS_LOG
 from rotorwatch.sources.store import PredictionTable, SensorStore
 from rotorwatch.sources.tables import publish
 from rotorwatch.sources.text_files import read_turbine_file
 
-# The cleaned headers of a turbine's own files that differ from the logs' column names.
-_TURBINE_HEADERS = {
-    SCADA_LOG: {"datetime": "date_time", "time": CLOCK_SENSOR, "error": ERROR_SENSOR},
-    STATUS_LOG: {"time": "date_time"},
-    FAULT_LOG: {"datetime": "date_time"},
-}
-
 
 def import_turbine(
     spark: SparkSession,
@@ -29,27 +22,18 @@ def import_turbine(
 ) -> None:
     """Make a data folder from the CSV files that a single turbine writes.
 
-    The telemetry log gets the fleet's sensors; one that the file lacks is null throughout, and so
-    is a cell that is not of its type. The file also becomes the folder's only upload, from which
-    `ingest_uploads` stores whatever sensors it has.
+    A column of a log that its file lacks is null throughout. The telemetry file also becomes the
+    folder's only upload, from which `ingest_uploads` stores whatever sensors it has.
     """
-    fleet, turbine = Fleet(spark, data_dir), F.lit(turbine_id).cast("bigint")
+    fleet = Fleet(spark, data_dir)
     paths = {SCADA_LOG: scada_csv_path, STATUS_LOG: status_csv_path, FAULT_LOG: fault_csv_path}
-    files = {log: read_turbine_file(spark, path) for log, path in paths.items()}
-    for log, file in files.items():
-        lines = file.withColumnsRenamed(_TURBINE_HEADERS[log]).withColumn(TURBINE, turbine)
-        if "date_time" not in lines.columns:
-            raise ValueError(f"{paths[log]} has no time column")
-        typed = [
-            (F.col(field.name) if field.name in lines.columns else F.lit(None))
-            .try_cast(field.dataType)
-            .alias(field.name)
-            for field in StructType.fromDDL(log.schema)
-        ]
-        publish(lines.select(typed), fleet.path(log.name))
+    logs = {log: read_turbine_file(spark, path, log, turbine_id) for log, path in paths.items()}
+    for log, lines in logs.items():
+        all_columns = small_frame(spark, [], log.schema)
+        publish(all_columns.unionByName(lines, allowMissingColumns=True), fleet.path(log.name))
 
     whole_file = spark.read.text(str(scada_csv_path), wholetext=True)
-    upload = whole_file.select(F.lit(0).cast("bigint"), turbine, "value")
+    upload = whole_file.select(F.lit(0).cast("bigint"), F.lit(turbine_id).cast("bigint"), "value")
     publish(upload.toDF("file_id", TURBINE, "csv_text"), fleet.uploads_path)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from rotorwatch.models import FaultModel
 from rotorwatch.models.forest import Forest
-from rotorwatch.models.node_table import NodeForest, read_nodes
+from rotorwatch.models.node_table import NodeForest
 from rotorwatch.sources.folders import Folder, locate
 
 
@@ -12,7 +12,7 @@ def load_model(spark: SparkSession, path: str) -> FaultModel:
     """Load the newest model that `Forest.save` published at `path`, or a table of tree nodes."""
     if (Folder(spark, locate(spark, path, "model")) / "stages").exists():
         return Forest.load(spark, path)
-    return NodeForest(read_nodes(spark, path))
+    return NodeForest.load(spark, path)
 
 
 class DeployedModel:

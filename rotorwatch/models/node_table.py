@@ -29,7 +29,7 @@ def read_nodes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def nodes_of_saved_forest(spark: SparkSession, path: str) -> DataFrame:
-    """Read a fault model that `Forest.save` published as a table of tree nodes."""
+    """Read a fault model that `Forest.save` published as nodes, each with the `features` list."""
     folder = locate(spark, path, "model")
     features = F.lit(Forest.load(spark, folder).features)
     (trees_path,) = Folder(spark, folder).paths("stages/1_*/data")
@@ -43,6 +43,7 @@ def nodes_of_saved_forest(spark: SparkSession, path: str) -> DataFrame:
         F.col("rightChild").cast("bigint").alias("right_no"),
         F.get("impurityStats", 0).cast("bigint").alias("n_normal"),
         F.get("impurityStats", 1).cast("bigint").alias("n_fault"),
+        features.alias("features"),
     )
 
 
@@ -52,6 +53,8 @@ class NodeForest:
     Thousands of nested `CASE` branches would exceed what Spark can compile, and a join per tree
     level would shuffle every reading once per tree. A forest of more than `nodes_per_pass` nodes
     is applied a few trees at a time.
+
+    A reading needs all of `features`, and any further sensor that the forest splits on.
     """
 
     def __init__(
@@ -60,13 +63,20 @@ class NodeForest:
         features: Sequence[str] = FEATURES,
         nodes_per_pass: int = NODES_PER_PASS,
     ) -> None:
-        self.features = list(features)
         self._nodes = nodes
         self._nodes_per_pass = nodes_per_pass
-        size = nodes.count()
+        size, split_on = nodes.agg(F.count("*"), F.collect_set("feature")).first()
         if size == 0:
             raise ValueError("the forest has no nodes")
-        self._whole = Trees(nodes.toArrow(), features) if size <= nodes_per_pass else None
+        self.features = [*features, *sorted(set(split_on) - {"", *features})]
+        self._whole = Trees(nodes.toArrow(), self.features) if size <= nodes_per_pass else None
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NodeForest":
+        """Load a table of nodes. Unless it lists its own `features`, they are the fleet's."""
+        stored = spark.read.schema("features array<string>").parquet(locate(spark, path, "model"))
+        listed = stored.dropna().first()
+        return cls(read_nodes(spark, path), listed.features if listed else FEATURES)
 
     def score(self, readings: DataFrame) -> DataFrame:
         """Add `proba`, the fault probability, which is null where a feature is missing."""

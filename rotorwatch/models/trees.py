@@ -29,8 +29,6 @@ class Trees:
         )
         root = np.arange(len(nodes)) - node_no
         position = {"": LEAF} | {name: number for number, name in enumerate(features)}
-        if unknown := set(nodes["feature"].unique().to_pylist()) - position.keys():
-            raise ValueError(f"the forest splits on unknown features: {sorted(unknown)}")
         self.roots = np.flatnonzero(node_no == 0)
         self.feature = np.array([position[name] for name in nodes["feature"].to_pylist()], int)
         self.threshold = nodes["threshold"].to_numpy()

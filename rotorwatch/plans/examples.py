@@ -13,10 +13,10 @@ from rotorwatch.operators.joins import join_intervals
 from rotorwatch.operators.rows import keep_first, observed_only, time_slice
 from rotorwatch.operators.timeline import FIRST, LAST, TICK
 from rotorwatch.plans import alignment
-from rotorwatch.plans.alignment import READING_COLUMNS, READING_TS
+from rotorwatch.plans.alignment import READING_TS, reading_columns
 from rotorwatch.plans.faults import label_faults
 from rotorwatch.plans.status import attach_status
-from rotorwatch.schema import FEATURES, HAS_MISSING, MODEL_FEATURES, OPERATING_FEATURES, TURBINE
+from rotorwatch.schema import FEATURES, HAS_MISSING, OPERATING_FEATURES, TURBINE
 from rotorwatch.session import materialize
 from rotorwatch.settings import (
     CONTEXT_MARGIN,
@@ -53,7 +53,7 @@ def training_set(
     """The labelled ticks that a real reading from `period` backs."""
     ticks = alignment.labelled_ticks(_training_spans(readings, faults, period, grid, rule), grid)
     return ticks.select(
-        "line_id", TICK, TURBINE, *READING_COLUMNS, HAS_MISSING, "is_fault", EPISODE
+        "line_id", TICK, TURBINE, *reading_columns(readings), HAS_MISSING, "is_fault", EPISODE
     )
 
 
@@ -63,6 +63,7 @@ def training_readings(
     period: Period = TRAINING_PERIOD,
     grid: Grid = TRAINING_GRID,
     rule: EpisodeRule = EPISODE_RULE,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """The training set's complete readings, each with its count of `ticks` and `fault_ticks`.
 
@@ -72,11 +73,12 @@ def training_readings(
     overlap = count_ticks(F.greatest(FIRST, START), F.least(LAST, END), grid.step)
     return (
         _training_spans(readings, faults, period, grid, rule)
-        .dropna(subset=FEATURES)
+        .dropna(subset=features)
         .select(
             "line_id",
             TURBINE,
-            *MODEL_FEATURES,
+            *features,
+            HAS_MISSING,
             count_ticks(FIRST, LAST, grid.step).alias("ticks"),
             F.when(F.isnull(EPISODE), 0).otherwise(overlap).alias("fault_ticks"),
         )

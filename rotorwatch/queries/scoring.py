@@ -70,7 +70,7 @@ def score_contributions(
 ) -> DataFrame:
     """For every high fault probability, how much each sensor raised or lowered it."""
     fleet = Fleet(spark, data_dir)
-    model = node_table.NodeForest(node_table.read_nodes(spark, fleet.model_path))
+    model = node_table.NodeForest.load(spark, fleet.model_path)
     scored = model.score(feature_columns(fleet.records(), model.features))
     explained = model.explain(scored.where(F.col("proba") >= threshold))
     return explained.select(TURBINE, "ts", "feature", "contribution", "proba")

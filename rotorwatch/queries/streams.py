@@ -19,6 +19,7 @@ from rotorwatch.settings import HOUR
 from rotorwatch.sources.fleet import Fleet
 from rotorwatch.sources.logs import FAULT_LOG, SCADA_LOG, STATUS_LOG, with_parsed_time
 from rotorwatch.sources.store import PredictionTable, SensorStore
+from rotorwatch.sources.tables import LOAD
 from rotorwatch.streaming import alerts, dashboards, faults, ingest, scoring
 from rotorwatch.streaming.replay import deliver, replay
 
@@ -58,7 +59,7 @@ def stream_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction table filled from single-sensor records, each sensor with a delay of its own."""
     fleet = Fleet(spark, data_dir)
     arrival = _hours() + F.pmod(F.hash("sensor"), F.lit(24))
-    return _replay_to_scorer(fleet, fleet.records(), arrival, scoring.score_records)
+    return _replay_to_scorer(fleet, fleet.raw_records(), arrival, scoring.score_records)
 
 
 def live_ingest_with_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +83,8 @@ def live_ingest_with_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
             job.awaitTermination()
     score_pending(spark, *scored_store)
     score_skipped(spark, *scored_store)
-    copied = PredictionTable(spark, work.predictions).read_marking(0)
-    return copied.withColumn("is_new", ~F.col("is_new"))
+    loads = PredictionTable(spark, work.predictions).read_loads()
+    return loads.withColumn("is_new", F.col(LOAD) > 0).drop(LOAD)
 
 
 def stream_fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def stream_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_sensor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's hourly minimum, mean and maximum, kept from the store as a stream."""
-    path = _replay(Fleet(spark, data_dir).records(), _hours(), dashboards.track_hours)
+    path = _replay(Fleet(spark, data_dir).raw_records(), _hours(), dashboards.track_hours)
     return dashboards.hour_table(spark, path).read().drop("value_sum")
 
 
@@ -135,9 +136,8 @@ def _replay(archive: DataFrame, order: ColumnOrName, job: Callable[..., Streamin
     """Replay an archive to a job that keeps one table, and return that table's path."""
     spark = archive.sparkSession
     work = Workspace(spark, job.__name__)
-    replay(
-        archive, order, work.landing, partial(job, spark, work.landing, work.output, work.progress)
-    )
+    start_job = partial(job, spark, work.landing, work.output, work.progress)
+    replay(archive, order, work.landing, start_job)
     return work.output
 
 

@@ -1,5 +1,7 @@
 """Sensor names and the declared schemas of the fleet's tables."""
 
+from pyspark.sql import DataFrame
+
 TURBINE = "turbine_id"
 
 # The model's measured inputs, in model order.
@@ -45,3 +47,8 @@ FOREST_NODES = (
     "tree_no bigint, node_no bigint, feature string, threshold double, "
     "left_no bigint, right_no bigint, n_normal bigint, n_fault bigint"
 )
+
+
+def sensors_of(readings: DataFrame) -> list[str]:
+    """The sensor columns of wide readings, which need not be those listed above."""
+    return [column for column in readings.columns if column not in ("line_id", TURBINE, "ts")]

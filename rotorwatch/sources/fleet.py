@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rotorwatch.sources.logs import FAULT_LOG, SCADA_LOG, STATUS_LOG, Log
-from rotorwatch.sources.store import PredictionTable, SensorStore
+from rotorwatch.sources.store import STORE_LAYOUT, PredictionTable, SensorStore
+from rotorwatch.sources.tables import Table
 
 
 class Fleet:
@@ -48,6 +49,10 @@ class Fleet:
         """All records of the sensor store."""
         return self.store().read()
 
+    def raw_records(self) -> DataFrame:
+        """All records of the sensor store as they were written, NaN included."""
+        return Table(self.spark, self.store_path, STORE_LAYOUT).read()
+
     def predictions(self) -> DataFrame:
         """All stored predictions."""
         return PredictionTable(self.spark, self.predictions_path).read()

@@ -9,10 +9,11 @@ from rotorwatch import schema
 from rotorwatch.functions.values import nan_to_null
 from rotorwatch.operators.reshape import to_long
 from rotorwatch.operators.rows import keep_first, select_records, sort_by_time
-from rotorwatch.schema import SENSORS, TURBINE
+from rotorwatch.schema import TURBINE, sensors_of
 from rotorwatch.sources.tables import Layout, Table, TimeFilter, days_of
 
 READING_KEY = [TURBINE, "ts"]
+STORE_LAYOUT = Layout(schema.RECORDS, (TURBINE, "sensor", "ts"), "ts", cluster_by=("sensor",))
 
 
 class SensorStore(Table):
@@ -22,8 +23,7 @@ class SensorStore(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        layout = Layout(schema.RECORDS, (TURBINE, "sensor", "ts"), "ts", cluster_by=("sensor",))
-        super().__init__(spark, path, layout)
+        super().__init__(spark, path, STORE_LAYOUT)
 
     def read_loads(self, during: TimeFilter | None = None) -> DataFrame:
         """Return the records, with NaN from earlier feeds as null."""
@@ -37,14 +37,14 @@ class SensorStore(Table):
         """Return one sensor's records, in time order for each turbine."""
         return sort_by_time(self.read_sensors([sensor]), [TURBINE])
 
-    def add_readings(self, readings: DataFrame, sensors: Sequence[str] = SENSORS) -> int:
+    def add_readings(self, readings: DataFrame) -> int:
         """Store a record per sensor of each wide reading, and return the load's number.
 
         Of several lines for one turbine and time the lowest `line_id` wins. Repeats are dropped
         and compared with the store while a reading is still one row, not one row per sensor.
         """
         load = self.next_load()
-        first_lines = _first_lines(readings, sensors)
+        first_lines, sensors = _first_lines(readings), sensors_of(readings)
         if load == 0:
             self.append(to_long(first_lines, sensors), load)
             return load
@@ -58,13 +58,13 @@ class SensorStore(Table):
         self.append(records.where(~is_stored), load)
         return load
 
-    def replace_readings(self, readings: DataFrame, sensors: Sequence[str] = SENSORS) -> None:
+    def replace_readings(self, readings: DataFrame) -> None:
         """Recreate the store from wide readings alone."""
-        self.replace(to_long(_first_lines(readings, sensors), sensors))
+        self.replace(to_long(_first_lines(readings), sensors_of(readings)))
 
 
-def _first_lines(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    return keep_first(readings, READING_KEY, ["line_id"]).select(*READING_KEY, *sensors)
+def _first_lines(readings: DataFrame) -> DataFrame:
+    return keep_first(readings, READING_KEY, ["line_id"]).drop("line_id")
 
 
 class PredictionTable(Table):

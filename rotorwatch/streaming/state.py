@@ -17,7 +17,7 @@ RETIRED = "is_retired"
 
 
 class BatchTable(Table):
-    """A table to which every batch adds rows, if only none."""
+    """A table to which every batch adds one load, which may be empty."""
 
     def before(self, batch: int, during: TimeFilter | None = None) -> DataFrame:
         """The table as the batch with that number found it."""

@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotorwatch import schema
-from rotorwatch.jobs import exports, ingest, scoring, upkeep
+from rotorwatch.jobs import exports, ingest, scoring, training, upkeep
 from rotorwatch.queries.ingest import ingest_scada_files
 from rotorwatch.queries.timelines import labelled_frame
 from rotorwatch.sources.fleet import Fleet
 from rotorwatch.sources.folders import locate
-from rotorwatch.sources.logs import STATUS_LOG, Quarantine
+from rotorwatch.sources.logs import FAULT_LOG, SCADA_LOG, STATUS_LOG, Quarantine
 from rotorwatch.sources.store import SensorStore
-from rotorwatch.sources.text_files import read_csv
+from rotorwatch.sources.text_files import read_csv, read_turbine_file
 from tests.awkward_fleet import write_table
 from tests.support import assert_same_rows, at, crash_before_commit, rows, scada_line
 
@@ -204,3 +204,23 @@ def test_a_single_turbines_files_become_a_data_folder(spark, tmp_path):
     summary = frame.groupBy("logger_time", "wec_ava_windspeed", "main_status", "is_fault").count()
     assert rows(summary) == [(7, 5.5, None, 0, 59), (7, 5.5, 2, 0, 1), (8, 5.5, None, 1, 1)]
     assert ("other",) in rows(ingest_scada_files(spark, tmp_path / "fleet"), "sensor")
+
+
+def test_a_turbine_with_other_sensors_goes_from_its_files_to_predictions(spark, tmp_path):
+    oil_temperatures = [40, 41, 42, 43, 90, 91, 92, 44, 45]
+    lines = [f"6/1/2014 {hour}:00,1,0,{oil}\n" for hour, oil in enumerate(oil_temperatures)]
+    (tmp_path / "scada.csv").write_text("DateTime,Time,Error,Gear: oil temp.\n" + "".join(lines))
+    (tmp_path / "faults.csv").write_text(
+        "DateTime,Fault\n2014-06-01 04:00:00,OIL\n2014-06-01 06:10:00,OIL\n"
+    )
+    readings = SCADA_LOG.valid(read_turbine_file(spark, tmp_path / "scada.csv", SCADA_LOG))
+    faults = FAULT_LOG.valid(read_turbine_file(spark, tmp_path / "faults.csv", FAULT_LOG))
+
+    store, model, nodes = (tmp_path / name for name in ("store", "model", "nodes"))
+    SensorStore(spark, store).add_readings(readings)
+    training.publish_model(readings, faults, model, features=["gear_oil_temp"])
+    training.export_model(spark, model, nodes)
+    for deployed in (model, nodes):
+        table = scoring.score_pending(spark, store, deployed, tmp_path / f"by {deployed.name}")
+        alarms = [proba > 0.5 for _, proba in rows(table, "ts", "proba")]
+        assert alarms == [oil >= 90 for oil in oil_temperatures]

@@ -12,6 +12,7 @@ from rotorwatch.session import small_frame
 from rotorwatch.settings import Period
 from rotorwatch.sources import text_files
 from rotorwatch.sources.database import Database
+from rotorwatch.sources.logs import STATUS_LOG
 from rotorwatch.sources.tables import Layout, Table
 from tests.support import assert_same_rows, at, crash_before_commit, rows
 
@@ -120,12 +121,12 @@ def test_csv_with_other_headers_is_refused(spark, tmp_path):
 
 def test_a_turbine_file_keeps_its_line_order_across_tasks(spark, tmp_path):
     path = tmp_path / "status.csv"
-    path.write_text("Main Status\n" + "".join(f"{number}\n" for number in range(3000)))
+    path.write_text("Time,Main Status\n" + "".join(f",{number}\n" for number in range(3000)))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    lines = text_files.read_turbine_file(session, path)
+    lines = text_files.read_turbine_file(session, path, STATUS_LOG)
     assert lines.select(F.spark_partition_id()).distinct().count() > 10
-    assert [int(code) for _, code in rows(lines)] == list(range(3000))
+    assert [code for _, code in rows(lines, "line_id", "main_status")] == list(range(3000))
 
 
 def test_a_database_table_is_read_once_in_parallel_time_slices(spark):
