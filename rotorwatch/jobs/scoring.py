@@ -20,7 +20,7 @@ from rotorwatch.plans.features import (
 )
 from rotorwatch.schema import CLOCK_SENSOR, TURBINE
 from rotorwatch.session import materialize
-from rotorwatch.settings import Period
+from rotorwatch.settings import SCORING_ORIGIN, Period
 from rotorwatch.sources.store import READING_KEY, PredictionTable, SensorStore
 from rotorwatch.sources.tables import days_of
 
@@ -32,20 +32,22 @@ def score_pending(
     predictions_path: str,
     since: datetime | None = None,
     wait_for_features: bool = False,
+    origin: datetime = SCORING_ORIGIN,
 ) -> DataFrame:
     """Score the readings between each turbine's latest prediction and its latest logger time.
 
     Returns the whole prediction table, with `is_new` on the rows that this run added. With `since`,
     nothing older is read, so a frequent run does not cost more as the history grows. With
     `wait_for_features`, a reading that lacks a record is passed over instead of getting a null.
+    A turbine without predictions is scored from `origin` on.
     """
     model = load_model(spark, model_path)
     store = SensorStore(spark, store_path)
     predictions = PredictionTable(spark, predictions_path).create()
 
     recent = Period(since) if since else None
-    timing_sensors = [CLOCK_SENSOR, source_sensors(model.features)[0]]
-    periods = scoring_periods(store.read_sensors(timing_sensors, recent), predictions.read(recent))
+    timing = store.read_sensors([CLOCK_SENSOR, source_sensors(model.features)[0]], recent)
+    periods = scoring_periods(timing, predictions.read(recent), origin)
     periods = materialize(periods.where("has_work"))
     first, last = periods.agg(
         F.min(F.greatest("period_start", "stored_from")), F.max("period_end")

@@ -31,7 +31,8 @@ def join_intervals(
 
     `time` names a row's time, or the two ends of a span that stays within one `slot`. Intervals are
     repeated for each slot they touch, which makes this an equi-join: a row is compared only with
-    the intervals near it, and a busy series is spread over all of its slots.
+    the intervals near it, and a busy series is spread over all of its slots. A single crowded slot
+    is split by Spark's adaptive skew join, which both kinds of join allow.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"an interval join is 'inner' or 'left', not {how!r}")

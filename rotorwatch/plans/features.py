@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,8 +89,10 @@ def latest_predictions(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy(TURBINE).agg(F.max("ts").alias("scored_until"))
 
 
-def scoring_periods(records: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Each turbine's period from its latest prediction to its latest logger time.
+def scoring_periods(
+    records: DataFrame, predictions: DataFrame, origin: datetime = SCORING_ORIGIN
+) -> DataFrame:
+    """Each turbine's period from its latest prediction, or `origin`, to its latest logger time.
 
     The turbine `has_work` if `period_start` is before `period_end`. `stored_from` is the time of
     its earliest record.
@@ -98,7 +101,7 @@ def scoring_periods(records: DataFrame, predictions: DataFrame) -> DataFrame:
         F.min("ts").alias("stored_from"),
         F.max(F.when(F.col("sensor") == CLOCK_SENSOR, F.col("ts"))).alias("period_end"),
     )
-    start = F.coalesce("scored_until", time_literal(SCORING_ORIGIN))
+    start = F.coalesce("scored_until", time_literal(origin))
     return stored.join(latest_predictions(predictions), TURBINE, "full").select(
         TURBINE,
         "stored_from",

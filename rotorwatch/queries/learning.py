@@ -1,5 +1,7 @@
 """Training and evaluating models."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +38,13 @@ def trained_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def retrain_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions that a newly trained and published model adds for the store's backlog."""
+    """The predictions that a newly trained and published model adds for the whole backlog."""
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "retrain")
     training.publish_model(fleet.readings(), fleet.faults(), work.model)
     work.copy_predictions(fleet)
-    table = scoring.score_pending(spark, fleet.store_path, work.model, work.predictions)
+    table = scoring.score_pending(
+        spark, fleet.store_path, work.model, work.predictions, origin=datetime.min
+    )
     return table.where("is_new").drop("is_new")
 
 

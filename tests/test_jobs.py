@@ -1,4 +1,7 @@
-"""Batch jobs: their side outputs, and what happens when they are rerun or stopped."""
+"""Batch jobs: their side outputs, and what happens when they are rerun or stopped.
+
+All lines and files here are made up for the tests, the invalid ones on purpose.
+"""
 
 import csv
 from pathlib import Path

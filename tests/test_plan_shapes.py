@@ -4,7 +4,9 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from rotorwatch.operators.joins import join_intervals
 from rotorwatch.queries import diagnostics, faults, ingest, scoring, series, status, timelines
 from rotorwatch.sources.fleet import Fleet
 from rotorwatch.sources.store import SensorStore
@@ -79,6 +81,22 @@ def test_windows_see_one_block_or_one_row_per_block(cluster, small_fleet, plan_o
     assert all(re.search("_block|_day|status_date", window) for window in windows)
 
 
+def test_a_crowded_slot_of_an_interval_join_is_split_among_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Spark's size limits, scaled down to the size of this test.
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    noon = "TIMESTAMP_NTZ '2014-06-01 12:00:00'"
+    crowd = session.range(300_000, numPartitions=12).selectExpr(
+        "id", "if(id % 10 = 0, id, 0) AS unit", f"{noon} + make_dt_interval(0, 0, id % 7) AS ts"
+    )
+    intervals = session.range(50).selectExpr("id AS unit", f"{noon} start_ts", f"{noon} end_ts")
+    joined = join_intervals(crowd, intervals, ["unit"], "ts", "left")
+    tasks = joined.select("id", F.spark_partition_id().alias("task")).toPandas().task
+    assert tasks.value_counts(normalize=True).max() < 0.2
+
+
 def test_features_take_one_shuffle_and_no_join(cluster, small_fleet, plan_of):
     plan = plan_of(scoring.assemble_features(cluster, small_fleet))
     assert plan.count("Exchange") == 1

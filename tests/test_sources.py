@@ -151,4 +151,5 @@ def test_a_database_table_is_read_once_in_parallel_time_slices(spark):
         (None, " a,b")
     ]
     with pytest.raises(ValueError, match="table name"):
+        # A hostile sensor name, made up for the test.
         database.read_records(spark, ["spare; DROP TABLE spare"])

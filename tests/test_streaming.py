@@ -1,4 +1,7 @@
-"""Streaming jobs: late rows, restarts, and crashes between the writes of one batch."""
+"""Streaming jobs: late rows, restarts, and crashes between the writes of one batch.
+
+All lines here are made up for the tests, those with impossible times on purpose.
+"""
 
 from contextlib import contextmanager
 from functools import partial
