@@ -84,6 +84,9 @@ class Forest:
             minWeightFractionPerNode=child_share if can_split else 0.0,
             featureSubsetStrategy="sqrt",
             seed=settings.seed,
+            # Each level carries on from the nodes that the last one reached, not from the roots.
+            cacheNodeIds=True,
+            checkpointInterval=-1,
             featuresCol=_VECTOR,
             labelCol="_label",
             weightCol="_weight",

@@ -2,7 +2,7 @@
 
 A table is an ordinary partitioned Parquet dataset, `<path>/<version>/load=<n>/month=<date>/`. Each
 write is one numbered *load* that appears all at once. Readers therefore never see half a write, a
-job that stops leaves nothing behind, and every row tells which write brought it. A table has one
+job that stops changes nothing, and every row tells which write brought it. A table has one
 writer at a time and any number of readers.
 """
 

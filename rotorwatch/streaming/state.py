@@ -14,6 +14,7 @@ from rotorwatch.operators.rows import keep_last
 from rotorwatch.sources.tables import LOAD, Layout, Table, TimeFilter
 
 RETIRED = "is_retired"
+BATCHES_PER_COMPACTION = 100
 
 
 class BatchTable(Table):
@@ -65,6 +66,16 @@ class RevisedTable(BatchTable):
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         super().__init__(spark, path, replace(layout, schema=f"{layout.schema}, {RETIRED} boolean"))
 
+    def write_batch(self, batch: int, rows: DataFrame) -> bool:
+        """Write a batch's revisions.
+
+        A table without a time column is always read whole, so it sheds its old revisions regularly.
+        """
+        has_written = super().write_batch(batch, rows)
+        if self.layout.time is None and batch % BATCHES_PER_COMPACTION == 0:
+            self.compact()
+        return has_written
+
     def _content(self, loads: DataFrame) -> DataFrame:
         return keep_last(loads, self.layout.key, [LOAD]).where(~F.col(RETIRED)).drop(LOAD, RETIRED)
 

@@ -16,7 +16,7 @@ from rotorwatch.settings import SECOND
 from rotorwatch.sources.logs import Quarantine
 from rotorwatch.sources.store import PredictionTable, SensorStore
 from rotorwatch.sources.tables import Table, publish
-from rotorwatch.streaming import alerts, dashboards, faults, ingest, scoring
+from rotorwatch.streaming import alerts, dashboards, faults, ingest, scoring, state
 from tests.awkward_fleet import write_table
 from tests.support import at, crash_before_commit, rows, scada_line
 
@@ -212,6 +212,26 @@ def test_an_alert_stays_open_through_batches_without_its_turbine(spark, tmp_path
     ]
 
 
+def test_the_alert_table_compacts_itself_even_in_a_repeated_batch(spark, tmp_path, feed):
+    stream = feed(alerts.track_alerts, schema.PREDICTIONS)
+    table = alerts.alert_table(spark, tmp_path / "table")
+    compact = state.RevisedTable.compact
+
+    def compact_and_crash(self):
+        compact(self)
+        raise OSError("simulated crash")
+
+    with patch.object(state, "BATCHES_PER_COMPACTION", 3):
+        for hour in range(3):
+            stream.run((1, at(f"0{hour}:00"), 0.5))
+        with patch.object(state.RevisedTable, "compact", compact_and_crash):
+            with pytest.raises(Exception, match="simulated crash"):
+                stream.run((1, at("03:00"), 0.5))
+        stream.run((1, at("04:00"), 0.5))
+    assert rows(table.read(), "predictions", "is_open") == [(5, True)]
+    assert rows(table.read_loads(), "load") == [(2,), (3,), (4,)]
+
+
 @crashes
 def test_the_newest_time_is_remembered_across_stops(spark, tmp_path, feed, crash):
     stream = feed(alerts.flag_late_readings, schema.SCADA_LINES)
