@@ -18,8 +18,8 @@ from rotorwatch.plans.features import (
     scoring_periods,
     source_sensors,
 )
-from rotorwatch.schema import CLOCK_SENSOR, TURBINE
-from rotorwatch.session import materialize
+from rotorwatch.schema import CLOCK_SENSOR, PREDICTIONS, TURBINE
+from rotorwatch.session import materialize, small_frame
 from rotorwatch.settings import SCORING_ORIGIN, Period
 from rotorwatch.sources.store import READING_KEY, PredictionTable, SensorStore
 from rotorwatch.sources.tables import days_of
@@ -36,10 +36,9 @@ def score_pending(
 ) -> DataFrame:
     """Score the readings between each turbine's latest prediction and its latest logger time.
 
-    Returns the whole prediction table, with `is_new` on the rows that this run added. With `since`,
-    nothing older is read, so a frequent run does not cost more as the history grows. With
-    `wait_for_features`, a reading that lacks a record is passed over instead of getting a null.
-    A turbine without predictions is scored from `origin` on.
+    Returns the predictions that this run added. A turbine without any is scored from `origin` on.
+    With `since`, nothing older is read, so a frequent run does not cost more as the history grows.
+    With `wait_for_features`, a reading that lacks a record is passed over and not given a null.
     """
     model = load_model(spark, model_path)
     store = SensorStore(spark, store_path)
@@ -53,7 +52,7 @@ def score_pending(
         F.min(F.greatest("period_start", "stored_from")), F.max("period_end")
     ).first()
     if first is None:
-        return predictions.read_marking(predictions.next_load())
+        return small_frame(spark, [], PREDICTIONS)
 
     backlog = Period(first, last)
     is_pending = F.col("ts").between(F.col("period_start"), F.col("period_end"))
@@ -62,23 +61,28 @@ def score_pending(
     if wait_for_features:
         readings = readings.where("all_stored")
     load = predictions.insert_if_absent(model.score(readings), during=backlog)
-    return predictions.read_marking(load)
+    return predictions.read_load(load)
 
 
 def score_skipped(
-    spark: SparkSession, store_path: str, model_path: str, predictions_path: str
+    spark: SparkSession,
+    store_path: str,
+    model_path: str,
+    predictions_path: str,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Score readings that were stored only after their turbine's predictions had passed them.
 
-    Returns the whole prediction table, with `is_new` on the rows that this run added.
+    Returns the predictions that this run added. With `since`, nothing older is read.
     """
     model = load_model(spark, model_path)
     store = SensorStore(spark, store_path)
     predictions = PredictionTable(spark, predictions_path).create()
 
-    scored = predictions.read()
+    recent = Period(since) if since else None
+    scored = predictions.read(recent)
     marks = materialize(latest_predictions(scored))
-    anchors = store.read_sensors(source_sensors(model.features)[:1])
+    anchors = store.read_sensors(source_sensors(model.features)[:1], recent)
     skipped = materialize(
         join_lookup(anchors, marks, [TURBINE], "ts")
         .where(F.col("ts") < F.col("scored_until"))
@@ -88,7 +92,7 @@ def score_skipped(
     days = days_of(skipped)
     readings = feature_columns(keep_matching(store.read(days), skipped), model.features)
     load = predictions.insert_if_absent(model.score(readings), during=days)
-    return predictions.read_marking(load)
+    return predictions.read_load(load)
 
 
 def ingest_and_score(

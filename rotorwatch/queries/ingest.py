@@ -27,7 +27,8 @@ def merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the telemetry log is merged into it; `is_new` marks the added records."""
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "merge-readings")
     work.copy_store(fleet)
-    return ingest.merge_delivery(spark, fleet.scada_path, work.store, work.quarantine)
+    ingest.merge_delivery(spark, fleet.scada_path, work.store, work.quarantine)
+    return work.grown_store()
 
 
 def raw_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

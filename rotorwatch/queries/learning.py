@@ -42,10 +42,9 @@ def retrain_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "retrain")
     training.publish_model(fleet.readings(), fleet.faults(), work.model)
     work.copy_predictions(fleet)
-    table = scoring.score_pending(
+    return scoring.score_pending(
         spark, fleet.store_path, work.model, work.predictions, origin=datetime.min
     )
-    return table.where("is_new").drop("is_new")
 
 
 def tune_fault_model(spark: SparkSession, data_dir: str) -> DataFrame:

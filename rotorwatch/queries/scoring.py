@@ -39,25 +39,24 @@ def score_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction table after one scoring run; `is_new` marks the added rows."""
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "score-pending")
     work.copy_predictions(fleet)
-    return scoring.score_pending(spark, fleet.store_path, fleet.model_path, work.predictions)
+    scoring.score_pending(spark, fleet.store_path, fleet.model_path, work.predictions)
+    return work.grown_predictions()
 
 
 def score_skipped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions added for late readings that incremental scoring passed over."""
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "score-skipped")
     work.copy_predictions(fleet)
-    table = scoring.score_skipped(spark, fleet.store_path, fleet.model_path, work.predictions)
-    return table.where("is_new").drop("is_new")
+    return scoring.score_skipped(spark, fleet.store_path, fleet.model_path, work.predictions)
 
 
 def ingest_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions added by one cycle of merging the telemetry log and scoring the backlog."""
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "production-cycle")
     work.copy_store_and_predictions(fleet)
-    table = scoring.ingest_and_score(
+    return scoring.ingest_and_score(
         spark, fleet.scada_path, work.store, work.quarantine, fleet.model_path, work.predictions
     )
-    return table.where("is_new").drop("is_new")
 
 
 def stored_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from rotorwatch.settings import HOUR
 from rotorwatch.sources.fleet import Fleet
 from rotorwatch.sources.logs import FAULT_LOG, SCADA_LOG, STATUS_LOG, with_parsed_time
 from rotorwatch.sources.store import PredictionTable, SensorStore
-from rotorwatch.sources.tables import LOAD
 from rotorwatch.streaming import alerts, dashboards, faults, ingest, scoring
 from rotorwatch.streaming.replay import deliver, replay
 
@@ -83,8 +82,7 @@ def live_ingest_with_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
             job.awaitTermination()
     score_pending(spark, *scored_store)
     score_skipped(spark, *scored_store)
-    loads = PredictionTable(spark, work.predictions).read_loads()
-    return loads.withColumn("is_new", F.col(LOAD) > 0).drop(LOAD)
+    return work.grown_predictions()
 
 
 def stream_fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """The locations that a query hands to the job that it runs."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rotorwatch.jobs import upkeep
 from rotorwatch.session import meanwhile, work_folder
 from rotorwatch.sources.fleet import Fleet
+from rotorwatch.sources.store import PredictionTable, SensorStore
+from rotorwatch.sources.tables import LOAD, Table
 
 
 class Workspace:
@@ -33,3 +36,15 @@ class Workspace:
         """Start from writable copies of both."""
         with meanwhile(self.spark, lambda: self.copy_predictions(fleet)):
             self.copy_store(fleet)
+
+    def grown_store(self) -> DataFrame:
+        """The copy of the store as it is now, with `is_new` on what was added to it."""
+        return _marking_additions(SensorStore(self.spark, self.store))
+
+    def grown_predictions(self) -> DataFrame:
+        """The copy of the predictions as it is now, with `is_new` on what was added to it."""
+        return _marking_additions(PredictionTable(self.spark, self.predictions))
+
+
+def _marking_additions(copy: Table) -> DataFrame:
+    return copy.read_loads().withColumn("is_new", F.col(LOAD) > 0).drop(LOAD)

@@ -94,10 +94,6 @@ class Table:
         version = self.folder.newest_version()
         return self._scan(version.path, version.paths(_load_name(load))).select(self.columns)
 
-    def read_marking(self, load: int) -> DataFrame:
-        """Return all rows, with `is_new` on those that one load brought."""
-        return self.read_loads().withColumn("is_new", F.col(LOAD) == load).drop(LOAD)
-
     def next_load(self) -> int:
         """The number that the next write gets."""
         newest = self.create().folder.newest_version().last_name(f"{LOAD}=*")

@@ -16,7 +16,7 @@ from rotorwatch.queries.timelines import labelled_frame
 from rotorwatch.sources.fleet import Fleet
 from rotorwatch.sources.folders import locate
 from rotorwatch.sources.logs import FAULT_LOG, SCADA_LOG, STATUS_LOG, Quarantine
-from rotorwatch.sources.store import SensorStore
+from rotorwatch.sources.store import PredictionTable, SensorStore
 from rotorwatch.sources.text_files import read_csv, read_turbine_file
 from tests.awkward_fleet import write_table
 from tests.support import assert_same_rows, at, crash_before_commit, rows, scada_line
@@ -24,17 +24,21 @@ from tests.support import assert_same_rows, at, crash_before_commit, rows, scada
 
 @pytest.fixture
 def cycle(spark, tmp_path, wind_model):
-    """Runs a production cycle on `(clock, wind)` readings and returns the prediction table."""
+    """Runs a production cycle on `(clock, wind)` readings.
 
-    def run(*readings, turbine_id=1):
+    It returns all predictions, each with whether the cycle reported it as added.
+    """
+
+    def run(*readings):
         lines = [
-            scada_line(number, f"6/1/2014 {clock}", wind, turbine_id=turbine_id)
+            scada_line(number, f"6/1/2014 {clock}", wind)
             for number, (clock, wind) in enumerate(readings)
         ]
         write_table(tmp_path / "delivery.parquet", schema.SCADA_LINES, lines)
         store_side = (tmp_path / name for name in ("delivery.parquet", "store", "quarantine"))
-        table = scoring.ingest_and_score(spark, *store_side, wind_model, tmp_path / "predictions")
-        return rows(table, "ts", "proba", "is_new")
+        table = PredictionTable(spark, tmp_path / "predictions")
+        added = rows(scoring.ingest_and_score(spark, *store_side, wind_model, table.folder.path))
+        return [(*row[1:], row in added) for row in rows(table.read())]
 
     return run
 
@@ -50,10 +54,10 @@ def test_scoring_moves_forward_only_and_a_sweep_catches_late_readings(
     assert not any(is_new for *_, is_new in cycle(("0:20", 9.0)))
 
     paths = tmp_path / "store", wind_model, tmp_path / "predictions"
-    assert rows(scoring.score_skipped(spark, *paths).where("is_new"), "ts", "proba") == [
+    assert rows(scoring.score_skipped(spark, *paths), "ts", "proba") == [
         (at("00:05"), 0.75)
     ]
-    assert scoring.score_skipped(spark, *paths).where("is_new").count() == 0
+    assert scoring.score_skipped(spark, *paths).count() == 0
 
 
 @pytest.mark.parametrize("table", ["store", "predictions"])

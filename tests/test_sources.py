@@ -44,7 +44,7 @@ def test_the_first_write_wins_and_a_second_adds_nothing(spark, table):
     offered = [(at("00:00"), 9, 0), (at("00:10"), 3, 2), (at("00:10"), 2, 1)]
     delivery = small_frame(spark, offered, f"{LAYOUT.schema}, line int")
     first, second = (table.insert_if_absent(delivery, order=["line"]) for _ in range(2))
-    assert rows(table.read_marking(first)) == [(at("00:00"), 1, False), (at("00:10"), 2, True)]
+    assert rows(table.read_loads()) == [(at("00:00"), 1, 0), (at("00:10"), 2, first)]
     assert table.read_load(second).count() == 0
 
 
