@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.times import interval, slot_number
 from rotorwatch.operators.episodes import END, START
 from rotorwatch.operators.series import Series, last_known
-from rotorwatch.session import parallelism
+from rotorwatch.session import materialize, parallelism
 from rotorwatch.settings import HOUR
 
-# About 50 MB for a key and a few times.
-BROADCAST_ROWS = 1_000_000
+# About 30 MB for a key and a few times.
+BROADCAST_ROWS = 500_000
 _MOST_SALTS = 256
 
 
@@ -31,8 +31,11 @@ def join_intervals(
 
     `time` names a row's time, or the two ends of a span that stays within one `slot`. Intervals are
     repeated for each slot they touch, which makes this an equi-join: a row is compared only with
-    the intervals near it, and a busy series is spread over all of its slots. A single crowded slot
-    is split by Spark's adaptive skew join, which both kinds of join allow.
+    the intervals near it, and a busy series is spread over all of its slots.
+
+    Intervals are far fewer than the log that they come from, which Spark cannot foresee. They are
+    therefore counted and, if few, broadcast, so that `rows` is not shuffled. Otherwise a single
+    crowded slot is split by Spark's adaptive skew join, which both kinds of join allow.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"an interval join is 'inner' or 'left', not {how!r}")
@@ -40,7 +43,8 @@ def join_intervals(
     opens, closes = F.col(START) - interval(before), F.col(END) + interval(after)
     touched = F.explode(F.sequence(slot_number(opens, slot), slot_number(closes, slot)))
     shared = {name: f"_interval_{name}" for name in (*keys, "_slot")}
-    slotted = intervals.withColumn("_slot", touched).withColumnsRenamed(shared)
+    slotted = materialize(intervals.withColumn("_slot", touched).withColumnsRenamed(shared))
+    slotted = F.broadcast(slotted) if _is_small(slotted) else slotted
     conditions = [F.col(mine) == F.col(theirs) for mine, theirs in shared.items()]
     return (
         rows.withColumn("_slot", slot_number(first, slot))
@@ -76,14 +80,13 @@ def join_lookup(
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Join rows to `facts`, a materialized table with one narrow row per value of `keys`.
 
     The facts are counted and broadcast if they are few. Otherwise each is repeated under several
     salts, and the hash of `spread_by` deals a frequent key's rows out among them.
     """
-    if facts.count() <= broadcast_rows:
+    if _is_small(facts):
         return rows.join(F.broadcast(facts), list(keys), how)
     salts = min(parallelism(rows.sparkSession), _MOST_SALTS)
     repeated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -96,5 +99,9 @@ def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     The keys are counted, and if they are few they are broadcast so that `rows` is not shuffled.
     """
-    is_small = wanted.count() <= BROADCAST_ROWS
-    return rows.join(F.broadcast(wanted) if is_small else wanted, wanted.columns, "left_semi")
+    keys = F.broadcast(wanted) if _is_small(wanted) else wanted
+    return rows.join(keys, wanted.columns, "left_semi")
+
+
+def _is_small(materialized: DataFrame) -> bool:
+    return materialized.count() <= BROADCAST_ROWS

@@ -50,11 +50,13 @@ def to_wide(
     sensors: Sequence[str],
     text_sensors: Collection[str] = TEXT_SENSORS,
     extra: Sequence[Column] = (),
+    keep_all_keys: bool = False,
 ) -> DataFrame:
     """Gather records into a row per value of `keys` at which any of `sensors` has a record.
 
     One aggregation stands in for an outer join of all the series. Every sensor gets its column,
-    with or without records. `extra` adds further aggregates over a row's records.
+    with or without records. `extra` adds further aggregates over a row's records. With
+    `keep_all_keys`, a key that only other sensors have gets a row too.
     """
     sensor = F.col("sensor")
 
@@ -64,7 +66,7 @@ def to_wide(
 
     texts = [name for name in sensors if name in text_sensors]
     numbers = [name for name in sensors if name not in text_sensors]
-    wanted = records.where(sensor.isin(*sensors))
+    wanted = records if keep_all_keys else records.where(sensor.isin(*sensors))
     if not numbers:
         return gather(wanted, texts, F.col("text_value"), *extra)
 

@@ -2,4 +2,7 @@
 
 Arguments named `readings`, `statuses` and `faults` are the valid, typed lines of the three logs.
 `records` are rows of the sensor store and `predictions` rows of the prediction table.
+
+Some plans already run Spark jobs while they are built, to see how rows are spread or to count a
+side before broadcasting it.
 """

@@ -100,7 +100,7 @@ def fleet_episodes(faults: DataFrame, rule: EpisodeRule = EPISODE_RULE) -> DataF
     parts = bursts(
         messages.select(TICK).distinct(), [], TICK, rule.gap, F.count("*").alias("ticks")
     )
-    found = materialize(merge_parts(parts, [], rule.gap, F.sum("ticks").alias("ticks")))
+    found = merge_parts(parts, [], rule.gap, F.sum("ticks").alias("ticks"))
     visits = bursts(messages, [TURBINE], TICK, rule.gap).select(TURBINE, F.col(START).alias(TICK))
     return (
         join_intervals(visits, found, [], TICK)

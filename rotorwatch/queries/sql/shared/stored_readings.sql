@@ -14,6 +14,4 @@ SELECT turbine_id, ts,
     any_value(num_value) FILTER (sensor = 'ambient_temp') AS ambient_temp,
     any_value(text_value) FILTER (sensor = 'control_mode') AS control_mode
 FROM stored_records
-WHERE sensor IN ('logger_time', 'error_code', 'control_mode')
-    OR sensor IN (SELECT feature FROM feature_names)
 GROUP BY ALL

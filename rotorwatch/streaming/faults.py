@@ -132,9 +132,10 @@ def match_readings(
         new_readings, new_ticks = side_by_side(spark, [admit_readings, admit_ticks])
 
         nearby = _days_around(days, margin)
-        for_new_ticks = pair(readings.before(batch + 1, nearby), new_ticks)
-        for_old_ticks = pair(new_readings, ticks.before(batch, nearby))
-        matches.write_batch(batch, for_new_ticks.union(for_old_ticks))
+        for_new_ticks = partial(pair, readings.before(batch + 1, nearby), new_ticks)
+        for_old_ticks = partial(pair, new_readings, ticks.before(batch, nearby))
+        first, second = side_by_side(spark, [for_new_ticks, for_old_ticks])
+        matches.write_batch(batch, first.union(second))
 
     return start(both, update, progress_path, every)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rotorwatch import schema
+from rotorwatch.operators import joins
 from rotorwatch.session import session_builder
 from tests.awkward_fleet import write_awkward_fleet, write_table
 
@@ -29,6 +30,16 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> SparkSession:
+    """A session that plans as if no table were small enough to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_fleet() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -54,9 +54,7 @@ def test_scoring_moves_forward_only_and_a_sweep_catches_late_readings(
     assert not any(is_new for *_, is_new in cycle(("0:20", 9.0)))
 
     paths = tmp_path / "store", wind_model, tmp_path / "predictions"
-    assert rows(scoring.score_skipped(spark, *paths), "ts", "proba") == [
-        (at("00:05"), 0.75)
-    ]
+    assert rows(scoring.score_skipped(spark, *paths), "ts", "proba") == [(at("00:05"), 0.75)]
     assert scoring.score_skipped(spark, *paths).count() == 0
 
 

@@ -82,8 +82,10 @@ def test_a_gap_of_exactly_the_limit_stays_in_the_episode(spark, keys):
     ]
 
 
+@pytest.mark.parametrize("session", ["spark", "cluster"])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_an_interval_join_equals_a_plain_range_join(spark, how):
+def test_an_interval_join_equals_a_plain_range_join(request, session, how):
+    spark = request.getfixturevalue(session)
     dice = random.Random(4)
 
     def moment():
@@ -122,10 +124,10 @@ def test_an_as_of_join_takes_the_latest_state_at_or_before_each_row(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_facts_too_many_to_broadcast_are_joined_under_salts(spark, how):
-    many = spark.range(900).select((F.col("id") % 3).alias("unit"), "id")
-    facts = small_frame(spark, [(0, "a"), (1, "b")], "unit bigint, fact string")
-    salted = joins.join_lookup(many, facts, ["unit"], "id", how, broadcast_rows=1)
+def test_facts_too_many_to_broadcast_are_joined_under_salts(cluster, how):
+    many = cluster.range(900).select((F.col("id") % 3).alias("unit"), "id")
+    facts = small_frame(cluster, [(0, "a"), (1, "b")], "unit bigint, fact string")
+    salted = joins.join_lookup(many, facts, ["unit"], "id", how)
     assert_same_rows(salted, many.join(facts, "unit", how).toArrow())
 
 

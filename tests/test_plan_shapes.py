@@ -21,15 +21,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture(scope="module")
-def cluster(spark):
-    """A session that plans as if no table were small enough to broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.maxMetadataStringLength", 2000)
-    return session
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -81,22 +72,28 @@ def test_windows_see_one_block_or_one_row_per_block(cluster, small_fleet, plan_o
     assert all(re.search("_block|_day|status_date", window) for window in windows)
 
 
-def test_a_crowded_slot_of_an_interval_join_is_split_among_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+def test_a_crowded_slot_of_an_interval_join_is_split_among_tasks(cluster):
     # Spark's size limits, scaled down to the size of this test.
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
+    cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
     noon = "TIMESTAMP_NTZ '2014-06-01 12:00:00'"
-    crowd = session.range(300_000, numPartitions=12).selectExpr(
+    crowd = cluster.range(300_000, numPartitions=12).selectExpr(
         "id", "if(id % 10 = 0, id, 0) AS unit", f"{noon} + make_dt_interval(0, 0, id % 7) AS ts"
     )
-    intervals = session.range(50).selectExpr("id AS unit", f"{noon} start_ts", f"{noon} end_ts")
+    intervals = cluster.range(50).selectExpr("id AS unit", f"{noon} start_ts", f"{noon} end_ts")
     joined = join_intervals(crowd, intervals, ["unit"], "ts", "left")
     tasks = joined.select("id", F.spark_partition_id().alias("task")).toPandas().task
     assert tasks.value_counts(normalize=True).max() < 0.2
 
 
+def test_the_store_is_not_shuffled_to_meet_a_few_episodes(spark, small_fleet, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(diagnostics.sensor_fault_profile(session, small_fleet))
+    assert "BroadcastHashJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_features_take_one_shuffle_and_no_join(cluster, small_fleet, plan_of):
     plan = plan_of(scoring.assemble_features(cluster, small_fleet))
     assert plan.count("Exchange") == 1
