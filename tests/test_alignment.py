@@ -67,6 +67,15 @@ def test_episode_codes_are_listed_in_order_of_appearance(spark):
     ]
 
 
+def test_a_tick_between_two_close_episodes_is_context_for_both(spark):
+    lines = [scada_line(number, f"6/1/2014 {number}:00") for number in range(4)]
+    logged = [(1, 1, "2014-06-01 00:00:00", "F1"), (2, 1, "2014-06-01 02:00:00", "F1")]
+    episodes = faults.episodes(valid(spark, FAULT_LOG, logged), EpisodeRule(gap=30 * MINUTE))
+    context = alignment.episode_context(valid(spark, SCADA_LOG, lines), episodes, grid=COARSE)
+    bounds = context.groupBy("episode_id").agg(F.min("tick"), F.max("tick"), F.sum("is_fault"))
+    assert rows(bounds) == [(0, at("00:00"), at("01:00"), 1), (1, at("01:00"), at("03:00"), 1)]
+
+
 def test_a_code_sets_only_its_own_flag(spark):
     ticks = faults.group_faults(valid(spark, FAULT_LOG, [(1, 1, "2014-06-01 00:00:00", "F1.5")]))
     flags = faults.flag_columns(ticks, ["F1", "F1.5"]).first()

@@ -1,6 +1,7 @@
 """The command line, and the folder that jobs share."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -31,6 +32,12 @@ def test_options_are_converted_to_the_parameters_types():
         parse(f"{scorer} --every often")
 
 
+def test_the_readme_lists_every_named_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    names = [query.__name__ for query in cli.entry_points("rotorwatch.queries")]
+    assert [name for name in names if f"`{name}`" not in readme] == []
+
+
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, small_fleet, tmp_path):
     fleet = Fleet(spark, small_fleet)
     cli.main(

@@ -13,6 +13,7 @@ from rotorwatch import schema
 from rotorwatch.jobs import exports, ingest, scoring, training, upkeep
 from rotorwatch.queries.ingest import ingest_scada_files
 from rotorwatch.queries.timelines import labelled_frame
+from rotorwatch.session import small_frame
 from rotorwatch.sources.fleet import Fleet
 from rotorwatch.sources.folders import locate
 from rotorwatch.sources.logs import FAULT_LOG, SCADA_LOG, STATUS_LOG, Quarantine
@@ -58,6 +59,22 @@ def test_scoring_moves_forward_only_and_a_sweep_catches_late_readings(
     assert scoring.score_skipped(spark, *paths).count() == 0
 
 
+def test_scoring_can_look_back_a_limited_time_and_survives_compaction(spark, tmp_path, wind_model):
+    lines = [scada_line(month, f"{month}/1/2014 0:00") for month in (4, 5, 6)]
+    store, predictions = tmp_path / "store", tmp_path / "predictions"
+    readings = SCADA_LOG.valid(small_frame(spark, lines, SCADA_LOG.schema))
+    SensorStore(spark, store).add_readings(readings)
+
+    def months_scored(job, since=None):
+        return [ts.month for (ts,) in rows(job(spark, store, wind_model, predictions, since), "ts")]
+
+    assert months_scored(scoring.score_pending, at("00:00", "2014-06-01")) == [6]
+    assert months_scored(scoring.score_skipped, at("00:00", "2014-04-02")) == [5]
+    upkeep.compact(spark, store, predictions)
+    assert months_scored(scoring.score_pending) == []
+    assert months_scored(scoring.score_skipped) == [4]
+
+
 @pytest.mark.parametrize("table", ["store", "predictions"])
 def test_a_cycle_that_stopped_ends_in_the_same_tables_when_rerun(spark, tmp_path, cycle, table):
     delivery = ("0:00", 1.0), ("0:10", 9.0), ("25:00", 1.0)
