@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.times import interval, slot_number
@@ -12,9 +12,10 @@ from rotorwatch.operators.series import Series, last_known
 from rotorwatch.session import materialize, parallelism
 from rotorwatch.settings import HOUR
 
-# About 30 MB for a key and a few times.
+# A broadcast side has at most so many rows, and so many bytes of text and other long values.
 BROADCAST_ROWS = 500_000
-_MOST_SALTS = 256
+BROADCAST_BYTES = 8 << 20
+ROWS_PER_SALT = 1_000
 
 
 def join_intervals(
@@ -44,7 +45,7 @@ def join_intervals(
     touched = F.explode(F.sequence(slot_number(opens, slot), slot_number(closes, slot)))
     shared = {name: f"_interval_{name}" for name in (*keys, "_slot")}
     slotted = materialize(intervals.withColumn("_slot", touched).withColumnsRenamed(shared))
-    slotted = F.broadcast(slotted) if _is_small(slotted) else slotted
+    slotted = broadcast_if_small(slotted)
     conditions = [F.col(mine) == F.col(theirs) for mine, theirs in shared.items()]
     return (
         rows.withColumn("_slot", slot_number(first, slot))
@@ -80,28 +81,62 @@ def join_lookup(
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
+    row_counts: str | None = None,
 ) -> DataFrame:
-    """Join rows to `facts`, a materialized table with one narrow row per value of `keys`.
+    """Join rows to `facts`, a materialized table with one row per value of `keys`.
 
-    The facts are counted and broadcast if they are few. Otherwise each is repeated under several
-    salts, and the hash of `spread_by` deals a frequent key's rows out among them.
+    The facts are measured and broadcast if they are small. Otherwise only the facts of heavy keys
+    are repeated, under several salts, and the hash of `spread_by` deals their rows out among them.
+    Finding those keys takes a pass over `rows`, unless `row_counts` names a column of `facts` that
+    already says how many rows each key has.
     """
     if _is_small(facts):
         return rows.join(F.broadcast(facts), list(keys), how)
-    salts = min(parallelism(rows.sparkSession), _MOST_SALTS)
-    repeated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    if row_counts is None:
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    else:
+        counts = facts.select(*keys, F.col(row_counts).alias("_rows"))
+    heavy = F.broadcast(materialize(_heavy_keys(counts, keys)))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(heavy, list(keys), "left").withColumn("_salt", salt).drop("_salts")
+
+    repeated = salted(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = salted(rows, F.pmod(F.hash(spread_by), salts))
+    return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _heavy_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One key per task at most: no more keys than that can exceed a task's fair share of rows."""
+    tasks = parallelism(counts.sparkSession)
+    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(tasks)).cast("int")
+    return (
+        counts.where(F.col("_rows") > ROWS_PER_SALT)
+        .orderBy(F.desc("_rows"))
+        .limit(tasks)
+        .select(*keys, salts.alias("_salts"))
+    )
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Keep the rows whose key is in `wanted`, a materialized table of evenly spread keys.
 
-    The keys are counted, and if they are few they are broadcast so that `rows` is not shuffled.
+    The keys are measured, and if they are few they are broadcast so that `rows` is not shuffled.
     """
-    keys = F.broadcast(wanted) if _is_small(wanted) else wanted
-    return rows.join(keys, wanted.columns, "left_semi")
+    return rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+
+
+def broadcast_if_small(materialized: DataFrame) -> DataFrame:
+    """Measure a join side, and mark it for broadcast only if it is within the bounds."""
+    return F.broadcast(materialized) if _is_small(materialized) else materialized
 
 
 def _is_small(materialized: DataFrame) -> bool:
-    return materialized.count() <= BROADCAST_ROWS
+    lengths = [
+        F.sum(F.octet_length(materialized[name].cast("string")))
+        for name, kind in materialized.dtypes
+        if kind.startswith(("string", "binary", "array", "map", "struct"))
+    ]
+    rows, *sizes = materialized.agg(F.count("*"), *lengths).first()
+    return rows <= BROADCAST_ROWS and sum(filter(None, sizes)) <= BROADCAST_BYTES

@@ -59,6 +59,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once into a Parquet table in the shared folder, and read it from there.
+
+    Unlike a checkpoint, the table is compressed, can be read column by column, and tells the
+    optimizer its true size. That suits wide results, and the rounds of an iterative job.
+    """
+    spark = frame.sparkSession
+    path = work_folder(spark, "table")
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """Make a DataFrame of a few figures. Passed as Arrow, they need no Python workers to read."""
     fields = StructType.fromDDL(schema)

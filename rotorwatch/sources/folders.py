@@ -27,6 +27,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, with its scheme, as tools other than Spark need it."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is at this path, which may hold wildcards."""
         return bool(self._files.globStatus(self._location))
@@ -35,6 +40,14 @@ class Folder:
         """Create the folder and its parents, if they are absent."""
         self._files.mkdirs(self._location)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a new file."""
+        stream = self._files.create(self._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def paths(self, pattern: str) -> list[str]:
         """The full paths of the entries that match a wildcard pattern."""
         return [match.getPath().toString() for match in self._matches(pattern)]
