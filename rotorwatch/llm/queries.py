@@ -1,19 +1,70 @@
 """The corpus operators as named queries, each on a whole table of a data folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.llm import exact_dedup, packing, simhash, token_counts
+from rotorwatch.llm import (
+    embedding_dedup,
+    exact_dedup,
+    licenses,
+    packing,
+    segmentation,
+    simhash,
+    token_counts,
+    toxicity,
+    warc,
+)
 from rotorwatch.llm.texts import read_table, tokenizer_file
+from rotorwatch.session import work_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+# The chain first judges whether a text is junk, and uses that in judging whether it is toxic.
+CATEGORIES = ("junk", "toxic")
+REJECTED_CATEGORIES = ("toxic",)
 
 
-def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents have the same text, apart from white space, and which of them stays?"""
-    return exact_dedup.find_exact_copies(read_table(spark, data_dir, "documents"))
+def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ClassifierChain:
+    """Train the classifier chain on a data folder's labelled documents."""
+    labels = read_table(spark, data_dir, "labels").withColumn("junk", 1 - F.col("quality"))
+    return toxicity.train_chain(read_table(spark, data_dir, "documents"), labels, CATEGORIES)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely is each document to be junk and to be toxic, and is it rejected as toxic?"""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity_chain(spark, data_dir).classify(docs, REJECTED_CATEGORIES)
+
+
+def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label that are linked by a cosine of 0.98 or more."""
+    return embedding_dedup.find_near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, and list the records as they are read back."""
+    path = work_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path, datetime.now(UTC))
+    salvaged = warc.read_archives(spark, path, with_payloads=False)
+    if gap := salvaged.gaps.first():
+        raise OSError(f"{gap.file} was just written, but has damage at {gap.offset}: {gap.damage}")
+    return warc.resolve_revisits(salvaged.records).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which common licences does each document name or quote?"""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three different SentencePiece segmentations of each document, checked by decoding."""
+    docs = read_table(spark, data_dir, "documents")
+    return segmentation.sample_segmentations(docs, tokenizer_file(PIECE_MODEL))
 
 
 def simhash_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,10 +72,9 @@ def simhash_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.find_near_copies(read_table(spark, data_dir, "documents"))
 
 
-def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many word pieces does each document take?"""
-    vocabulary = token_counts.read_vocabulary(tokenizer_file(PIECE_MODEL))
-    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have the same text, apart from white space, and which of them stays?"""
+    return exact_dedup.find_exact_copies(read_table(spark, data_dir, "documents"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +84,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
     )
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many word pieces does each document take?"""
+    vocabulary = token_counts.read_vocabulary(tokenizer_file(PIECE_MODEL))
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)

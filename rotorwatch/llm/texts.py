@@ -24,6 +24,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def plain_words(text: Column) -> Column:
+    """A text's runs of letters and digits, in lower case."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
 def document_id() -> Column:
     """A document's id as a 64-bit integer."""
     return F.col("doc_id").cast("long").alias("doc_id")
