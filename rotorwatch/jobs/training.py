@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.models import studies
-from rotorwatch.models.forest import Forest, ForestSettings
-from rotorwatch.models.node_table import nodes_of_saved_forest
-from rotorwatch.models.per_turbine import TurbineForests
+from rotorwatch.models.forest import Forest, ForestSettings, NoExamples
+from rotorwatch.models.node_table import nodes_of_saved_forest, read_nodes
+from rotorwatch.models.per_turbine import EXAMPLES_PER_SHARD, TurbineForests
 from rotorwatch.operators.joins import join_lookup
 from rotorwatch.operators.rows import later_than, time_slice
 from rotorwatch.plans import examples, faults
-from rotorwatch.schema import FEATURES, HAS_MISSING, OPERATING_FEATURES, TURBINE
-from rotorwatch.session import materialize
+from rotorwatch.schema import FEATURES, FOREST_NODES, HAS_MISSING, OPERATING_FEATURES, TURBINE
+from rotorwatch.session import materialize, small_frame, work_folder
 from rotorwatch.settings import TRAINING_PERIOD, Period
 from rotorwatch.sources.logs import FAULT_LOG, SCADA_LOG, STATUS_LOG
 from rotorwatch.sources.tables import publish
@@ -29,7 +29,7 @@ def train_model(
     model_path: str,
     period: Period = TRAINING_PERIOD,
     seed: int = ForestSettings.seed,
-    max_depth: int = ForestSettings.max_depth,
+    max_depth: int | None = None,
     features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Train the fleet's fault model on the ticks of `period` and publish it.
@@ -64,6 +64,28 @@ def export_model(spark: SparkSession, model_path: str, nodes_path: str) -> None:
     publish(nodes_of_saved_forest(spark, model_path), nodes_path)
 
 
+def deploy_model(
+    spark: SparkSession,
+    scada_path: str,
+    fault_path: str,
+    nodes_path: str,
+    period: Period = TRAINING_PERIOD,
+    seed: int = ForestSettings.seed,
+) -> DataFrame:
+    """Train the fault model, publish it as a table of nodes and return these as written.
+
+    Without examples there are no rows, and the model that was published before stays in force.
+    """
+    readings, messages = SCADA_LOG.read(spark, scada_path), FAULT_LOG.read(spark, fault_path)
+    fitted_path = work_folder(spark, "forest")
+    try:
+        publish_model(readings, messages, fitted_path, period, ForestSettings(seed=seed))
+    except NoExamples:
+        return small_frame(spark, [], FOREST_NODES)
+    export_model(spark, fitted_path, nodes_path)
+    return read_nodes(spark, nodes_path)
+
+
 def tune_model(
     spark: SparkSession,
     scada_path: str,
@@ -84,10 +106,13 @@ def train_turbine_models(
     fault_path: str,
     model_path: str,
     period: Period = TRAINING_PERIOD,
+    examples_per_shard: int = EXAMPLES_PER_SHARD,
 ) -> DataFrame:
     """Train and publish a forest per turbine, and score each turbine's later readings with it."""
     labelled = _read_examples(spark, scada_path, fault_path)
-    TurbineForests.fit(time_slice(labelled, period), FEATURES).save(spark, model_path)
+    in_period = time_slice(labelled, period)
+    planned = TurbineForests.fit(in_period, FEATURES, examples_per_shard=examples_per_shard)
+    planned.save(spark, model_path)
     forests = TurbineForests.load(spark, model_path)
     scored = forests.score(later_than(labelled, period))
     return (

@@ -1,10 +1,10 @@
 """A logistic model of faults, whose weights an engineer can read."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +14,6 @@ from rotorwatch.session import materialize, small_frame
 # The loss is the mean log loss plus this times the sum of the squared feature weights.
 PENALTY = 0.005
 
-_MOST_STEPS = 50
-# Newton's method squares its error with each step, so after one this small none is left.
-_LAST_STEP = 1e-7
-
 
 def odds_ratios(
     examples: DataFrame, features: Sequence[str], penalty: float = PENALTY
@@ -30,44 +26,17 @@ def odds_ratios(
     count, faulty = examples.agg(F.count("*"), F.count_if(F.col("is_fault") == 1)).first()
     report = []
     if 0 < faulty < count:
-        terms = [*features, "intercept"]
-        design = standardize(examples, features).withColumn("intercept", F.lit(1.0))
-        penalties = np.append(np.full(len(features), penalty * count), 0.0)
-        weights = _minimize(design.select("is_fault", *terms), penalties)
-        report = [(term, math.exp(weight), count) for term, weight in zip(terms, weights)]
+        assembler = VectorAssembler(inputCols=list(features), outputCol="_terms")
+        # Spark's penalty is half of `regParam` times the squared weights.
+        fitted = LogisticRegression(
+            featuresCol="_terms",
+            labelCol="is_fault",
+            regParam=2 * penalty,
+            standardization=False,
+            maxIter=200,
+            tol=1e-14,
+        ).fit(assembler.transform(standardize(examples, features)))
+        weights = zip([*features, "intercept"], [*fitted.coefficients, fitted.intercept])
+        report = [(term, math.exp(weight), count) for term, weight in weights]
     schema = "term string, odds_ratio double, examples bigint"
     return small_frame(examples.sparkSession, report, schema)
-
-
-def _minimize(design: DataFrame, penalties: np.ndarray) -> np.ndarray:
-    """Minimize the total log loss plus the penalties by Newton's method.
-
-    With so few terms it takes a quarter of the passes that Spark ML's solver does, and it ends at
-    the minimum itself rather than near it.
-    """
-    weights = np.zeros(len(penalties))
-    for _ in range(_MOST_STEPS):
-        slope, curvature = _derivatives(design, weights)
-        step = np.linalg.solve(curvature + np.diag(2 * penalties), slope + 2 * penalties * weights)
-        weights = weights - step
-        if np.abs(step).max() < _LAST_STEP:
-            return weights
-    raise ArithmeticError(f"the logistic model did not settle in {_MOST_STEPS} steps")
-
-
-def _derivatives(design: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The total log loss's gradient and Hessian. `design` holds the label and then the terms."""
-
-    def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(weights) + 1, len(weights)))
-        for batch in batches:
-            columns = batch.to_tensor().to_numpy()
-            labels, terms = columns[:, 0], columns[:, 1:]
-            proba = (1 + np.tanh(terms @ weights / 2)) / 2
-            sums += np.vstack([proba - labels, terms.T * proba * (1 - proba)]) @ terms
-        yield pa.record_batch({"position": np.arange(sums.size), "part": sums.ravel()})
-
-    parts = design.mapInArrow(partition_sums, "position bigint, part double")
-    totals = [total for _, total in sorted(parts.groupBy("position").sum("part").collect())]
-    slope, *curvature = np.reshape(totals, (-1, len(weights)))
-    return slope, np.array(curvature)

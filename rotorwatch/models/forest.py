@@ -23,19 +23,24 @@ _CLASS = "_class"
 _FEWEST_ROWS_PER_TASK = 5_000
 # With its draws for 100 trees, a cached example takes about 500 bytes.
 _MOST_ROWS_PER_TASK = 500_000
+# Spark ML numbers a tree's nodes in 32 bits, and so allows no more levels than this.
+_DEEPEST = 30
+
+
+class NoExamples(ValueError):
+    """There is nothing to fit a model on."""
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The size of a forest. No node with fewer than `min_split` examples is split.
 
-    Every level of depth costs a pass over the examples. Beyond 8 levels the forest has not been
-    found to do better on held-out readings; `tune_model` checks that for a given fleet.
+    Trees grow until their leaves are pure or too small to split, unless `max_depth` stops them.
     """
 
     trees: int = 100
     min_split: int = 100
-    max_depth: int = 8
+    max_depth: int | None = None
     seed: int = 0
 
 
@@ -60,7 +65,7 @@ class Forest:
         weights = (F.col(weight) if weight else F.lit(1)).cast("double")
         rows, total_weight = examples.agg(F.count("*"), F.sum(weights)).first()
         if rows == 0:
-            raise ValueError("there are no examples to train on")
+            raise NoExamples("there are no examples to train on")
 
         # Naming the classes saves a pass, and keeps one that the examples happen to lack.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 2)}}
@@ -75,18 +80,19 @@ class Forest:
         # Spark limits the size of a split's children, so each must hold half of `min_split`.
         child_share = settings.min_split / 2 / total_weight
         can_split = child_share < 0.5
+        depth = _DEEPEST if settings.max_depth is None else settings.max_depth
         assembler = VectorAssembler(
             inputCols=list(features), outputCol=_VECTOR, handleInvalid="keep"
         )
         classifier = RandomForestClassifier(
             numTrees=settings.trees,
-            maxDepth=settings.max_depth if can_split else 0,
+            maxDepth=depth if can_split else 0,
             minWeightFractionPerNode=child_share if can_split else 0.0,
             featureSubsetStrategy="sqrt",
             seed=settings.seed,
             # Each level carries on from the nodes that the last one reached, not from the roots.
             cacheNodeIds=True,
-            checkpointInterval=-1,
+            checkpointInterval=10,
             featuresCol=_VECTOR,
             labelCol="_label",
             weightCol="_weight",

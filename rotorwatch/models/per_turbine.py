@@ -1,9 +1,9 @@
 """A forest of its own for every turbine.
 
 Spark ML fits one model at a time, which is hopeless for thousands of turbines. Here all forests
-grow in one job, inside tasks, and stay a distributed table of nodes. A busy turbine's trees are
-shared out among several tasks. If it has more examples than a task should hold, these are dealt
-into shards that each feed some of the tasks, so every example is still used.
+grow in one job, inside tasks, and stay a distributed table of nodes. An ordinary turbine is one
+group. One with more examples than a task should hold is dealt into shards, which each grow some of
+its trees. No example is sent twice, and a forest is copied only to score a very busy turbine.
 """
 
 from collections.abc import Sequence
@@ -15,13 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch import schema
-from rotorwatch.functions.times import slot_number
 from rotorwatch.models.forest import ForestSettings
 from rotorwatch.models.trees import Trees, as_matrix, grow_tree
 from rotorwatch.operators.joins import join_lookup
 from rotorwatch.schema import TURBINE
 from rotorwatch.session import materialize, parallelism
-from rotorwatch.settings import DAY
 from rotorwatch.sources.folders import locate, replacing
 
 # One turbine has far fewer examples than the fleet, so its trees must split smaller nodes.
@@ -29,11 +27,9 @@ TURBINE_FOREST = ForestSettings(min_split=10)
 
 # About a year of readings at the usual interval.
 EXAMPLES_PER_SHARD = 50_000
-# Examples times trees that one task takes on: a few seconds of work.
-_WORK_PER_TASK = 100_000
+# About 50 MB of readings to score in one piece.
+READINGS_PER_PART = 500_000
 
-# Readings are scored a turbine-week at a time: at most 10,080 rows for one reading a minute.
-_SCORING_SLOT = 7 * DAY
 _NODES = f"{TURBINE} bigint, {schema.FOREST_NODES}"
 
 
@@ -53,37 +49,39 @@ class TurbineForests:
         settings: ForestSettings = TURBINE_FOREST,
         examples_per_shard: int = EXAMPLES_PER_SHARD,
     ) -> "TurbineForests":
-        """Plan a forest for each turbine whose complete examples hold both classes."""
+        """Plan a forest for each turbine whose complete examples hold both classes.
+
+        A tree sees about `examples_per_shard` examples at most. A turbine with more than all of its
+        trees can see together, by default five million, is thus fitted on a sample of that size.
+        """
         turbines = materialize(
             examples.groupBy(TURBINE).agg(
                 F.count("*").alias("train_examples"),
                 (F.min("is_fault") < F.max("is_fault")).alias("has_model"),
             )
         )
-        size, most = F.col("train_examples"), F.lit(settings.trees)
-        shards = F.least(F.ceil(size / examples_per_shard), most)
-        tasks = F.least(F.greatest(F.ceil(size * settings.trees / _WORK_PER_TASK), shards), most)
-        shard = F.pmod(F.xxhash64("ts"), shards)
+        shards = F.ceil(F.col("train_examples") / examples_per_shard)
         trees, min_split, max_depth, seed = astuple(settings)
 
         def grow_trees(rows: pa.Table) -> pa.Table:
-            turbine, task, stride = (rows[name][0].as_py() for name in (TURBINE, "task", "tasks"))
+            turbine, shard, stride = (rows[name][0].as_py() for name in (TURBINE, "shard", "shards"))
             rows = rows.sort_by("ts")
             values, labels = as_matrix(rows.select(features).columns), rows["is_fault"].to_numpy()
-            random = np.random.default_rng([abs(seed), abs(turbine), task])
+            random = np.random.default_rng([abs(seed), abs(turbine), shard])
             nodes = [
                 {TURBINE: turbine, "tree_no": tree_no, **node}
-                for tree_no in range(task, trees, stride)
+                for tree_no in range(shard, trees, stride)
                 for node in grow_tree(values, labels, features, min_split, max_depth, random)
             ]
             return pa.Table.from_pylist(nodes)
 
         nodes = (
             join_lookup(examples, turbines.where("has_model"), [TURBINE], "ts")
-            .withColumn("task", F.explode(F.sequence(shard, tasks - 1, shards)))
-            .select(TURBINE, "task", tasks.alias("tasks"), "ts", *features, "is_fault")
-            .repartition(parallelism(examples.sparkSession), TURBINE, "task")
-            .groupBy(TURBINE, "task")
+            .withColumns({"shard": F.pmod(F.xxhash64("ts"), shards), "shards": shards})
+            .where(F.col("shard") < trees)
+            .select(TURBINE, "shard", "shards", "ts", *features, "is_fault")
+            .repartition(parallelism(examples.sparkSession), TURBINE, "shard")
+            .groupBy(TURBINE, "shard")
             .applyInArrow(grow_trees, _NODES)
         )
         return cls(list(features), turbines, nodes)
@@ -108,20 +106,26 @@ class TurbineForests:
         """Add `proba`; it is null for a turbine without a forest and where a feature is missing."""
         features = self.features
 
-        def score_slot(rows: pa.Table, nodes: pa.Table) -> pa.Table:
+        def score_part(rows: pa.Table, nodes: pa.Table) -> pa.Table:
             proba = pa.nulls(len(rows), pa.float64())
             if len(nodes):
                 values = as_matrix(rows.select(features).columns)
                 proba = Trees(nodes, features).probabilities(values)
-            return rows.drop_columns("slot").append_column("proba", proba)
-
-        slot = slot_number("ts", _SCORING_SLOT)
-        slots = readings.select(TURBINE, slot.alias("slot")).distinct()
-        copies = self.nodes.join(slots, TURBINE).withColumnRenamed(TURBINE, "owner")
+            return rows.drop_columns("part").append_column("proba", proba)
+
+        sizes = readings.groupBy(TURBINE).agg(F.ceil(F.count("*") / READINGS_PER_PART).alias("parts"))
+        sizes = materialize(sizes)
+        copies = (
+            join_lookup(self.nodes, sizes, [TURBINE], "tree_no")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumnRenamed(TURBINE, "owner")
+            .drop("parts")
+        )
         scored_schema = readings.withColumn("proba", F.lit(None).cast("double")).schema
         return (
-            readings.withColumn("slot", slot)
-            .groupBy(TURBINE, "slot")
-            .cogroup(copies.groupBy("owner", "slot"))
-            .applyInArrow(score_slot, scored_schema)
+            join_lookup(readings, sizes, [TURBINE], "ts")
+            .select(*readings.columns, F.pmod(F.xxhash64("ts"), "parts").alias("part"))
+            .groupBy(TURBINE, "part")
+            .cogroup(copies.groupBy("owner", "part"))
+            .applyInArrow(score_part, scored_schema)
         )

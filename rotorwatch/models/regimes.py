@@ -20,7 +20,7 @@ def assign_regimes(
     """
     readings = materialize(readings)
     if readings.isEmpty():
-        return readings.withColumn("regime", F.lit(None).cast("int"))
+        return readings.withColumn("regime", F.lit(None).cast("int")).drop(*features)
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="_point")
     points = assembler.transform(standardize(readings, features))

@@ -24,8 +24,6 @@ from rotorwatch.settings import TRAINING_PERIOD, Period
 FAULT_FOREST = ForestSettings()
 # Only readings inside episodes teach a diagnosis, so there are few and nodes must be small.
 DIAGNOSIS_FOREST = ForestSettings(trees=50, min_split=4)
-# Elimination fits a forest per feature, and a ranking needs fewer trees than a probability.
-SELECTION_FOREST = ForestSettings(trees=30)
 
 
 def holdout_scores(
@@ -44,6 +42,9 @@ def cross_validate(
 ) -> DataFrame:
     """Deal the turbines into folds, and score each fold with a forest trained on the others."""
     turbines = materialize(examples.select(TURBINE).distinct())
+    filled_folds = range(min(folds, turbines.count()))
+    if len(filled_folds) < 2:
+        raise ValueError("cross-validation needs at least two folds, and examples of two turbines")
     numbered = number_rows(turbines, [], [TURBINE], "turbine_no")
     dealt = numbered.select(TURBINE, F.pmod("turbine_no", F.lit(folds)).cast("int").alias("fold"))
     examples = join_lookup(examples, materialize(dealt), [TURBINE], "ts")
@@ -52,7 +53,7 @@ def cross_validate(
         forest = Forest.fit(examples.where(F.col("fold") != fold), FEATURES, settings)
         return forest.score(examples.where(F.col("fold") == fold))
 
-    scored = side_by_side(examples.sparkSession, [partial(score_fold, n) for n in range(folds)])
+    scored = side_by_side(examples.sparkSession, [partial(score_fold, n) for n in filled_folds])
     return reduce(DataFrame.union, scored).select(TURBINE, "ts", "fold", "is_fault", "proba")
 
 
@@ -97,7 +98,7 @@ def eliminate_features(
     features: Sequence[str] = FEATURES,
     tolerance: float = 0.01,
     period: Period = TRAINING_PERIOD,
-    settings: ForestSettings = SELECTION_FOREST,
+    settings: ForestSettings = FAULT_FOREST,
 ) -> DataFrame:
     """Refit again and again without the least important feature, down to a single one.
 

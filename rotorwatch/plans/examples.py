@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.times import count_ticks, interval
+from rotorwatch.functions.times import count_ticks, interval, time_literal
 from rotorwatch.functions.values import flag
 from rotorwatch.operators.episodes import END, EPISODE, START
 from rotorwatch.operators.joins import join_intervals
@@ -16,7 +16,14 @@ from rotorwatch.plans import alignment
 from rotorwatch.plans.alignment import READING_TS, reading_columns
 from rotorwatch.plans.faults import label_faults
 from rotorwatch.plans.status import attach_status
-from rotorwatch.schema import FEATURES, HAS_MISSING, OPERATING_FEATURES, TURBINE
+from rotorwatch.schema import (
+    CLOCK_SENSOR,
+    FEATURES,
+    HAS_MISSING,
+    OPERATING_FEATURES,
+    TURBINE,
+    sensors_of,
+)
 from rotorwatch.session import materialize
 from rotorwatch.settings import (
     CONTEXT_MARGIN,
@@ -32,11 +39,34 @@ from rotorwatch.settings import (
 STATE_NAMES = ("producing", "waiting", "other")
 
 
+def _period_and_its_edges(readings: DataFrame, period: Period) -> DataFrame:
+    """The period's readings, and a row per turbine for all earlier and one for all later ones.
+
+    Earlier readings matter only for the values that they carry in, and later ones only for ending
+    the last span. The log is parsed once, however often the result is read.
+    """
+    parsed = materialize(readings)
+    is_earlier = F.col("ts") < time_literal(period.start)
+    position = F.struct("ts", "line_id")
+    carried_in = [
+        F.max_by(sensor, F.when(F.isnotnull(sensor), position)).alias(sensor)
+        for sensor in sensors_of(readings)
+    ]
+    nearest = F.when(F.col("is_earlier"), F.max("ts")).otherwise(F.min("ts"))
+    edges = (
+        parsed.where(is_earlier | (F.col("ts") > time_literal(period.end)))
+        .withColumn("is_earlier", is_earlier)
+        .groupBy(TURBINE, "is_earlier")
+        .agg(nearest.alias("ts"), F.max("line_id").alias("line_id"), *carried_in)
+    )
+    return time_slice(parsed, period).unionByName(materialize(edges.drop("is_earlier")))
+
+
 def _training_spans(
     readings: DataFrame, faults: DataFrame, period: Period, grid: Grid, rule: EpisodeRule
 ) -> DataFrame:
     """The period is cut out after filling, since earlier readings supply the missing values."""
-    spans = alignment.reading_spans(readings, grid)
+    spans = alignment.reading_spans(_period_and_its_edges(readings, period), grid)
     observed = time_slice(observed_only(spans), period, READING_TS)
     bucket_end = F.col(FIRST) + interval(grid.bucket - grid.step)
     in_own_bucket = observed.withColumn(LAST, F.least(LAST, bucket_end))
@@ -71,9 +101,10 @@ def training_readings(
     rows would. They are worked out from the span, and the ticks are never generated.
     """
     overlap = count_ticks(F.greatest(FIRST, START), F.least(LAST, END), grid.step)
+    needed = readings.select(*dict.fromkeys(["line_id", TURBINE, "ts", CLOCK_SENSOR, *features]))
     return (
-        _training_spans(readings, faults, period, grid, rule)
-        .dropna(subset=features)
+        _training_spans(needed, faults, period, grid, rule)
+        .dropna(subset=[*features, HAS_MISSING])
         .select(
             "line_id",
             TURBINE,

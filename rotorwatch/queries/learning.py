@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorwatch.functions.values import collect_in_order
 from rotorwatch.jobs import scoring, training
 from rotorwatch.models import studies
 from rotorwatch.models.baseline import odds_ratios
@@ -28,6 +29,14 @@ def train_fault_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_model(spark, fleet.scada_path, fleet.fault_path, work.model)
 
 
+def publish_fault_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A newly trained fault model as it was published for scoring, with one row for each tree."""
+    fleet, work = Fleet(spark, data_dir), Workspace(spark, "deploy")
+    nodes = training.deploy_model(spark, fleet.scada_path, fleet.fault_path, work.model)
+    fields = nodes.drop("tree_no", "node_no").columns
+    return nodes.groupBy("tree_no").agg(*(collect_in_order(f, "node_no").alias(f) for f in fields))
+
+
 def trained_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature matters to a newly trained fault model."""
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "train")

@@ -1,11 +1,13 @@
 """Models and estimates: exact parts against SQL, the rest by brute force or held-out accuracy."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rotorwatch.jobs import training
-from rotorwatch.models import studies
+from rotorwatch.models import per_turbine, studies
 from rotorwatch.models.baseline import odds_ratios
 from rotorwatch.models.forest import Forest, ForestSettings
 from rotorwatch.models.loading import load_model
@@ -203,6 +205,51 @@ def test_elimination_keeps_the_one_sensor_that_matters(planted):
     ]
 
 
+def test_sensor_selection_refits_the_full_fault_model(spark, small_fleet):
+    with patch.object(Forest, "fit", wraps=Forest.fit) as fit:
+        report = learning.select_model_sensors(spark, small_fleet).toPandas()
+    assert [call.args[2] for call in fit.call_args_list] == [ForestSettings(100, 100, None)] * 10
+    sets = [set(sensors.split(",")) for sensors in report.sensors]
+    assert sets[0] == set(FEATURES) and report.chosen.sum() == 1
+    assert [kept - {weakest} for kept, weakest in zip(sets, report.weakest)] == [*sets[1:], set()]
+
+
+def depth_of(tree, node: int = 0) -> int:
+    children = tree.left_no[node], tree.right_no[node]
+    return 0 if children[0] < 0 else 1 + max(depth_of(tree, child) for child in children)
+
+
+def test_the_published_trees_are_complete_and_fully_grown(spark, medium_fleet):
+    trees = learning.publish_fault_forest(spark, medium_fleet).collect()
+    assert sorted(tree.tree_no for tree in trees) == list(range(100))
+    assert np.median([depth_of(tree) for tree in trees]) > 8
+    for tree in trees:
+        left, right = np.array(tree.left_no), np.array(tree.right_no)
+        counts, splits = np.column_stack([tree.n_normal, tree.n_fault]), left >= 0
+        assert (counts[splits] == counts[left[splits]] + counts[right[splits]]).all()
+        assert counts[splits].sum(axis=1).min() >= 100
+        assert [bool(name) for name in tree.feature] == splits.tolist()
+
+
+def test_cross_validation_needs_two_turbines_and_skips_empty_folds(planted):
+    examples = planted.withColumns(dict.fromkeys(FEATURES, F.col("heat")))
+    with pytest.raises(ValueError, match="two turbines"):
+        studies.cross_validate(examples.where("turbine_id = 1"), settings=SMALL_FOREST)
+    with patch.object(Forest, "fit", wraps=Forest.fit) as fit:
+        scored = studies.cross_validate(examples.where("turbine_id < 3"), settings=SMALL_FOREST)
+    assert fit.call_count == 2
+    assert rows(scored.groupBy("fold").count()) == [(0, 1200), (1, 200)]
+
+
+def test_examples_are_not_copied_and_only_a_busy_turbine_is_scored_in_parts(planted, capsys):
+    forests = TurbineForests.fit(planted, ["noise", "heat"], SMALL_FOREST)
+    forests.nodes.explain()
+    assert "Generate" not in capsys.readouterr().out
+    whole = forests.score(planted).toArrow()
+    with patch.object(per_turbine, "READINGS_PER_PART", 300):
+        assert_same_rows(forests.score(planted), whole)
+
+
 def test_a_forest_depends_on_its_seed_but_not_on_partitioning_or_saving(spark, planted, tmp_path):
     forest = Forest.fit(planted, ["noise", "heat"], SMALL_FOREST)
     expected = forest.score(planted).toArrow()
@@ -261,7 +308,7 @@ def test_the_baseline_is_the_minimum_that_newtons_method_finds(spark, medium_fle
     result = learning.logistic_fault_baseline(spark, medium_fleet)
     assert set(rows(result, "examples")) == {(len(labels),)}
     expected = dict(zip(design.columns, np.exp(weights)))
-    assert dict(rows(result, "term", "odds_ratio")) == pytest.approx(expected, rel=1e-10)
+    assert dict(rows(result, "term", "odds_ratio")) == pytest.approx(expected, rel=1e-6)
 
 
 def test_the_baseline_ignores_a_constant_and_needs_both_classes(planted):
@@ -287,6 +334,11 @@ def test_regimes_are_tight_settled_and_ordered_by_wind(spark, medium_fleet):
     assert own.sum() <= 0.4 * (points.to_numpy() ** 2).sum()
 
 
+def test_no_readings_give_no_regimes_in_the_usual_columns(spark):
+    nothing = small_frame(spark, [], "turbine_id bigint, wind double")
+    assert assign_regimes(nothing, ["wind"]).dtypes == [("turbine_id", "bigint"), ("regime", "int")]
+
+
 def test_two_distinct_points_make_two_regimes(spark):
     points = small_frame(spark, [(9.0, 1.0)] * 30 + [(2.0, 1.0)] * 3, "wind double, still double")
     assigned = assign_regimes(points.withColumn("tag", F.col("wind")), points.columns)

@@ -6,9 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from rotorwatch.operators.joins import join_intervals
+from rotorwatch.operators.joins import join_intervals, join_lookup
+from rotorwatch.plans import examples
 from rotorwatch.queries import diagnostics, faults, ingest, scoring, series, status, timelines
 from rotorwatch.sources.fleet import Fleet
+from rotorwatch.sources.logs import SCADA_LOG
 from rotorwatch.sources.store import SensorStore
 
 
@@ -106,6 +108,30 @@ def test_a_log_is_parsed_once_and_only_needed_columns_are_read(cluster, small_fl
     assert "line_id" not in plan
 
 
+def test_training_reads_each_raw_line_once(spark, small_fleet):
+    fleet, seen = Fleet(spark, small_fleet), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    lines = fleet.lines(SCADA_LOG)
+    readings = SCADA_LOG.valid(lines.mapInArrow(counting, lines.schema))
+    assert examples.training_readings(readings, fleet.faults()).count() > 0
+    assert seen.value == lines.count()
+
+
+def test_only_heavy_keys_of_a_lookup_are_salted(cluster):
+    unit = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 100)
+    many = cluster.range(30_000).select("id", unit.alias("unit"))
+    cluster.conf.set("spark.sql.adaptive.enabled", False)
+    joined = join_lookup(many, cluster.range(100).toDF("unit"), ["unit"], "id")
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().groupby("unit").task
+    assert tasks.size().sum() == 30_000
+    assert tasks.nunique()[0] >= 4 and (tasks.nunique()[1:] == 1).all()
+
+
 def test_store_reads_skip_other_months_days_and_sensors(cluster, small_fleet, plan_of, tmp_path):
     store = SensorStore(cluster, tmp_path)
     store.replace(Fleet(cluster, small_fleet).records())
