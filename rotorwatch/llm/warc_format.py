@@ -157,7 +157,11 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
             fields[name] += " " + line.strip()
         elif ":" in line:
             name, value = line.split(":", 1)
-            fields[name := name.lower()] = value.strip()
+            name = name.lower()
+            # Where a run of bytes is lost, the headers of two records can fuse.
+            if name in fields and name in (*_MANDATORY_FIELDS, "warc-block-digest"):
+                raise Damage("repeated field")
+            fields[name] = value.strip()
         else:
             raise Damage("malformed header")
     return fields
