@@ -124,7 +124,8 @@ def audit_recall(points: DataFrame, edges: DataFrame, draw: int, settings: Desce
 def _leaf_neighbours(points: DataFrame, bits: int, attempt: int, settings: Descent) -> DataFrame:
     """Offer each point the nearest in its leaves. A crowded leaf is dealt into several at random."""
     together = (1 - math.acos(settings.threshold) / math.pi) ** bits
-    trees = 1
+    # The leaves of a single tree never overlap, so descent could not get from one to another.
+    trees = 2 if bits else 1
     while 1 - (1 - together) ** trees < settings.seed_recall:
         trees += 1
 

@@ -43,7 +43,7 @@ class ChainSettings:
     # A link reads at most so many words, each this many times as common in its category as outside.
     max_words: int = 4_096
     min_lift: float = 4.0
-    penalty: float = 1e-5
+    penalty: float = 1e-6
     seed: int = 0
 
 
@@ -221,10 +221,10 @@ def _fit_link(
     figures = ["_length", *map(_probability, earlier)]
     known = examples.where(F.col(category).isNotNull() & ~F.col("_fold").eqNullSafe(held_out))
     weighted = known.select("_words", *figures, category, F.lit(1.0).alias("_weight"))
-    # Two faint examples without words keep the fit defined when a class has no real one.
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        F.array(), *(F.lit(0.0) for _ in figures), "id", F.pow(0.1, F.col("id") + 1)
-    )
+    if not vocabulary:
+        # A class may then have no example at all. Two faint ones keep the fit defined.
+        faint = [F.array(), *(F.lit(0.0) for _ in figures), "id", F.pow(0.1, F.col("id") + 1)]
+        weighted = weighted.union(examples.sparkSession.range(2, numPartitions=1).select(faint))
     stages = [
         CountVectorizerModel.from_vocabulary(vocabulary or [_NO_WORD], "_words", "_present"),
         Normalizer(inputCol="_present", outputCol="_scaled"),
@@ -238,10 +238,10 @@ def _fit_link(
             predictionCol="",
             regParam=settings.penalty,
             standardization=False,
-            maxIter=30,
+            maxIter=40,
         ),
     ]
-    return Pipeline(stages=stages).fit(weighted.union(prior))
+    return Pipeline(stages=stages).fit(weighted)
 
 
 def _predict_out_of_fold(examples: DataFrame, copies: Sequence[PipelineModel]) -> DataFrame:
