@@ -4,23 +4,26 @@ Progress is read from that table itself. A run's predictions appear all at once,
 stops halfway moves no turbine's mark past readings that were never written.
 """
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotorwatch.functions.times import time_literal
 from rotorwatch.jobs.ingest import merge_delivery
 from rotorwatch.models.loading import load_model
-from rotorwatch.operators.joins import join_lookup, keep_matching
+from rotorwatch.operators.joins import broadcast_if_small, join_lookup, keep_matching
 from rotorwatch.plans.features import (
+    ComputedFeatures,
     feature_columns,
     latest_predictions,
-    scoring_periods,
     source_sensors,
 )
-from rotorwatch.schema import CLOCK_SENSOR, PREDICTIONS, TURBINE
-from rotorwatch.session import materialize, small_frame
+from rotorwatch.schema import CLOCK_SENSOR, TURBINE, require_sensors, text_sensors
+from rotorwatch.session import materialize
 from rotorwatch.settings import SCORING_ORIGIN, Period
+from rotorwatch.sources.backlog import Backlog
 from rotorwatch.sources.store import READING_KEY, PredictionTable, SensorStore
 from rotorwatch.sources.tables import days_of
 
@@ -30,38 +33,39 @@ def score_pending(
     store_path: str,
     model_path: str,
     predictions_path: str,
-    since: datetime | None = None,
-    wait_for_features: bool = False,
     origin: datetime = SCORING_ORIGIN,
+    computed: ComputedFeatures | None = None,
 ) -> DataFrame:
     """Score the readings between each turbine's latest prediction and its latest logger time.
 
     Returns the predictions that this run added. A turbine without any is scored from `origin` on.
-    With `since`, nothing older is read, so a frequent run does not cost more as the history grows.
-    With `wait_for_features`, a reading that lacks a record is passed over and not given a null.
+    `computed` features are used instead of stored series of the same name. A run reads only what
+    the tables have gained since the last one, and the days on which it finds work.
     """
-    model = load_model(spark, model_path)
-    store = SensorStore(spark, store_path)
-    predictions = PredictionTable(spark, predictions_path).create()
+    run = _Run(spark, store_path, model_path, predictions_path, computed)
+    first, mark = time_literal(origin), F.col("mark")
 
-    recent = Period(since) if since else None
-    timing = store.read_sensors([CLOCK_SENSOR, source_sensors(model.features)[0]], recent)
-    periods = scoring_periods(timing, predictions.read(recent), origin)
-    periods = materialize(periods.where("has_work"))
-    first, last = periods.agg(
-        F.min(F.greatest("period_start", "stored_from")), F.max("period_end")
-    ).first()
-    if first is None:
-        return small_frame(spark, [], PREDICTIONS)
-
-    backlog = Period(first, last)
-    is_pending = F.col("ts").between(F.col("period_start"), F.col("period_end"))
-    records = join_lookup(store.read(backlog), periods, [TURBINE], "ts").where(is_pending)
-    readings = feature_columns(records, model.features)
-    if wait_for_features:
-        readings = readings.where("all_stored")
-    load = predictions.insert_if_absent(model.score(readings), during=backlog)
-    return predictions.read_load(load)
+    def is_ahead(time: str) -> Column:
+        return F.coalesce(F.col(time) > mark, F.col(time) >= first)
+
+    is_open = (F.coalesce(mark, first) < F.col("clock")) & is_ahead("anchored_until")
+    return run.score_backlog(f"from {origin}", is_open, F.col("clock"), is_ahead("ts"))
+
+
+def score_arrivals(
+    spark: SparkSession,
+    store_path: str,
+    model_path: str,
+    predictions_path: str,
+    computed: ComputedFeatures | None = None,
+) -> DataFrame:
+    """Score what `score_pending` would, and also every reading that was stored late, however old.
+
+    Returns the predictions that this run added. It, too, reads only the days with new records.
+    """
+    run = _Run(spark, store_path, model_path, predictions_path, computed)
+    until = F.greatest("clock", "mark")
+    return run.score_backlog("all", F.isnotnull("anchored_until"), until, F.lit(True))
 
 
 def score_skipped(
@@ -70,29 +74,25 @@ def score_skipped(
     model_path: str,
     predictions_path: str,
     since: datetime | None = None,
+    computed: ComputedFeatures | None = None,
 ) -> DataFrame:
     """Score readings that were stored only after their turbine's predictions had passed them.
 
-    Returns the predictions that this run added. With `since`, nothing older is read.
+    Returns the predictions that this run added. With `since`, nothing older is read; a later sweep
+    without it still finds those readings.
     """
-    model = load_model(spark, model_path)
-    store = SensorStore(spark, store_path)
-    predictions = PredictionTable(spark, predictions_path).create()
-
+    run = _Run(spark, store_path, model_path, predictions_path, computed)
     recent = Period(since) if since else None
-    scored = predictions.read(recent)
+    scored = run.predictions.read(recent)
     marks = materialize(latest_predictions(scored))
-    anchors = store.read_sensors(source_sensors(model.features)[:1], recent)
     skipped = materialize(
-        join_lookup(anchors, marks, [TURBINE], "ts")
+        join_lookup(run.store.read_sensors([run.anchor], recent), marks, [TURBINE], "ts")
         .where(F.col("ts") < F.col("scored_until"))
         .select(READING_KEY)
         .join(scored, READING_KEY, "left_anti")
     )
     days = days_of(skipped)
-    readings = feature_columns(keep_matching(store.read(days), skipped), model.features)
-    load = predictions.insert_if_absent(model.score(readings), during=days)
-    return predictions.read_load(load)
+    return run.predictions.read_load(run.score(keep_matching(run.store.read(days), skipped), days))
 
 
 def ingest_and_score(
@@ -102,10 +102,51 @@ def ingest_and_score(
     quarantine_path: str,
     model_path: str,
     predictions_path: str,
+    computed: ComputedFeatures | None = None,
 ) -> DataFrame:
     """Run one production cycle: merge a delivery into the store, then score what is pending.
 
     Both stages add only what is absent, so a cycle that stopped anywhere can simply be run again.
     """
     merge_delivery(spark, delivery_path, store_path, quarantine_path)
-    return score_pending(spark, store_path, model_path, predictions_path)
+    return score_pending(spark, store_path, model_path, predictions_path, computed=computed)
+
+
+class _Run:
+    """One run's model and tables. A reading exists where the model's first sensor has a record."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        store_path: str,
+        model_path: str,
+        predictions_path: str,
+        computed: ComputedFeatures | None,
+    ) -> None:
+        self.model, self.computed = load_model(spark, model_path), computed
+        self.store = SensorStore(spark, store_path)
+        sensors = source_sensors(self.model.features, computed)
+        # A prediction is final, so a feature that is nowhere to be had must not turn into nulls.
+        if catalog := self.store.kept_catalog():
+            require_sensors(catalog, [CLOCK_SENSOR, *sensors], "scoring")
+        self.anchor = sensors[0]
+        self.predictions = PredictionTable(spark, predictions_path).create()
+
+    def score_backlog(self, rules: str, is_open: Column, until: Column, is_due: Column) -> DataFrame:
+        """On the days that `is_open` picks, score the readings up to `until` that `is_due` picks."""
+        backlog = Backlog(self.store, self.predictions, self.anchor, rules)
+        work = backlog.days.where(is_open & (F.col("day") <= F.to_date(until)))
+        days = days_of(work, "day")
+        records = self.store.read(days).withColumn("day", F.to_date("ts"))
+        records = records.join(broadcast_if_small(work), [TURBINE, "day"])
+        load = self.score(records.where(is_due & (F.col("ts") <= until)), days)
+        backlog.note(load)
+        return self.predictions.read_load(load)
+
+    def score(self, records: DataFrame, days: Sequence[date]) -> int:
+        """Add a prediction for each reading of `records` that has none; return the load's number."""
+        texts = text_sensors(self.store.catalog())
+        readings = feature_columns(records, self.model.features, self.computed, texts)
+        load = self.predictions.next_load()
+        self.predictions.append(self.model.score(self.predictions.absent(readings, days)), load, days)
+        return load

@@ -3,13 +3,12 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.schema import TURBINE
 from rotorwatch.session import small_frame
 from rotorwatch.sources.fleet import Fleet
-from rotorwatch.sources.logs import FAULT_LOG, SCADA_LOG, STATUS_LOG
+from rotorwatch.sources.logs import FAULT_LOG, MALFORMED, SCADA_LOG, STATUS_LOG
 from rotorwatch.sources.store import PredictionTable, SensorStore
 from rotorwatch.sources.tables import publish
-from rotorwatch.sources.text_files import read_turbine_file
+from rotorwatch.sources.turbine_files import read_turbine_file
 
 
 def import_turbine(
@@ -22,24 +21,26 @@ def import_turbine(
 ) -> None:
     """Make a data folder from the CSV files that a single turbine writes.
 
-    A column of a log that its file lacks is null throughout. The telemetry file also becomes the
-    folder's only upload, from which `ingest_uploads` stores whatever sensors it has.
+    A column of a log that its file lacks is null throughout. A malformed line is kept without its
+    time, which makes it invalid. The folder's sensor store gets whatever sensors the telemetry has.
     """
     fleet = Fleet(spark, data_dir)
     paths = {SCADA_LOG: scada_csv_path, STATUS_LOG: status_csv_path, FAULT_LOG: fault_csv_path}
     logs = {log: read_turbine_file(spark, path, log, turbine_id) for log, path in paths.items()}
     for log, lines in logs.items():
-        all_columns = small_frame(spark, [], log.schema)
-        publish(all_columns.unionByName(lines, allowMissingColumns=True), fleet.path(log.name))
-
-    whole_file = spark.read.text(str(scada_csv_path), wholetext=True)
-    upload = whole_file.select(F.lit(0).cast("bigint"), F.lit(turbine_id).cast("bigint"), "value")
-    publish(upload.toDF("file_id", TURBINE, "csv_text"), fleet.uploads_path)
+        declared = small_frame(spark, [], log.schema)
+        typed = {name: F.col(name).try_cast(kind) for name, kind in declared.dtypes}
+        typed["date_time"] = F.when(F.isnull(MALFORMED), F.col("date_time"))
+        lines = lines.withColumns({name: typed[name] for name in typed if name in lines.columns})
+        publish(declared.unionByName(lines, allowMissingColumns=True), fleet.path(log.name))
+    fleet.store().replace_readings(SCADA_LOG.valid(logs[SCADA_LOG]))
+    PredictionTable(spark, fleet.predictions_path).create()
 
 
 def copy_store(spark: SparkSession, source_path: str, store_path: str) -> None:
     """Make a writable sensor store from another one, or from plain Parquet with its columns."""
-    SensorStore(spark, store_path).replace(SensorStore(spark, source_path).read())
+    source = SensorStore(spark, source_path)
+    SensorStore(spark, store_path).replace(source.read(), source.kept_catalog())
 
 
 def copy_predictions(spark: SparkSession, source_path: str, predictions_path: str) -> None:

@@ -62,6 +62,8 @@ def to_wide(
 
     def gather(rows: DataFrame, names: Sequence[str], value: Column, *more: Column) -> DataFrame:
         cells = [F.max(F.when(sensor == name, value)).alias(name) for name in names]
+        if not cells and not more:
+            return rows.select(*keys).distinct()
         return rows.groupBy(*keys).agg(*cells, *more)
 
     texts = [name for name in sensors if name in text_sensors]

@@ -42,15 +42,15 @@ def split_spans(spans: DataFrame, length: timedelta, step: timedelta, name: str)
 
 
 def expand_spans(
-    spans: DataFrame, step: timedelta, ordered_by: Sequence[str] | None = None
+    spans: DataFrame, step: timedelta, ordered_by: Sequence[str] | None = None, tasks: int = 1
 ) -> DataFrame:
     """Repeat each short span on all of its ticks.
 
     The spans are first dealt out over the whole cluster: Spark sizes tasks by the bytes they read
     and cannot foresee the growth. With `ordered_by`, the ticks come out sorted by these keys and by
-    time, within and across partitions.
+    time, within and across partitions. There are at least `tasks` of those.
     """
-    tasks = parallelism(spans.sparkSession)
+    tasks = max(tasks, parallelism(spans.sparkSession))
     if ordered_by is None:
         spread = spans.repartition(tasks)
     else:
@@ -62,11 +62,11 @@ def expand_spans(
 
 
 def time_grid(
-    spans: DataFrame, step: timedelta, ordered_by: Sequence[str] | None = None
+    spans: DataFrame, step: timedelta, ordered_by: Sequence[str] | None = None, tasks: int = 1
 ) -> DataFrame:
     """Repeat spans of any length on all of their ticks."""
     pieces = split_spans(spans, step * _TICKS_PER_PIECE, step, "_piece").drop("_piece")
-    return expand_spans(pieces, step, ordered_by)
+    return expand_spans(pieces, step, ordered_by, tasks)
 
 
 def find_gaps(ticks: DataFrame, keys: Sequence[str], step: timedelta) -> DataFrame:

@@ -96,18 +96,62 @@ def error_flag_agreement(readings: DataFrame, episodes: DataFrame) -> DataFrame:
     )
 
 
+def _power_by_wind(records: DataFrame, bin_width: float) -> DataFrame:
+    """The readings that have both a `wind_speed`, rounded to its bin, and a `power`."""
+    wide = to_wide(records, [TURBINE, "ts"], ["wec_ava_windspeed", "grid_power"]).dropna()
+    # Unlike `floor`, this stays a double however large the value is.
+    halfway_up = F.col("wec_ava_windspeed") / bin_width + 0.5
+    nearest = F.rint(halfway_up)
+    wind_speed = (nearest - (nearest > halfway_up).cast("int")) * bin_width
+    return wide.select(TURBINE, "ts", wind_speed.alias("wind_speed"), wide.grid_power.alias("power"))
+
+
+def energy_loss(records: DataFrame, episodes: DataFrame, bin_width: float = WIND_BIN) -> DataFrame:
+    """What each episode produced, against what the healthy fleet produces in the same wind.
+
+    Both are the mean power of the episode's readings times its length, and null without readings.
+    """
+    episodes = materialize(episodes)
+    is_finite = (F.abs("wind_speed") < float("inf")) & (F.abs("power") < float("inf"))
+    sums = materialize(
+        label_faults(_power_by_wind(records, bin_width).where(is_finite), episodes)
+        .groupBy(TURBINE, EPISODE, "wind_speed")
+        .agg(F.count("*").alias("count"), F.sum("power").alias("power"))
+    )
+    healthy, readings = sums.where(F.isnull(EPISODE)).groupBy("wind_speed"), F.sum("count")
+    curve = materialize(healthy.agg((F.sum("power") / readings).alias("usual_power")))
+    means = (
+        join_lookup(sums.where(F.isnotnull(EPISODE)), curve, ["wind_speed"], TURBINE)
+        .groupBy(TURBINE, EPISODE)
+        .agg(
+            readings.alias("readings"),
+            (F.sum(F.col("count") * F.col("usual_power")) / readings).alias("expected"),
+            (F.sum("power") / readings).alias("produced"),
+        )
+    )
+    seconds = seconds_between(START, END)
+    expected, produced = (F.col(name) * seconds / 3600 for name in ("expected", "produced"))
+    return episodes.join(means, [TURBINE, EPISODE], "left").select(
+        TURBINE,
+        EPISODE,
+        seconds.alias("fault_seconds"),
+        F.coalesce("readings", F.lit(0)).alias("readings"),
+        expected.alias("expected_kwh"),
+        produced.alias("produced_kwh"),
+        (expected - produced).alias("lost_kwh"),
+    )
+
+
 def power_curve(records: DataFrame, episodes: DataFrame, bin_width: float = WIND_BIN) -> DataFrame:
     """Each turbine's mean power by wind speed outside faults, set against the whole fleet's.
 
     A `relative_power` that stays below 1 shows wear that no alarm reports, such as eroded blades.
     """
-    wind, power = F.col("wec_ava_windspeed"), F.col("grid_power")
-    readings = to_wide(records, [TURBINE, "ts"], ["wec_ava_windspeed", "grid_power"]).dropna()
     bins = materialize(
-        label_faults(readings, episodes)
+        label_faults(_power_by_wind(records, bin_width), episodes)
         .where(F.col("is_fault") == 0)
-        .groupBy(TURBINE, (F.floor(wind / bin_width + 0.5) * bin_width).alias("wind_speed"))
-        .agg(F.count("*").alias("readings"), F.avg(power).alias("mean_power"))
+        .groupBy(TURBINE, "wind_speed")
+        .agg(F.count("*").alias("readings"), F.avg("power").alias("mean_power"))
     )
     fleet_power = F.sum(F.col("readings") * F.col("mean_power")) / F.sum("readings")
     fleet = materialize(bins.groupBy("wind_speed").agg(fleet_power.alias("fleet_power")))

@@ -11,7 +11,7 @@ from rotorwatch.functions.times import format_time, time_literal
 from rotorwatch.functions.values import count_nulls
 from rotorwatch.operators.joins import join_lookup
 from rotorwatch.operators.reshape import to_wide
-from rotorwatch.schema import CLOCK_SENSOR, HAS_MISSING, TURBINE
+from rotorwatch.schema import CLOCK_SENSOR, HAS_MISSING, TEXT_SENSORS, TURBINE
 from rotorwatch.session import materialize
 from rotorwatch.settings import SCORING_ORIGIN
 
@@ -54,22 +54,17 @@ def derive_features(
 
 
 def feature_columns(
-    records: DataFrame, features: Sequence[str], computed: ComputedFeatures | None = None
+    records: DataFrame,
+    features: Sequence[str],
+    computed: ComputedFeatures | None = None,
+    text_sensors: Sequence[str] = TEXT_SENSORS,
 ) -> DataFrame:
-    """One row, with a column per feature, for each record of the first feature.
-
-    A feature without a value is null. `all_stored` tells whether every feature has a record, be it
-    a null one, so that no later delivery can change the row.
-    """
+    """One row for each record of the first feature, with a column per feature, null if missing."""
     sensors = source_sensors(features, computed)
-    presence = [
-        F.bool_or(F.col("sensor") == sensors[0]).alias("is_anchored"),
-        (F.count("*") == len(sensors)).alias("all_stored"),
-    ]
-    readings = to_wide(records, [TURBINE, "ts"], sensors, extra=presence).where("is_anchored")
-    return derive_features(readings, features, computed).select(
-        TURBINE, "ts", *features, "all_stored"
-    )
+    is_anchored = F.bool_or(F.col("sensor") == sensors[0]).alias("is_anchored")
+    readings = to_wide(records, [TURBINE, "ts"], sensors, text_sensors, extra=[is_anchored])
+    anchored = readings.where("is_anchored")
+    return derive_features(anchored, features, computed).select(TURBINE, "ts", *features)
 
 
 def feature_vectors(

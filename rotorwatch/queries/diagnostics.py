@@ -39,6 +39,12 @@ def power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.power_curve(fleet.records(), episodes(fleet.faults()))
 
 
+def episode_energy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy that each fault episode cost, against healthy turbines in the same wind."""
+    fleet = Fleet(spark, data_dir)
+    return diagnostics.energy_loss(fleet.records(), episodes(fleet.faults()))
+
+
 def fleet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each turbine's latest reading time, status, fault and fault probability."""
     fleet = Fleet(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.values import collect_in_order
-from rotorwatch.jobs import scoring, training
+from rotorwatch.jobs import onboarding, scoring, training
 from rotorwatch.models import studies
 from rotorwatch.models.baseline import odds_ratios
 from rotorwatch.models.forest import Forest
@@ -29,6 +29,14 @@ def train_fault_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_model(spark, fleet.scada_path, fleet.fault_path, work.model)
 
 
+def train_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later uploaded readings, scored by a model of whatever sensors the uploads hold."""
+    fleet, work = Fleet(spark, data_dir), Workspace(spark, "train-uploads")
+    return onboarding.train_on_uploads(
+        spark, fleet.uploads_path, fleet.fault_path, work.store, work.quarantine, work.model
+    )
+
+
 def publish_fault_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A newly trained fault model as it was published for scoring, with one row for each tree."""
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "deploy")

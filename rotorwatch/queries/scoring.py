@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rotorwatch.jobs import scoring
 from rotorwatch.models import node_table
 from rotorwatch.plans.features import (
+    ComputedFeature,
     ComputedFeatures,
+    derive_features,
     feature_columns,
     feature_vectors,
     scoring_backlog,
@@ -17,6 +19,14 @@ from rotorwatch.queries.workspace import Workspace
 from rotorwatch.schema import MODEL_FEATURES, TURBINE
 from rotorwatch.settings import ALERT_THRESHOLD
 from rotorwatch.sources.fleet import Fleet
+from rotorwatch.sources.store import READING_KEY
+
+# A stator runs about this many degrees warmer than the bearing beside it.
+STATOR_OVER_BEARING = 20
+STATOR_ESTIMATE = ComputedFeature(
+    ("stator_temp", "bearing_temp"),
+    lambda stator, bearing: F.coalesce(stator, bearing + STATOR_OVER_BEARING),
+)
 
 
 def pending_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +53,18 @@ def score_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.grown_predictions()
 
 
+def score_computed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions added for the backlog, with an estimate standing in for a dead stator sensor."""
+    fleet, work = Fleet(spark, data_dir), Workspace(spark, "score-computed")
+    work.copy_predictions(fleet)
+    computed = {"stator_temp": STATOR_ESTIMATE}
+    added = scoring.score_pending(
+        spark, fleet.store_path, fleet.model_path, work.predictions, computed=computed
+    )
+    used = derive_features(fleet.store().read_wide(STATOR_ESTIMATE.sensors), [*computed], computed)
+    return added.join(used, READING_KEY, "left").select(*READING_KEY, *computed, "proba")
+
+
 def score_skipped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions added for late readings that incremental scoring passed over."""
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "score-skipped")

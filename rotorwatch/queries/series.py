@@ -3,14 +3,16 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rotorwatch.jobs import exports
+from rotorwatch.jobs import exports, ingest
 from rotorwatch.operators.rows import sort_by_time
 from rotorwatch.operators.windows import number_rows
 from rotorwatch.queries.workspace import Workspace
-from rotorwatch.schema import TURBINE
+from rotorwatch.schema import TURBINE, numeric_sensors, text_sensors
 from rotorwatch.settings import TRAINING_PERIOD, Period
 from rotorwatch.sources.fleet import Fleet
+from rotorwatch.sources.store import READING_KEY, SensorStore
 
 ROTOR_SENSORS = ("wec_ava_windspeed", "wec_max_windspeed", "wec_ava_rotation")
 
@@ -40,6 +42,21 @@ def export_wide_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_sensors(spark, Fleet(spark, data_dir).store_path, work.output)
 
 
+def export_catalog_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whatever sensors the uploaded files hold, side by side, as read back from their CSV export."""
+    work = Workspace(spark, "export-catalog")
+    ingest.ingest_uploads(spark, Fleet(spark, data_dir).uploads_path, work.store, work.quarantine)
+    catalog = SensorStore(spark, work.store).catalog()
+    numbers, texts = numeric_sensors(catalog), text_sensors(catalog)
+    return exports.export_sensors(spark, work.store, work.output).select(
+        *READING_KEY,
+        F.lit(numbers).cast("array<string>").alias("num_sensors"),
+        F.array(*numbers).cast("array<double>").alias("num_values"),
+        F.lit(texts).cast("array<string>").alias("text_sensors"),
+        F.array(*texts).cast("array<string>").alias("text_values"),
+    )
+
+
 def sql_transform_json(
     spark: SparkSession,
     data_dir: str,

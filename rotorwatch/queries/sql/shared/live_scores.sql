@@ -1,17 +1,12 @@
--- Scoring reaches a turbine's last pending reading, and every reading before that is caught up.
-SELECT turbine_id, ts, proba, false AS is_new FROM stored_predictions
-UNION ALL
-SELECT turbine_id, ts, proba, true
-FROM merged_scores
+-- The readings that live scoring must reach, with their probability once all is delivered. One that
+-- the store already held in part may be scored, as null, before a delivery completes it.
+SELECT turbine_id, ts, merged.proba, earlier.ts IS NOT NULL AND earlier.proba IS NULL AS may_be_null
+FROM merged_scores merged
+LEFT JOIN stored_scores earlier USING (turbine_id, ts)
 ANTI JOIN stored_predictions USING (turbine_id, ts)
 LEFT JOIN (
-    SELECT turbine_id, max(ts) AS end_ts
-    FROM merged_records
-    WHERE sensor = 'logger_time' AND ts > TIMESTAMP '2000-01-01'
+    SELECT turbine_id, max(ts) AS end_ts FROM merged_records WHERE sensor = 'logger_time'
     GROUP BY ALL
 ) USING (turbine_id)
 LEFT JOIN prediction_marks USING (turbine_id)
-QUALIFY ts <= greatest(
-    scored_until,
-    max(ts) FILTER (ts BETWEEN TIMESTAMP '2000-01-01' AND end_ts) OVER (PARTITION BY turbine_id)
-)
+WHERE ts <= greatest(scored_until, end_ts)

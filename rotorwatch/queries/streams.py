@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch.functions import ColumnOrName
 from rotorwatch.functions.times import steps_since_epoch
-from rotorwatch.jobs.scoring import score_pending, score_skipped
 from rotorwatch.operators.rows import later_than
 from rotorwatch.queries.workspace import Workspace
 from rotorwatch.settings import HOUR
@@ -45,7 +44,7 @@ def backfill_then_live(
         ingest.backfill_and_stream, spark, fleet.scada_path, cutover, work.landing, *outputs
     )
     replay(live_lines, "line_id", work.landing, job)
-    return ingest.phase_report(SensorStore(spark, work.store))
+    return ingest.phase_report(SensorStore(spark, work.store), cutover)
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,24 +63,21 @@ def stream_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_ingest_with_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction table after live ingest and scoring have run side by side on one store.
 
-    The scorer races the ingest of each delivery. Once the feed has ended, the readings that were
-    late or never became complete are scored too, so the result does not depend on who was faster.
-    `is_new` marks the rows that the fleet's own table lacked.
+    The scorer starts alone, on the store as it is. It then races the ingest of each delivery, and
+    restarts once more to take up what it came too early for, so the result does not depend on who
+    was faster. `is_new` marks the rows that the fleet's own table lacked.
     """
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "live")
     work.copy_store_and_predictions(fleet)
-    scored_store = work.store, fleet.model_path, work.predictions
+    ingest_paths = work.landing, work.store, work.quarantine, f"{work.progress}/ingest"
+    scoring_paths = work.store, fleet.model_path, work.predictions, f"{work.progress}/scoring"
+    start_scorer = partial(scoring.follow_store, spark, *scoring_paths, every=None)
+
+    start_scorer().awaitTermination()
     for _ in deliver(fleet.lines(SCADA_LOG), "line_id", work.landing):
-        running = [
-            ingest.ingest_stream(
-                spark, work.landing, work.store, work.quarantine, f"{work.progress}/ingest"
-            ),
-            scoring.follow_store(spark, *scored_store, f"{work.progress}/scoring", every=None),
-        ]
-        for job in running:
+        for job in [ingest.ingest_stream(spark, *ingest_paths), start_scorer()]:
             job.awaitTermination()
-    score_pending(spark, *scored_store)
-    score_skipped(spark, *scored_store)
+        start_scorer().awaitTermination()
     return work.grown_predictions()
 
 

@@ -1,6 +1,9 @@
 """Sensor names and the declared schemas of the fleet's tables."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType, NumericType
 
 TURBINE = "turbine_id"
 
@@ -29,6 +32,15 @@ ERROR_SENSOR = "error_code"
 TEXT_SENSORS = ("control_mode",)
 SENSORS = (CLOCK_SENSOR, ERROR_SENSOR, *FEATURES, *TEXT_SENSORS)
 
+# A catalog gives each sensor's type: whole numbers, other numbers or text.
+Catalog = Mapping[str, str]
+WHOLE, NUMBER, TEXT = "int64", "float64", "object"
+FLEET_CATALOG: Catalog = {
+    **dict.fromkeys((CLOCK_SENSOR, ERROR_SENSOR), WHOLE),
+    **dict.fromkeys(FEATURES, NUMBER),
+    **dict.fromkeys(TEXT_SENSORS, TEXT),
+}
+
 FEATURE_COLUMNS = ", ".join(f"{feature} double" for feature in FEATURES)
 
 UPLOADS = "file_id bigint, turbine_id bigint, csv_text string"
@@ -52,3 +64,31 @@ FOREST_NODES = (
 def sensors_of(readings: DataFrame) -> list[str]:
     """The sensor columns of wide readings, which need not be those listed above."""
     return [column for column in readings.columns if column not in ("line_id", TURBINE, "ts")]
+
+
+def catalog_of(readings: DataFrame) -> Catalog:
+    """The catalog of typed wide readings."""
+
+    def kind(sensor: str) -> str:
+        held = readings.schema[sensor].dataType
+        if isinstance(held, IntegralType):
+            return WHOLE
+        return NUMBER if isinstance(held, NumericType) else TEXT
+
+    return {sensor: kind(sensor) for sensor in sensors_of(readings)}
+
+
+def text_sensors(catalog: Catalog) -> list[str]:
+    """The sensors of a catalog that hold text."""
+    return [sensor for sensor, kind in catalog.items() if kind == TEXT]
+
+
+def numeric_sensors(catalog: Catalog) -> list[str]:
+    """The sensors of a catalog that hold numbers."""
+    return [sensor for sensor, kind in catalog.items() if kind != TEXT]
+
+
+def require_sensors(catalog: Catalog, needed: Iterable[str], purpose: str) -> None:
+    """Fail, rather than give empty or all-null results, if a store lacks a sensor altogether."""
+    if absent := [sensor for sensor in needed if sensor not in catalog]:
+        raise ValueError(f"{purpose} needs sensors that the store lacks: {', '.join(absent)}")

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _MOST_TASKS_PER_CORE = 4
 
 
@@ -79,11 +80,14 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Return the number of tasks that a stage needs to keep the cluster busy."""
+    """Return the number of tasks for a stage: `spark.sql.shuffle.partitions`, if that was set.
+
+    Spark's default of 200 is cut down for a small cluster. Every core gets a task in any case.
+    """
     cores = spark.sparkContext.defaultParallelism
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
-    can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
-    return tasks if can_grow else min(tasks, _MOST_TASKS_PER_CORE * cores)
+    chosen = spark.conf.get(_PARTITIONS_SETTING, None)
+    default = min(int(spark.conf.get(_PARTITIONS_SETTING)), _MOST_TASKS_PER_CORE * cores)
+    return max(int(chosen or default), cores)
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list:

@@ -4,14 +4,19 @@ A result is written under a hidden name and renamed when complete, so readers se
 A result that replaces an earlier one becomes the location's next version, such as `v000002`, and
 readers take the newest. A failed rerun thus leaves the last good result in place, a reader in
 mid-scan keeps its files, and a mistyped location costs no data, because nothing is ever deleted.
+
+Files that are handed to other tools need an address that does not change. They lie in the
+location's `current` folder, and earlier results are kept under `_earlier`.
 """
 
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+CURRENT = "current"
 _VERSION_PATTERN = "v" + "[0-9]" * 6
 
 
@@ -21,9 +26,12 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._location = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _java(self, class_name: str) -> JavaClass:
+        return JavaClass(class_name, self.spark._jvm._gateway_client)
+
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
@@ -48,9 +56,26 @@ class Folder:
         finally:
             stream.close()
 
-    def paths(self, pattern: str) -> list[str]:
-        """The full paths of the entries that match a wildcard pattern."""
-        return [match.getPath().toString() for match in self._matches(pattern)]
+    def read_bytes(self) -> bytes:
+        """The content of this small file."""
+        stream = self._files.open(self._location)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def paths(self, *patterns: str) -> list[str]:
+        """The full paths of the entries that match any of some wildcard patterns."""
+        matches = self._matches("{" + ",".join(patterns) + "}") if patterns else []
+        if not matches:
+            return []
+        # Joined in the JVM, any number of paths reach Python in one call.
+        found = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        return self._java("scala.Predef").genericWrapArray(found).mkString("\0").split("\0")
+
+    def names(self, *patterns: str) -> list[str]:
+        """The last parts of `paths`."""
+        return [path.rpartition("/")[2] for path in self.paths(*patterns)]
 
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last entry that matches a wildcard pattern."""
@@ -82,10 +107,15 @@ class Folder:
     def next_version_name(self) -> str:
         """The name of the version that would replace the present one."""
         newest = self.last_name(_VERSION_PATTERN)
-        if newest is None and (self._files.isFile(self._location) or self.last_name("[^_.]*")):
-            raise FileExistsError(f"{self.path} holds other data; write to a folder of its own")
+        if newest is None:
+            self.require_unused()
         return f"v{int(newest[1:]) + 1 if newest else 1:06}"
 
+    def require_unused(self) -> None:
+        """Refuse a location that holds anything but hidden entries."""
+        if self._files.isFile(self._location) or self.last_name("[^_.]*"):
+            raise FileExistsError(f"{self.path} holds other data; write to a folder of its own")
+
 
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
@@ -95,9 +125,27 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
         yield staging
 
 
+@contextmanager
+def handing_over(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a path to write to. What is written there then becomes `<path>/current`.
+
+    That folder is absent for the moment between two renames, but never holds part of a result.
+    """
+    folder = Folder(spark, path)
+    current, earlier = folder / CURRENT, folder / "_earlier"
+    if not earlier.exists():
+        folder.require_unused()
+        earlier.make()
+    with folder.adding(CURRENT) as staging:
+        yield staging
+        if current.exists():
+            current.move_to(earlier / earlier.next_version_name())
+
+
 def locate(spark: SparkSession, path: str, what: str = "input") -> str:
-    """Return where to read `path`: its newest version, or the path itself if it has none."""
+    """Return where to read `path`: its current or newest version, else the path itself."""
     folder = Folder(spark, path)
     if not folder.exists():
         raise FileNotFoundError(f"the {what} does not exist: {path}")
-    return (folder.newest_version() or folder).path
+    name = folder.last_name(f"{{{CURRENT},{_VERSION_PATTERN}}}")
+    return f"{folder.path}/{name}" if name else folder.path

@@ -21,9 +21,13 @@ SCADA_TIME = "M/d/yyyy H:mm"
 STATUS_TIME = "d/M/yyyy H:mm:ss"
 FAULT_TIME = "yyyy-MM-dd HH:mm:ss"
 
+# A reader puts the text of a line that it cannot split into fields here, and null otherwise.
+MALFORMED = "malformed_line"
+
 _QUARANTINE = Layout(
-    "log_name string, line_id bigint, turbine_id bigint, date_time string, reason string",
-    ("log_name", "line_id"),
+    "log_name string, line_id bigint, turbine_id bigint, date_time string, reason string, "
+    f"{MALFORMED} string",
+    ("log_name", "line_id", MALFORMED),
 )
 
 
@@ -48,21 +52,21 @@ class Log:
         """Keep the valid lines, with the time `ts` in place of `date_time` and NaN as null."""
         typed = {name: nan_to_null(name) for name, kind in lines.dtypes if kind == "double"}
         columns = ["ts" if name == "date_time" else name for name in lines.columns]
-        return self._checked(lines).where(F.isnull("reason")).withColumns(typed).select(columns)
+        usable = self._checked(lines).where(F.isnull("reason"))
+        return usable.withColumns(typed).select(columns).drop(MALFORMED)
 
     def rejects(self, lines: DataFrame) -> DataFrame:
-        """List each unusable line once, with the reason: `no_time`, `bad_time` or `no_code`."""
-        return (
-            self._checked(lines)
-            .where(F.isnotnull("reason"))
-            .select(F.lit(self.name).alias("log_name"), "line_id", TURBINE, "date_time", "reason")
-            .distinct()
-        )
+        """List each unusable line once: `malformed`, `no_time`, `bad_time` or `no_code`."""
+        about = ["line_id", TURBINE, "date_time", "reason", *{MALFORMED} & set(lines.columns)]
+        unusable = self._checked(lines).where(F.isnotnull("reason"))
+        return unusable.select(F.lit(self.name).alias("log_name"), *about).distinct()
 
     def _checked(self, lines: DataFrame) -> DataFrame:
         reason = F.when(_is_blank("date_time"), "no_time").when(F.isnull("ts"), "bad_time")
         if self.code:
             reason = reason.when(_is_blank(self.code), "no_code")
+        if MALFORMED in lines.columns:
+            reason = F.when(F.isnotnull(MALFORMED), "malformed").otherwise(reason)
         return with_parsed_time(lines, "date_time", self.time_pattern).withColumn("reason", reason)
 
 
@@ -93,11 +97,18 @@ class Quarantine(Table):
     def absent(self, rows: DataFrame, during: TimeFilter | None = None) -> DataFrame:
         """Rejects have no time to be filed by, so their range of line ids narrows the search."""
         low, high = rows.agg(F.min("line_id"), F.max("line_id")).first()
-        nearby = self.read().where(F.col("line_id").between(low, high))
-        return rows.join(nearby, list(self.layout.key), "left_anti")
+        nearby = self.read().where(F.col("line_id").between(low, high) | F.isnull("line_id"))
+        is_same = [rows[name].eqNullSafe(nearby[name]) for name in self.layout.key]
+        return rows.join(nearby, is_same, "left_anti")
+
+    def add(self, rejects: DataFrame) -> None:
+        """Store those of a log's `rejects` that are new."""
+        if MALFORMED not in rejects.columns:
+            rejects = rejects.withColumn(MALFORMED, F.lit(None).cast("string"))
+        self.insert_if_absent(rejects)
 
     @contextmanager
     def screening(self, log: Log, lines: DataFrame) -> Iterator[DataFrame]:
         """Yield the valid lines, typed, and store the unusable ones while the body runs."""
-        with meanwhile(self.spark, lambda: self.insert_if_absent(log.rejects(lines))):
+        with meanwhile(self.spark, lambda: self.add(log.rejects(lines))):
             yield log.valid(lines)

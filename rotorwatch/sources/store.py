@@ -1,5 +1,6 @@
 """The sensor store and the prediction table."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 from rotorwatch import schema
 from rotorwatch.functions.values import nan_to_null
-from rotorwatch.operators.reshape import to_long
+from rotorwatch.operators.reshape import to_long, to_wide
 from rotorwatch.operators.rows import keep_first, select_records, sort_by_time
-from rotorwatch.schema import TURBINE, sensors_of
+from rotorwatch.schema import FLEET_CATALOG, TURBINE, Catalog, catalog_of, sensors_of, text_sensors
+from rotorwatch.settings import Period
+from rotorwatch.sources.folders import Folder
 from rotorwatch.sources.tables import Layout, Table, TimeFilter, days_of
 
 READING_KEY = [TURBINE, "ts"]
@@ -20,6 +23,7 @@ class SensorStore(Table):
     """Every turbine's sensor series in one long table. The first value written for a key stays.
 
     Within a day the files are sorted by sensor, so that reading a few sensors skips the others.
+    The store keeps a catalog of its sensors, from which later jobs take their names and types.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -29,6 +33,23 @@ class SensorStore(Table):
         """Return the records, with NaN from earlier feeds as null."""
         return super().read_loads(during).withColumn("num_value", nan_to_null("num_value"))
 
+    def catalog(self) -> Catalog:
+        """The store's sensors. Plain Parquet has no catalog, and is taken to hold the usual ones."""
+        kept = self.kept_catalog()
+        return FLEET_CATALOG if kept is None else kept
+
+    def kept_catalog(self) -> Catalog | None:
+        """The catalog that was written with the store, if any."""
+        version = self.folder.newest_version()
+        newest = version and version.last_name("_catalog-*.json")
+        return json.loads((version / newest).read_bytes()) if newest else None
+
+    def read_wide(self, sensors: Sequence[str] = (), keep_all_keys: bool = False) -> DataFrame:
+        """Return `to_wide` of some sensors, by default all, typed as the catalog says."""
+        catalog = self.catalog()
+        chosen, texts = list(sensors or catalog), text_sensors(catalog)
+        return to_wide(self.read(), READING_KEY, chosen, texts, keep_all_keys=keep_all_keys)
+
     def read_sensors(self, sensors: Sequence[str], during: TimeFilter | None = None) -> DataFrame:
         """Return the records of some sensors."""
         return select_records(self.read(during), "sensor", sensors)
@@ -45,22 +66,45 @@ class SensorStore(Table):
         """
         load = self.next_load()
         first_lines, sensors = _first_lines(readings), sensors_of(readings)
+        self._extend_catalog(catalog_of(readings))
         if load == 0:
-            self.append(to_long(first_lines, sensors), load)
+            self.append(to_long(first_lines, sensors), load, Period())
             return load
 
         # A flag per sensor aggregates far faster than a list of names.
         names = [F.when(F.bool_or(F.col("sensor") == sensor), sensor) for sensor in sensors]
-        stored = self.read_sensors(sensors, days_of(readings))
+        days = days_of(readings)
+        stored = self.read_sensors(sensors, days)
         known = stored.groupBy("ts", TURBINE).agg(F.array(names).alias("stored_sensors"))
         records = to_long(first_lines.join(known, ["ts", TURBINE], "left"), sensors)
         is_stored = F.array_contains("stored_sensors", F.col("sensor")).eqNullSafe(True)
-        self.append(records.where(~is_stored), load)
+        self.append(records.where(~is_stored), load, days)
         return load
 
     def replace_readings(self, readings: DataFrame) -> None:
         """Recreate the store from wide readings alone."""
-        self.replace(to_long(_first_lines(readings), sensors_of(readings)))
+        self.replace(to_long(_first_lines(readings), sensors_of(readings)), catalog_of(readings))
+
+    def replace(self, rows: DataFrame, catalog: Catalog | None = None) -> None:
+        """Recreate the store from records, and with the `catalog` of their sensors, in one step."""
+        self.replace_loads({0: rows}, None if catalog is None else dict([_catalog_file(catalog)]))
+
+    def compact(self) -> None:
+        """Rewrite all loads as one, and keep the catalog."""
+        self.replace(self.read(), self.kept_catalog())
+
+    def _extend_catalog(self, delivered: Catalog) -> None:
+        """Enter new sensors. A sensor keeps the type that it was first stored with."""
+        known = self.catalog() if self.next_load() else self.kept_catalog() or {}
+        if not delivered.keys() <= known.keys():
+            name, content = _catalog_file({**known, **delivered, **known})
+            with self.folder.newest_version().adding(name) as staging:
+                Folder(self.spark, staging).write_bytes(content)
+
+
+def _catalog_file(catalog: Catalog) -> tuple[str, bytes]:
+    """A catalog only grows, so naming it by its size makes the last name the newest."""
+    return f"_catalog-{len(catalog):06}.json", json.dumps(catalog, indent=1).encode()
 
 
 def _first_lines(readings: DataFrame) -> DataFrame:

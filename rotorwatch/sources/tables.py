@@ -4,6 +4,9 @@ A table is an ordinary partitioned Parquet dataset, `<path>/<version>/load=<n>/m
 write is one numbered *load* that appears all at once. Readers therefore never see half a write, a
 job that stops changes nothing, and every row tells which write brought it. A table has one
 writer at a time and any number of readers.
+
+A stream adds a load every few minutes. So that reading a day does not have to look into all of
+them, each load leaves an empty marker, `<version>/_days/<date>/<n>`, for the days that it touches.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -25,6 +28,10 @@ LOAD = "load"
 # Narrow rows compress so well that a row group of the default size would span many days.
 _ROWS_PER_ROW_GROUP = 500_000
 
+# A load that touches more days than this, such as a backfill, gets one marker for any day.
+_MOST_MARKED_DAYS = 31
+_ANY_DAY = "any"
+
 # The part of a table's history to read: a period, or a set of calendar days.
 TimeFilter = Period | Collection[date]
 
@@ -60,6 +67,7 @@ class Table:
         self.folder = Folder(spark, path)
         self.layout = layout
         self.columns = StructType.fromDDL(layout.schema).names
+        self._known_loads: dict[str, int] = {}
 
     def create(self) -> Self:
         """Create the table, empty, unless it exists."""
@@ -68,7 +76,7 @@ class Table:
         return self
 
     def read(self, during: TimeFilter | None = None) -> DataFrame:
-        """Return the rows; with `during`, only its months are listed and only its days are read."""
+        """Return the rows; with `during`, only the loads of its days are listed and read."""
         return self.read_loads(during).drop(LOAD)
 
     def read_loads(self, during: TimeFilter | None = None) -> DataFrame:
@@ -81,7 +89,9 @@ class Table:
             rows = self._scan(location, [location])
         else:
             # A filter on the month would prune as well, but only after listing every file.
-            months = Folder(self.spark, location).paths(f"{LOAD}=*/month=*")
+            version = Folder(self.spark, location)
+            loads = _marked_loads(version, during)
+            months = version.paths(*(f"{_load_name(load)}/month=*" for load in loads))
             rows = self._scan(location, [path for path in months if _touches(during, path)])
         if during is not None:
             rows = rows.where(_day_filter(during))
@@ -89,20 +99,38 @@ class Table:
             rows = time_slice(rows, during, self.layout.time)
         return rows.select(*self.columns, LOAD)
 
-    def read_load(self, load: int) -> DataFrame:
-        """Return the rows that one load brought; none if there is no such load."""
+    def read_load(self, *loads: int) -> DataFrame:
+        """Return the rows that some loads brought; none for a load that does not exist."""
         version = self.folder.newest_version()
-        return self._scan(version.path, version.paths(_load_name(load))).select(self.columns)
+        return self._scan(version.path, version.paths(*map(_load_name, loads))).select(self.columns)
+
+    def load_folder(self, load: int) -> Folder:
+        """Where a load lies. Hidden entries in it are no part of the table."""
+        return self.folder.newest_version() / _load_name(load)
 
     def next_load(self) -> int:
-        """The number that the next write gets."""
-        newest = self.create().folder.newest_version().last_name(f"{LOAD}=*")
-        return int(newest.removeprefix(f"{LOAD}=")) + 1 if newest else 0
+        """The number that the next write gets. Only the first call lists the loads."""
+        version = self.create().folder.newest_version()
+        load = self._known_loads.get(version.path)
+        if load is None:
+            load = int((version.last_name(f"{LOAD}=*") or "0").removeprefix(f"{LOAD}="))
+        while (version / _load_name(load)).exists():
+            load += 1
+        self._known_loads = {version.path: load}
+        return load
+
+    def append(self, rows: DataFrame, load: int, during: TimeFilter | None = None) -> None:
+        """Write `rows` as the load with that number; fail if another writer has taken it.
 
-    def append(self, rows: DataFrame, load: int) -> None:
-        """Write `rows` as the load with that number; fail if another writer has taken it."""
-        with self.folder.newest_version().adding(_load_name(load)) as staging:
+        `during`, if known, covers the rows' times.
+        """
+        version = self.folder.newest_version()
+        with version.adding(_load_name(load)) as staging:
             self._write(rows, staging)
+            if self.layout.time:
+                if during is None:
+                    during = days_of(self.spark.read.schema("day date").parquet(staging), "day")
+                _mark(version, load, during)
 
     def absent(self, rows: DataFrame, during: TimeFilter | None = None) -> DataFrame:
         """Return the `rows` whose key the table lacks. `during`, if known, covers their times."""
@@ -120,18 +148,24 @@ class Table:
         load = self.next_load()
         if order:
             rows = keep_first(rows, self.layout.key, order)
-        self.append(self.absent(rows, during) if load else rows, load)
+        self.append(self.absent(rows, during) if load else rows, load, during)
         return load
 
     def replace(self, rows: DataFrame) -> None:
         """Drop the table's content and recreate it from `rows`, in one step."""
         self.replace_loads({0: rows})
 
-    def replace_loads(self, loads: Mapping[int, DataFrame]) -> None:
-        """Recreate the table from numbered loads, in one step."""
+    def replace_loads(
+        self, loads: Mapping[int, DataFrame], files: Mapping[str, bytes] | None = None
+    ) -> None:
+        """Recreate the table from numbered loads, and hidden `files` beside them, in one step."""
         with replacing(self.spark, self.folder.path) as staging:
+            version = Folder(self.spark, staging)
             for load, rows in loads.items():
                 self._write(rows, f"{staging}/{_load_name(load)}")
+                _mark(version, load, Period())
+            for name, content in (files or {}).items():
+                (version / name).write_bytes(content)
 
     def compact(self) -> None:
         """Rewrite all loads as one, so that frequent small writes do not slow down reading."""
@@ -166,6 +200,25 @@ def _load_name(load: int) -> str:
     return f"{LOAD}={load:09}"
 
 
+def _mark(version: Folder, load: int, during: TimeFilter) -> None:
+    """Markers are made before their load appears. One left by a failed write does no harm."""
+    is_wide = isinstance(during, Period) or len(during) > _MOST_MARKED_DAYS
+    for day in [_ANY_DAY] if is_wide else during:
+        (version / f"_days/{day}/{load}").make()
+
+
+def _marked_loads(version: Folder, during: TimeFilter) -> list[int]:
+    markers = version / "_days"
+    if isinstance(during, Period):
+        first, last = str(during.start.date()), str(during.end.date())
+        days = [day for day in markers.names("*") if first <= day <= last]
+    else:
+        days = set(map(str, during))
+        if len(days) > _MOST_MARKED_DAYS:
+            days.intersection_update(markers.names("*"))
+    return sorted(set(map(int, markers.names(*(f"{day}/*" for day in (_ANY_DAY, *days))))))
+
+
 def _touches(during: TimeFilter, month_folder: str) -> bool:
     month = date.fromisoformat(month_folder.rpartition("=")[2])
     if isinstance(during, Period):

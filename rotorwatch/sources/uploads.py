@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from rotorwatch import schema
 from rotorwatch.functions.values import clean_name, flag
-from rotorwatch.operators.joins import join_lookup
 from rotorwatch.operators.rows import keep_first
-from rotorwatch.schema import TURBINE
-from rotorwatch.session import materialize, parallelism
+from rotorwatch.schema import NUMBER, TEXT, TURBINE, WHOLE, Catalog, text_sensors
+from rotorwatch.session import parallelism
 from rotorwatch.sources.folders import locate
 from rotorwatch.sources.logs import SCADA_TIME, with_parsed_time
 
@@ -20,7 +19,10 @@ TIME_HEADER = "DateTime"
 MISSING_CELLS = ("", "NaN")
 
 # The database column type for each inferred type.
-STORAGE_TYPES = {"int64": "INTEGER", "float64": "NUMERIC", "object": "TEXT"}
+STORAGE_TYPES = {WHOLE: "INTEGER", NUMBER: "NUMERIC", TEXT: "TEXT"}
+
+# A catalog is held in memory, and wide tables have a column for each of its sensors.
+MOST_SENSORS = 100_000
 
 _INTEGER = r"\A-?[0-9]{1,18}\z"
 _NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
@@ -101,9 +103,9 @@ def sensor_types(lines: DataFrame) -> DataFrame:
     """Give each `sensor` that has cells the narrowest `dtype` that fits all of them."""
     cell = F.col("cell")
     dtype = (
-        F.when(F.every(cell.rlike(_INTEGER)), "int64")
-        .when(F.every(cell.isin(*MISSING_CELLS) | cell.rlike(_NUMBER)), "float64")
-        .otherwise("object")
+        F.when(F.every(cell.rlike(_INTEGER)), WHOLE)
+        .when(F.every(cell.isin(*MISSING_CELLS) | cell.rlike(_NUMBER)), NUMBER)
+        .otherwise(TEXT)
     )
     return _cells(lines).groupBy("sensor").agg(dtype.alias("dtype"))
 
@@ -116,19 +118,30 @@ def sensor_catalog(files: DataFrame) -> DataFrame:
         .groupBy("raw_name", "sensor")
         .agg(F.count("*").alias("files"))
         .join(sensor_types(inspect_lines(files)), "sensor", "left")
-        .fillna("float64", "dtype")
+        .fillna(NUMBER, "dtype")
         .withColumn("storage_type", storage_types[F.col("dtype")])
         .select("raw_name", "sensor", "dtype", "storage_type", "files")
     )
 
 
-def records(lines: DataFrame) -> DataFrame:
+def infer_catalog(files: DataFrame, lines: DataFrame) -> Catalog:
+    """The type of every sensor that an accepted header names, in code-point order."""
+    after_time = F.slice("sensors", 2, F.size("sensors"))
+    named = files.where(F.isnull("reason")).select(F.explode(after_time).alias("sensor")).distinct()
+    typed = named.join(sensor_types(lines), "sensor", "left").fillna(NUMBER, "dtype")
+    catalog = dict(typed.orderBy("sensor").limit(MOST_SENSORS + 1).collect())
+    if len(catalog) > MOST_SENSORS:
+        raise ValueError(f"the uploads name more than {MOST_SENSORS} sensors")
+    return catalog
+
+
+def records(lines: DataFrame, catalog: Catalog) -> DataFrame:
     """Turn the accepted lines into typed records; the earliest file and line wins each key."""
     value = F.when(~F.col("cell").isin(*MISSING_CELLS), F.col("cell"))
     cells = _cells(lines).where(F.col("field_no") > 0).drop("field_no")
     winners = keep_first(cells, ["sensor", TURBINE, "ts"], ["file_id", "line_no"])
-    is_text = F.col("dtype") == "object"
-    return join_lookup(winners, materialize(sensor_types(lines)), ["sensor"], "ts").select(
+    is_text = F.col("sensor").isin(text_sensors(catalog))
+    return winners.select(
         TURBINE,
         "sensor",
         "ts",

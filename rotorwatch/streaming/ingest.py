@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rotorwatch.functions.times import time_literal
 from rotorwatch.operators.rows import time_slice
 from rotorwatch.schema import TURBINE
 from rotorwatch.settings import Period
 from rotorwatch.sources.folders import Folder
 from rotorwatch.sources.logs import SCADA_LOG, Quarantine
 from rotorwatch.sources.store import SensorStore
-from rotorwatch.sources.tables import LOAD
-from rotorwatch.streaming.runner import read_arrivals, start
+from rotorwatch.streaming.runner import LINES_PER_STEP, in_steps, read_arrivals, start
 
 CUTOVER_FORMAT = "%Y.%m.%d"
 
@@ -25,17 +25,20 @@ def ingest_stream(
     quarantine_path: str,
     progress_path: str,
     every: timedelta | None = None,
+    lines_per_step: int = LINES_PER_STEP,
 ) -> StreamingQuery:
     """Split arriving telemetry lines into the store, keeping the first value for each time.
 
-    A batch is one load of the store, so all records of a reading appear together.
+    A batch is one load of the store, so all records of a reading appear together. A backlog of more
+    than `lines_per_step` is worked off in several loads, lowest line first.
     """
     lines = read_arrivals(spark, source_path, SCADA_LOG.schema)
     store, quarantine = SensorStore(spark, store_path).create(), Quarantine(spark, quarantine_path)
 
     def store_batch(batch_lines: DataFrame, _: int) -> None:
-        with quarantine.screening(SCADA_LOG, batch_lines) as readings:
-            store.add_readings(readings)
+        for some_lines in in_steps(batch_lines, lines_per_step):
+            with quarantine.screening(SCADA_LOG, some_lines) as readings:
+                store.add_readings(readings)
 
     return start(lines, store_batch, progress_path, every)
 
@@ -76,11 +79,12 @@ def backfill_and_stream(
     return ingest_stream(spark, source_path, store_path, quarantine_path, progress_path, every)
 
 
-def phase_report(store: SensorStore) -> DataFrame:
-    """What the backfill, the store's first load, and the live stream put into each series."""
-    phase = F.when(F.col(LOAD) == 0, "backfill").otherwise("live")
+def phase_report(store: SensorStore, cutover: str) -> DataFrame:
+    """What each series holds up to the cutover, from the backfill, and after it, from the stream."""
+    is_history = F.col("ts") <= time_literal(history_until(cutover).end)
+    phase = F.when(is_history, "backfill").otherwise("live")
     return (
-        store.read_loads()
+        store.read()
         .groupBy(TURBINE, "sensor", phase.alias("phase"))
         .agg(
             F.count("*").alias("records"),

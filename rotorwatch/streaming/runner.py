@@ -1,13 +1,20 @@
 """Reading a landing folder as a stream, and running a function on each batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import timedelta
+from itertools import pairwise
+from math import ceil, inf
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rotorwatch.session import stored
 from rotorwatch.sources.folders import locate
 
+# The most log lines to work off in one step, after which the progress is safe.
+LINES_PER_STEP = 200_000_000
+
 
 def read_arrivals(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream the Parquet files that appear in or below `path`.
@@ -21,6 +28,27 @@ def read_arrivals(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.option("maxFileAge", "36500d").parquet(str(path))
 
 
+def in_steps(lines: DataFrame, lines_per_step: int) -> Iterator[DataFrame]:
+    """Cut a backlog of log lines into steps of bounded size, in the order of their `line_id`.
+
+    A limit on a batch's files would not do: they are taken by age, which need not be line order.
+    """
+    steps = ceil(lines.count() / lines_per_step)
+    if steps <= 1:
+        yield lines
+        return
+    lines = stored(lines.withColumn("_position", F.col("line_id").cast("double")))
+    cuts = lines.approxQuantile("_position", [n / steps for n in range(1, steps)], 0.01 / steps)
+    for low, high in pairwise([-inf, *cuts, inf]):
+        yield lines.where((F.col("_position") > low) & (F.col("_position") <= high)).drop("_position")
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one batch per trigger, for a job that finds its own work."""
+    reader = spark.readStream.format("rate-micro-batch")
+    return reader.options(rowsPerBatch=1, numPartitions=1).load()
+
+
 def start(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], object],

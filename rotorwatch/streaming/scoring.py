@@ -4,7 +4,7 @@ The model is looked up for every batch, so a newly published one takes over with
 """
 
 from collections.abc import Sequence
-from datetime import datetime, time, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rotorwatch import schema
 from rotorwatch.functions.values import count_nulls, nan_to_null
-from rotorwatch.jobs.scoring import score_pending
+from rotorwatch.jobs.scoring import score_arrivals
 from rotorwatch.models.loading import DeployedModel
 from rotorwatch.operators.rows import keep_first, select_records
-from rotorwatch.plans.features import derive_features, source_sensors
+from rotorwatch.plans.features import ComputedFeatures, derive_features, source_sensors
 from rotorwatch.schema import TURBINE
 from rotorwatch.session import materialize, side_by_side
 from rotorwatch.settings import SCORING_INTERVAL
 from rotorwatch.sources.logs import SCADA_LOG
 from rotorwatch.sources.store import READING_KEY, PredictionTable, SensorStore
 from rotorwatch.sources.tables import Layout, days_of
-from rotorwatch.streaming.runner import read_arrivals, start
+from rotorwatch.streaming.runner import LINES_PER_STEP, in_steps, read_arrivals, start, ticks
 from rotorwatch.streaming.state import RETIRED, RevisedTable
 
 
@@ -33,6 +33,8 @@ def score_readings(
     predictions_path: str,
     progress_path: str,
     every: timedelta | None = SCORING_INTERVAL,
+    computed: ComputedFeatures | None = None,
+    lines_per_step: int = LINES_PER_STEP,
 ) -> StreamingQuery:
     """Score telemetry lines as they arrive, however late; the first line for a time counts."""
     lines = read_arrivals(spark, source_path, SCADA_LOG.schema)
@@ -40,10 +42,11 @@ def score_readings(
     predictions = PredictionTable(spark, predictions_path).create()
 
     def score_batch(batch_lines: DataFrame, _: int) -> None:
-        model, readings = deployed.current(), SCADA_LOG.valid(batch_lines)
-        first_lines = keep_first(readings, READING_KEY, ["line_id"])
-        scored = model.score(derive_features(first_lines, model.features))
-        predictions.insert_if_absent(scored, during=days_of(readings))
+        for some_lines in in_steps(batch_lines, lines_per_step):
+            model, readings = deployed.current(), SCADA_LOG.valid(some_lines)
+            first_lines = keep_first(readings, READING_KEY, ["line_id"])
+            scored = model.score(derive_features(first_lines, model.features, computed))
+            predictions.insert_if_absent(scored, during=days_of(readings))
 
     return start(lines, score_batch, progress_path, every)
 
@@ -55,6 +58,7 @@ def score_records(
     predictions_path: str,
     progress_path: str,
     every: timedelta | None = SCORING_INTERVAL,
+    computed: ComputedFeatures | None = None,
 ) -> StreamingQuery:
     """Score single-sensor records, each reading in the batch that brings its last feature.
 
@@ -66,19 +70,21 @@ def score_records(
 
     def score_batch(batch_records: DataFrame, batch: int) -> None:
         model = deployed.current()
-        sensors, days = source_sensors(model.features), days_of(batch_records)
+        sensors, days = source_sensors(model.features, computed), days_of(batch_records)
         incomplete = _incomplete_readings(spark, f"{progress_path}/incomplete", sensors)
         readings = materialize(_gather(batch_records, incomplete.before(batch, days), sensors))
 
         is_complete = count_nulls(sensors) == 0
         revisions = readings.where(F.col("was_waiting") | ~is_complete)
+        revisions = revisions.withColumn(RETIRED, is_complete)
         values = {sensor: nan_to_null(sensor) for sensor in sensors}
-        complete = derive_features(readings.where(is_complete).withColumns(values), model.features)
+        complete = readings.where(is_complete).withColumns(values)
+        complete = derive_features(complete, model.features, computed)
         side_by_side(
             spark,
             [
                 lambda: predictions.insert_if_absent(model.score(complete), during=days),
-                lambda: incomplete.write_batch(batch, revisions.withColumn(RETIRED, is_complete)),
+                lambda: incomplete.write_batch(batch, revisions, days),
             ],
         )
 
@@ -115,22 +121,23 @@ def follow_store(
     predictions_path: str,
     progress_path: str,
     every: timedelta | None = SCORING_INTERVAL,
+    computed: ComputedFeatures | None = None,
 ) -> StreamingQuery:
     """Run incremental scoring whenever the store has grown, beside whichever job is filling it.
 
     The two jobs share nothing but the store, whose loads appear all at once, so either can stop
-    and restart alone. A pass looks back only to the oldest day that the new loads touch. Readings
-    that still lack a record, or arrive behind newer ones, are left to `score_skipped`.
+    and restart alone. A pass is `score_arrivals`: it gives a prediction to every reading that its
+    turbine's clock has reached, be it late, and a null one if the reading is still incomplete.
     """
-    SensorStore(spark, store_path).create()
+    store = SensorStore(spark, store_path).create()
     PredictionTable(spark, predictions_path).create()
-    arrivals = read_arrivals(spark, store_path, "ts timestamp_ntz")
+    scored_up_to = None
 
-    def score_backlog(new_records: DataFrame, _: int) -> None:
-        if days := days_of(new_records):
-            since = datetime.combine(days[0], time.min)
-            score_pending(
-                spark, store_path, model_path, predictions_path, since, wait_for_features=True
-            )
+    def score_if_grown(*_: object) -> None:
+        nonlocal scored_up_to
+        stored_up_to = store.folder.newest_version().path, store.next_load()
+        if stored_up_to != scored_up_to:
+            score_arrivals(spark, store_path, model_path, predictions_path, computed)
+            scored_up_to = stored_up_to
 
-    return start(arrivals, score_backlog, progress_path, every)
+    return start(ticks(spark), score_if_grown, progress_path, every)

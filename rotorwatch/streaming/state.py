@@ -28,11 +28,11 @@ class BatchTable(Table):
         """The table as it is now."""
         return self._content(self.read_loads(during))
 
-    def write_batch(self, batch: int, rows: DataFrame) -> bool:
+    def write_batch(self, batch: int, rows: DataFrame, during: TimeFilter | None = None) -> bool:
         """Write a batch's rows, unless an earlier attempt did; return whether this one wrote."""
         expected = self.next_load()
         if batch == expected:
-            self.append(rows, batch)
+            self.append(rows, batch, during)
         elif batch != expected - 1:
             raise RuntimeError(
                 f"{self.folder.path} expects batch {expected}, not {batch}: "
@@ -43,7 +43,7 @@ class BatchTable(Table):
     def admit(self, batch: int, rows: DataFrame, during: TimeFilter) -> DataFrame:
         """Write those of a batch's `rows` whose key is new, and return them as written."""
         key = list(self.layout.key)
-        self.write_batch(batch, rows.join(self.before(batch, during), key, "left_anti"))
+        self.write_batch(batch, rows.join(self.before(batch, during), key, "left_anti"), during)
         return self.read_load(batch)
 
     def compact(self) -> None:
@@ -66,12 +66,12 @@ class RevisedTable(BatchTable):
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         super().__init__(spark, path, replace(layout, schema=f"{layout.schema}, {RETIRED} boolean"))
 
-    def write_batch(self, batch: int, rows: DataFrame) -> bool:
+    def write_batch(self, batch: int, rows: DataFrame, during: TimeFilter | None = None) -> bool:
         """Write a batch's revisions.
 
         A table without a time column is always read whole, so it sheds its old revisions regularly.
         """
-        has_written = super().write_batch(batch, rows)
+        has_written = super().write_batch(batch, rows, during)
         if self.layout.time is None and batch % BATCHES_PER_COMPACTION == 0:
             self.compact()
         return has_written

@@ -4,21 +4,22 @@ All lines and files here are made up for the tests, the invalid ones on purpose.
 """
 
 import csv
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from rotorwatch import schema
-from rotorwatch.jobs import exports, ingest, scoring, training, upkeep
-from rotorwatch.queries.ingest import ingest_scada_files
+from rotorwatch.jobs import exports, ingest, onboarding, scoring, training, upkeep
 from rotorwatch.queries.timelines import labelled_frame
 from rotorwatch.session import small_frame
 from rotorwatch.sources.fleet import Fleet
 from rotorwatch.sources.folders import locate
 from rotorwatch.sources.logs import FAULT_LOG, SCADA_LOG, STATUS_LOG, Quarantine
 from rotorwatch.sources.store import PredictionTable, SensorStore
-from rotorwatch.sources.text_files import read_csv, read_turbine_file
+from rotorwatch.sources.text_files import read_csv
+from rotorwatch.sources.turbine_files import read_turbine_file
 from tests.awkward_fleet import write_table
 from tests.support import assert_same_rows, at, crash_before_commit, rows, scada_line
 
@@ -59,20 +60,50 @@ def test_scoring_moves_forward_only_and_a_sweep_catches_late_readings(
     assert scoring.score_skipped(spark, *paths).count() == 0
 
 
-def test_scoring_can_look_back_a_limited_time_and_survives_compaction(spark, tmp_path, wind_model):
-    lines = [scada_line(month, f"{month}/1/2014 0:00") for month in (4, 5, 6)]
-    store, predictions = tmp_path / "store", tmp_path / "predictions"
-    readings = SCADA_LOG.valid(small_frame(spark, lines, SCADA_LOG.schema))
-    SensorStore(spark, store).add_readings(readings)
+def add_readings(spark, store, *lines):
+    SensorStore(spark, store).add_readings(
+        SCADA_LOG.valid(small_frame(spark, lines, SCADA_LOG.schema))
+    )
 
-    def months_scored(job, since=None):
-        return [ts.month for (ts,) in rows(job(spark, store, wind_model, predictions, since), "ts")]
 
-    assert months_scored(scoring.score_pending, at("00:00", "2014-06-01")) == [6]
-    assert months_scored(scoring.score_skipped, at("00:00", "2014-04-02")) == [5]
+@pytest.mark.parametrize("job", [scoring.score_pending, scoring.score_arrivals])
+def test_a_run_on_a_scored_history_opens_no_old_file(spark, tmp_path, wind_model, job):
+    store, predictions = tmp_path / "store", tmp_path / "predictions"
+    history = [scada_line(month, f"{month}/1/2014 0:00") for month in range(1, 7)]
+    add_readings(spark, store, *history, scada_line(0, "1/1/2014 0:00", turbine_id=2))
+    assert job(spark, store, wind_model, predictions).count() == 7
+
+    old_files = list(tmp_path.glob("*/v*/load=*/month=*/*.parquet"))
+    assert len(old_files) >= 12
+    for file in old_files:
+        file.write_text("made unreadable on purpose")
+    add_readings(spark, store, scada_line(7, "7/1/2014 0:00"))
+    add_readings(spark, store, scada_line(8, "8/1/2014 0:00", turbine_id=2))
+    added = job(spark, store, wind_model, predictions)
+    assert [(turbine, ts.month) for turbine, ts, _ in rows(added)] == [(1, 7), (2, 8)]
+    assert job(spark, store, wind_model, predictions).isEmpty()
+
+
+def test_a_reading_ahead_of_the_clock_waits_through_runs_and_compaction(spark, tmp_path, wind_model):
+    store, predictions = tmp_path / "store", tmp_path / "predictions"
+
+    def months_scored():
+        added = scoring.score_pending(spark, store, wind_model, predictions)
+        return [ts.month for (ts,) in rows(added, "ts")]
+
+    def add_without_clock(month):
+        records = [(1, name, at("00:00", date(2014, month, 1)), 1.0) for name in schema.FEATURES]
+        SensorStore(spark, store).insert_if_absent(small_frame(spark, records, schema.RECORDS))
+
+    add_readings(spark, store, scada_line(1, "1/1/2014 0:00"))
+    add_without_clock(2)
+    add_without_clock(4)
+    assert months_scored() == [1]
+    add_readings(spark, store, scada_line(3, "3/1/2014 0:00"))
+    assert months_scored() == [2, 3]
+    add_readings(spark, store, scada_line(5, "5/1/2014 0:00"))
     upkeep.compact(spark, store, predictions)
-    assert months_scored(scoring.score_pending) == []
-    assert months_scored(scoring.score_skipped) == [4]
+    assert months_scored() == [4, 5]
 
 
 @pytest.mark.parametrize("table", ["store", "predictions"])
@@ -145,6 +176,17 @@ def test_loading_fault_files_again_adds_nothing(spark, tmp_path):
         assert rows(Quarantine(spark, tmp_path / "rejects").read(), "reason") == [("no_code",)]
 
 
+def test_cut_and_garbled_lines_are_quarantined_once(spark, tmp_path):
+    broken = ["2,1,2014-06-01 00:0", "three,1,2014-06-01 00:00:00,F3", "4,1,2014-06-01 00:00:00,F,4"]
+    lines = ["line_id,turbine_id,DateTime,Fault", *broken, "2,1,2014-06-01 00:00:00,F2"]
+    (tmp_path / "faults.csv").write_text("\n".join(lines))
+    paths = [tmp_path / name for name in ("faults.csv", "table", "rejects")]
+    for _ in range(2):
+        assert rows(ingest.load_fault_files(spark, *paths), "line_id", "fault") == [(2, "F2")]
+        rejected = rows(Quarantine(spark, paths[2]).read(), "malformed_line", "reason")
+        assert rejected == [(line, "malformed") for line in sorted(broken)]
+
+
 @pytest.mark.parametrize(
     ("job", "outputs"),
     [
@@ -185,6 +227,19 @@ def test_the_frame_is_written_in_time_order_and_replaces_earlier_output(
     assert 0 < rejected == fleet.lines(STATUS_LOG).count() - fleet.statuses().count()
 
 
+def test_an_export_has_a_fixed_path_and_more_files_for_more_ticks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "TICKS_PER_TASK", 2_000)
+    log, output, file_counts = tmp_path / "status.parquet", tmp_path / "output", []
+    for days in (9, 2):
+        times = ["1/6/2014 0:00:00", f"{1 + days}/6/2014 0:00:00"]
+        write_table(log, schema.STATUS_LINES, [(n, 1, ts, 0, 0, "") for n, ts in enumerate(times)])
+        exports.export_status(spark, log, output)
+        file_counts.append(len(list(output.glob("current/*.csv"))))
+    assert file_counts[0] > file_counts[1] >= 2 * 17_280 / 2_000
+    assert spark.read.csv(str(output / "current"), header=True).count() == 2 * 17_280 + 1
+    assert spark.read.csv(str(output), header=True, recursiveFileLookup=True).count() == 34_561
+
+
 def test_any_query_and_transform_can_be_exported(spark, small_fleet, tmp_path):
     fleet = Fleet(spark, small_fleet)
     query = """
@@ -225,7 +280,51 @@ def test_a_single_turbines_files_become_a_data_folder(spark, tmp_path):
     frame = labelled_frame(spark, tmp_path / "fleet")
     summary = frame.groupBy("logger_time", "wec_ava_windspeed", "main_status", "is_fault").count()
     assert rows(summary) == [(7, 5.5, None, 0, 59), (7, 5.5, 2, 0, 1), (8, 5.5, None, 1, 1)]
-    assert ("other",) in rows(ingest_scada_files(spark, tmp_path / "fleet"), "sensor")
+
+    fleet = Fleet(spark, tmp_path / "fleet")
+    prepared = exports.prepare_frame(
+        spark, fleet.store_path, fleet.status_path, tmp_path / "frame", tmp_path / "rejects"
+    )
+    assert set(rows(prepared, "has_missing", "other")) == {(0, "x")}
+
+
+def write_turbine_folder(folder, scada, status="", faults=""):
+    folder.mkdir(parents=True)
+    (folder / "scada_data.csv").write_text(scada)
+    (folder / "status_data.csv").write_text("Time,Main Status,Sub Status,Status Text\n" + status)
+    (folder / "fault_data.csv").write_text("DateTime,Fault\n" + faults)
+
+
+def test_turbine_folders_with_different_sensors_are_imported_once(spark, tmp_path, wind_model):
+    header, cells = f"DateTime,Time,Error,{','.join(schema.FEATURES)}", ",6" * 10
+    write_turbine_folder(
+        tmp_path / "the turbines" / "1",
+        f"{header},Oil temp.,Brake: state\n6/1/2014 0:00,7,0{cells},40.5,open\n6/1/2014 0:10,8\n",
+        status='31/05/2014 23:00:00,3,0,"two\nlines"\n31/05/2014 22:00:00,4,0,late\n',
+        faults="2014-06-01 00:00:04,F1\n",
+    )
+    write_turbine_folder(
+        tmp_path / "the turbines" / "2", f"{header}\nsoon,1,0{cells}\n6/1/2014 0:00,,5{cells}\n"
+    )
+    tables = [tmp_path / name for name in ("the turbines", "store", "status", "faults", "rejects")]
+    for _ in range(2):
+        imported = onboarding.import_turbines(spark, *tables, wind_model, tmp_path / "predictions")
+        assert rows(imported.drop("ts")) == [(1, 7, 0, 0.75, 0, 3, 1), (2, None, 5, 0.75, None, None, 0)]
+    rejects = spark.read.parquet(locate(spark, tables[-1]))
+    assert rows(rejects, "turbine_id", "reason") == [(1, "malformed"), (2, "bad_time")]
+    exported = exports.export_sensors(spark, tables[1], tmp_path / "export")
+    assert rows(exported, "oil_temp", "brake_state") == [(None, None), (40.5, "open")]
+
+
+def test_an_import_names_the_file_or_sensor_that_is_absent(spark, tmp_path, wind_model):
+    write_turbine_folder(tmp_path / "turbines" / "1", "DateTime,Error\n")
+    tables = [tmp_path / name for name in ("turbines", "store", "status", "faults", "rejects")]
+    with pytest.raises(ValueError, match="has no Time column"):
+        onboarding.import_turbines(spark, *tables, wind_model, tmp_path / "predictions")
+    (tmp_path / "turbines" / "2").mkdir()
+    with pytest.raises(FileNotFoundError, match="2/scada_data.csv"):
+        onboarding.import_turbines(spark, *tables, wind_model, tmp_path / "predictions")
+    assert not tables[1].exists()
 
 
 def test_a_turbine_with_other_sensors_goes_from_its_files_to_predictions(spark, tmp_path):

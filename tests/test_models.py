@@ -94,6 +94,29 @@ def test_a_retrained_model_scores_exactly_the_backlog(spark, medium_fleet):
     assert auc_of(scored.assign(is_fault=scored.index.isin(inside).astype(int))) >= 0.75
 
 
+def test_a_model_of_the_uploaded_sensors_scores_every_later_reading(spark, medium_fleet):
+    later = f"""
+        WITH records AS ({expected_sql("ingest_scada_files")}),
+        chosen AS (
+            SELECT DISTINCT sensor FROM records
+            WHERE num_value IS NOT NULL AND ts {IN_PERIOD}
+                AND sensor NOT IN ('logger_time', 'error_code')),
+        known_from AS (
+            SELECT turbine_id, sensor, min(ts) AS first_ts
+            FROM records SEMI JOIN chosen USING (sensor) WHERE num_value IS NOT NULL GROUP BY ALL)
+        SELECT r.turbine_id, ts,
+            (SELECT list(sensor ORDER BY sensor) || ['has_missing'] FROM chosen) AS features,
+            (episode_id IS NOT NULL)::INTEGER AS is_fault,
+            (SELECT count(*) FROM known_from k WHERE k.turbine_id = r.turbine_id AND first_ts <= ts)
+                = (SELECT count(*) FROM chosen) AS is_scored
+        FROM (SELECT DISTINCT turbine_id, ts FROM records WHERE {LATER}) r
+        LEFT JOIN episode_bounds e ON e.turbine_id = r.turbine_id AND ts BETWEEN start_ts AND end_ts
+    """
+    result = learning.train_from_uploads(spark, medium_fleet)
+    scored = expect(result.withColumn("is_scored", F.isnotnull("proba")), later, medium_fleet)
+    assert auc_of(scored) >= 0.8
+
+
 def test_the_model_holds_up_on_later_readings(spark, medium_fleet):
     later = f"SELECT turbine_id, ts, is_fault FROM fault_examples WHERE {LATER}"
     scored = expect(learning.holdout_fault_scores(spark, medium_fleet), later, medium_fleet)

@@ -2,16 +2,19 @@
 
 import csv
 import json
+import shutil
 import uuid
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from rotorwatch.session import small_frame
 from rotorwatch.settings import Period
-from rotorwatch.sources import text_files
+from rotorwatch.sources import tables, text_files, turbine_files
 from rotorwatch.sources.database import Database
+from rotorwatch.sources.folders import Folder
 from rotorwatch.sources.logs import STATUS_LOG
 from rotorwatch.sources.tables import Layout, Table
 from tests.support import assert_same_rows, at, crash_before_commit, rows
@@ -86,6 +89,30 @@ def test_reading_by_time_and_compacting_keep_the_right_rows(spark, table):
     assert table.read([]).count() == 0
 
 
+def test_reading_a_day_lists_no_more_folders_after_many_loads(table):
+    version, today = table.folder.newest_version(), date(2014, 6, 1)
+
+    def listed_for_a_batch():
+        found, matches = [], Folder._matches
+
+        def counting(folder, pattern):
+            found.append(len(result := matches(folder, pattern)))
+            return result
+
+        with patch.object(Folder, "_matches", counting):
+            table.next_load()
+            assert table.read([today]).count() == 1
+        return sum(found)
+
+    at_first = listed_for_a_batch()
+    # Copies of the first load stand in for the batches of later days.
+    for load in range(1, 300):
+        shutil.copytree(f"{version.path}/load={0:09}", f"{version.path}/load={load:09}")
+        tables._mark(version, load, [today + timedelta(days=1 + load // 20)])
+    assert listed_for_a_batch() == at_first
+    assert table.next_load() == 300
+
+
 def test_a_folder_with_other_data_is_never_written_to(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="other data"):
@@ -119,13 +146,13 @@ def test_csv_with_other_headers_is_refused(spark, tmp_path):
         text_files.read_fault_csv(spark, tmp_path).collect()
 
 
-def test_a_turbine_file_keeps_its_line_order_across_tasks(spark, tmp_path):
+def test_a_turbine_file_keeps_its_line_order_despite_quoted_line_breaks(spark, tmp_path):
     path = tmp_path / "status.csv"
-    path.write_text("Time,Main Status\n" + "".join(f",{number}\n" for number in range(3000)))
+    body = "".join(f',{number},"two\nlines"\n' for number in range(3000))
+    path.write_text("Time,Main Status,Status Text\n" + body)
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    lines = text_files.read_turbine_file(session, path, STATUS_LOG)
-    assert lines.select(F.spark_partition_id()).distinct().count() > 10
+    session.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    lines = turbine_files.read_turbine_file(session, path, STATUS_LOG)
     assert [code for _, code in rows(lines, "line_id", "main_status")] == list(range(3000))
 
 
@@ -137,6 +164,7 @@ def test_a_database_table_is_read_once_in_parallel_time_slices(spark):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     columns = "TURBINE_ID int, DATETIME timestamp_ntz, VALUE"
     numbers = [(1, at(f"{hour:02}:00:00.000001"), hour or None) for hour in range(24)]
+    numbers.insert(0, (1, None, 7))
     small_frame(spark, numbers, f"{columns} int").write.jdbc(url, "error_code")
     small_frame(spark, [(1, at("00:00"), " a,b")], f"{columns} string").write.jdbc(
         url, "control_mode"

@@ -3,6 +3,7 @@
 All lines here are made up for the tests, those with impossible times on purpose.
 """
 
+import time
 from contextlib import contextmanager
 from functools import partial
 from unittest.mock import patch
@@ -10,6 +11,10 @@ from unittest.mock import patch
 import pytest
 
 from rotorwatch import schema
+from rotorwatch.jobs.scoring import score_pending
+from rotorwatch.plans.features import ComputedFeature
+from rotorwatch.queries.sql import with_shared_views
+from rotorwatch.queries.streams import live_ingest_with_scoring
 from rotorwatch.schema import FEATURES
 from rotorwatch.session import small_frame
 from rotorwatch.settings import SECOND
@@ -18,7 +23,7 @@ from rotorwatch.sources.store import PredictionTable, SensorStore
 from rotorwatch.sources.tables import Table, publish
 from rotorwatch.streaming import alerts, dashboards, faults, ingest, scoring, state
 from tests.awkward_fleet import write_table
-from tests.support import at, crash_before_commit, rows, scada_line
+from tests.support import at, crash_before_commit, rows, run_sql, scada_line
 
 
 class Feed:
@@ -90,6 +95,16 @@ def test_ingest_keeps_first_values_and_late_rows_through_a_crash(spark, tmp_path
     assert rows(Quarantine(spark, paths[2]).read(), "line_id") == [(4,)]
 
 
+def test_a_backlog_is_stored_in_several_loads_and_the_lowest_line_wins(spark, tmp_path):
+    paths = [tmp_path / name for name in ("landing", "store", "quarantine", "progress")]
+    start_job = partial(ingest.ingest_stream, spark, *paths, lines_per_step=2)
+    stream, store = Feed(paths[0], schema.SCADA_LINES, start_job), SensorStore(spark, paths[1])
+    stream.deliver(reading(5, "0:00", 5.0), reading(4, "0:10", 4.0), reading(6, "0:20", 6.0))
+    stream.run(reading(3, "0:10", 3.0), reading(1, "0:00", 1.0))
+    assert store.next_load() == 3
+    assert [wind for _, wind in winds(store)] == [1.0, 3.0, 6.0]
+
+
 def test_a_restart_does_not_load_the_history_again(spark, tmp_path):
     history = tmp_path / "history.parquet"
     write_table(history, schema.SCADA_LINES, [reading(1, "0:00", 1.0), reading(2, "0:10", 2.0)])
@@ -100,7 +115,9 @@ def test_a_restart_does_not_load_the_history_again(spark, tmp_path):
 
     write_table(history, schema.SCADA_LINES, [])
     stream.run(reading(3, "0:20", 3.0))
-    report = ingest.phase_report(SensorStore(spark, paths[1])).where(f"sensor = '{FEATURES[0]}'")
+    store = SensorStore(spark, paths[1])
+    store.compact()
+    report = ingest.phase_report(store, "2014.06.01").where(f"sensor = '{FEATURES[0]}'")
     assert rows(report, "phase", "records", "value_sum") == [("backfill", 1, 1.0), ("live", 2, 5.0)]
 
     with pytest.raises(ValueError, match="belongs to a backfill"):
@@ -283,6 +300,62 @@ def test_a_running_scorer_takes_up_a_newly_published_model(spark, tmp_path):
     assert rows(PredictionTable(spark, paths[2]).read(), "ts", "proba") == expected
 
 
+def test_every_scorer_takes_the_callers_features(spark, tmp_path):
+    nodes = [(0, 0, "gust", 5.0, 1, 2, 4, 4), (0, 1, "", 0.0, -1, -1, 3, 1)]
+    model, store = tmp_path / "model.parquet", tmp_path / "store"
+    write_table(model, schema.FOREST_NODES, [*nodes, (0, 2, "", 0.0, -1, -1, 1, 3)])
+    computed = {"gust": ComputedFeature(FEATURES[:2], lambda mean, peak: peak - mean)}
+    ingest_paths = tmp_path / "lines", store, tmp_path / "quarantine", tmp_path / "ingest"
+    stream = Feed(ingest_paths[0], schema.SCADA_LINES, partial(ingest.ingest_stream, spark, *ingest_paths))
+    stream.run(reading(1, "0:00"), scada_line(2, "6/1/2014 0:10", wec_max_windspeed=9.0))
+
+    with pytest.raises(ValueError, match="lacks: gust"):
+        score_pending(spark, store, model, tmp_path / "batch")
+    expected = rows(score_pending(spark, store, model, tmp_path / "batch", computed=computed))
+    assert [proba for *_, proba in expected] == [0.25, 0.75]
+    sources = {
+        scoring.score_readings: stream.landing,
+        scoring.score_records: store,
+        scoring.follow_store: store,
+    }
+    for job, source in sources.items():
+        table, progress = (tmp_path / job.__name__ / name for name in ("table", "progress"))
+        job(spark, source, model, table, progress, None, computed).awaitTermination()
+        assert rows(PredictionTable(spark, table).read()) == expected
+
+
+def test_the_live_scorer_alone_handles_late_and_incomplete_readings(spark, tmp_path, wind_model):
+    store, table = SensorStore(spark, tmp_path / "store"), PredictionTable(spark, tmp_path / "table")
+    whole = ("logger_time", *FEATURES)
+
+    def store_and_score(*parts):
+        records = [(1, sensor, at(clock), 6.0) for clock, sensors in parts for sensor in sensors]
+        store.insert_if_absent(small_frame(spark, records, schema.RECORDS))
+        paths = store.folder.path, wind_model, table.folder.path, tmp_path / "progress"
+        scoring.follow_store(spark, *paths, every=None).awaitTermination()
+        return {ts.hour: proba for _, ts, proba in rows(table.read())}
+
+    assert store_and_score(("02:00", whole), ("03:00", FEATURES[:4])) == {2: 0.75}
+    later = store_and_score(("01:00", whole), ("03:00", whole), ("04:00", whole[:5]))
+    assert later == {1: 0.75, 2: 0.75, 3: 0.75, 4: None}
+
+
+def test_live_scoring_beside_the_ingest_reaches_every_reading(spark, small_fleet):
+    added = live_ingest_with_scoring(spark, small_fleet).where("is_new").toPandas()
+    expected = run_sql(with_shared_views("SELECT * FROM live_scores"), small_fleet).to_pandas()
+    both = added.merge(expected, on=["turbine_id", "ts"], suffixes=("", "_expected"))
+    assert len(both) == len(added) == len(expected) > 100
+    is_equal = (both.proba.fillna(-1) - both.proba_expected.fillna(-1)).abs() < 1e-9
+    assert (is_equal | both.may_be_null & both.proba.isna()).all()
+
+
+def wait_for_rows(table, count):
+    deadline = time.monotonic() + 120
+    while table.read().count() < count:
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 def test_ingest_and_scoring_stop_and_restart_on_their_own(spark, tmp_path, wind_model):
     store, predictions, pace = tmp_path / "store", tmp_path / "predictions", SECOND / 10
     ingest_paths = tmp_path / "landing", store, tmp_path / "quarantine", tmp_path / "ingest"
@@ -298,7 +371,7 @@ def test_ingest_and_scoring_stop_and_restart_on_their_own(spark, tmp_path, wind_
     try:
         stream.deliver(reading(1, "0:00", 1.0))
         loader.processAllAvailable()
-        scorer.processAllAvailable()
+        wait_for_rows(PredictionTable(spark, predictions), 1)
         scorer.stop()
 
         stream.deliver(reading(2, "0:10", 9.0))
@@ -307,7 +380,7 @@ def test_ingest_and_scoring_stop_and_restart_on_their_own(spark, tmp_path, wind_
         assert PredictionTable(spark, predictions).read().count() == 1
 
         scorer = start_scorer()
-        scorer.processAllAvailable()
+        wait_for_rows(PredictionTable(spark, predictions), 2)
     finally:
         scorer.stop()
         loader.stop()
