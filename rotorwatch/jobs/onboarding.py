@@ -11,7 +11,7 @@ from rotorwatch.jobs.training import publish_model
 from rotorwatch.models.forest import NoExamples
 from rotorwatch.models.loading import load_model
 from rotorwatch.operators.joins import join_as_of
-from rotorwatch.operators.rows import later_than
+from rotorwatch.operators.rows import keep_first, later_than
 from rotorwatch.operators.windows import forward_fill
 from rotorwatch.plans.faults import episodes, label_faults
 from rotorwatch.plans.status import RECORD_ID, number_records
@@ -20,34 +20,44 @@ from rotorwatch.session import materialize, side_by_side
 from rotorwatch.settings import TRAINING_PERIOD, Period
 from rotorwatch.sources.logs import FAULT_LOG, SCADA_LOG, STATUS_LOG
 from rotorwatch.sources.store import READING_KEY, PredictionTable, SensorStore
-from rotorwatch.sources.tables import Table, publish
+from rotorwatch.sources.tables import Layout, Table, publish
 from rotorwatch.sources.turbine_files import FILE_NAMES, read_turbine_folders
 
+# The store holds every number as a double. This table keeps the logger's own two with all digits.
+READING_TABLE = Layout(
+    "turbine_id bigint, ts timestamp_ntz, logger_time bigint, error_code bigint",
+    (TURBINE, "ts"),
+    "ts",
+)
+
 
 def import_turbines(
     spark: SparkSession,
     turbines_path: str,
     store_path: str,
-    status_path: str,
-    fault_path: str,
+    logs_path: str,
     quarantine_path: str,
     model_path: str,
     predictions_path: str,
 ) -> DataFrame:
     """Import each turbine's folder of three CSV files, and score the readings.
 
-    The store with its inferred catalog, the status and fault tables and the quarantine are made
-    anew, and only absent predictions are added, so a rerun doubles nothing. Returns every stored
-    reading with its probability, the status in force and whether it lies in a fault episode.
+    The store with its inferred catalog, the quarantine, and the typed tables `readings`, `status`
+    and `faults` under `logs_path` are made anew, and only absent predictions are added, so a rerun
+    doubles nothing. Returns every reading with its probability, the status in force and whether it
+    lies in a fault episode.
     """
     readers = [partial(read_turbine_folders, spark, turbines_path, log) for log in FILE_NAMES]
     lines = dict(zip(FILE_NAMES, side_by_side(spark, readers)))
     rejects = reduce(DataFrame.union, [log.rejects(lines[log]) for log in lines])
 
-    store = SensorStore(spark, store_path)
-    statuses, faults = Table(spark, status_path, STATUS_TABLE), Table(spark, fault_path, FAULT_TABLE)
+    telemetry = SCADA_LOG.valid(lines[SCADA_LOG])
+    readings = Table(spark, f"{logs_path}/readings", READING_TABLE)
+    statuses = Table(spark, f"{logs_path}/status", STATUS_TABLE)
+    faults = Table(spark, f"{logs_path}/faults", FAULT_TABLE)
     writes = [
-        lambda: store.replace_readings(SCADA_LOG.valid(lines[SCADA_LOG])),
+        lambda: SensorStore(spark, store_path).replace_readings(telemetry),
+        lambda: readings.replace(_logger_fields(telemetry)),
         lambda: statuses.replace(number_records(STATUS_LOG.valid(lines[STATUS_LOG]))),
         lambda: faults.replace(FAULT_LOG.valid(lines[FAULT_LOG])),
         lambda: publish(rejects, quarantine_path),
@@ -55,21 +65,24 @@ def import_turbines(
     side_by_side(spark, writes)
     score_arrivals(spark, store_path, model_path, predictions_path)
 
-    readings = store.read_wide([CLOCK_SENSOR, ERROR_SENSOR])
-    scored = readings.join(PredictionTable(spark, predictions_path).read(), READING_KEY, "left")
+    predictions = PredictionTable(spark, predictions_path).read()
+    scored = readings.read().join(predictions, READING_KEY, "left")
     scored = materialize(scored.withColumn(RECORD_ID, F.lit(0).cast("bigint")))
     states = statuses.read().select(*READING_KEY, RECORD_ID, "main_status")
     described = join_as_of(scored, states, [TURBINE], "ts", RECORD_ID, "status")
     return label_faults(described, episodes(faults.read())).select(
-        *READING_KEY,
-        *(F.col(sensor).try_cast("bigint") for sensor in (CLOCK_SENSOR, ERROR_SENSOR)),
-        "proba",
-        f"status.{RECORD_ID}",
-        "status.main_status",
-        "is_fault",
+        *readings.columns, "proba", f"status.{RECORD_ID}", "status.main_status", "is_fault"
     )
 
 
+def _logger_fields(telemetry: DataFrame) -> DataFrame:
+    fields = [
+        (F.col(name) if name in telemetry.columns else F.lit(None)).try_cast("bigint").alias(name)
+        for name in (CLOCK_SENSOR, ERROR_SENSOR)
+    ]
+    return keep_first(telemetry.select("line_id", *READING_KEY, *fields), READING_KEY, ["line_id"])
+
+
 def train_on_uploads(
     spark: SparkSession,
     uploads_path: str,

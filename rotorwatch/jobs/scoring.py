@@ -132,8 +132,10 @@ class _Run:
         self.anchor = sensors[0]
         self.predictions = PredictionTable(spark, predictions_path).create()
 
-    def score_backlog(self, rules: str, is_open: Column, until: Column, is_due: Column) -> DataFrame:
-        """On the days that `is_open` picks, score the readings up to `until` that `is_due` picks."""
+    def score_backlog(
+        self, rules: str, is_open: Column, until: Column, is_due: Column
+    ) -> DataFrame:
+        """On each day that `is_open`, score every reading up to `until` that `is_due`."""
         backlog = Backlog(self.store, self.predictions, self.anchor, rules)
         work = backlog.days.where(is_open & (F.col("day") <= F.to_date(until)))
         days = days_of(work, "day")
@@ -144,9 +146,10 @@ class _Run:
         return self.predictions.read_load(load)
 
     def score(self, records: DataFrame, days: Sequence[date]) -> int:
-        """Add a prediction for each reading of `records` that has none; return the load's number."""
+        """Add a prediction for each reading of `records` that has none, and return the load."""
         texts = text_sensors(self.store.catalog())
         readings = feature_columns(records, self.model.features, self.computed, texts)
         load = self.predictions.next_load()
-        self.predictions.append(self.model.score(self.predictions.absent(readings, days)), load, days)
+        scored = self.model.score(self.predictions.absent(readings, days))
+        self.predictions.append(scored, load, days)
         return load

@@ -64,7 +64,7 @@ class TurbineForests:
         trees, min_split, max_depth, seed = astuple(settings)
 
         def grow_trees(rows: pa.Table) -> pa.Table:
-            turbine, shard, stride = (rows[name][0].as_py() for name in (TURBINE, "shard", "shards"))
+            turbine, shard, stride = (rows[key][0].as_py() for key in (TURBINE, "shard", "shards"))
             rows = rows.sort_by("ts")
             values, labels = as_matrix(rows.select(features).columns), rows["is_fault"].to_numpy()
             random = np.random.default_rng([abs(seed), abs(turbine), shard])
@@ -113,8 +113,8 @@ class TurbineForests:
                 proba = Trees(nodes, features).probabilities(values)
             return rows.drop_columns("part").append_column("proba", proba)
 
-        sizes = readings.groupBy(TURBINE).agg(F.ceil(F.count("*") / READINGS_PER_PART).alias("parts"))
-        sizes = materialize(sizes)
+        parts = F.ceil(F.count("*") / READINGS_PER_PART)
+        sizes = materialize(readings.groupBy(TURBINE).agg(parts.alias("parts")))
         copies = (
             join_lookup(self.nodes, sizes, [TURBINE], "tree_no")
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

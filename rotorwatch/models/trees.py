@@ -70,7 +70,7 @@ def grow_tree(
     is_fault: np.ndarray,
     features: Sequence[str],
     min_split: int,
-    max_depth: int,
+    max_depth: int | None,
     random: np.random.Generator,
 ) -> Iterator[dict]:
     """Grow one tree of a random forest on a bootstrap sample, and yield its nodes."""
@@ -79,7 +79,7 @@ def grow_tree(
         labels = is_fault[sample]
         faulty = int(labels.sum())
         node = {"feature": "", "threshold": 0.0, "left_no": LEAF, "right_no": LEAF}
-        if 0 < faulty < len(sample) and len(sample) >= min_split and depth < max_depth:
+        if 0 < faulty < len(sample) and len(sample) >= min_split and depth != max_depth:
             tried = random.permutation(len(features))[: int(np.ceil(np.sqrt(len(features))))]
             if split := _best_split(values[np.ix_(tried, sample)], labels):
                 feature, threshold = tried[split[0]], split[1]

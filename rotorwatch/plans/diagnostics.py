@@ -103,7 +103,8 @@ def _power_by_wind(records: DataFrame, bin_width: float) -> DataFrame:
     halfway_up = F.col("wec_ava_windspeed") / bin_width + 0.5
     nearest = F.rint(halfway_up)
     wind_speed = (nearest - (nearest > halfway_up).cast("int")) * bin_width
-    return wide.select(TURBINE, "ts", wind_speed.alias("wind_speed"), wide.grid_power.alias("power"))
+    power = F.col("grid_power").alias("power")
+    return wide.select(TURBINE, "ts", wind_speed.alias("wind_speed"), power)
 
 
 def energy_loss(records: DataFrame, episodes: DataFrame, bin_width: float = WIND_BIN) -> DataFrame:

@@ -54,7 +54,7 @@ def score_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_computed_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions added for the backlog, with an estimate standing in for a dead stator sensor."""
+    """The predictions added for the backlog, with an estimate in place of a dead stator sensor."""
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "score-computed")
     work.copy_predictions(fleet)
     computed = {"stator_temp": STATOR_ESTIMATE}

@@ -43,7 +43,7 @@ def export_wide_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_catalog_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whatever sensors the uploaded files hold, side by side, as read back from their CSV export."""
+    """Whatever sensors the uploads hold, side by side, as read back from their CSV export."""
     work = Workspace(spark, "export-catalog")
     ingest.ingest_uploads(spark, Fleet(spark, data_dir).uploads_path, work.store, work.quarantine)
     catalog = SensorStore(spark, work.store).catalog()

@@ -27,7 +27,7 @@ class Backlog:
     """`days` has a row per turbine and open day, with the turbine's `mark` and `clock`.
 
     The mark is the time of its latest prediction, and the clock that of its latest logger record.
-    Jobs that choose their readings differently must give different `rules`, and keep their own notes.
+    Jobs that choose their readings differently give different `rules`, and keep their own notes.
     """
 
     def __init__(
@@ -79,7 +79,8 @@ class Backlog:
 
 
 def _scored_times(predictions: DataFrame) -> DataFrame:
-    return predictions.select(TURBINE, F.to_date("ts").alias("day"), F.col("ts").alias("scored_until"))
+    day = F.to_date("ts").alias("day")
+    return predictions.select(TURBINE, day, F.col("ts").alias("scored_until"))
 
 
 def _merged(*times: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ class SensorStore(Table):
         return super().read_loads(during).withColumn("num_value", nan_to_null("num_value"))
 
     def catalog(self) -> Catalog:
-        """The store's sensors. Plain Parquet has no catalog, and is taken to hold the usual ones."""
+        """The store's sensors. Plain Parquet has no catalog, and is taken to hold the fleet's."""
         kept = self.kept_catalog()
         return FLEET_CATALOG if kept is None else kept
 

@@ -42,7 +42,7 @@ def read_turbine_file(spark: SparkSession, path: str, log: Log, turbine_id: int
 
 
 def read_turbine_folders(spark: SparkSession, path: str, log: Log) -> DataFrame:
-    """Read the file of `log` in every folder at `path`. Each folder is named by its turbine's id."""
+    """Read the file of `log` in every folder at `path`. A folder is named by its turbine's id."""
     root, name = Folder(spark, locate(spark, path, "folder of turbines")), FILE_NAMES[log]
     files = [f"{folder}/{name}" for folder in root.paths("[0-9]*", "-[0-9]*")]
     if absent := set(files) - set(root.paths(f"*/{name}")):
@@ -69,7 +69,8 @@ def _read_files(spark: SparkSession, files: Sequence[str], log: Log, turbine: Co
     lines = materialize(lines.select(F.monotonically_increasing_id().alias("line_id"), "*"))
     if log is SCADA_LOG:
         return _with_inferred_types(lines)
-    declared = [F.col(field.name).try_cast(field.dataType) for field in StructType.fromDDL(log.schema)]
+    fields = StructType.fromDDL(log.schema)
+    declared = [F.col(field.name).try_cast(field.dataType) for field in fields]
     return lines.select(*declared, MALFORMED)
 
 
@@ -120,4 +121,5 @@ def _with_inferred_types(lines: DataFrame) -> DataFrame:
         return F.when(is_whole, "bigint").when(fits(sensor, "double"), "double").otherwise("string")
 
     kinds = SCADA_LOG.valid(lines).agg(*map(narrowest, sensors)).first()
-    return lines.withColumns({name: F.col(name).try_cast(kind) for name, kind in zip(sensors, kinds)})
+    typed = {name: F.col(name).try_cast(kind) for name, kind in zip(sensors, kinds)}
+    return lines.withColumns(typed)

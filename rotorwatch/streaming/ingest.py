@@ -80,7 +80,7 @@ def backfill_and_stream(
 
 
 def phase_report(store: SensorStore, cutover: str) -> DataFrame:
-    """What each series holds up to the cutover, from the backfill, and after it, from the stream."""
+    """What each series holds up to the cutover, from the backfill, and after it, live."""
     is_history = F.col("ts") <= time_literal(history_until(cutover).end)
     phase = F.when(is_history, "backfill").otherwise("live")
     return (

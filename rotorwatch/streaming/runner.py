@@ -40,7 +40,8 @@ def in_steps(lines: DataFrame, lines_per_step: int) -> Iterator[DataFrame]:
     lines = stored(lines.withColumn("_position", F.col("line_id").cast("double")))
     cuts = lines.approxQuantile("_position", [n / steps for n in range(1, steps)], 0.01 / steps)
     for low, high in pairwise([-inf, *cuts, inf]):
-        yield lines.where((F.col("_position") > low) & (F.col("_position") <= high)).drop("_position")
+        position = F.col("_position")
+        yield lines.where((position > low) & (position <= high)).drop("_position")
 
 
 def ticks(spark: SparkSession) -> DataFrame:

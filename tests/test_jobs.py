@@ -84,7 +84,7 @@ def test_a_run_on_a_scored_history_opens_no_old_file(spark, tmp_path, wind_model
     assert job(spark, store, wind_model, predictions).isEmpty()
 
 
-def test_a_reading_ahead_of_the_clock_waits_through_runs_and_compaction(spark, tmp_path, wind_model):
+def test_a_reading_ahead_of_the_clock_is_never_forgotten(spark, tmp_path, wind_model):
     store, predictions = tmp_path / "store", tmp_path / "predictions"
 
     def months_scored():
@@ -177,7 +177,7 @@ def test_loading_fault_files_again_adds_nothing(spark, tmp_path):
 
 
 def test_cut_and_garbled_lines_are_quarantined_once(spark, tmp_path):
-    broken = ["2,1,2014-06-01 00:0", "three,1,2014-06-01 00:00:00,F3", "4,1,2014-06-01 00:00:00,F,4"]
+    broken = ["2,1,2014-06-01 00:0", "x,1,2014-06-01 00:00:00,F3", "4,1,2014-06-01 00:00:00,F,4"]
     lines = ["line_id,turbine_id,DateTime,Fault", *broken, "2,1,2014-06-01 00:00:00,F2"]
     (tmp_path / "faults.csv").write_text("\n".join(lines))
     paths = [tmp_path / name for name in ("faults.csv", "table", "rejects")]
@@ -306,10 +306,13 @@ def test_turbine_folders_with_different_sensors_are_imported_once(spark, tmp_pat
     write_turbine_folder(
         tmp_path / "the turbines" / "2", f"{header}\nsoon,1,0{cells}\n6/1/2014 0:00,,5{cells}\n"
     )
-    tables = [tmp_path / name for name in ("the turbines", "store", "status", "faults", "rejects")]
+    tables = [tmp_path / name for name in ("the turbines", "store", "logs", "rejects")]
     for _ in range(2):
         imported = onboarding.import_turbines(spark, *tables, wind_model, tmp_path / "predictions")
-        assert rows(imported.drop("ts")) == [(1, 7, 0, 0.75, 0, 3, 1), (2, None, 5, 0.75, None, None, 0)]
+        assert rows(imported.drop("ts")) == [
+            (1, 7, 0, 0.75, 0, 3, 1),
+            (2, None, 5, 0.75, None, None, 0),
+        ]
     rejects = spark.read.parquet(locate(spark, tables[-1]))
     assert rows(rejects, "turbine_id", "reason") == [(1, "malformed"), (2, "bad_time")]
     exported = exports.export_sensors(spark, tables[1], tmp_path / "export")
@@ -318,7 +321,7 @@ def test_turbine_folders_with_different_sensors_are_imported_once(spark, tmp_pat
 
 def test_an_import_names_the_file_or_sensor_that_is_absent(spark, tmp_path, wind_model):
     write_turbine_folder(tmp_path / "turbines" / "1", "DateTime,Error\n")
-    tables = [tmp_path / name for name in ("turbines", "store", "status", "faults", "rejects")]
+    tables = [tmp_path / name for name in ("turbines", "store", "logs", "rejects")]
     with pytest.raises(ValueError, match="has no Time column"):
         onboarding.import_turbines(spark, *tables, wind_model, tmp_path / "predictions")
     (tmp_path / "turbines" / "2").mkdir()

@@ -306,7 +306,8 @@ def test_every_scorer_takes_the_callers_features(spark, tmp_path):
     write_table(model, schema.FOREST_NODES, [*nodes, (0, 2, "", 0.0, -1, -1, 1, 3)])
     computed = {"gust": ComputedFeature(FEATURES[:2], lambda mean, peak: peak - mean)}
     ingest_paths = tmp_path / "lines", store, tmp_path / "quarantine", tmp_path / "ingest"
-    stream = Feed(ingest_paths[0], schema.SCADA_LINES, partial(ingest.ingest_stream, spark, *ingest_paths))
+    start_ingest = partial(ingest.ingest_stream, spark, *ingest_paths)
+    stream = Feed(ingest_paths[0], schema.SCADA_LINES, start_ingest)
     stream.run(reading(1, "0:00"), scada_line(2, "6/1/2014 0:10", wec_max_windspeed=9.0))
 
     with pytest.raises(ValueError, match="lacks: gust"):
@@ -325,7 +326,8 @@ def test_every_scorer_takes_the_callers_features(spark, tmp_path):
 
 
 def test_the_live_scorer_alone_handles_late_and_incomplete_readings(spark, tmp_path, wind_model):
-    store, table = SensorStore(spark, tmp_path / "store"), PredictionTable(spark, tmp_path / "table")
+    store = SensorStore(spark, tmp_path / "store")
+    table = PredictionTable(spark, tmp_path / "table")
     whole = ("logger_time", *FEATURES)
 
     def store_and_score(*parts):

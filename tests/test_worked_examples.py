@@ -35,8 +35,8 @@ def fleet(tmp_path_factory):
         ("fault_log", schema.FAULT_LINES): [
             (line, 1, f"2014-06-{hour}:00:00", code) for line, (hour, code) in enumerate(alarms)
         ],
-        ("status_log", schema.STATUS_LINES): [(line, 1, *cells) for line, cells in enumerate(statuses)],
-        ("stored_predictions", schema.PREDICTIONS): [(1, at(time), proba) for time, proba in scores],
+        ("status_log", schema.STATUS_LINES): [(n, 1, *cells) for n, cells in enumerate(statuses)],
+        ("stored_predictions", schema.PREDICTIONS): [(1, at(time), p) for time, p in scores],
         ("forest_nodes", schema.FOREST_NODES): [
             (0, 0, POWER, 50.0, 1, 2, 5, 3),
             (0, 1, WIND, 6.0, 3, 4, 1, 3),
