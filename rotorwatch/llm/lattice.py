@@ -145,7 +145,9 @@ class Lattice:
         return path, bounds
 
 
-def _split(vocabulary: PieceVocabulary, texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _split(
+    vocabulary: PieceVocabulary, texts: list[bytes]
+) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The segments of all texts in order, and where each text after the first begins among them."""
     data, text_bounds = _bytes_and_bounds(pa.array(texts, pa.large_binary()))
     is_cut = np.ones(len(data) + 1, bool)

@@ -146,7 +146,8 @@ def _chunk_index(
         templates.withColumn("all_hashes", _shingle_hashes())
         .withColumn("number", F.explode(F.sequence(F.lit(0), count - 1)))
         .withColumn("offset", F.floor(F.col("number") * shingles / count))
-        .withColumns({"hashes": F.slice("all_hashes", F.col("offset") + 1, size), "start": F.lit(0)})
+        .withColumn("hashes", F.slice("all_hashes", F.col("offset") + 1, size))
+        .withColumn("start", F.lit(0))
         .withColumn("band", F.explode(F.element_at(F.array(*map(_literal, bands)), size)))
         .groupBy(_band_bucket(CHUNK_SHINGLES).alias("bucket"))
         .agg(F.collect_set(chunk).alias("chunks"))

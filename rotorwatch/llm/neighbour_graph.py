@@ -122,7 +122,7 @@ def audit_recall(points: DataFrame, edges: DataFrame, draw: int, settings: Desce
 
 
 def _leaf_neighbours(points: DataFrame, bits: int, attempt: int, settings: Descent) -> DataFrame:
-    """Offer each point the nearest in its leaves. A crowded leaf is dealt into several at random."""
+    """Offer each point the nearest in its leaves. A crowded leaf is split at random."""
     together = (1 - math.acos(settings.threshold) / math.pi) ** bits
     # The leaves of a single tree never overlap, so descent could not get from one to another.
     trees = 2 if bits else 1
@@ -236,7 +236,11 @@ def _has_settled(graph: DataFrame, newest: int, settings: Descent) -> bool:
 
 
 def _best_entries(
-    rows: pa.Table, candidates: pa.Table, cosines: np.ndarray, lengths: np.ndarray, settings: Descent
+    rows: pa.Table,
+    candidates: pa.Table,
+    cosines: np.ndarray,
+    lengths: np.ndarray,
+    settings: Descent,
 ) -> pa.Table:
     """Each row's most similar candidates within the horizon, up to its entry of `lengths`."""
     row, candidate = np.nonzero(cosines >= settings.horizon)

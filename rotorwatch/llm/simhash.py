@@ -135,7 +135,8 @@ def _search_shards(
         for batch in batches:
             for number, tree in enumerate(trees.value):
                 for rows, leaves, slices in tree.route(_bits(batch)):
-                    columns = [*batch.take(rows).columns, np.full(len(rows), number), leaves, slices]
+                    numbers = np.full(len(rows), number)
+                    columns = [*batch.take(rows).columns, numbers, leaves, slices]
                     yield pa.record_batch(columns, [*batch.column_names, *shard])
 
     def search(

@@ -68,7 +68,7 @@ def judge_urls(
     are ignored, and repeated ones count again. The longest rule that fits decides, and `block` wins
     a tie. Without one, a page is blocked if its template is rejected, so without labels none is.
 
-    The host follows the first `://`, with A to Z in lower case, and the path ends before `?` or `#`.
+    The host follows the first `://`, with A to Z in lower case; the path ends before `?` or `#`.
     Both are empty for a null URL or one without `://`. Repeated rows and null ids are judged too.
     """
     urls = _parse(pages, "page_id")

@@ -60,7 +60,7 @@ def write_archives(
     The payload is the `html` in UTF-8, empty if null. Of equal payloads with at least
     `min_revisit_bytes`, that with the smallest `page_id` is a response, and the others are revisits
     that refer to it. A null id ranks last. A repeated row is written again as the same record.
-    Characters that a header cannot hold are percent-encoded in the URL; a null URL is `about:blank`.
+    What a header cannot hold is percent-encoded in the URL, and a null URL is `about:blank`.
 
     A file appears only when complete and is named after its partition, so a repeated task replaces
     its own file and doubles nothing.

@@ -15,7 +15,7 @@ def shingles(text: str) -> set[tuple]:
     return set(zip(words, words[1:], words[2:]))
 
 
-def contained_templates(text: str, templates) -> dict[int, float]:
+def contained_templates(text: str, templates=COMMON_LICENSES) -> dict[int, float]:
     """Compare a whole text with every template."""
     present, wanted = shingles(text), [shingles(template.text) for template in templates]
     shares = [len(own & present) / len(own) for own in wanted]
@@ -31,7 +31,7 @@ def test_bands_reach_the_collision_probability_for_every_chunk_size(probability)
 
 def test_the_query_agrees_with_comparing_every_template(spark, medium_fleet):
     expected = [
-        (doc_id, sorted(COMMON_LICENSES[n].license for n in contained_templates(text, COMMON_LICENSES)))
+        (doc_id, sorted(COMMON_LICENSES[n].license for n in contained_templates(text)))
         for doc_id, text in sorted(table_rows(medium_fleet, "documents", "doc_id", "text"))
     ]
     assert len({name for _, names in expected for name in names}) >= 4

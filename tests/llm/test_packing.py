@@ -50,7 +50,8 @@ def tokens_by_window(pieces: list) -> list[Counter]:
 
 def test_the_query_places_every_id_once_and_mirrors_the_corpus(spark, small_fleet, ids_of):
     pieces = queries.packed_pieces(spark, small_fleet).orderBy("doc_id", "start").collect()
-    expected = {i: ids_of(text) for i, text in table_rows(small_fleet, "documents", "doc_id", "text")}
+    texts = table_rows(small_fleet, "documents", "doc_id", "text")
+    expected = {doc_id: ids_of(text) for doc_id, text in texts}
     placed = Counter()
     for piece in pieces:
         ids = expected[piece.doc_id]
@@ -136,8 +137,10 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_cached_words_give_the_ids_of_whole_texts(name):
     definition = tokenizer_file(name).read_text("utf-8")
-    tokenizer, encode, draw = Tokenizer.from_str(definition), text_encoder(definition), random.Random(0)
-    parts = [*" \t\n\x0b\x1c\x85\xa0́ .,'!-", *"aBeSsİΣéÄßЖǰª7数", "'ll", "the", "<|endoftext|>"]
+    tokenizer, encode = Tokenizer.from_str(definition), text_encoder(definition)
+    draw = random.Random(0)
+    marks = " \t\n\x0b\x1c\x85\xa0́ .,'!-"
+    parts = [*marks, *"aBeSsİΣéÄßЖǰª7数", "'ll", "the", "<|endoftext|>"]
     for _ in range(3_000):
         text = "".join(draw.choices(parts, k=draw.randrange(12)))
         assert unpack(encode(text.encode())) == tokenizer.encode(text, add_special_tokens=False).ids

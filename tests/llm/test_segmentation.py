@@ -56,7 +56,8 @@ def test_a_search_to_the_end_lists_every_segmentation_once(processor, vocabulary
     expected = all_segmentations("there  it", processor, vocabulary)
     drawn = draw(vocabulary, "there  it", samples=10_000)
     assert len(drawn) == len(expected) > 100
-    assert {tuple(row["ids"]): math.exp(row["log_prob"]) for row in drawn} == pytest.approx(expected)
+    stated = {tuple(row["ids"]): math.exp(row["log_prob"]) for row in drawn}
+    assert stated == pytest.approx(expected)
     assert all(row["log_inclusion"] == 0 for row in drawn)
     assert np.all(np.diff([row["perturbed"] for row in drawn]) <= 0)
 
@@ -69,7 +70,7 @@ def test_draws_follow_sampling_without_replacement(processor, vocabulary):
     for row in drawn:
         estimated[tuple(row["ids"])] += math.exp(row["log_prob"] - row["log_inclusion"]) / runs
     for path, chance in exact.items():
-        second = sum(first * chance / (1 - first) for other, first in exact.items() if other != path)
+        second = sum(p * chance / (1 - p) for first, p in exact.items() if first != path)
         assert seen[0, path] / runs == pytest.approx(chance, abs=0.02)
         assert seen[1, path] / runs == pytest.approx(second, abs=0.02)
         assert estimated[path] == pytest.approx(chance, abs=0.02)
@@ -79,7 +80,8 @@ def test_draws_follow_sampling_without_replacement(processor, vocabulary):
 def test_the_query_gives_distinct_samples_that_decode_to_the_text(spark, small_fleet, processor):
     texts = dict(table_rows(small_fleet, "documents", "doc_id", "text"))
     drawn = queries.sampled_segmentations(spark, small_fleet).toArrow().to_pylist()
-    assert len({(row["doc_id"], tuple(row["ids"])) for row in drawn}) == len(drawn) == 3 * len(texts)
+    distinct = {(row["doc_id"], tuple(row["ids"])) for row in drawn}
+    assert len(distinct) == len(drawn) == 3 * len(texts)
     for row in drawn:
         assert row["round_trips"] and processor.decode(row["ids"]) == texts[row["doc_id"]]
         assert -math.inf < row["log_inclusion"] <= 0
@@ -98,7 +100,8 @@ def test_odd_rows_get_the_same_draws_in_any_partitioning(odd_docs, no_docs, mode
 
 
 def test_unbroken_runs_and_texts_that_the_model_changes(vocabulary):
-    assert [row["round_trips"] for row in draw(vocabulary, "ab" * 3_000 + "\0\U0010ffff", 2)] == [True] * 2
+    unbroken = draw(vocabulary, "ab" * 3_000 + "\0\U0010ffff", 2)
+    assert [row["round_trips"] for row in unbroken] == [True, True]
     assert not draw(vocabulary, "its own ▁ mark", 1)[0]["round_trips"]
     assert [(row["ids"], row["log_prob"]) for row in draw(vocabulary, "", 3)] == [([], 0.0)]
 

@@ -65,7 +65,8 @@ def test_the_trees_find_exactly_the_close_pairs(max_distance):
 
 def test_no_pair_is_lost_between_many_small_shards(spark):
     points = clustered_points(9)
-    table = small_frame(spark, list(enumerate(points.view(np.int64))), "doc_id long, fingerprint long")
+    numbered = list(enumerate(points.view(np.int64)))
+    table = small_frame(spark, numbered, "doc_id long, fingerprint long")
     assert rows(simhash.close_pairs(table, shard_points=150)) == sorted(all_close_pairs(points, 4))
 
 

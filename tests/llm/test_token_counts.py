@@ -41,7 +41,8 @@ def test_the_automaton_agrees_with_plain_greedy_matching(first, later, word):
 
 def test_one_failure_can_pop_several_pieces():
     automaton = LongestMatchAutomaton(["a", "abcdx", "##b", "##c", "##cdy", "##dz"])
-    assert [automaton.count(word) for word in ("abcdz", "abcdx", "abcz", "abcd")] == [4, 1, None, None]
+    expected = {"abcdz": 4, "abcdx": 1, "abcz": None, "abcd": None}
+    assert {word: automaton.count(word) for word in expected} == expected
 
 
 def test_the_query_agrees_with_a_word_piece_tokenizer(spark, small_fleet):
@@ -58,7 +59,8 @@ def test_odd_rows_and_none(odd_docs, no_docs):
 
 def test_a_word_that_makes_plain_matching_quadratic(spark, tmp_path):
     (tmp_path / "vocab.txt").write_text("a\n##a\n##" + "a" * 20_000 + "b\n")
-    counted = count_tokens(documents(spark, [(1, "a" * 300_000)]), read_vocabulary(tmp_path / "vocab.txt"))
+    vocabulary = read_vocabulary(tmp_path / "vocab.txt")
+    counted = count_tokens(documents(spark, [(1, "a" * 300_000)]), vocabulary)
     assert rows(counted) == [(1, 300_000, 0)]
 
 

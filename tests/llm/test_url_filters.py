@@ -11,8 +11,9 @@ PAGES, LABELS = "page_id long, url string", "url string, bad boolean"
 
 
 def test_templates_generalise_to_unlabelled_urls(cluster):
-    labels = [(f"http://shop.test/{lang}/item/{n}", False) for lang in ("en", "de") for n in range(30)]
-    labels += [(f"http://shop.test/{lang}/ads/{n}", True) for lang in ("en", "de") for n in range(6)]
+    shops = ("http://shop.test/en", "http://shop.test/de")
+    labels = [(f"{shop}/item/{n}", False) for shop in shops for n in range(30)]
+    labels += [(f"{shop}/ads/{n}", True) for shop in shops for n in range(6)]
     labels += [(f"http://shop.test/tag/{'x' * n}", n != 1) for n in range(1, 9)]
     labels += [(f"http://spam.test/a/{n}", True) for n in range(20)]
     labels += [("http://tiny.test/post/1", True), ("http://shop.test/en/item/1", None)]
@@ -41,7 +42,7 @@ def test_the_longest_rule_overrules_the_tree_also_on_odd_rows(spark):
     deep = "/x" * 50_000
     cases = [
         (None, "ftp://tie.org/", ("tie.org", "/", "tie.org/", "block")),
-        *[(1, "http://M.Site.NET/en/A?q=/#f", ("m.site.net", "/en/A", "site.net/en/", "allow"))] * 2,
+        *[(1, "http://M.Site.NET/en/A?q=/#", ("m.site.net", "/en/A", "site.net/en/", "allow"))] * 2,
         (2, "http://site.net/EN/", ("site.net", "/EN/", "net/", "block")),
         (3, "http://offsite.net/en/", ("offsite.net", "/en/", "net/", "block")),
         (4, "http://site.net?next=http://a.net/", ("site.net", "", None, "allow")),
