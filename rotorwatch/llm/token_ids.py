@@ -1,10 +1,11 @@
 """Token ids from a `tokenizers` file, as compact bytes."""
 
 import os
+import re
 import string
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,6 +18,9 @@ from rotorwatch.llm.texts import Batches, WordCache, map_texts
 ID_BYTES = 4
 
 _PROBE_WORDS = ["It's", "a", "naïve", "test,", "No.", "42", "(too)", "a"]
+# The Latin, Greek and Cyrillic blocks end here. Their letters never compose with one another.
+_ALPHABETS_END = 0x530
+_STOPS = ".,:;!?"
 
 
 def token_ids(docs: DataFrame, tokenizer_path: str | Path, end_id: int) -> DataFrame:
@@ -48,35 +52,57 @@ def text_encoder(definition: str) -> Callable[[bytes], bytes]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    model = tokenizer.model
 
     def encode(text: bytes) -> bytes:
         texts = [text.decode(errors="replace")]
         (encoding,) = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return array("I", encoding.ids).tobytes()
 
-    def encode_word(word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            return array("I", [token.id for token in model.tokenize(word.decode())]).tobytes()
-        return encode(word)
-
     if not _works_word_by_word(tokenizer):
         return encode
-    ids_of = WordCache(encode_word).__getitem__
+    ids_of = _word_cache(tokenizer, encode).__getitem__
     return lambda text: b"".join(map(ids_of, text.split()))
 
 
+def _word_cache(tokenizer: Tokenizer, encode: Callable[[bytes], bytes]) -> WordCache:
+    """Most new words are letters and perhaps a stop, and go straight to the tokenizer's model.
+
+    That is three times as fast as its whole pipeline. How the pipeline spells each letter, and at
+    which stops it ends a word, is found by asking it once.
+    """
+    parts, tokenize = partial(_model_inputs, tokenizer), tokenizer.model.tokenize
+    spelling = {
+        ord(letter): "".join(parts(letter))
+        for letter in map(chr, range(_ALPHABETS_END))
+        if letter.isalpha() and parts(f"a{letter}a") == ["".join(["a", *parts(letter), "a"])]
+    }
+    stops = "".join(stop for stop in _STOPS if parts(f"a{stop}") == ["a", *parts(stop)])
+    is_plain = re.compile(f"[ {''.join(map(chr, spelling))}]+").fullmatch
+
+    def encode_word(word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        stem = text.rstrip(stops)
+        if not is_plain(stem):
+            return encode(word)
+        if stem != text:
+            end = len(stem) - len(text)
+            return cache[word[:end]] + cache[word[end:]]
+        return array("I", [token.id for token in tokenize(stem.translate(spelling))]).tobytes()
+
+    cache = WordCache(encode_word)
+    return cache
+
+
 def _works_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether white space only separates words, and words of a to z reach the model unchanged."""
+    """Whether white space only separates words, and no added token can pass for a plain word."""
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if tokenizer.pre_tokenizer is None or any(t.isalpha() or t.split() != [t] for t in added):
+    if tokenizer.pre_tokenizer is None or not all(re.fullmatch(r"[<\[]\S+", one) for one in added):
         return False
+    one_by_one = [part for word in _PROBE_WORDS for part in _model_inputs(tokenizer, word)]
+    spaced = (space + space.join(_PROBE_WORDS) + space for space in string.whitespace)
+    return all(_model_inputs(tokenizer, text) == one_by_one for text in spaced)
 
-    def parts(text: str) -> list[str]:
-        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-    one_by_one = [part for word in _PROBE_WORDS for part in parts(word)]
-    return parts(string.ascii_lowercase) == [string.ascii_lowercase] and all(
-        parts(space + space.join(_PROBE_WORDS) + space) == one_by_one for space in string.whitespace
-    )
+def _model_inputs(tokenizer: Tokenizer, text: str) -> list[str]:
+    normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
