@@ -137,16 +137,23 @@ class DeficitRoundRobin:
         return sent
 
     def _rounds_short_of(self, room: int) -> int:
-        """The most whole rounds that send fewer than `room` tokens, found bit by bit."""
+        """The most whole rounds that send fewer than `room` tokens."""
         busy = [queue for queue in zip(self.waiting, self.deficits, self._quanta) if queue[0]]
-        if not busy:
+        if not room:
             return 0
-        cost, rounds = self._cost, 0
-        enough = room * cost // min(quantum for _, _, quantum in busy) + 1
-        for bit in reversed(range(enough.bit_length())):
-            more = rounds | 1 << bit
-            if sum([min(left, (owed + more * gain) // cost) for left, owed, gain in busy]) < room:
-                rounds = more
+        cost, (_, deficits, quanta) = self._cost, zip(*busy)
+
+        def falls_short(rounds: int) -> bool:
+            sent = [min(left, (owed + rounds * gain) // cost) for left, owed, gain in busy]
+            return sum(sent) < room
+
+        # So many rounds do not even earn the credit for `room`; the answer is rarely far above.
+        rounds, step = max(0, (room * cost - sum(deficits) - 1) // sum(quanta)), 1
+        while falls_short(rounds + step):
+            rounds, step = rounds + step, 2 * step
+        while step := step // 2:
+            if falls_short(rounds + step):
+                rounds += step
         return rounds
 
 
