@@ -198,7 +198,7 @@ def _queue_positions(sized: DataFrame, mixture: _Mixture) -> DataFrame:
     """
     spark = sized.sparkSession
     numbers = small_frame(spark, list(enumerate(mixture.sources)), "queue long, name string")
-    stretches = max(2, ceil(mixture.documents / _DOCUMENTS_PER_STRETCH))
+    stretches = max(parallelism(spark), ceil(mixture.documents / _DOCUMENTS_PER_STRETCH))
     queued = sized.join(F.broadcast(numbers), F.col("source").eqNullSafe(F.col("name")), "left")
     queued = queued.withColumns(
         {
