@@ -68,7 +68,7 @@ def stored(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = work_folder(spark, "table")
-    frame.write.parquet(path, compression="zstd")
+    frame.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
