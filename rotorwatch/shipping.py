@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -12,20 +13,25 @@ from rotorwatch.session import work_folder
 from rotorwatch.sources.folders import Folder
 
 _ARCHIVE = f"{__package__}-modules.zip"
+_ONE_AT_A_TIME = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library's modules to all present and future executors, once per application."""
     context = spark.sparkContext
-    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
+    with _ONE_AT_A_TIME:
+        if not any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            target = Folder(spark, work_folder(spark, "library")) / _ARCHIVE
+            target.write_bytes(_zipped_modules())
+            context.addPyFile(target.uri)
+
+
+def _zipped_modules() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, module in _modules(files(__package__), __package__):
             archive.writestr(name, module.read_bytes())
-    target = Folder(spark, work_folder(spark, "library")) / _ARCHIVE
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri)
+    return content.getvalue()
 
 
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:

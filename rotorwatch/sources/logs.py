@@ -14,7 +14,7 @@ from rotorwatch.functions.values import nan_to_null
 from rotorwatch.schema import TURBINE
 from rotorwatch.session import meanwhile
 from rotorwatch.sources.folders import locate
-from rotorwatch.sources.tables import Layout, Table, TimeFilter
+from rotorwatch.sources.tables import Layout, Table
 
 # The time formats of the sources. Telemetry puts the month first, the status log the day.
 SCADA_TIME = "M/d/yyyy H:mm"
@@ -29,6 +29,9 @@ _QUARANTINE = Layout(
     f"{MALFORMED} string",
     ("log_name", "line_id", MALFORMED),
 )
+_HIGHEST = "_highest_line_"
+# A malformed line may have no id. It then counts as the earliest.
+_NO_LINE = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -88,24 +91,40 @@ def _is_blank(column: str) -> Column:
     return F.isnull(column) | (F.col(column) == "")
 
 
+def _line_number() -> Column:
+    return F.coalesce("line_id", F.lit(_NO_LINE))
+
+
 class Quarantine(Table):
     """The rejected lines of all logs, each stored once however often it is delivered."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, _QUARANTINE)
 
-    def absent(self, rows: DataFrame, during: TimeFilter | None = None) -> DataFrame:
-        """Rejects have no time to be filed by, so their range of line ids narrows the search."""
-        low, high = rows.agg(F.min("line_id"), F.max("line_id")).first()
-        nearby = self.read().where(F.col("line_id").between(low, high) | F.isnull("line_id"))
-        is_same = [rows[name].eqNullSafe(nearby[name]) for name in self.layout.key]
-        return rows.join(nearby, is_same, "left_anti")
-
     def add(self, rejects: DataFrame) -> None:
-        """Store those of a log's `rejects` that are new."""
+        """Store those of a log's `rejects` that are new.
+
+        Rejects have no time to be filed by. But line ids ascend, so each load notes the highest so
+        far, and lines beyond it are stored without a look at the earlier loads.
+        """
         if MALFORMED not in rejects.columns:
             rejects = rejects.withColumn(MALFORMED, F.lit(None).cast("string"))
-        self.insert_if_absent(rejects)
+        load = self.next_load()
+        low, high = rejects.agg(F.min(_line_number()), F.max(_line_number())).first()
+        if low is None:
+            return
+        highest = self._highest_line(load - 1) if load else _NO_LINE - 1
+        if low <= highest:
+            nearby = self.read().where(F.col("line_id").between(low, high) | F.isnull("line_id"))
+            is_same = [rejects[name].eqNullSafe(nearby[name]) for name in self.layout.key]
+            rejects = rejects.join(nearby, is_same, "left_anti")
+        self.append(rejects, load)
+        (self.load_folder(load) / f"{_HIGHEST}{max(high, highest)}").make()
+
+    def _highest_line(self, load: int) -> int:
+        if noted := self.load_folder(load).last_name(f"{_HIGHEST}*"):
+            return int(noted.removeprefix(_HIGHEST))
+        return self.read().agg(F.coalesce(F.max("line_id"), F.lit(_NO_LINE))).first()[0]
 
     @contextmanager
     def screening(self, log: Log, lines: DataFrame) -> Iterator[DataFrame]:

@@ -15,7 +15,7 @@ from rotorwatch.settings import Period
 from rotorwatch.sources import tables, text_files, turbine_files
 from rotorwatch.sources.database import Database
 from rotorwatch.sources.folders import Folder
-from rotorwatch.sources.logs import STATUS_LOG
+from rotorwatch.sources.logs import STATUS_LOG, Quarantine
 from rotorwatch.sources.tables import Layout, Table
 from tests.support import assert_same_rows, at, crash_before_commit, rows
 
@@ -113,6 +113,20 @@ def test_reading_a_day_lists_no_more_folders_after_many_loads(table):
     assert table.next_load() == 300
 
 
+def test_the_quarantine_looks_back_only_for_lines_that_it_may_have(spark, tmp_path):
+    quarantine = Quarantine(spark, tmp_path)
+
+    def reads_to_add(*line_ids):
+        lines = small_frame(spark, [(line, 1, "soon") for line in line_ids], STATUS_LOG.schema)
+        with patch.object(quarantine, "read", wraps=quarantine.read) as read:
+            quarantine.add(STATUS_LOG.rejects(lines))
+        return read.call_count
+
+    assert [reads_to_add(-5, 2), reads_to_add(), reads_to_add(7)] == [0, 0, 0]
+    assert [reads_to_add(2, 3), reads_to_add(7)] == [1, 1]
+    assert rows(quarantine.read(), "line_id") == [(-5,), (2,), (3,), (7,)]
+
+
 def test_a_folder_with_other_data_is_never_written_to(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="other data"):
@@ -172,7 +186,8 @@ def test_a_database_table_is_read_once_in_parallel_time_slices(spark):
     small_frame(spark, [], f"{columns} double").write.jdbc(url, "spare")
 
     database = Database(url, rows_per_query=5)
-    records = database.read_records(spark, ["error_code", "control_mode", "spare"])
+    records, catalog = database.read_store(spark, ["error_code", "control_mode", "spare"])
+    assert catalog == {"error_code": "int64", "control_mode": "object", "spare": "float64"}
     assert records.select(F.spark_partition_id()).distinct().count() == 6
     assert rows(records.where("sensor = 'error_code'"), "turbine_id", "ts", "num_value") == numbers
     assert rows(records.where("sensor != 'error_code'"), "num_value", "text_value") == [
@@ -180,4 +195,4 @@ def test_a_database_table_is_read_once_in_parallel_time_slices(spark):
     ]
     with pytest.raises(ValueError, match="table name"):
         # A hostile sensor name, made up for the test.
-        database.read_records(spark, ["spare; DROP TABLE spare"])
+        database.read_store(spark, ["spare; DROP TABLE spare"])
