@@ -11,7 +11,7 @@ passages around hits go on. Everything here runs in the JVM.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from random import Random
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotorwatch.llm.license_templates import COMMON_LICENSES, Template
-from rotorwatch.llm.texts import document_id, plain_words, whole_text
+from rotorwatch.llm.texts import document_id, per_shingle, plain_words, whole_text
 from rotorwatch.operators.joins import join_lookup
 from rotorwatch.session import small_frame, stored
 
@@ -179,21 +179,12 @@ def _band_bucket(shingles: int) -> Column:
     return F.shiftleft(high, 31).bitwiseOR(low)
 
 
-def _per_shingle(words: str, compute: Callable[..., Column]) -> Column:
-    """Apply `compute` to the words of every shingle of an array."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))
-    later = range(1, SHINGLE_WORDS)
-    return F.transform(
-        firsts, lambda first, at: compute(first, *(F.get(words, at + step) for step in later))
-    )
-
-
 def _shingle_hashes() -> Column:
-    return _per_shingle("words", lambda *words: F.xxhash64(*words).bitwiseAND(_HASH_MASK))
+    return per_shingle("words", SHINGLE_WORDS, lambda *run: F.xxhash64(*run).bitwiseAND(_HASH_MASK))
 
 
 def _shingles(words: str) -> Column:
-    return F.array_distinct(_per_shingle(words, lambda *parts: F.concat_ws(" ", *parts)))
+    return F.array_distinct(per_shingle(words, SHINGLE_WORDS, lambda *run: F.concat_ws(" ", *run)))
 
 
 def _verify(candidates: DataFrame, templates: DataFrame) -> DataFrame:

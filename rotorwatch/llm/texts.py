@@ -29,6 +29,15 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
+def per_shingle(words: str, width: int, compute: Callable[..., Column]) -> Column:
+    """Apply `compute` to every run of `width` words in an array; a shorter one has none."""
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
+    later = range(1, width)
+    return F.transform(
+        firsts, lambda first, at: compute(first, *(F.get(words, at + step) for step in later))
+    )
+
+
 def document_id() -> Column:
     """A document's id as a 64-bit integer."""
     return F.col("doc_id").cast("long").alias("doc_id")

@@ -22,13 +22,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.llm.texts import document_id, plain_words, whole_text
+from rotorwatch.llm.texts import document_id, per_shingle, plain_words, whole_text
 from rotorwatch.session import side_by_side, stored
 from rotorwatch.sources.folders import locate, replacing
 
 THRESHOLD = 0.5
 
 _EXAMPLES_PER_TASK = 15_000
+_COPY_SHINGLE_WORDS = 5
 # No word is empty, so this entry only keeps a vocabulary from having none.
 _NO_WORD = ""
 
@@ -43,6 +44,8 @@ class ChainSettings:
     # A link reads at most so many words, each this many times as common in its category as outside.
     max_words: int = 4_096
     min_lift: float = 4.0
+    # The test of a word is so strict that fewer than this many are expected to pass by chance.
+    chance_words: float = 10.0
     penalty: float = 1e-6
     seed: int = 0
 
@@ -92,8 +95,9 @@ class ClassifierChain:
 
     def _score(self, docs: DataFrame, carried: Column) -> DataFrame:
         # Behind a generator, the words are not split again in each term of a later filter.
-        worded = docs.select(carried, F.explode(F.array(_distinct_words())).alias("_words"))
-        return reduce(_predict, self.links, _with_length(worded))
+        words = F.explode(F.array(F.array_distinct(plain_words(whole_text()))))
+        worded = docs.select(carried, words.alias("_words"))
+        return reduce(_predict, self.links, _with_brevity(worded))
 
     def _is_rejected(self, reject: Sequence[str] | None, threshold: float) -> Column:
         names = self.categories if reject is None else reject
@@ -110,14 +114,17 @@ def train_chain(
     """Fit a link for each of `categories`, which are 0/1 columns of `labels` beside `doc_id`.
 
     A null label leaves its document out of that category's fit only. Where labels of one id
-    disagree, 1 wins. Equal texts are one example, so that copies neither outvote other documents
-    nor leak across folds. A category without positive examples is never predicted.
+    disagree, 1 wins. A category without positive examples is never predicted.
+
+    Texts with the same labels and the same MinHash, as copies and most near copies have, are one
+    example. Otherwise every word of a much-copied toxic text would pass for a toxic word, and the
+    copies would leak across folds.
     """
     if not categories or settings.folds < 2:
         raise ValueError("a chain needs at least one category and two folds")
     spark = docs.sparkSession
     sample = stored(_labelled_sample(docs, labels, categories, settings))
-    sample = _with_length(sample.withColumn("_words", _distinct_words()).drop("text"))
+    sample = _with_brevity(sample.withColumn("_words", F.array_remove(F.split("_words", " "), "")))
 
     # Only links that feed later ones need a copy for each held-out fold.
     held_out = {name: [None, *range(settings.folds)] for name in categories}
@@ -153,13 +160,16 @@ def _labelled_sample(
         .orderBy(F.xxhash64("doc_id", F.lit(settings.seed)))
         .limit(settings.max_examples)
     )
-    fold = F.pmod(F.xxhash64("text", F.lit(settings.seed)), F.lit(settings.folds))
+    hashes = per_shingle("_words", _COPY_SHINGLE_WORDS, F.xxhash64)
     return (
-        docs.select(document_id(), whole_text().alias("text"))
+        docs.select(document_id(), "text")
         .join(F.broadcast(drawn), "doc_id")
-        .groupBy("text")
-        .agg(*merged)
-        .withColumn("_fold", fold)
+        .withColumn("_words", plain_words(whole_text()))
+        .withColumn("_minhash", F.coalesce(F.array_min(hashes), F.xxhash64("_words")))
+        .withColumn("_words", F.array_join(F.array_distinct("_words"), " "))
+        .groupBy("_minhash", *categories)
+        .agg(F.min("_words").alias("_words"))
+        .withColumn("_fold", F.pmod(F.hash("_minhash", F.lit(settings.seed)), settings.folds))
     )
 
 
@@ -183,8 +193,7 @@ class _WordCounts:
         self._counts = stored(by_word.agg(*cells).where("examples > 1"))
         self._totals = examples.agg(*cells).first()
         self.examples = self._totals.examples
-        # Of so many words, fewer than one is expected to pass this mark by chance.
-        self._significant = 2 * math.log(self._counts.count() + 10)
+        self._significant = 2 * math.log(self._counts.count() / settings.chance_words + 10)
 
     def telling_words(self, category: str, held_out: int | None) -> list[str]:
         """The words that a G-test ties to a category, judged without the held-out fold."""
@@ -218,7 +227,7 @@ def _fit_link(
     held_out: int | None,
     vocabulary: list[str],
 ) -> PipelineModel:
-    figures = ["_length", *map(_probability, earlier)]
+    figures = ["_brevity", *map(_probability, earlier)]
     known = examples.where(F.col(category).isNotNull() & ~F.col("_fold").eqNullSafe(held_out))
     weighted = known.select("_words", *figures, category, F.lit(1.0).alias("_weight"))
     if not vocabulary:
@@ -226,7 +235,9 @@ def _fit_link(
         faint = [F.array(), *(F.lit(0.0) for _ in figures), "id", F.pow(0.1, F.col("id") + 1)]
         weighted = weighted.union(examples.sparkSession.range(2, numPartitions=1).select(faint))
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary or [_NO_WORD], "_words", "_present"),
+        CountVectorizerModel.from_vocabulary(
+            vocabulary or [_NO_WORD], inputCol="_words", outputCol="_present", binary=True
+        ),
         Normalizer(inputCol="_present", outputCol="_scaled"),
         VectorAssembler(inputCols=["_scaled", *figures], outputCol="_features"),
         LogisticRegression(
@@ -254,12 +265,9 @@ def _predict(rows: DataFrame, link: PipelineModel) -> DataFrame:
     return link.transform(rows).select(*rows.columns, probability)
 
 
-def _distinct_words() -> Column:
-    return F.array_distinct(plain_words(whole_text()))
-
-
-def _with_length(worded: DataFrame) -> DataFrame:
-    return worded.withColumn("_length", F.log1p(F.size("_words")) / 10)
+def _with_brevity(worded: DataFrame) -> DataFrame:
+    """Unlike a length this levels off, so a text cannot outweigh its words by being very long."""
+    return worded.withColumn("_brevity", 1 / (1 + F.size("_words") / 10))
 
 
 def _category(link: PipelineModel) -> str:

@@ -86,6 +86,13 @@ def test_a_saved_chain_handles_odd_rows_and_none(spark, training, odd_docs, no_d
     assert chain.classify(no_docs).isEmpty()
 
 
+def test_near_copies_count_as_few_examples(spark):
+    original = prose(random.Random(0), 400)
+    docs = documents(spark, [(doc_id, f"{original} copy{doc_id}") for doc_id in range(100)])
+    labels = small_frame(spark, [(doc_id, 0, 1) for doc_id in range(100)], LABELS)
+    assert toxicity._labelled_sample(docs, labels, ["toxic"], ChainSettings()).count() <= 3
+
+
 def test_the_sample_keeps_to_its_bound(spark):
     docs = documents(spark, [(doc_id, f"text {doc_id}") for doc_id in range(50)])
     labels = small_frame(spark, [(doc_id, 0, 0) for doc_id in range(50)], LABELS)
