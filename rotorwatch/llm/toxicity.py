@@ -30,6 +30,8 @@ THRESHOLD = 0.5
 
 _EXAMPLES_PER_TASK = 15_000
 _COPY_SHINGLE_WORDS = 5
+# Where words are few, each is common in long texts, so one chosen by chance does the most harm.
+_LEAST_LIKELIHOOD_RATIO = 1_000
 # No word is empty, so this entry only keeps a vocabulary from having none.
 _NO_WORD = ""
 
@@ -46,7 +48,9 @@ class ChainSettings:
     min_lift: float = 4.0
     # The test of a word is so strict that fewer than this many are expected to pass by chance.
     chance_words: float = 10.0
-    penalty: float = 1e-6
+    # Missing a text of a category costs this many times as much as a false alarm.
+    positive_weight: float = 3.0
+    penalty: float = 1e-5
     seed: int = 0
 
 
@@ -193,7 +197,8 @@ class _WordCounts:
         self._counts = stored(by_word.agg(*cells).where("examples > 1"))
         self._totals = examples.agg(*cells).first()
         self.examples = self._totals.examples
-        self._significant = 2 * math.log(self._counts.count() / settings.chance_words + 10)
+        odds = max(self._counts.count() / settings.chance_words, _LEAST_LIKELIHOOD_RATIO)
+        self._significant = 2 * math.log(odds)
 
     def telling_words(self, category: str, held_out: int | None) -> list[str]:
         """The words that a G-test ties to a category, judged without the held-out fold."""
@@ -229,7 +234,8 @@ def _fit_link(
 ) -> PipelineModel:
     figures = ["_brevity", *map(_probability, earlier)]
     known = examples.where(F.col(category).isNotNull() & ~F.col("_fold").eqNullSafe(held_out))
-    weighted = known.select("_words", *figures, category, F.lit(1.0).alias("_weight"))
+    weight = F.when(F.col(category) == 1, settings.positive_weight).otherwise(1.0)
+    weighted = known.select("_words", *figures, category, weight.alias("_weight"))
     if not vocabulary:
         # A class may then have no example at all. Two faint ones keep the fit defined.
         faint = [F.array(), *(F.lit(0.0) for _ in figures), "id", F.pow(0.1, F.col("id") + 1)]

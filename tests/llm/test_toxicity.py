@@ -72,7 +72,7 @@ def test_later_links_are_trained_on_out_of_fold_probabilities(training):
     for _, fold, _, copy in [fit for fit in given if fit[1] is not None]:
         unseen = examples.where(F.col("_fold") == fold).withColumnRenamed("p_insult", "given")
         assert toxicity._predict(unseen, copy).where("given != p_insult").isEmpty()
-        trained_on = copy.stages[-1].summary.predictions.where("_weight = 1")
+        trained_on = copy.stages[-1].summary.predictions
         assert trained_on.count() == examples.count() - unseen.count() < examples.count()
 
 
