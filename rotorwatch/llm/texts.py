@@ -13,6 +13,9 @@ from rotorwatch.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, such as `documents`."""
@@ -54,6 +57,9 @@ def map_texts(
 
     A chunk has `doc_id` and the `carried` columns. It holds whole documents, about `chunk_bytes`
     after the first, which bounds a task's memory whatever the size of Spark's Arrow batches.
+
+    Those batches are held several times over on their way to Python. Unless the session has its own
+    limit for them, it is given one of 8 MB. No result depends on it.
     """
 
     def run(batches: Batches) -> Batches:
@@ -63,7 +69,10 @@ def map_texts(
                 chunk = batch.slice(start, rows)
                 yield from process(chunk, chunk["text"].to_pylist())
 
-    ship_library(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     text = whole_text().cast("binary")
     texts = docs.select(document_id(), *carried, text.alias("text"), F.length(text).alias("bytes"))
     return texts.mapInArrow(run, schema)
@@ -72,12 +81,13 @@ def map_texts(
 class WordCache(dict):
     """Remembers what `compute` gives for each word, within bounded memory.
 
-    Frequent words tend to be met first, so a full cache gives up its newest quarter.
+    Frequent words tend to be met first, so a full cache gives up its newest quarter. The default
+    capacity takes about 110 MB, and stays just short of where a dictionary doubles its table.
     """
 
     LONGEST_WORD = 48
 
-    def __init__(self, compute: Callable, capacity: int = 1_000_000) -> None:
+    def __init__(self, compute: Callable, capacity: int = 690_000) -> None:
         self._compute = compute
         self._capacity = capacity
 
