@@ -56,7 +56,8 @@ def find_near_copies(
     )
     shared = points.where("copies > 1").withColumnRenamed("doc_id", "right")
     equal = join_lookup(identified, shared, ["fingerprint"], "doc_id", row_counts="copies")
-    close = _search_shards(points, max_distance, shard_points, _spanning_links)
+    # Two Python steps in one stage would double every executor's workers, which then stay on.
+    close = stored(_search_shards(points, max_distance, shard_points, _spanning_links))
     links = close.unionByName(equal.select(F.col("doc_id").alias("left"), "right"))
 
     components = connected_components(links).withColumnRenamed("node", "doc_id")
