@@ -1,4 +1,5 @@
 import math
+import struct
 from collections import Counter
 from collections.abc import Iterator
 
@@ -62,6 +63,29 @@ def test_a_search_to_the_end_lists_every_segmentation_once(processor, vocabulary
     assert np.all(np.diff([row["perturbed"] for row in drawn]) <= 0)
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A made-up model without byte pieces, as a protocol buffer: text, score and kind per piece."""
+
+    def field(content: bytes) -> bytes:
+        return bytes([0x0A, len(content)]) + content
+
+    entries = [("<unk>", 0.0, 2), *((piece, score, 1) for piece, score in scores.items())]
+    return b"".join(
+        field(field(piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for piece, score, kind in entries
+    )
+
+
+def test_a_unigram_model_is_ranked_as_its_library_ranks_it():
+    model = unigram_model({"▁": -1.1, "a": -2.3, "b": -2.9, "▁a": -2.2, "ab": -3.15, "▁ab": -6.7})
+    drawn = draw(PieceVocabulary(model), "ab é a", samples=99)
+    likeliest_first = [row["ids"] for row in sorted(drawn, key=lambda row: -row["log_prob"])]
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    expected = library.nbest_encode("ab é a", nbest_size=99)
+    assert sorted(likeliest_first) == sorted(expected) and likeliest_first[0] == expected[0]
+    assert sum(math.exp(row["log_prob"]) for row in drawn) == pytest.approx(1)
+
+
 def test_draws_follow_sampling_without_replacement(processor, vocabulary):
     exact, runs = all_segmentations("the in", processor, vocabulary), 6_000
     drawn = draw(vocabulary, "the in", samples=3, keys=runs)
