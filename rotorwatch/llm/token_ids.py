@@ -1,18 +1,23 @@
 """Token ids from a `tokenizers` file, as compact bytes."""
 
+import json
 import os
 import re
 import string
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache, partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
+from rotorwatch.llm.pair_merges import PairMerges
 from rotorwatch.llm.texts import Batches, WordCache, map_texts
 
 ID_BYTES = 4
@@ -20,7 +25,7 @@ ID_BYTES = 4
 _PROBE_WORDS = ["It's", "a", "naïve", "test,", "No.", "42", "(too)", "a"]
 # The Latin, Greek and Cyrillic blocks end here. Their letters never compose with one another.
 _ALPHABETS_END = 0x530
-_STOPS = ".,:;!?"
+_CACHED_ODD_WORDS = 80_000
 
 
 def token_ids(docs: DataFrame, tokenizer_path: str | Path, end_id: int) -> DataFrame:
@@ -33,8 +38,7 @@ def token_ids(docs: DataFrame, tokenizer_path: str | Path, end_id: int) -> DataF
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def tokenize(chunk: pa.RecordBatch, texts: list[bytes]) -> Batches:
-        encode = text_encoder(definition.value)
-        ids = [encode(text) + end for text in texts]
+        ids = pc.binary_join_element_wise(text_encoder(definition.value)(texts), end, b"")
         yield pa.record_batch({"doc_id": chunk["doc_id"], "source": chunk["source"], "ids": ids})
 
     source = F.col("source").cast("string").alias("source")
@@ -42,55 +46,109 @@ def token_ids(docs: DataFrame, tokenizer_path: str | Path, end_id: int) -> DataF
 
 
 @lru_cache(maxsize=1)
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to packed ids, shared by the tasks of a Python worker.
+def text_encoder(definition: str) -> Callable[[Sequence[bytes]], pa.BinaryArray]:
+    """A function from UTF-8 texts to the packed ids of each, shared by a Python worker's tasks.
 
     If the tokenizer drops the white space between words, a word has the same ids wherever it
-    stands, and is tokenized only the first time. Other tokenizers are given whole texts.
+    stands, and is tokenized once per call. Other tokenizers are given whole texts.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(text: bytes) -> bytes:
-        texts = [text.decode(errors="replace")]
-        (encoding,) = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def encode(text: str) -> bytes:
+        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return array("I", encoding.ids).tobytes()
 
     if not _works_word_by_word(tokenizer):
-        return encode
-    ids_of = _word_cache(tokenizer, encode).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
+        return lambda texts: _one_by_one(encode, _decoded(texts))
+    encode_words = partial(_one_by_one, WordCache(encode, _CACHED_ODD_WORDS).__getitem__)
+    if _only_merges_pairs(tokenizer):
+        encode_words = _PlainWords(tokenizer, encode_words).encode
 
+    def encode_texts(texts: Sequence[bytes]) -> pa.BinaryArray:
+        words = pc.ascii_split_whitespace(_decoded(texts))
+        ids = _once_each(encode_words, words.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
-def _word_cache(tokenizer: Tokenizer, encode: Callable[[bytes], bytes]) -> WordCache:
-    """Most new words are letters and perhaps a stop, and go straight to the tokenizer's model.
+    return encode_texts
 
-    That is three times as fast as its whole pipeline. How the pipeline spells each letter, and at
-    which stops it ends a word, is found by asking it once.
+
+class _PlainWords:
+    """Most words are letters and perhaps punctuation, and their letters are merged in bulk.
+
+    That costs a fraction of a call to the tokenizer for each. How the tokenizer spells each letter,
+    and at which marks it ends a word, is found by asking it once. The marks, and all other words,
+    are left to `encode_others`.
     """
-    parts, tokenize = partial(_model_inputs, tokenizer), tokenizer.model.tokenize
-    spelling = {
-        ord(letter): "".join(parts(letter))
-        for letter in map(chr, range(_ALPHABETS_END))
-        if letter.isalpha() and parts(f"a{letter}a") == ["".join(["a", *parts(letter), "a"])]
-    }
-    stops = "".join(stop for stop in _STOPS if parts(f"a{stop}") == ["a", *parts(stop)])
-    is_plain = re.compile(f"[ {''.join(map(chr, spelling))}]+").fullmatch
-
-    def encode_word(word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        stem = text.rstrip(stops)
-        if not is_plain(stem):
-            return encode(word)
-        if stem != text:
-            end = len(stem) - len(text)
-            return cache[word[:end]] + cache[word[end:]]
-        return array("I", [token.id for token in tokenize(stem.translate(spelling))]).tobytes()
-
-    cache = WordCache(encode_word)
-    return cache
+
+    def __init__(self, tokenizer: Tokenizer, encode_others: Callable) -> None:
+        self._encode_others = encode_others
+        parts = partial(_model_inputs, tokenizer)
+        model = json.loads(tokenizer.to_str())["model"]
+        ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
+        self._merges = PairMerges([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]])
+
+        symbols = {one for one in ids if len(one) == 1 and one + word_end in ids}
+        self._at_word_end = np.zeros(max(ids.values()) + 1, np.int32)
+        for symbol in symbols:
+            self._at_word_end[ids[symbol]] = ids[symbol + word_end]
+
+        def spelling(letter: str) -> list[int]:
+            spelled = "".join(parts(letter))
+            is_plain = letter.isalpha() and parts(f"a{letter}a") == [f"a{spelled}a"]
+            return [ids[one] for one in spelled] if is_plain and symbols >= set(spelled) else []
+
+        spellings = [spelling(chr(point)) for point in range(_ALPHABETS_END)]
+        self._spellings = pa.array(spellings, pa.list_(pa.int32()))
+        self._letters = "".join(chr(point) for point, known in enumerate(spellings) if known)
+        self._marks = "".join(
+            mark for mark in string.punctuation if parts(f"a{mark}") == ["a", *parts(mark)]
+        )
+
+    def encode(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The packed ids of each word."""
+        heads, tails = pc.utf8_rtrim(words, self._marks), pc.utf8_ltrim(words, self._letters)
+        head, tail, whole = (pc.binary_length(part).to_numpy() for part in (heads, tails, words))
+        is_plain = (head + tail == whole) & (head <= WordCache.LONGEST_WORD)
+        return pc.binary_join_element_wise(
+            _once_each(self._encode_letters, pc.if_else(is_plain, heads, "")),
+            _once_each(self._encode_others, pc.if_else(is_plain, tails, words)),
+            b"",
+        )
+
+    def _encode_letters(self, words: pa.StringArray) -> pa.BinaryArray:
+        (letters,) = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")
+        spelled = self._spellings.take(np.frombuffer(letters.as_py().encode("utf-32-le"), "<u4"))
+        offsets = spelled.offsets.to_numpy()[np.r_[0, np.cumsum(pc.utf8_length(words))]]
+        symbols = spelled.flatten().to_numpy().copy()
+        last = offsets[1:][np.diff(offsets) > 0] - 1
+        symbols[last] = self._at_word_end[symbols[last]]
+        ids = self._merges.apply(symbols, offsets)
+        packed = ids.values.view(pa.binary(ID_BYTES)).cast(pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, packed), b"")
+
+
+def _decoded(texts: Sequence[bytes]) -> pa.StringArray:
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
+def _one_by_one(encode: Callable[[str], bytes], texts: pa.StringArray) -> pa.BinaryArray:
+    return pa.array(list(map(encode, texts.to_pylist())), pa.binary())
+
+
+def _once_each(encode: Callable, words: pa.StringArray) -> pa.BinaryArray:
+    """What `encode` gives for `words`, from calling it on the distinct ones only."""
+    distinct = words.dictionary_encode()
+    return encode(distinct.dictionary).take(distinct.indices)
+
+
+def _only_merges_pairs(tokenizer: Tokenizer) -> bool:
+    model = tokenizer.model
+    return isinstance(model, BPE) and not (
+        model.dropout or model.ignore_merges or model.continuing_subword_prefix
+    )
 
 
 def _works_word_by_word(tokenizer: Tokenizer) -> bool:

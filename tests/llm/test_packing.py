@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
 from itertools import cycle
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 
 from rotorwatch.llm import queries
 from rotorwatch.llm.packing import DeficitRoundRobin, assemble_sequences, pack_documents
+from rotorwatch.llm.pair_merges import PairMerges
 from rotorwatch.llm.texts import tokenizer_file
 from rotorwatch.llm.token_ids import text_encoder
 from rotorwatch.session import small_frame
@@ -135,12 +137,30 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
 
 
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
-def test_cached_words_give_the_ids_of_whole_texts(name):
+def test_words_encoded_in_bulk_give_the_ids_of_whole_texts(name):
     definition = tokenizer_file(name).read_text("utf-8")
     tokenizer, encode = Tokenizer.from_str(definition), text_encoder(definition)
     draw = random.Random(0)
     marks = " \t\n\x0b\x1c\x85\xa0́ .,'!-"
     parts = [*marks, *"aBeSsİΣéÄßЖǰª7数", "'ll", "the", "<|endoftext|>"]
-    for _ in range(3_000):
-        text = "".join(draw.choices(parts, k=draw.randrange(12)))
-        assert unpack(encode(text.encode())) == tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3_000)]
+    texts += ["".join(draw.choices([*parts, *string.punctuation], k=6)) for _ in range(3_000)]
+    texts += [run * times for run in ("a", "ab", "é", "!") for times in range(60)]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert list(map(unpack, encode([text.encode() for text in texts]).to_pylist())) == expected
+    for text, ids in zip(texts[:200], expected):
+        assert unpack(encode([text.encode()])[0].as_py()) == ids
+
+
+@pytest.mark.parametrize("texts", [[], [b""], [b" \n"], [b"42"], [b"cut \xc3", b"\xff"]])
+def test_chunks_without_plain_words_or_valid_text_are_encoded(tokenizer_path, ids_of, texts):
+    """The broken UTF-8 is made up for the test."""
+    encoded = text_encoder(tokenizer_path.read_text("utf-8"))(texts).to_pylist()
+    assert list(map(unpack, encoded)) == [ids_of(t.decode(errors="replace"))[:-1] for t in texts]
+
+
+def test_the_first_merge_wins_and_then_the_leftmost_pair():
+    merges = PairMerges([(1, 2, 5), (0, 1, 6), (0, 0, 7), (0, 5, 8)])
+    words = [[0, 1, 2], [], [0, 0, 0], [2], [0, 1, 0, 1], [2, 1]]
+    symbols, offsets = np.array(sum(words, [])), np.cumsum([0, *map(len, words)])
+    assert merges.apply(symbols, offsets).to_pylist() == [[8], [], [7, 0], [2], [6, 6], [2, 1]]
