@@ -5,6 +5,9 @@ its own training rows a link is surer than it will ever be on new text, and a la
 to trust it too much. Later links are therefore trained on *out-of-fold* probabilities, from copies
 of the earlier link that saw neither the row nor, when choosing their words, its label.
 
+A word's stems count as words too. Its inflected forms, each too rare to be learnt alone, then pool
+their evidence, and a form that no labelled text holds is still recognised.
+
 Training reads a bounded sample of the labelled documents. Scoring runs in the JVM, in one pass over
 the texts and without a shuffle.
 """
@@ -30,6 +33,7 @@ THRESHOLD = 0.5
 
 _EXAMPLES_PER_TASK = 15_000
 _COPY_SHINGLE_WORDS = 5
+_STEM_LETTERS = range(4, 8)
 # Where words are few, each is common in long texts, so one chosen by chance does the most harm.
 _LEAST_LIKELIHOOD_RATIO = 1_000
 # No word is empty, so this entry only keeps a vocabulary from having none.
@@ -101,7 +105,7 @@ class ClassifierChain:
         # Behind a generator, the words are not split again in each term of a later filter.
         words = F.explode(F.array(F.array_distinct(plain_words(whole_text()))))
         worded = docs.select(carried, words.alias("_words"))
-        return reduce(_predict, self.links, _with_brevity(worded))
+        return reduce(_predict, self.links, _with_stems(_with_brevity(worded)))
 
     def _is_rejected(self, reject: Sequence[str] | None, threshold: float) -> Column:
         names = self.categories if reject is None else reject
@@ -129,6 +133,7 @@ def train_chain(
     spark = docs.sparkSession
     sample = stored(_labelled_sample(docs, labels, categories, settings))
     sample = _with_brevity(sample.withColumn("_words", F.array_remove(F.split("_words", " "), "")))
+    sample = _with_stems(sample)
 
     # Only links that feed later ones need a copy for each held-out fold.
     held_out = {name: [None, *range(settings.folds)] for name in categories}
@@ -193,7 +198,8 @@ class _WordCounts:
             for fold in range(settings.folds)
         ]
         cells.append(F.count("*").alias("examples"))
-        by_word = examples.withColumn("_word", F.explode("_words")).groupBy("_word")
+        words = F.explode(F.array_distinct("_words"))
+        by_word = examples.withColumn("_word", words).groupBy("_word")
         self._counts = stored(by_word.agg(*cells).where("examples > 1"))
         self._totals = examples.agg(*cells).first()
         self.examples = self._totals.examples
@@ -276,6 +282,17 @@ def _with_brevity(worded: DataFrame) -> DataFrame:
     return worded.withColumn("_brevity", 1 / (1 + F.size("_words") / 10))
 
 
+def _with_stems(worded: DataFrame) -> DataFrame:
+    """Add to `_words` the first letters of each longer word, with a hyphen. They may repeat."""
+
+    def stems(letters: int) -> Column:
+        longer = F.filter("_words", lambda word: F.length(word) > letters)
+        return F.transform(longer, lambda word: F.concat(word.substr(1, letters), F.lit("-")))
+
+    terms = F.concat("_words", *map(stems, _STEM_LETTERS))
+    return worded.withColumn("_words", F.explode(F.array(terms)))
+
+
 def _category(link: PipelineModel) -> str:
     return link.stages[-1].getLabelCol()
 
