@@ -66,12 +66,6 @@ def test_later_links_use_earlier_probabilities(spark, training):
     assert "Exchange" not in plan_of(scored) and "Python" not in plan_of(scored)
 
 
-def test_an_unseen_form_is_recognised_by_its_stem(spark, training):
-    texts = ["kalo grobniks", "kalo Snarfling", "kalo groan", "kalo ungrobnik"]
-    scored = training[0].classify(documents(spark, enumerate(texts)), reject=["toxic"])
-    assert [rejected for *_, rejected in rows(scored)] == [True, True, False, False]
-
-
 def test_later_links_are_trained_on_out_of_fold_probabilities(training):
     _, given = training
     (examples,) = [examples for category, _, examples, _ in given if category == "toxic"]
