@@ -1,30 +1,38 @@
-"""Random forests trained by Spark ML over the whole cluster."""
+"""Random forests trained over the whole cluster.
 
+Fully grown trees have more nodes the more examples there are. A forest is therefore a Parquet table
+of nodes from its growth on, and scoring tasks read it from the shared folder, a tree at a time.
+"""
+
+import hashlib
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rotorwatch.functions.values import is_complete
-from rotorwatch.session import materialize
-from rotorwatch.sources.folders import locate, replacing
-
-_VECTOR = "_feature_vector"
-_PROBABILITIES = "_probabilities"
-_CLASS = "_class"
-
-# A task below this size spends more time on exchanging split statistics than on gathering them.
-_FEWEST_ROWS_PER_TASK = 5_000
-# With its draws for 100 trees, a cached example takes about 500 bytes.
-_MOST_ROWS_PER_TASK = 500_000
-# Spark ML numbers a tree's nodes in 32 bits, and so allows no more levels than this.
+from rotorwatch.models.growth import grow_forest
+from rotorwatch.models.levels import NODES, add_votes
+from rotorwatch.session import shared_folder, work_folder
+from rotorwatch.sources.folders import Folder, locate, replacing
+
+# The file of a saved forest that names its features and counts its classes.
+DESCRIPTION = "forest.json"
+
 _DEEPEST = 30
+# Trees share a file of nodes until they stem from so many examples together.
+_DRAWS_PER_FILE = 2_000_000
+# A scoring task gathers about this many values and votes, 32 MB, for one pass over the trees.
+_NUMBERS_PER_PASS = 4_000_000
 
 
 class NoExamples(ValueError):
@@ -33,9 +41,9 @@ class NoExamples(ValueError):
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. No node with fewer than `min_split` examples is split.
+    """The size of a forest. A split leaves at least half of `min_split` examples on each side.
 
-    Trees grow until their leaves are pure or too small to split, unless `max_depth` stops them.
+    Trees grow until their leaves are pure or too small to split, or to `max_depth`, 30 at most.
     """
 
     trees: int = 100
@@ -45,11 +53,12 @@ class ForestSettings:
 
 
 class Forest:
-    """A fitted forest that knows the names and the order of its features."""
+    """A fitted forest that knows the names and the order of its `features`."""
 
-    def __init__(self, stages: PipelineModel) -> None:
-        self._stages = stages
-        self._assembler, self._classifier = stages.stages
+    def __init__(self, folder: Folder, features: Sequence[str], classes: int) -> None:
+        self._folder = folder
+        self._classes = classes
+        self.features = list(features)
 
     @classmethod
     def fit(
@@ -62,92 +71,134 @@ class Forest:
         weight: str | None = None,
     ) -> "Forest":
         """Fit on complete examples whose `label` counts from 0; one counts `weight` times."""
-        weights = (F.col(weight) if weight else F.lit(1)).cast("double")
-        rows, total_weight = examples.agg(F.count("*"), F.sum(weights)).first()
+        spark, classes = examples.sparkSession, max(classes, 2)
+        depth = _DEEPEST if settings.max_depth is None else settings.max_depth
+        if settings.trees < 1 or not 0 <= depth <= _DEEPEST:
+            raise ValueError(f"a forest needs a tree, and a depth from 0 to {_DEEPEST}: {settings}")
+        prepared = examples.select(
+            F.xxhash64(*examples.columns).alias("hash"),
+            F.col(label).cast("int").alias("label"),
+            (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
+            *(_finite(name).alias(f"feature_{number}") for number, name in enumerate(features)),
+        ).where(~F.col("weight").eqNullSafe(0))
+        is_valid = F.col("label").between(0, classes - 1) & (F.col("weight") > 0)
+        rows, valid_rows = prepared.agg(F.count("*"), F.count_if(is_valid)).first()
         if rows == 0:
             raise NoExamples("there are no examples to train on")
+        if valid_rows < rows:
+            raise ValueError(f"examples need a label from 0 to {classes - 1} and a weight from 0")
 
-        # Naming the classes saves a pass, and keeps one that the examples happen to lack.
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(classes, 2)}}
-        labels = F.col(label).cast("double").alias("_label", metadata=nominal)
-        columns = [
-            *(_finite(name).alias(name) for name in features),
-            labels,
-            weights.alias("_weight"),
-        ]
-        fixed = materialize(_in_fixed_order(examples, rows).select(columns))
-
-        # Spark limits the size of a split's children, so each must hold half of `min_split`.
-        child_share = settings.min_split / 2 / total_weight
-        can_split = child_share < 0.5
-        depth = _DEEPEST if settings.max_depth is None else settings.max_depth
-        assembler = VectorAssembler(
-            inputCols=list(features), outputCol=_VECTOR, handleInvalid="keep"
+        nodes = grow_forest(
+            prepared, rows, settings.trees, classes, settings.min_split, depth, settings.seed
         )
-        classifier = RandomForestClassifier(
-            numTrees=settings.trees,
-            maxDepth=depth if can_split else 0,
-            minWeightFractionPerNode=child_share if can_split else 0.0,
-            featureSubsetStrategy="sqrt",
-            seed=settings.seed,
-            # Each level carries on from the nodes that the last one reached, not from the roots.
-            cacheNodeIds=True,
-            checkpointInterval=10,
-            featuresCol=_VECTOR,
-            labelCol="_label",
-            weightCol="_weight",
-            probabilityCol=_PROBABILITIES,
-            predictionCol=_CLASS,
-            rawPredictionCol="",
-        )
-        return cls(PipelineModel([assembler, classifier.fit(assembler.transform(fixed))]))
+        folder = Folder(spark, work_folder(spark, "forest"))
+        files = min(math.ceil(rows * settings.trees / _DRAWS_PER_FILE), settings.trees)
+        _write_trees(nodes, folder.path, files)
+        return cls(folder, features, classes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Load the newest forest published at `path`."""
-        return cls(PipelineModel.load(locate(spark, path, "model")))
+        folder = Folder(spark, locate(spark, path, "model"))
+        return cls(folder / "nodes", **json.loads((folder / DESCRIPTION).read_bytes()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the forest at `path`. Scoring jobs see the old model until this one is whole."""
+        description = json.dumps({"features": self.features, "classes": self._classes})
         with replacing(spark, path) as staging:
-            self._stages.save(staging)
+            self._copy_nodes(f"{staging}/nodes")
+            (Folder(spark, staging) / DESCRIPTION).write_bytes(description.encode())
 
-    @property
-    def features(self) -> list[str]:
-        """The columns that the forest reads, in its own order."""
-        return self._assembler.getInputCols()
+    def nodes(self) -> DataFrame:
+        """The nodes of all trees, with the columns of `levels.NODES`."""
+        return self._folder.spark.read.schema(NODES).parquet(self._folder.path)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the forest's decrease in Gini impurity, in feature order."""
-        return dict(zip(self.features, self._classifier.featureImportances.toArray().tolist()))
+        splits = self.nodes().where(F.col("gain") > 0)
+        gains = splits.groupBy("tree_no", "feature_no").agg(F.sum("gain").alias("gain"))
+        share = F.col("gain") / F.sum("gain").over(Window.partitionBy("tree_no"))
+        shares = dict(gains.withColumn("share", share).groupBy("feature_no").sum("share").collect())
+        total = sum(shares.values()) or 1.0
+        return {name: shares.get(number, 0.0) / total for number, name in enumerate(self.features)}
 
     def score(self, readings: DataFrame) -> DataFrame:
         """Add `proba`, the probability of class 1, which is null where a feature is missing."""
-        proba = F.when(is_complete(self.features), vector_to_array(F.col(_PROBABILITIES))[1])
-        return self._stages.transform(readings).select(*readings.columns, proba.alias("proba"))
+        proba = F.when(is_complete(self.features), self._probabilities()[1])
+        return readings.select("*", proba.alias("proba"))
 
     def classify(self, readings: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add the likeliest `predicted_class` and its `class_name`; null without all features."""
-        predicted = F.when(is_complete(self.features), F.col(_CLASS).cast("int"))
-        return self._stages.transform(readings).select(
+        likeliest = F.array_position("_probabilities", F.array_max("_probabilities")) - 1
+        predicted = F.when(is_complete(self.features), likeliest.cast("int"))
+        return readings.withColumn("_probabilities", self._probabilities()).select(
             *readings.columns,
             predicted.alias("predicted_class"),
             F.get(F.lit(list(names)), predicted).alias("class_name"),
         )
 
+    def _probabilities(self) -> Column:
+        """For each class, the mean over the trees of its share in the reading's leaf."""
+        files, width, classes = self._shared_files(), len(self.features), self._classes
+        rows_per_pass = _NUMBERS_PER_PASS // (width + classes)
+
+        def pieces_of_trees() -> Iterator[pa.RecordBatch]:
+            for file_system, path in map(FileSystem.from_uri, files):
+                with pq.ParquetFile(path, filesystem=file_system, buffer_size=1 << 20) as file:
+                    for nodes in file.iter_batches(use_threads=False):
+                        starts = np.flatnonzero(np.diff(nodes["tree_no"].to_numpy(), prepend=-1))
+                        yield from (nodes[a:b] for a, b in pairwise([*starts, len(nodes)]))
+
+        def vote(batches: list[pa.Array]) -> pa.Array:
+            flat = pa.concat_arrays(batches).flatten().to_numpy(zero_copy_only=False)
+            values = flat.reshape(-1, width)
+            votes, trees = np.zeros((len(values), classes)), 0
+            for _, pieces in groupby(pieces_of_trees(), lambda nodes: nodes["tree_no"][0].as_py()):
+                add_votes(pa.Table.from_batches(pieces), values, votes)
+                trees += 1
+            offsets = np.arange(0, votes.size + 1, classes, dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, votes.ravel() / trees)
+
+        @F.arrow_udf("array<double>")
+        def class_probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            waiting = []
+            for batch in batches:
+                waiting.append(batch)
+                if sum(map(len, waiting)) >= rows_per_pass:
+                    yield vote(waiting)
+                    waiting = []
+            if waiting:
+                yield vote(waiting)
+
+        return class_probabilities(F.array(*map(_finite, self.features)))
+
+    def _shared_files(self) -> list[str]:
+        """The files of nodes. Those of a forest saved elsewhere are copied to the shared folder.
+
+        The copy is made once, however often the forest is loaded.
+        """
+        spark, folder = self._folder.spark, self._folder
+        shared = Folder(spark, shared_folder(spark))
+        if not folder.uri.startswith(f"{shared.uri}/"):
+            identity = repr(sorted(folder.paths("*.parquet"))).encode()
+            name = f"forest-{hashlib.sha256(identity).hexdigest()[:32]}"
+            folder = shared / name
+            if not folder.exists():
+                # Another job may finish the same copy first.
+                with suppress(FileExistsError), shared.adding(name) as staging:
+                    self._copy_nodes(staging)
+        return [f"{folder.uri}/{name}" for name in sorted(folder.names("*.parquet"))]
+
+    def _copy_nodes(self, path: str) -> None:
+        _write_trees(self.nodes(), path, len(self._folder.names("*.parquet")))
+
 
 def _finite(feature: str) -> Column:
-    """Spark ML refuses infinite values. A tree only compares, so a huge one does as well."""
+    """No threshold lies halfway to infinity. A tree only compares, so a huge value does as well."""
     return F.least(F.greatest(feature, F.lit(-1e300)), F.lit(1e300))
 
 
-def _in_fixed_order(examples: DataFrame, rows: int) -> DataFrame:
-    """Give every example a position that does not depend on how the input was partitioned.
-
-    The bootstrap draws by position, so this makes a seed give the same forest on every run.
-    """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
-    tasks = max(worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
-    row_hash = F.xxhash64(*examples.columns)
-    return examples.repartition(tasks, row_hash).sortWithinPartitions(row_hash)
+def _write_trees(nodes: DataFrame, path: str, files: int) -> None:
+    """Write each tree's nodes together, from its root down."""
+    dealt = nodes.repartitionById(files, F.col("tree_no").cast("int"))
+    dealt.sortWithinPartitions("tree_no", "place").write.parquet(path, compression="zstd")

@@ -1,20 +1,41 @@
 """Loading whichever kind of fault model is deployed at a location."""
 
-from pyspark.sql import SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rotorwatch.functions.values import is_complete
 from rotorwatch.models import FaultModel
-from rotorwatch.models.forest import Forest
+from rotorwatch.models.forest import DESCRIPTION, Forest
 from rotorwatch.models.node_table import NodeForest
 from rotorwatch.sources.folders import Folder, locate
 
 
 def load_model(spark: SparkSession, path: str) -> FaultModel:
     """Load the newest model that `Forest.save` published at `path`, or a table of tree nodes."""
-    if (Folder(spark, locate(spark, path, "model")) / "stages").exists():
+    folder = Folder(spark, locate(spark, path, "model"))
+    if (folder / DESCRIPTION).exists():
         return Forest.load(spark, path)
+    if (folder / "stages").exists():
+        return _PipelineForest(folder.path)
     return NodeForest.load(spark, path)
 
 
+class _PipelineForest:
+    """A forest that an earlier release published as a Spark ML pipeline."""
+
+    def __init__(self, path: str) -> None:
+        self._pipeline = PipelineModel.load(path)
+        self.features = self._pipeline.stages[0].getInputCols()
+
+    def score(self, readings: DataFrame) -> DataFrame:
+        """Add `proba`, the fault probability, which is null where a feature is missing."""
+        probabilities = vector_to_array(F.col(self._pipeline.stages[1].getProbabilityCol()))
+        proba = F.when(is_complete(self.features), probabilities[1])
+        return self._pipeline.transform(readings).select(*readings.columns, proba.alias("proba"))
+
+
 class DeployedModel:
     """The model at a location, for jobs that outlive it. It is loaded again once it is replaced."""
 

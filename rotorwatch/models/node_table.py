@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from rotorwatch import schema
 from rotorwatch.models.forest import Forest
-from rotorwatch.models.trees import Trees, as_matrix
+from rotorwatch.models.trees import LEAF, Trees, as_matrix
 from rotorwatch.schema import FEATURES, MODEL_FEATURES
 from rotorwatch.session import materialize
-from rotorwatch.sources.folders import Folder, locate
+from rotorwatch.sources.folders import locate
 
 # A node takes 40 bytes in memory, so this many are about 80 MB.
 NODES_PER_PASS = 2_000_000
@@ -30,19 +30,26 @@ def read_nodes(spark: SparkSession, path: str) -> DataFrame:
 
 def nodes_of_saved_forest(spark: SparkSession, path: str) -> DataFrame:
     """Read a fault model that `Forest.save` published as nodes, each with the `features` list."""
-    folder = locate(spark, path, "model")
-    features = F.lit(Forest.load(spark, folder).features)
-    (trees_path,) = Folder(spark, folder).paths("stages/1_*/data")
-    saved = spark.read.parquet(trees_path).select("treeID", "nodeData.*")
-    return saved.select(
-        F.col("treeID").cast("bigint").alias("tree_no"),
-        F.col("id").cast("bigint").alias("node_no"),
-        F.coalesce(F.get(features, F.col("split.featureIndex")), F.lit("")).alias("feature"),
-        F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
-        F.col("leftChild").cast("bigint").alias("left_no"),
-        F.col("rightChild").cast("bigint").alias("right_no"),
-        F.get("impurityStats", 0).cast("bigint").alias("n_normal"),
-        F.get("impurityStats", 1).cast("bigint").alias("n_fault"),
+    forest = Forest.load(spark, path)
+    features, is_split = F.lit(forest.features), F.col("feature_no") != LEAF
+    # Numbered level by level, the children of a tree's nth split are its nodes 2n - 1 and 2n.
+    in_order = Window.partitionBy("tree_no").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    right_no = 2 * F.count_if(is_split).over(so_far)
+    weights = F.map_from_arrays("labels", "weights")
+
+    def size(label: int) -> Column:
+        return F.coalesce(F.try_element_at(weights, F.lit(label)), F.lit(0)).cast("bigint")
+
+    return forest.nodes().select(
+        "tree_no",
+        (F.count("*").over(so_far) - 1).alias("node_no"),
+        F.coalesce(F.get(features, F.col("feature_no").cast("int")), F.lit("")).alias("feature"),
+        "threshold",
+        F.when(is_split, right_no - 1).otherwise(LEAF).alias("left_no"),
+        F.when(is_split, right_no).otherwise(LEAF).alias("right_no"),
+        size(0).alias("n_normal"),
+        size(1).alias("n_fault"),
         features.alias("features"),
     )
 
