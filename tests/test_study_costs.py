@@ -48,3 +48,11 @@ def test_a_deep_warning_model_sends_no_more_results_to_the_caller(spark, noise):
         studies.holdout_scores(examples, "fault_ahead", settings=settings)
 
     assert jobs_added_by_depth(spark, study) <= FEW_JOBS
+
+
+def test_a_deep_diagnosis_of_many_codes_takes_no_more_passes(spark, noise):
+    def study(settings):
+        examples = noise.withColumn("actual_fault", (F.col("id") % 40).cast("string"))
+        studies.diagnose(examples, settings=settings)
+
+    assert jobs_added_by_depth(spark, study) <= FEW_JOBS
