@@ -56,3 +56,10 @@ def test_a_deep_diagnosis_of_many_codes_takes_no_more_passes(spark, noise):
         studies.diagnose(examples, settings=settings)
 
     assert jobs_added_by_depth(spark, study) <= FEW_JOBS
+
+
+def test_a_deep_holdout_model_takes_no_more_passes(spark, noise):
+    def study(settings):
+        studies.holdout_scores(noise, settings=settings)
+
+    assert jobs_added_by_depth(spark, study) <= FEW_JOBS
