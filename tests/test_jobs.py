@@ -4,6 +4,7 @@ All lines and files here are made up for the tests, the invalid ones on purpose.
 """
 
 import csv
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -348,3 +349,25 @@ def test_a_turbine_with_other_sensors_goes_from_its_files_to_predictions(spark,
         table = scoring.score_pending(spark, store, deployed, tmp_path / f"by {deployed.name}")
         alarms = [proba > 0.5 for _, proba in rows(table, "ts", "proba")]
         assert alarms == [oil >= 90 for oil in oil_temperatures]
+
+
+def assert_compressed_copy(packed, plain):
+    files = sorted(packed.glob("current/part-*"))
+    expected = b"".join(file.read_bytes() for file in sorted(plain.glob("current/*.csv")))
+    assert b"".join(gzip.decompress(file.read_bytes()) for file in files) == expected
+    assert sum(file.stat().st_size for file in files) < len(expected) / 5
+
+
+@pytest.fixture
+def long_status_log(tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "MOST_PLAIN_TICKS", 1_000)
+    lines = [(1, 1, "1/6/2014 0:00:00", 200, 0, ""), (2, 1, "1/6/2014 3:00:00", 3, None, "")]
+    write_table(tmp_path / "status.parquet", schema.STATUS_LINES, lines)
+    return tmp_path / "status.parquet"
+
+
+def test_a_long_status_export_is_compressed_and_read_back(spark, tmp_path, long_status_log):
+    packed = exports.export_status(spark, long_status_log, tmp_path / "packed")
+    plain = exports.export_status(spark, long_status_log, tmp_path / "plain", compression="none")
+    assert_compressed_copy(tmp_path / "packed", tmp_path / "plain")
+    assert_same_rows(packed, plain.toArrow())
