@@ -371,3 +371,12 @@ def test_a_long_status_export_is_compressed_and_read_back(spark, tmp_path, long_
     plain = exports.export_status(spark, long_status_log, tmp_path / "plain", compression="none")
     assert_compressed_copy(tmp_path / "packed", tmp_path / "plain")
     assert_same_rows(packed, plain.toArrow())
+
+
+def test_a_long_frame_is_compressed(spark, tmp_path, long_status_log):
+    records = [(1, "logger_time", at(clock), 1.0, None) for clock in ("00:00", "02:00")]
+    write_table(tmp_path / "store.parquet", schema.RECORDS, records)
+    inputs, rejects = (spark, tmp_path / "store.parquet", long_status_log), tmp_path / "rejects"
+    exports.prepare_frame(*inputs, tmp_path / "packed", rejects)
+    exports.prepare_frame(*inputs, tmp_path / "plain", rejects, compression="none")
+    assert_compressed_copy(tmp_path / "packed", tmp_path / "plain")
