@@ -25,12 +25,10 @@ def deliver(
     cuts = archive.select(position.alias("position")).approxQuantile("position", levels, 0.01)
     delivery = sum((flag(position > cut) for cut in cuts), F.lit(0))
     landing = Folder(archive.sparkSession, landing_path)
-    waiting = landing / "_waiting"
-    archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
     for number in range(deliveries):
-        name = f"delivery={number}"
-        if (waiting / name).exists():
-            (waiting / name).move_to(landing / name)
+        # One write partitioned by delivery would make every task sort all the rows that it reads.
+        with landing.adding(f"delivery={number}") as staging:
+            archive.where(delivery == number).write.parquet(staging)
         yield number
 
 
