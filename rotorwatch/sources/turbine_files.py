@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rotorwatch.operators.reshape import normalize_columns
 from rotorwatch.schema import CLOCK_SENSOR, ERROR_SENSOR, TURBINE
-from rotorwatch.session import materialize, small_frame
+from rotorwatch.session import materialize, parallelism, small_frame
 from rotorwatch.sources.folders import Folder, locate
 from rotorwatch.sources.logs import FAULT_LOG, MALFORMED, SCADA_LOG, STATUS_LOG, Log
 from rotorwatch.sources.text_files import CSV_OPTIONS
@@ -35,6 +35,13 @@ _REQUIRED = {
     FAULT_LOG: {"date_time": "DateTime", "fault": "Fault"},
 }
 
+# All text that can be cast to a type matches its pattern. Other text is not even tried, because a
+# failed cast throws an exception, which costs far more than a match.
+_MAY_FIT = {
+    "bigint": r"\A[^\w.]*+\d++[^\w.]*+\z",
+    "double": r"(?i)\A\W*+(?:[\d.]++(?:e[+-]?\d++)?[df]?\W*+\z|inf|nan|0x)",
+}
+
 
 def read_turbine_file(spark: SparkSession, path: str, log: Log, turbine_id: int = 1) -> DataFrame:
     """Read one turbine's file as raw lines of `log`."""
@@ -56,7 +63,8 @@ def _read_files(spark: SparkSession, files: Sequence[str], log: Log, turbine: Co
     """Lines in file order by `line_id`. Telemetry has a column for every sensor of any file.
 
     A quoted field may hold line breaks, so each file is streamed by one task. The files are read
-    only once, which also fixes their line ids.
+    only once, which also fixes their line ids. The lines are then dealt out evenly, so that a busy
+    turbine's file does not hold up every later pass.
     """
     by_header = [
         _read_alike(spark, alike, header, log, turbine)
@@ -66,7 +74,8 @@ def _read_files(spark: SparkSession, files: Sequence[str], log: Log, turbine: Co
         names = StructType.fromDDL(log.schema).names[2:]
         by_header.append(small_frame(spark, [], ", ".join(f"{name} string" for name in names)))
     lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), by_header)
-    lines = materialize(lines.select(F.monotonically_increasing_id().alias("line_id"), "*"))
+    lines = lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+    lines = materialize(lines.repartition(parallelism(spark), "line_id"))
     if log is SCADA_LOG:
         return _with_inferred_types(lines)
     fields = StructType.fromDDL(log.schema)
@@ -114,7 +123,7 @@ def _with_inferred_types(lines: DataFrame) -> DataFrame:
     sensors = lines.drop("line_id", TURBINE, "date_time", MALFORMED).columns
 
     def fits(sensor: str, kind: str) -> Column:
-        return F.count(sensor) == F.count(F.col(sensor).try_cast(kind))
+        return F.count(sensor) == F.count(_as_number(sensor, kind))
 
     def narrowest(sensor: str) -> Column:
         is_whole = fits(sensor, "bigint") & (F.count(sensor) > 0)
@@ -123,3 +132,7 @@ def _with_inferred_types(lines: DataFrame) -> DataFrame:
     kinds = SCADA_LOG.valid(lines).agg(*map(narrowest, sensors)).first()
     typed = {name: F.col(name).try_cast(kind) for name, kind in zip(sensors, kinds)}
     return lines.withColumns(typed)
+
+
+def _as_number(sensor: str, kind: str) -> Column:
+    return F.when(F.col(sensor).rlike(_MAY_FIT[kind]), F.col(sensor).try_cast(kind))
