@@ -54,6 +54,22 @@ def nodes_of_saved_forest(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def gather_trees(nodes: DataFrame) -> DataFrame:
+    """One row per tree, with each column of its nodes as an array in `node_no` order.
+
+    A task holds one tree at a time. With `collect_list` it would hold all of its trees as objects.
+    """
+    kinds = dict(nodes.drop("tree_no", "node_no").dtypes)
+
+    def gather(tree: pa.Table) -> pa.Table:
+        tree, ends = tree.sort_by("node_no"), [0, len(tree)]
+        arrays = [pa.ListArray.from_arrays(ends, tree[name].combine_chunks()) for name in kinds]
+        return pa.table([tree["tree_no"][:1], *arrays], ["tree_no", *kinds])
+
+    columns = ", ".join(f"{name} array<{kind}>" for name, kind in kinds.items())
+    return nodes.groupBy("tree_no").applyInArrow(gather, f"tree_no bigint, {columns}")
+
+
 class NodeForest:
     """Scores readings where they are: the trees travel with the tasks and walk Arrow batches.
 

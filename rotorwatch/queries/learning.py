@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotorwatch.functions.values import collect_in_order
 from rotorwatch.jobs import onboarding, scoring, training
 from rotorwatch.models import studies
 from rotorwatch.models.baseline import odds_ratios
 from rotorwatch.models.forest import Forest
+from rotorwatch.models.node_table import gather_trees
 from rotorwatch.models.regimes import assign_regimes
 from rotorwatch.operators.reshape import to_wide
 from rotorwatch.operators.rows import time_slice
@@ -41,8 +41,7 @@ def publish_fault_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A newly trained fault model as it was published for scoring, with one row for each tree."""
     fleet, work = Fleet(spark, data_dir), Workspace(spark, "deploy")
     nodes = training.deploy_model(spark, fleet.scada_path, fleet.fault_path, work.model)
-    fields = nodes.drop("tree_no", "node_no").columns
-    return nodes.groupBy("tree_no").agg(*(collect_in_order(f, "node_no").alias(f) for f in fields))
+    return gather_trees(nodes)
 
 
 def trained_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:

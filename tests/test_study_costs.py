@@ -5,7 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from rotorwatch.models import studies
+from rotorwatch.models import node_table, studies
 from rotorwatch.models.forest import ForestSettings
 from rotorwatch.schema import FEATURES
 from rotorwatch.session import materialize
@@ -63,3 +63,14 @@ def test_a_deep_holdout_model_takes_no_more_passes(spark, noise):
         studies.holdout_scores(noise, settings=settings)
 
     assert jobs_added_by_depth(spark, study) <= FEW_JOBS
+
+
+def test_published_trees_are_gathered_in_order_and_not_as_objects(spark, capsys):
+    nodes = spark.range(6).selectExpr("id % 2 AS tree_no", "2 - id DIV 2 AS node_no", "id")
+    trees = node_table.gather_trees(nodes.withColumn("feature", F.col("id").cast("string")))
+    assert sorted(map(tuple, trees.collect())) == [
+        (0, [4, 2, 0], ["4", "2", "0"]),
+        (1, [5, 3, 1], ["5", "3", "1"]),
+    ]
+    trees.explain()
+    assert "ObjectHashAggregate" not in capsys.readouterr().out
