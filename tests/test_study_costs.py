@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rotorwatch.models import node_table, studies
-from rotorwatch.models.forest import ForestSettings
+from rotorwatch.models.forest import Forest, ForestSettings
 from rotorwatch.schema import FEATURES
 from rotorwatch.session import materialize
 
@@ -74,3 +74,8 @@ def test_published_trees_are_gathered_in_order_and_not_as_objects(spark, capsys)
     ]
     trees.explain()
     assert "ObjectHashAggregate" not in capsys.readouterr().out
+
+
+def test_loading_a_forest_for_scoring_fetches_no_nodes(spark, noise, tmp_path):
+    Forest.fit(noise, FEATURES, ForestSettings(2, 2)).save(spark, tmp_path)
+    assert jobs_of(spark, Forest.load, spark, tmp_path) == 0
