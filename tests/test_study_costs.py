@@ -79,3 +79,11 @@ def test_published_trees_are_gathered_in_order_and_not_as_objects(spark, capsys)
 def test_loading_a_forest_for_scoring_fetches_no_nodes(spark, noise, tmp_path):
     Forest.fit(noise, FEATURES, ForestSettings(2, 2)).save(spark, tmp_path)
     assert jobs_of(spark, Forest.load, spark, tmp_path) == 0
+
+
+def test_importances_are_summed_on_the_cluster_and_follow_from_the_counts(spark, noise, tmp_path):
+    Forest.fit(noise, FEATURES, ForestSettings(3, 20)).save(spark, tmp_path)
+    forest, nodes = Forest.load(spark, tmp_path), node_table.nodes_of_saved_forest(spark, tmp_path)
+    expected = node_table.importances(nodes, FEATURES).select("feature", "importance")
+    assert forest.importances() == pytest.approx(dict(expected.collect()))
+    assert jobs_of(spark, forest.importances) > 0
