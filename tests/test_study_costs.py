@@ -87,3 +87,13 @@ def test_importances_are_summed_on_the_cluster_and_follow_from_the_counts(spark,
     expected = node_table.importances(nodes, FEATURES).select("feature", "importance")
     assert forest.importances() == pytest.approx(dict(expected.collect()))
     assert jobs_of(spark, forest.importances) > 0
+
+
+def test_a_deep_forest_of_weighted_uploaded_sensors_takes_no_more_passes(spark, noise):
+    sensors = {f"oil_{number}": F.rand(number) for number in range(25)}
+    uploaded = noise.withColumns({**sensors, "ticks": F.col("id") % 60 + 1})
+
+    def study(settings):
+        Forest.fit(uploaded, list(sensors), settings, weight="ticks")
+
+    assert jobs_added_by_depth(spark, study) <= FEW_JOBS
