@@ -97,3 +97,10 @@ def test_a_deep_forest_of_weighted_uploaded_sensors_takes_no_more_passes(spark,
         Forest.fit(uploaded, list(sensors), settings, weight="ticks")
 
     assert jobs_added_by_depth(spark, study) <= FEW_JOBS
+
+
+def test_deep_folds_take_no_more_passes(spark, noise):
+    def study(settings):
+        studies.cross_validate(noise, settings=settings)
+
+    assert jobs_added_by_depth(spark, study) <= FEW_JOBS
