@@ -104,3 +104,10 @@ def test_deep_folds_take_no_more_passes(spark, noise):
         studies.cross_validate(noise, settings=settings)
 
     assert jobs_added_by_depth(spark, study) <= FEW_JOBS
+
+
+def test_deep_refits_take_no_more_passes(spark, noise):
+    def study(settings):
+        studies.eliminate_features(noise, FEATURES[:2], settings=settings)
+
+    assert jobs_added_by_depth(spark, study) <= FEW_JOBS
