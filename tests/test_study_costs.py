@@ -111,3 +111,10 @@ def test_deep_refits_take_no_more_passes(spark, noise):
         studies.eliminate_features(noise, FEATURES[:2], settings=settings)
 
     assert jobs_added_by_depth(spark, study) <= FEW_JOBS
+
+
+def test_trying_a_greater_depth_takes_no_more_passes(spark, noise):
+    def study(settings):
+        studies.tune_depth(noise, [settings.max_depth], settings=settings)
+
+    assert jobs_added_by_depth(spark, study) <= FEW_JOBS
