@@ -5,8 +5,11 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from rotorwatch import schema
+from rotorwatch.queries.streams import stream_hourly_sensor_stats
 from rotorwatch.streaming.replay import deliver
-from tests.support import rows
+from tests.awkward_fleet import write_table
+from tests.support import at, rows
 
 
 def test_an_archive_is_delivered_in_order_without_a_sorting_write(spark, tmp_path):
@@ -17,3 +20,13 @@ def test_an_archive_is_delivered_in_order_without_a_sorting_write(spark, tmp_pat
             assert arrived == [(position,) for position in range(len(arrived))]
             assert len(arrived) == pytest.approx(300 * (number + 1), abs=20)
     assert len(arrived) == 900
+
+
+def test_hourly_figures_sort_only_the_hours_and_survive_empty_deliveries(spark, tmp_path):
+    records = [(1, "grid_power", at(f"00:{n}0"), float(n), None) for n in range(3)]
+    write_table(tmp_path / "sensor_store.parquet", schema.RECORDS, records)
+    real = DataFrameWriter.partitionBy
+    with patch.object(DataFrameWriter, "partitionBy", autospec=True, side_effect=real) as sorting:
+        hours = stream_hourly_sensor_stats(spark, tmp_path)
+    assert {call.args[1:] for call in sorting.call_args_list} == {("month",)}
+    assert rows(hours) == [(1, "grid_power", at("00:00"), 3, 0, 0.0, 1.0, 2.0)]
