@@ -27,6 +27,9 @@ LOAD = "load"
 
 # Narrow rows compress so well that a row group of the default size would span many days.
 _ROWS_PER_ROW_GROUP = 500_000
+# Spark fills a reading task by bytes, but with 32 files at most. This therefore bounds its rows,
+# and the memory that it needs to group them, however well they compress.
+ROWS_PER_FILE = 500_000
 
 # A load that touches more days than this, such as a backfill, gets one marker for any day.
 _MOST_MARKED_DAYS = 31
@@ -193,7 +196,7 @@ class Table:
         place = ["day", *self.layout.cluster_by]
         clustered = rows.hint("rebalance", *place).sortWithinPartitions("month", *place)
         writer = clustered.write.option("parquet.block.row.count.limit", _ROWS_PER_ROW_GROUP)
-        writer.partitionBy("month").parquet(path)
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("month").parquet(path)
 
 
 def _load_name(load: int) -> str:
