@@ -8,6 +8,7 @@ import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A feature's values fall into so many bins of about equal weight, and splits lie between bins.
 BINS = 32
+# The histograms of so many cells are worked on within a processor's cache.
+_CACHED_CELLS = 512
 
 # A node lists only the classes that reach it, each with its weight.
 NODES = (
@@ -180,17 +183,39 @@ class Level:
 
     def _best_splits(self, histograms: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each node's highest Gini gain, its feature and last left bin, and each cell's sides."""
-        node, nodes = self.node, np.arange(len(self.place))
+        starts = np.unique(np.searchsorted(self.node, self.node[::_CACHED_CELLS]))
+        by_cell = histograms.reshape(len(histograms), -1, BINS)
+        parts = [
+            self._best_of(self.node[a:b] - self.node[a], self._tried[:, a:b], by_cell[:, a:b])
+            for a, b in pairwise([*starts, len(self.node)])
+        ]
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def _best_of(
+        self, node: np.ndarray, features: np.ndarray, histograms: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """`_best_splits` for the cells of some nodes, which are numbered from 0."""
+        nodes = np.arange(node[-1] + 1)
         first_cell = np.searchsorted(node, nodes)
+        further = np.delete(np.arange(len(node)), first_cell)
+        slot = (node[further, None] * BINS + np.arange(BINS)).ravel()
+
+        def by_node(weights: np.ndarray) -> np.ndarray:
+            """Add up each node's cells. It has two or more, and mostly just two."""
+            rest = weights.take(further, axis=0)
+            if len(further) > len(nodes):
+                rest = np.bincount(slot, rest.ravel()).reshape(-1, BINS)
+            return weights.take(first_cell, axis=0) + rest
+
         gain, sides = np.zeros(len(nodes)), np.zeros((len(node), 2))
         feature, cut = np.zeros_like(nodes), np.zeros_like(nodes)
-        for tried, histogram in zip(self._tried[:, first_cell], histograms):
-            left = histogram.reshape(-1, BINS).cumsum(axis=1)
+        for tried, histogram in zip(features[:, first_cell], histograms):
+            left = histogram.cumsum(axis=1)
             right = left[:, -1:] - left
+            left_size = by_node(left)
             purity, is_allowed = 0.0, True
-            for side in (left, right):
-                size = np.add.reduceat(side, first_cell)
-                purity = purity + np.add.reduceat(side**2, first_cell) / np.maximum(size, 1e-300)
+            for side, size in ((left, left_size), (right, left_size[:, -1:] - left_size)):
+                purity = purity + by_node(side**2) / np.maximum(size, 1e-300)
                 is_allowed = is_allowed & (size >= self.rules.min_split / 2)
             # The last bin leaves the node whole. A split must beat that by more than rounding.
             whole = purity[:, -1]
