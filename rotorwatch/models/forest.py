@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rotorwatch.functions.values import is_complete
 from rotorwatch.models.growth import grow_forest
 from rotorwatch.models.levels import NODES, add_votes
+from rotorwatch.models.words import BinnedReadings
 from rotorwatch.session import shared_folder, work_folder
 from rotorwatch.sources.folders import Folder, locate, replacing
 
@@ -151,10 +152,10 @@ class Forest:
 
         def vote(batches: list[pa.Array]) -> pa.Array:
             flat = pa.concat_arrays(batches).flatten().to_numpy(zero_copy_only=False)
-            values = flat.reshape(-1, width)
-            votes, trees = np.zeros((len(values), classes)), 0
+            readings = BinnedReadings(flat.reshape(-1, width))
+            votes, trees = np.zeros((len(readings.words), classes)), 0
             for _, pieces in groupby(pieces_of_trees(), lambda nodes: nodes["tree_no"][0].as_py()):
-                add_votes(pa.Table.from_batches(pieces), values, votes)
+                add_votes(pa.Table.from_batches(pieces), readings, votes)
                 trees += 1
             offsets = np.arange(0, votes.size + 1, classes, dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, votes.ravel() / trees)

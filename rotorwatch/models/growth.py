@@ -25,11 +25,12 @@ from rotorwatch.models.levels import (
     grow_branch,
     pack,
 )
+from rotorwatch.models.words import word_count
 from rotorwatch.session import materialize, parallelism
 
 # A block of this many examples is worked on within a processor's cache.
 EXAMPLES_PER_BLOCK = 50_000
-# The most packed examples that a task holds. One takes a byte per feature, and eight more.
+# The most packed examples that a task holds. One takes its words, and eight bytes more.
 BYTES_PER_TASK = 128 << 20
 _POINTS_PER_BLOCK = 1_024
 
@@ -71,7 +72,7 @@ def grow_forest(
         return pa.Table.from_pylist([{"block": rows["block"][0].as_py(), **packed}])
 
     blocks = by_block.applyInArrow(pack_block, _BLOCKS)
-    capacity = BYTES_PER_TASK // (len(features) + 8)
+    capacity = BYTES_PER_TASK // (8 * word_count(len(features)) + 8)
     if count <= capacity:
         return _grow_from_roots(blocks, rules, trees)
     blocks = materialize(blocks)
@@ -149,7 +150,7 @@ def _tally(blocks: DataFrame, trunks: _Trunks, levels: list[Level]) -> list[np.n
             for level, (sizes, histograms) in zip(levels, sums):
                 rows = Rows.unpack(block, (level.rules.seed, level.tree_no))
                 for above, _ in trunks[level.tree_no]:
-                    above.descend(rows)
+                    rows = above.descend(rows)
                 sizes += np.bincount(level.node.take(rows.cell), minlength=len(sizes))
                 level.tally(rows, histograms)
         for number, parts in enumerate(sums):
@@ -169,16 +170,15 @@ def _grow_branches(blocks: DataFrame, rules: Rules, trunks: _Trunks, tasks: int)
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
             for tree_no, trunk in trunks.items():
-                rows, width = Rows.unpack(block, (rules.seed, tree_no)), len(rules.edges)
+                rows = Rows.unpack(block, (rules.seed, tree_no))
                 for level, exits in trunk:
-                    reached = level.node.take(rows.cell)
                     for node in exits:
-                        if len(own := np.flatnonzero(reached == node)):
-                            bins = rows.bins.reshape(-1, width).take(rows.start[own] // width, 0)
+                        own = rows.where((level.node == node).take(rows.cell))
+                        if len(own.cell):
                             piece = {"tree_no": tree_no, "place": level.place[node], **block}
-                            piece |= pack(bins, level.label[rows.cell[own]], rows.weight[own])
+                            piece |= Rows(own.words, level.label.take(own.cell), own.weight).pack()
                             yield pa.RecordBatch.from_pylist([piece])
-                    level.descend(rows)
+                    rows = level.descend(rows)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (piece for batch in batches for piece in batch.to_pylist())

@@ -6,7 +6,7 @@ tree that grow in different tasks therefore fit together without being renumbere
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,12 +15,24 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 from rotorwatch.models.trees import LEAF
+from rotorwatch.models.words import (
+    BINS,
+    BITS,
+    CACHED_ROWS,
+    PER_WORD,
+    BinnedReadings,
+    WeightedWords,
+    bins_at,
+    lie_above,
+    to_words,
+    word_at,
+)
 
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A feature's values fall into so many bins of about equal weight, and splits lie between bins.
-BINS = 32
+# From so many examples per class, it pays to keep a node's examples in arrays of their own.
+LARGE_CELL = 2_000
 # The histograms of so many cells are worked on within a processor's cache.
 _CACHED_CELLS = 512
 
@@ -58,37 +70,44 @@ def _bin_ends(values: np.ndarray, weights: np.ndarray, bins: int) -> tuple[np.nd
 
 @dataclass
 class Rows:
-    """Some examples of a block: where each one's `bins` start, its `cell` and its `weight`.
+    """Some examples of a block: the `words` with each one's bins, its `cell` and its `weight`.
 
     A cell is one class in one node of a level. In a tree's first node it is simply the label.
     """
 
-    bins: np.ndarray
-    start: np.ndarray
+    words: np.ndarray
     cell: np.ndarray
     weight: np.ndarray
 
     @classmethod
     def unpack(cls, block: dict, seed: tuple[int, ...] | None = None) -> "Rows":
         """All examples of a block, or with a `seed` as many draws from them with replacement."""
-        bins = np.frombuffer(block["bins"], np.uint8)
         labels = np.frombuffer(block["labels"], np.int32)
         weights = np.frombuffer(block["weights"], np.float32).astype(float)
         size = len(labels)
+        words = np.frombuffer(block["bins"], np.int64).reshape(size, -1)
         if seed is not None:
             draws = np.random.default_rng([*seed, block["block"]]).integers(size, size=size)
             weights *= np.bincount(draws, minlength=size)
-        drawn = np.flatnonzero(weights > 0)
-        return cls(bins, drawn * (len(bins) // size), labels[drawn].astype(int), weights[drawn])
+        return cls(words, labels.astype(int), weights).where(weights > 0)
+
+    def where(self, is_kept: np.ndarray) -> "Rows":
+        """The examples that are marked."""
+        kept = np.flatnonzero(is_kept)
+        return Rows(self.words.take(kept, axis=0), self.cell.take(kept), self.weight.take(kept))
+
+    def pack(self) -> dict[str, bytes]:
+        """The examples as three strings of bytes, which Spark moves far faster than single rows."""
+        return {
+            "bins": self.words.tobytes(),
+            "labels": self.cell.astype(np.int32).tobytes(),
+            "weights": self.weight.astype(np.float32).tobytes(),
+        }
 
 
 def pack(bins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> dict[str, bytes]:
-    """Examples as three strings of bytes, which Spark can move far faster than single rows."""
-    return {
-        "bins": bins.astype(np.uint8).tobytes(),
-        "labels": labels.astype(np.int32).tobytes(),
-        "weights": weights.astype(np.float32).tobytes(),
-    }
+    """A block of examples, given a row of bins for each."""
+    return Rows(to_words(bins), labels, weights).pack()
 
 
 @dataclass(frozen=True)
@@ -133,11 +152,12 @@ class Level:
 
     def tally(self, rows: Rows, histograms: np.ndarray) -> None:
         """Add the weights of `rows` to the histograms."""
+        span, cell = _span(rows.cell)
         first_bin = rows.cell * BINS
-        for feature, histogram in zip(self._tried, histograms):
-            position = feature.take(rows.cell)
-            position += rows.start
-            np.add.at(histogram, first_bin + rows.bins.take(position), rows.weight)
+        for features, histogram in zip(self._tried[:, span], histograms):
+            slot = bins_at(rows.words, features, cell)
+            slot += first_bin
+            np.add.at(histogram, slot, rows.weight)
 
     def split(
         self, histograms: np.ndarray, is_due: np.ndarray | bool = True
@@ -165,21 +185,50 @@ class Level:
         is_open = can_split[child] & (place >> rules.max_depth == 0)
         leaves = self._nodes(place[~is_open], label[~is_open], weight[~is_open], LEAF, 0.0, 0.0)
 
-        self._feature, self._cut = feature[node], cut[node].astype(np.uint8)
+        self._feature, self._cut = feature[node], cut[node]
         self._next_cell = np.full(sides.size, -1)
         self._next_cell[halves[is_open]] = np.arange(is_open.sum())
         below = np.unique(place[is_open], return_inverse=True)
         following = Level(rules, self.tree_no, *below, label[is_open])
         return pa.concat_tables([settled, leaves]), following
 
-    def descend(self, rows: Rows) -> None:
-        """After `split`, move `rows` to the next level, and drop those that do not reach it."""
-        bins = rows.bins.take(rows.start + self._feature.take(rows.cell))
-        rows.cell = self._next_cell.take(2 * rows.cell + (bins > self._cut.take(rows.cell)))
-        if rows.cell.min(initial=0) < 0:
-            kept = np.flatnonzero(rows.cell >= 0)
-            rows.start, rows.cell = rows.start.take(kept), rows.cell.take(kept)
-            rows.weight = rows.weight.take(kept)
+    def descend(self, rows: Rows) -> Rows:
+        """After `split`, return the `rows` that reach the next level, with their cells there."""
+        span, cell = _span(rows.cell)
+        goes_right = bins_at(rows.words, self._feature[span], cell) > self._cut.take(rows.cell)
+        below = Rows(rows.words, self._next_cell.take(2 * rows.cell + goes_right), rows.weight)
+        return below.where(below.cell >= 0) if below.cell.min(initial=0) < 0 else below
+
+    def choose(self, counts: np.ndarray) -> np.ndarray:
+        """The histograms of the tried features, out of each cell's `counts` for all features."""
+        return counts[np.arange(len(counts)), self._tried].reshape(len(self._tried), -1)
+
+    def divide(
+        self, cells: list[np.ndarray], counts: np.ndarray, layout: WeightedWords
+    ) -> tuple[list[np.ndarray], np.ndarray]:
+        """After `split`, empty `cells` into the next level's, and return those with their counts.
+
+        Only the smaller half of a cell is counted. The other has what is left of the cell's counts.
+        """
+        below = [None] * (self._next_cell.max() + 1)
+        counts_below = np.empty((len(below), *counts.shape[1:]))
+        tests = zip(self._feature.tolist(), self._cut.tolist())
+        for cell, (test, halves) in enumerate(zip(tests, self._next_cell.reshape(-1, 2).tolist())):
+            examples, cells[cell] = cells[cell], None
+            if max(halves) < 0:
+                continue
+            is_few = lie_above(examples, *test)
+            larger, smaller = halves
+            if 2 * np.count_nonzero(is_few) > len(examples):
+                is_few, larger, smaller = ~is_few, smaller, larger
+            few = examples.compress(is_few, axis=0)
+            counted = layout.count(few)
+            if smaller >= 0:
+                below[smaller], counts_below[smaller] = few, counted
+            if larger >= 0:
+                below[larger] = examples.compress(~is_few, axis=0)
+                counts_below[larger] = counts[cell] - counted
+        return below, counts_below
 
     def _best_splits(self, histograms: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each node's highest Gini gain, its feature and last left bin, and each cell's sides."""
@@ -240,48 +289,144 @@ class Level:
         return pa.table([*flat, *lists], [field.split()[0] for field in NODES.split(",")])
 
 
+def _span(cell: np.ndarray) -> tuple[slice, np.ndarray]:
+    """The range of cells that some examples lie in, and each one's position in that range."""
+    last = cell.max(initial=0)
+    first = cell.min(initial=last)
+    return slice(first, last + 1), cell - first
+
+
 def grow_branch(level: Level, blocks: list[Rows]) -> Iterator[pa.RecordBatch]:
-    """Yield all nodes from `level` down, given all examples that reach it."""
+    """Yield all nodes from `level` down, given all examples that reach it. Uses `blocks` up."""
     grown = []
+    # Only whole weights can be subtracted from each other without leaving rounding errors.
+    if all((np.minimum(rows.weight, 2**24).round() == rows.weight).all() for rows in blocks):
+        grown, level, blocks = _split_large_nodes(level, blocks)
     while len(level.place):
         histograms = level.empty_histograms()
         for rows in blocks:
             level.tally(rows, histograms)
         nodes, following = level.split(histograms)
-        for rows in blocks:
-            level.descend(rows)
         grown.append(nodes)
-        level = following
+        level, blocks = following, _joined(map(level.descend, _drained(blocks)))
     yield from pa.concat_tables(grown).combine_chunks().to_batches(100_000)
 
 
-def add_votes(tree: pa.Table, values: np.ndarray, votes: np.ndarray, stride: int = 16_384) -> None:
-    """Add to each reading's `votes` the class shares of its leaf. Nodes are sorted by place."""
+def _split_large_nodes(
+    level: Level, blocks: list[Rows]
+) -> tuple[list[pa.Table], Level, list[Rows]]:
+    """Settle the large nodes. Returns them, the small ones of all depths, and their examples."""
+    heaviest = max(rows.weight.max(initial=0) for rows in blocks)
+    layout = WeightedWords(len(level.rules.edges), int(heaviest))
+    cells = _sort_into_cells(blocks, len(level.node), layout)
+    counts = np.array([layout.count(examples) for examples in cells], float)
+    grown, small = [], {}
+    while len(level.place):
+        is_large = np.bincount(level.node, [len(examples) - LARGE_CELL for examples in cells]) >= 0
+        for cell in np.flatnonzero(~is_large[level.node]):
+            small[int(level.place[level.node[cell]]), int(level.label[cell])] = cells[cell]
+        nodes, following = level.split(level.choose(counts), is_large)
+        cells, counts = level.divide(cells, counts, layout)
+        grown.append(nodes)
+        level = following
+
+    keys = sorted(small)
+    place, label = np.array(keys, int).reshape(-1, 2).T
+    level = Level(level.rules, level.tree_no, *np.unique(place, return_inverse=True), label)
+    pieces = (
+        Rows(examples, np.full(len(examples), cell), layout.weights(examples))
+        for cell, examples in enumerate(map(small.pop, keys))
+    )
+    return grown, level, _joined(pieces)
+
+
+def _sort_into_cells(blocks: list[Rows], cells: int, layout: WeightedWords) -> list[np.ndarray]:
+    """Each cell's examples, with their weights inside their words."""
+    pieces = [[] for _ in range(cells)]
+    for rows in _drained(blocks):
+        order = rows.cell.astype(np.min_scalar_type(cells)).argsort(kind="stable")
+        examples = layout.join(rows.words, rows.weight).take(order, axis=0)
+        ends = np.bincount(rows.cell, minlength=cells).cumsum()
+        for own, piece in zip(pieces, np.split(examples, ends)):
+            own.append(piece)
+    return list(map(np.concatenate, pieces))
+
+
+def _drained(blocks: list[Rows]) -> Iterator[Rows]:
+    """Hand out the blocks in order, and let go of each."""
+    while blocks:
+        yield blocks.pop(0)
+
+
+def _joined(pieces: Iterable[Rows]) -> list[Rows]:
+    """Join neighbouring pieces into blocks that are large enough to be worth a step."""
+    blocks, waiting, size = [], [], 0
+
+    def join() -> Rows:
+        columns = zip(*((rows.words, rows.cell, rows.weight) for rows in waiting))
+        return waiting[0] if len(waiting) == 1 else Rows(*map(np.concatenate, columns))
+
+    for piece in pieces:
+        waiting.append(piece)
+        size += len(piece.cell)
+        if size >= CACHED_ROWS // 2:
+            blocks.append(join())
+            waiting, size = [], 0
+    return [*blocks, join()] if waiting else blocks
+
+
+def add_votes(
+    tree: pa.Table,
+    readings: BinnedReadings | np.ndarray,
+    votes: np.ndarray,
+    stride: int = CACHED_ROWS,
+) -> None:
+    """Add to each reading's `votes` the class shares of its leaf. Nodes are sorted by place.
+
+    Give all trees of a forest the same `BinnedReadings`, so that values are compared only once.
+    """
+    if isinstance(readings, np.ndarray):
+        readings = BinnedReadings(readings)
     feature = tree["feature_no"].to_numpy()
     splits = feature != LEAF
+    cut = readings.cuts(feature, tree["threshold"].to_numpy())
+    feature = np.where(splits, feature, 0)
     # A leaf leads to itself, so readings that have arrived need only be set aside now and then.
     left = np.where(splits, 2 * splits.cumsum() - 1, np.arange(len(tree)))
-    threshold = np.where(splits, tree["threshold"].to_numpy(), np.inf)
-    feature = np.where(splits, feature, 0)
+    # One number per node says all that a step needs. Its lowest six bits locate the feature in its
+    # word. Added to the rest, a bin above the cut carries over from the left child to the right.
+    steps = (left * BINS + BINS - 1 - cut) * 64 + feature % PER_WORD * BITS
     labels, weights = (tree[name].combine_chunks() for name in ("labels", "weights"))
     cells = labels.value_lengths().to_numpy()
     first_cell = cells.cumsum() - cells
     label, weight = labels.flatten().to_numpy(), weights.flatten().to_numpy()
     share = weight / np.add.reduceat(weight, first_cell).repeat(cells)
-
-    for first in range(0, len(values), stride):
-        some = values[first : first + stride]
-        readings = np.arange(len(some))
-        leaf, moving = np.zeros_like(readings), readings
+    shares = None
+    if len(tree) <= len(votes):
+        shares = np.zeros((len(tree), votes.shape[1]))
+        shares[np.arange(len(tree)).repeat(cells), label] = share
+
+    for first in range(0, len(votes), stride):
+        words = readings.words[first : first + stride]
+        moving = np.arange(len(words))
+        leaf, node = np.zeros_like(moving), np.zeros_like(moving)
         while len(moving):
-            node, start = leaf.take(moving), moving * some.shape[1]
             for _ in range(5):
-                goes_right = some.take(start + feature.take(node)) > threshold.take(node)
-                node = left.take(node) + goes_right
+                step = steps.take(node)
+                node = word_at(words, feature, node) >> (step & 63)
+                node &= BINS - 1
+                step >>= 6
+                node += step
+                node >>= BITS
             leaf[moving] = node
-            moving = moving.compress(splits.take(node))
+            kept = np.flatnonzero(splits.take(node))
+            if 4 * len(kept) < 3 * len(moving):
+                words, moving, node = words.take(kept, axis=0), moving.take(kept), node.take(kept)
+        if shares is not None:
+            votes[first : first + stride] += shares.take(leaf, axis=0)
+            continue
         count = cells.take(leaf)
         cell = (first_cell.take(leaf) - count.cumsum() + count).repeat(count)
         cell += np.arange(len(cell))
-        voter = ((first + readings) * votes.shape[1]).repeat(count)
+        voter = (np.arange(first, first + len(leaf)) * votes.shape[1]).repeat(count)
         np.add.at(votes.ravel(), voter + label.take(cell), share.take(cell))

@@ -1,10 +1,15 @@
 """The work that growing and applying a tree takes. All examples are made up."""
 
 import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from rotorwatch.models import levels
+from rotorwatch.models.trees import LEAF
+from rotorwatch.models.words import BinnedReadings, WeightedWords
 
 
 def rules_for(features, classes, min_split):
@@ -26,3 +31,59 @@ def test_a_level_of_many_small_nodes_is_searched_a_few_nodes_at_a_time():
         tracemalloc.stop()
     assert cut.tolist() == [number % 30 for number in range(nodes)]
     assert peak < 2 * histograms.nbytes
+
+
+def examples_of(features, size=4_000):
+    random = np.random.default_rng(features)
+    bins = random.integers(levels.BINS, size=(size, features))
+    return bins, (bins[:, -1] > 20) + (random.random(size) < 0.3).astype(int)
+
+
+def tree_of(bins, labels, weights, min_split, tree_no=0):
+    root = levels.Level.at(rules_for(bins.shape[1], 4, min_split), tree_no)
+    block = levels.Rows.unpack(levels.pack(bins, labels, weights))
+    return pa.Table.from_batches(levels.grow_branch(root, [block])).sort_by("place")
+
+
+def spy_on(kind, method):
+    return patch.object(kind, method, autospec=True, side_effect=getattr(kind, method))
+
+
+@pytest.mark.parametrize("features", [1, 2, 6, 7, 11, 12, 13, 25])
+@pytest.mark.parametrize("unit", [1, 60, 2**22, 2**30, 0.1])
+def test_subtracting_counts_grows_the_same_tree_as_counting_all(features, unit, monkeypatch):
+    bins, labels = examples_of(features)
+    weights, trees = unit * (np.arange(len(labels)) % 4 + 1), []
+    for large_cell in (0, 40, len(labels)):
+        monkeypatch.setattr(levels, "LARGE_CELL", large_cell)
+        trees.append(tree_of(bins, labels, weights, 100 * unit))
+    with patch.object(levels, "_split_large_nodes", lambda level, blocks: ([], level, blocks)):
+        assert trees == [tree_of(bins, labels, weights, 100 * unit)] * 3
+    assert len(trees[0]) > 20
+
+
+def test_only_the_smaller_half_of_a_large_node_is_counted():
+    bins, labels = examples_of(10, 100_000)
+    with spy_on(WeightedWords, "count") as count, spy_on(levels.Level, "tally") as tally:
+        tree = tree_of(bins, labels, np.ones(len(labels)), 10_000).to_pylist()
+    divided = sum(sum(node["weights"]) for node in tree if node["feature_no"] != LEAF)
+    assert sum(len(call.args[1]) for call in count.call_args_list) <= len(labels) + divided / 2
+    assert divided > 3 * len(labels) and not tally.called
+
+
+@pytest.mark.parametrize("features", [1, 12, 25])
+@pytest.mark.parametrize("size", [5, 400])
+def test_readings_binned_once_reach_the_right_leaf_of_every_tree(features, size):
+    bins, labels = examples_of(features)
+    values = np.random.default_rng(1).integers(-2, 66, (size, features)) / 2
+    readings, votes, expected = BinnedReadings(values), np.zeros((size, 4)), np.zeros((size, 4))
+    for tree_no, min_split in enumerate([9_000, 1_500, 400, 50]):
+        tree = tree_of(bins, labels, np.ones(len(labels)), min_split, tree_no)
+        levels.add_votes(tree, readings, votes, stride=150)
+        nodes = {node["place"]: node for node in tree.to_pylist()}
+        for reading, shares in zip(values, expected):
+            node = nodes[1]
+            while node["feature_no"] != LEAF:
+                node = nodes[2 * node["place"] + (reading[node["feature_no"]] > node["threshold"])]
+            shares[node["labels"]] += np.divide(node["weights"], sum(node["weights"]))
+    np.testing.assert_allclose(votes, expected)
