@@ -77,7 +77,11 @@ class RevisedTable(BatchTable):
         return has_written
 
     def _content(self, loads: DataFrame) -> DataFrame:
-        return keep_last(loads, self.layout.key, [LOAD]).where(~F.col(RETIRED)).drop(LOAD, RETIRED)
+        # A key's revisions lie in different files. Looking for them before the shuffle would make a
+        # task sort all that it reads, which is many millions of rows if they compress well.
+        key = self.layout.key
+        newest = keep_last(loads.repartition(*key), key, [LOAD])
+        return newest.where(~F.col(RETIRED)).drop(LOAD, RETIRED)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         if RETIRED not in rows.columns:

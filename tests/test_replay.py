@@ -7,6 +7,8 @@ from pyspark.sql import DataFrameWriter
 
 from rotorwatch import schema
 from rotorwatch.queries.streams import stream_hourly_sensor_stats
+from rotorwatch.session import small_frame
+from rotorwatch.streaming.dashboards import hour_table
 from rotorwatch.streaming.replay import deliver
 from tests.awkward_fleet import write_table
 from tests.support import at, rows
@@ -30,3 +32,14 @@ def test_hourly_figures_sort_only_the_hours_and_survive_empty_deliveries(spark,
         hours = stream_hourly_sensor_stats(spark, tmp_path)
     assert {call.args[1:] for call in sorting.call_args_list} == {("month",)}
     assert rows(hours) == [(1, "grid_power", at("00:00"), 3, 0, 0.0, 1.0, 2.0)]
+
+
+def test_the_newest_hours_are_found_without_sorting_what_a_task_reads(spark, tmp_path, capsys):
+    table = hour_table(spark, tmp_path).create()
+    for batch, hours in enumerate([["00:00", "01:00"], ["01:00"]]):
+        revised = [(1, "grid_power", at(hour), batch + 1, 0, *[0.0] * 4, False) for hour in hours]
+        table.write_batch(batch, small_frame(spark, revised, table.layout.schema))
+    assert rows(table.read(), "hour_start", "records") == [(at("00:00"), 1), (at("01:00"), 2)]
+    table.read().explain()
+    _, before_the_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Sort" not in before_the_shuffle and "Aggregate" not in before_the_shuffle
