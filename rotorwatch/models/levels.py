@@ -349,7 +349,7 @@ def _sort_into_cells(blocks: list[Rows], cells: int, layout: WeightedWords) -> l
         ends = np.bincount(rows.cell, minlength=cells).cumsum()
         for own, piece in zip(pieces, np.split(examples, ends)):
             own.append(piece)
-    return list(map(np.concatenate, pieces))
+    return [layout.merge(np.concatenate(own)) for own in pieces]
 
 
 def _drained(blocks: list[Rows]) -> Iterator[Rows]:

@@ -18,6 +18,8 @@ BINS = 1 << BITS
 PER_WORD = 12
 # So many examples are worked on within a processor's cache.
 CACHED_ROWS = 16_384
+# The bins of so many features leave half of a word free.
+_FEW_FEATURES = 6
 
 
 def word_count(features: int) -> int:
@@ -70,6 +72,17 @@ class WeightedWords:
         """The weights that `join` put in."""
         return (examples[:, -1] >> self._weight_shift).astype(float)
 
+    def merge(self, examples: np.ndarray) -> np.ndarray:
+        """With few features, many examples agree in all bins. One can carry all of their weight."""
+        shift = self._weight_shift
+        if len(self._word) > _FEW_FEATURES or self.weights(examples).sum() >= 2 ** (63 - shift):
+            return examples
+        by_bins = (examples[:, 0] & (1 << shift) - 1) << 32 | examples[:, 0] >> shift
+        by_bins.sort()
+        bins = by_bins >> 32
+        starts = np.flatnonzero(np.diff(bins, prepend=-1))
+        return (bins[starts] | np.add.reduceat(by_bins & 2**32 - 1, starts) << shift)[:, None]
+
     def count(self, examples: np.ndarray) -> np.ndarray:
         """The weight in each bin of each feature."""
         features = len(self._word)

@@ -87,3 +87,11 @@ def test_readings_binned_once_reach_the_right_leaf_of_every_tree(features, size)
                 node = nodes[2 * node["place"] + (reading[node["feature_no"]] > node["threshold"])]
             shares[node["labels"]] += np.divide(node["weights"], sum(node["weights"]))
     np.testing.assert_allclose(votes, expected)
+
+
+def test_with_few_sensors_equal_examples_are_counted_as_one():
+    bins, labels = examples_of(2, 100_000)
+    with spy_on(WeightedWords, "count") as count:
+        tree = tree_of(bins, labels, np.ones(len(labels)), 100)
+    assert max(len(call.args[1]) for call in count.call_args_list) <= levels.BINS**2
+    assert tree["weights"][0].as_py() == np.bincount(labels).tolist()
