@@ -7,6 +7,7 @@ that branch to its leaves. The driver sees only the few large nodes.
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -26,16 +27,18 @@ from rotorwatch.models.levels import (
     pack,
 )
 from rotorwatch.models.words import word_count
-from rotorwatch.session import materialize, parallelism
+from rotorwatch.session import materialize, materialize_and_release, parallelism
 
 # A block of this many examples is worked on within a processor's cache.
 EXAMPLES_PER_BLOCK = 50_000
 # The most packed examples that a task holds. One takes its words, and eight bytes more.
 BYTES_PER_TASK = 128 << 20
 _POINTS_PER_BLOCK = 1_024
+# The draws that are shuffled at one time fill about so many tasks for each core.
+_TASKS_PER_WAVE = 4
 
 _BLOCKS = "block bigint, bins binary, labels binary, weights binary"
-_BRANCHES = f"tree_no bigint, place bigint, {_BLOCKS}"
+_BRANCHES = f"branch bigint, {_BLOCKS}"
 
 # For each tree, the levels that the cluster split, each with the nodes that it left to tasks.
 _Trunks = dict[int, list[tuple[Level, np.ndarray]]]
@@ -77,8 +80,13 @@ def grow_forest(
         return _grow_from_roots(blocks, rules, trees)
     blocks = materialize(blocks)
     trunks, nodes = _grow_trunks(blocks, rules, trees, capacity)
-    branches = _grow_branches(blocks, rules, trunks, trees * math.ceil(count / capacity))
-    return branches.union(spark.createDataFrame(nodes, branches.schema))
+    # Each tree shuffles draws of its own, so all trees at once would fill the executors' disks.
+    per_wave = math.ceil(_TASKS_PER_WAVE * spark.sparkContext.defaultParallelism * capacity / count)
+    grown = []
+    for first in range(0, trees, per_wave):
+        wave = {tree_no: trunks[tree_no] for tree_no in range(trees)[first : first + per_wave]}
+        grown.append(materialize_and_release(_grow_branches(blocks, rules, wave)))
+    return reduce(DataFrame.union, grown, spark.createDataFrame(nodes, grown[0].schema))
 
 
 def _edges(by_block: GroupedData, features: list[str]) -> np.ndarray:
@@ -164,30 +172,40 @@ def _tally(blocks: DataFrame, trunks: _Trunks, levels: list[Level]) -> list[np.n
     return np.split(totals["sum"].to_numpy(), np.flatnonzero(totals["slot"].to_numpy() == 0)[1:])
 
 
-def _grow_branches(blocks: DataFrame, rules: Rules, trunks: _Trunks, tasks: int) -> DataFrame:
-    """Send each tree's examples down its trunk, and grow a branch wherever they leave it."""
+def _grow_branches(blocks: DataFrame, rules: Rules, trunks: _Trunks) -> DataFrame:
+    """Send each tree's examples down its trunk. Wherever they leave it, a task grows a branch."""
+    branches = [
+        (tree_no, place)
+        for tree_no, trunk in trunks.items()
+        for level, exits in trunk
+        for place in level.place[exits].tolist()
+    ]
+    numbers = {branch: number for number, branch in enumerate(branches)}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
             for tree_no, trunk in trunks.items():
-                rows = Rows.unpack(block, (rules.seed, tree_no))
+                rows, pieces = Rows.unpack(block, (rules.seed, tree_no)), []
                 for level, exits in trunk:
                     for node in exits:
                         own = rows.where((level.node == node).take(rows.cell))
                         if len(own.cell):
-                            piece = {"tree_no": tree_no, "place": level.place[node], **block}
-                            piece |= Rows(own.words, level.label.take(own.cell), own.weight).pack()
-                            yield pa.RecordBatch.from_pylist([piece])
+                            piece = Rows(own.words, level.label.take(own.cell), own.weight).pack()
+                            number = numbers[tree_no, level.place[node]]
+                            pieces.append({"branch": number, "block": block["block"], **piece})
                     rows = level.descend(rows)
+                if pieces:
+                    yield pa.RecordBatch.from_pylist(pieces)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (piece for batch in batches for piece in batch.to_pylist())
-        for branch, group in groupby(pieces, itemgetter("tree_no", "place")):
-            yield from grow_branch(Level.at(rules, *branch), list(map(Rows.unpack, group)))
+        for number, group in groupby(pieces, itemgetter("branch")):
+            root = Level.at(rules, *branches[number])
+            yield from grow_branch(root, list(map(Rows.unpack, group)))
 
     return (
         blocks.mapInArrow(deal, _BRANCHES)
-        .repartition(tasks, "tree_no", "place")
-        .sortWithinPartitions("tree_no", "place", "block")
+        .repartitionById(max(len(branches), 1), F.col("branch").cast("int"))
+        .sortWithinPartitions("branch", "block")
         .mapInArrow(grow, NODES)
     )

@@ -60,6 +60,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_and_release(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, and have Spark drop the shuffles behind `frame`, which is then spent.
+
+    Otherwise their files stay on the executors until some later garbage collection.
+    """
+    kept, lineage = materialize(frame), frame.rdd
+    # Spark releases only those dependencies that it has traced.
+    lineage.toDebugString()
+    lineage.cleanShuffleDependencies(blocking=True)
+    return kept
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a Parquet table in the shared folder, and read it from there.
 

@@ -1,5 +1,6 @@
 """The fleet-wide forest: how it is grown, kept and applied. All examples are made up."""
 
+from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
@@ -14,6 +15,7 @@ from rotorwatch.models import forest, growth, levels
 from rotorwatch.models.forest import Forest, ForestSettings
 from rotorwatch.models.loading import load_model
 from rotorwatch.models.trees import LEAF
+from rotorwatch.session import materialize_and_release
 from tests.support import assert_same_rows, rows
 
 SENSORS = ["heat", "wind", "noise"]
@@ -106,3 +108,25 @@ def test_a_forest_published_as_a_spark_ml_pipeline_still_scores(spark, examples,
     assert model.features == SENSORS
     expected = sorted((row.probability[1],) for row in pipeline.transform(examples).collect())
     assert rows(model.score(examples), "proba") == expected
+
+
+def test_the_draws_of_large_trees_are_shuffled_a_few_trees_at_a_time(spark, examples, monkeypatch):
+    whole = Forest.fit(examples, SENSORS, FEW_TREES).nodes()
+    monkeypatch.setattr(growth, "BYTES_PER_TASK", 12_000)
+    monkeypatch.setattr(growth, "_TASKS_PER_WAVE", 2 / spark.sparkContext.defaultParallelism)
+    with patch.object(growth, "_grow_branches", wraps=growth._grow_branches) as grow:
+        assert rows(Forest.fit(examples, SENSORS, FEW_TREES).nodes()) == rows(whole)
+    assert [list(call.args[2]) for call in grow.call_args_list] == [[0, 1], [2]]
+
+
+def test_a_released_result_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        folders = [Path(str(folder)) for folder in disk.localDirs()]
+        return {file for folder in folders for file in folder.glob("*/shuffle_*")}
+
+    earlier, shuffled = shuffle_files(), spark.range(100).repartition(3, "id")
+    kept = materialize_and_release(shuffled)
+    assert shuffle_files() <= earlier
+    assert rows(kept) == rows(spark.range(100))
