@@ -5,7 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from rotorwatch.models import node_table, studies
+from rotorwatch.models import growth, node_table, studies
 from rotorwatch.models.forest import Forest, ForestSettings
 from rotorwatch.schema import FEATURES
 from rotorwatch.session import materialize
@@ -118,3 +118,13 @@ def test_trying_a_greater_depth_takes_no_more_passes(spark, noise):
         studies.tune_depth(noise, [settings.max_depth], settings=settings)
 
     assert jobs_added_by_depth(spark, study) <= FEW_JOBS
+
+
+def test_depths_tried_side_by_side_in_waves_give_the_same_report(noise, monkeypatch):
+    def report():
+        return studies.tune_depth(noise, [1, 4], settings=ForestSettings(2, 2))[0].collect()
+
+    expected = report()
+    monkeypatch.setattr(growth, "BYTES_PER_TASK", 6_000)
+    monkeypatch.setattr(growth, "_TASKS_PER_WAVE", 0.001)
+    assert report() == expected
