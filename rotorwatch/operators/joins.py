@@ -128,8 +128,12 @@ def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(materialized: DataFrame) -> DataFrame:
-    """Measure a join side, and mark it for broadcast only if it is within the bounds."""
-    return F.broadcast(materialized) if _is_small(materialized) else materialized
+    """Measure a join side, and let it be broadcast only if it is within the bounds.
+
+    A large side needs a hint as well. Spark would judge it by the compressed files that it stems
+    from, and might gather it on the driver however many rows those have become.
+    """
+    return F.broadcast(materialized) if _is_small(materialized) else materialized.hint("merge")
 
 
 def _is_small(materialized: DataFrame) -> bool:
