@@ -139,7 +139,8 @@ class Table:
         """Return the `rows` whose key the table lacks. `during`, if known, covers their times."""
         if during is None and self.layout.time:
             during = days_of(rows, self.layout.time)
-        return rows.join(self.read(during), list(self.layout.key), "left_anti")
+        # Keys compress so well that Spark would broadcast millions of them as a small table.
+        return rows.join(self.read(during).hint("merge"), list(self.layout.key), "left_anti")
 
     def insert_if_absent(
         self, rows: DataFrame, order: Sequence[str] = (), during: TimeFilter | None = None

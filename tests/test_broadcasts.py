@@ -1,7 +1,9 @@
 """What joins gather in one process in order to broadcast it. All rows are made up."""
 
 from rotorwatch.operators import joins
+from rotorwatch.schema import PREDICTIONS
 from rotorwatch.session import small_frame, stored
+from rotorwatch.sources.store import PredictionTable
 from tests.support import at
 
 TIMES = "turbine_id bigint, ts timestamp_ntz"
@@ -16,3 +18,12 @@ def test_too_many_intervals_are_not_broadcast_however_small_their_files(spark, m
     assert [row.start_ts for row in sorted(joined.collect())] == [None, at("01:00")]
     joined.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_the_keys_of_a_table_are_not_broadcast_to_find_new_rows(spark, tmp_path, capsys):
+    table = PredictionTable(spark, tmp_path)
+    table.replace(small_frame(spark, [(1, at("00:00"), 0.5)], PREDICTIONS))
+    new = table.absent(small_frame(spark, [(1, at("00:00")), (1, at("00:10"))], TIMES))
+    assert new.collect() == [(1, at("00:10"))]
+    new.explain()
+    assert "Broadcast" not in capsys.readouterr().out
