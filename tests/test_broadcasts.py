@@ -1,10 +1,15 @@
 """What joins gather in one process in order to broadcast it. All rows are made up."""
 
+from unittest.mock import patch
+
 from rotorwatch.operators import joins
+from rotorwatch.operators.timeline import FIRST, LAST
+from rotorwatch.plans.alignment import attach_episodes
 from rotorwatch.schema import PREDICTIONS
 from rotorwatch.session import small_frame, stored
+from rotorwatch.settings import EPISODE_RULE, TRAINING_GRID
 from rotorwatch.sources.store import PredictionTable
-from tests.support import at
+from tests.support import at, rows
 
 TIMES = "turbine_id bigint, ts timestamp_ntz"
 EPISODES = "turbine_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz"
@@ -27,3 +32,17 @@ def test_the_keys_of_a_table_are_not_broadcast_to_find_new_rows(spark, tmp_path,
     assert new.collect() == [(1, at("00:10"))]
     new.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_an_episode_is_not_repeated_for_each_of_its_buckets(spark):
+    faults = small_frame(spark, [(1, at(clock)) for clock in ("02:00", "07:00", "13:05")], TIMES)
+    starts = "01:50", "05:50", "06:00", "07:00", "07:10", "13:00"
+    spans = small_frame(
+        spark,
+        [(1, at(start), at(f"{start[:-1]}9:50")) for start in starts],
+        f"turbine_id bigint, {FIRST} timestamp_ntz, {LAST} timestamp_ntz",
+    )
+    with patch.object(joins, "broadcast_if_small", wraps=joins.broadcast_if_small) as offer:
+        labelled = attach_episodes(spans, faults, TRAINING_GRID, EPISODE_RULE)
+    assert rows(labelled, FIRST, "episode_id") == [*zip(map(at, starts), [None, 0, 0, 0, None, 1])]
+    assert offer.call_args.args[0].count() == 3
