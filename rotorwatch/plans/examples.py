@@ -27,6 +27,7 @@ from rotorwatch.schema import (
 from rotorwatch.session import materialize
 from rotorwatch.settings import (
     CONTEXT_MARGIN,
+    DAY,
     EPISODE_RULE,
     TRAINING_GRID,
     TRAINING_PERIOD,
@@ -139,7 +140,8 @@ def warning_examples(
 ) -> DataFrame:
     """The complete readings outside episodes; `fault_ahead` if one starts within `horizon`."""
     complete = complete_readings(readings, FEATURES).drop("line_id")
-    nearby = join_intervals(complete, episodes, [TURBINE], "ts", "left", before=horizon)
+    # A day has few episodes, so they and their horizons need not be repeated for every hour.
+    nearby = join_intervals(complete, episodes, [TURBINE], "ts", "left", before=horizon, slot=DAY)
     # A horizon longer than the episode gap reaches several episodes, of which the first counts.
     nearest = nearby.groupBy(complete.columns).agg(F.min(START).alias(START))
     outside = nearest.where(F.isnull(START) | (F.col("ts") < F.col(START)))

@@ -2,10 +2,13 @@
 
 from unittest.mock import patch
 
+from pyspark.sql import functions as F
+
 from rotorwatch.operators import joins
 from rotorwatch.operators.timeline import FIRST, LAST
 from rotorwatch.plans.alignment import attach_episodes
-from rotorwatch.schema import PREDICTIONS
+from rotorwatch.plans.examples import warning_examples
+from rotorwatch.schema import FEATURES, PREDICTIONS
 from rotorwatch.session import small_frame, stored
 from rotorwatch.settings import EPISODE_RULE, TRAINING_GRID
 from rotorwatch.sources.store import PredictionTable
@@ -46,3 +49,14 @@ def test_an_episode_is_not_repeated_for_each_of_its_buckets(spark):
         labelled = attach_episodes(spans, faults, TRAINING_GRID, EPISODE_RULE)
     assert rows(labelled, FIRST, "episode_id") == [*zip(map(at, starts), [None, 0, 0, 0, None, 1])]
     assert offer.call_args.args[0].count() == 3
+
+
+def test_warnings_do_not_repeat_an_episode_for_each_of_its_hours(spark):
+    episodes = small_frame(spark, [(1, at("00:20"), at("20:00"))], EPISODES)
+    healthy = [at("23:10", "2014-05-31"), at("23:20", "2014-05-31"), at("00:10"), at("20:10")]
+    readings = small_frame(spark, [(1, time) for time in (*healthy, at("12:00"))], TIMES)
+    readings = readings.withColumns(dict.fromkeys(["line_id", *FEATURES], F.lit(1)))
+    with patch.object(joins, "broadcast_if_small", wraps=joins.broadcast_if_small) as offer:
+        labelled = warning_examples(readings, episodes)
+    assert rows(labelled, "ts", "fault_ahead") == [*zip(healthy, [0, 1, 1, 0])]
+    assert offer.call_args.args[0].count() == 2
