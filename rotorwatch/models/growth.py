@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rotorwatch.models.levels import (
     NODES,
@@ -26,22 +27,25 @@ from rotorwatch.models.levels import (
     grow_branch,
     pack,
 )
-from rotorwatch.models.words import word_count
+from rotorwatch.models.trunks import Block, Trunk
+from rotorwatch.models.words import BINS, word_count
 from rotorwatch.session import materialize, materialize_and_release, parallelism
 
 # A block of this many examples is worked on within a processor's cache.
 EXAMPLES_PER_BLOCK = 50_000
-# The most packed examples that a task holds. One takes its words, and eight bytes more.
+# The most packed examples that a task holds. One takes its words, and up to eight bytes more.
 BYTES_PER_TASK = 128 << 20
 _POINTS_PER_BLOCK = 1_024
 # The draws that are shuffled at one time fill about so many tasks for each core.
 _TASKS_PER_WAVE = 4
+# Adding up the histograms of so many last levels costs less than shuffling their examples.
+_FEW_LEVELS = 4
 
 _BLOCKS = "block bigint, bins binary, labels binary, weights binary"
 _BRANCHES = f"branch bigint, {_BLOCKS}"
 
-# For each tree, the levels that the cluster split, each with the nodes that it left to tasks.
-_Trunks = dict[int, list[tuple[Level, np.ndarray]]]
+# For each tree, the nodes that the cluster split and those that it left to tasks.
+_Trunks = dict[int, Trunk]
 
 
 def grow_forest(
@@ -82,11 +86,12 @@ def grow_forest(
     trunks, nodes = _grow_trunks(blocks, rules, trees, capacity)
     # Each tree shuffles draws of its own, so all trees at once would fill the executors' disks.
     per_wave = math.ceil(_TASKS_PER_WAVE * spark.sparkContext.defaultParallelism * capacity / count)
-    grown = []
-    for first in range(0, trees, per_wave):
-        wave = {tree_no: trunks[tree_no] for tree_no in range(trees)[first : first + per_wave]}
+    unfinished = [tree_no for tree_no, trunk in trunks.items() if trunk.exits]
+    grown = [spark.createDataFrame(nodes, StructType.fromDDL(NODES))]
+    for first in range(0, len(unfinished), per_wave):
+        wave = {tree_no: trunks[tree_no] for tree_no in unfinished[first : first + per_wave]}
         grown.append(materialize_and_release(_grow_branches(blocks, rules, wave)))
-    return reduce(DataFrame.union, grown, spark.createDataFrame(nodes, grown[0].schema))
+    return reduce(DataFrame.union, grown)
 
 
 def _edges(by_block: GroupedData, features: list[str]) -> np.ndarray:
@@ -133,34 +138,37 @@ def _grow_from_roots(blocks: DataFrame, rules: Rules, trees: int) -> DataFrame:
 def _grow_trunks(
     blocks: DataFrame, rules: Rules, trees: int, capacity: int
 ) -> tuple[_Trunks, pa.Table]:
-    """Split all nodes that more than `capacity` examples reach, in one pass for each depth."""
-    trunks: _Trunks = {tree_no: [] for tree_no in range(trees)}
+    """Split all nodes that more than `capacity` examples reach, in one pass for each depth.
+
+    A trunk that comes within a few levels of the depth limit is finished in the same way.
+    """
+    trunks = {tree_no: Trunk() for tree_no in range(trees)}
     levels, grown = [Level.at(rules, tree_no) for tree_no in range(trees)], []
     while levels:
         below = []
-        for level, sums in zip(levels, _tally(blocks, trunks, levels)):
+        for level, sums in zip(levels, _tally(blocks, rules, trunks, levels)):
             sizes, weights = np.split(sums, [len(level.place)])
             histograms = weights.reshape(level.empty_histograms().shape)
-            nodes, following = level.split(histograms, sizes > capacity)
-            trunks[level.tree_no].append((level, np.flatnonzero(sizes <= capacity)))
+            is_due = (sizes > capacity) | (level.place << _FEW_LEVELS >> rules.max_depth > 0)
+            nodes, following = level.split(histograms, is_due)
+            trunks[level.tree_no].extend(nodes, rules.edges)
+            trunks[level.tree_no].exits += level.place[~is_due].tolist()
             grown.append(nodes)
             below.append(following)
         levels = [level for level in below if len(level.place)]
     return trunks, pa.concat_tables(grown).combine_chunks()
 
 
-def _tally(blocks: DataFrame, trunks: _Trunks, levels: list[Level]) -> list[np.ndarray]:
+def _tally(
+    blocks: DataFrame, rules: Rules, trunks: _Trunks, levels: list[Level]
+) -> list[np.ndarray]:
     """For each level, its nodes' numbers of examples followed by its histograms."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = [(np.zeros(len(level.place)), level.empty_histograms()) for level in levels]
-        for block in (block for batch in batches for block in batch.to_pylist()):
+        for block in (Block(block, rules) for batch in batches for block in batch.to_pylist()):
             for level, (sizes, histograms) in zip(levels, sums):
-                rows = Rows.unpack(block, (level.rules.seed, level.tree_no))
-                for above, _ in trunks[level.tree_no]:
-                    rows = above.descend(rows)
-                sizes += np.bincount(level.node.take(rows.cell), minlength=len(sizes))
-                level.tally(rows, histograms)
+                block.tally(trunks[level.tree_no], level, sizes, histograms)
         for number, parts in enumerate(sums):
             flat = np.concatenate(parts, axis=None)
             keys = {"level": np.full(len(flat), number), "slot": np.arange(len(flat))}
@@ -174,26 +182,16 @@ def _tally(blocks: DataFrame, trunks: _Trunks, levels: list[Level]) -> list[np.n
 
 def _grow_branches(blocks: DataFrame, rules: Rules, trunks: _Trunks) -> DataFrame:
     """Send each tree's examples down its trunk. Wherever they leave it, a task grows a branch."""
-    branches = [
-        (tree_no, place)
-        for tree_no, trunk in trunks.items()
-        for level, exits in trunk
-        for place in level.place[exits].tolist()
-    ]
+    branches = [(tree_no, place) for tree_no, trunk in trunks.items() for place in trunk.exits]
     numbers = {branch: number for number, branch in enumerate(branches)}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in batch.to_pylist()):
+        for block in (Block(block, rules) for batch in batches for block in batch.to_pylist()):
             for tree_no, trunk in trunks.items():
-                rows, pieces = Rows.unpack(block, (rules.seed, tree_no)), []
-                for level, exits in trunk:
-                    for node in exits:
-                        own = rows.where((level.node == node).take(rows.cell))
-                        if len(own.cell):
-                            piece = Rows(own.words, level.label.take(own.cell), own.weight).pack()
-                            number = numbers[tree_no, level.place[node]]
-                            pieces.append({"branch": number, "block": block["block"], **piece})
-                    rows = level.descend(rows)
+                pieces = [
+                    {"branch": numbers[tree_no, place], "block": block.number, **rows.pack()}
+                    for place, rows in block.leaving(trunk, tree_no)
+                ]
                 if pieces:
                     yield pa.RecordBatch.from_pylist(pieces)
 

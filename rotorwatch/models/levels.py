@@ -79,17 +79,20 @@ class Rows:
     cell: np.ndarray
     weight: np.ndarray
 
+    @classmethod
+    def as_packed(cls, block: dict) -> "Rows":
+        """The examples of a block, in the positions that the bootstrap draws by."""
+        labels, weights = _from_bytes(block["labels"]), _from_bytes(block["weights"])
+        words = np.frombuffer(block["bins"], np.int64).reshape(len(labels), -1)
+        return cls(words, labels.astype(int), weights.astype(float))
+
     @classmethod
     def unpack(cls, block: dict, seed: tuple[int, ...] | None = None) -> "Rows":
         """All examples of a block, or with a `seed` as many draws from them with replacement."""
-        labels = np.frombuffer(block["labels"], np.int32)
-        weights = np.frombuffer(block["weights"], np.float32).astype(float)
-        size = len(labels)
-        words = np.frombuffer(block["bins"], np.int64).reshape(size, -1)
+        rows = cls.as_packed(block)
         if seed is not None:
-            draws = np.random.default_rng([*seed, block["block"]]).integers(size, size=size)
-            weights *= np.bincount(draws, minlength=size)
-        return cls(words, labels.astype(int), weights).where(weights > 0)
+            rows.weight *= times_drawn(len(rows.weight), (*seed, block["block"]))
+        return rows.where(rows.weight > 0)
 
     def where(self, is_kept: np.ndarray) -> "Rows":
         """The examples that are marked."""
@@ -100,11 +103,27 @@ class Rows:
         """The examples as three strings of bytes, which Spark moves far faster than single rows."""
         return {
             "bins": self.words.tobytes(),
-            "labels": self.cell.astype(np.int32).tobytes(),
-            "weights": self.weight.astype(np.float32).tobytes(),
+            "labels": _to_bytes(self.cell.astype(np.int32)),
+            "weights": _to_bytes(self.weight.astype(np.float32)),
         }
 
 
+def times_drawn(size: int, seed: tuple[int, ...]) -> np.ndarray:
+    """How often each of `size` examples comes up in as many draws with replacement."""
+    return np.bincount(np.random.default_rng(seed).integers(size, size=size), minlength=size)
+
+
+def _to_bytes(numbers: np.ndarray) -> bytes:
+    """Numbers from 0, as one byte each if that loses nothing. A last letter names their type."""
+    if numbers.max(initial=0) < 256 and ((narrow := numbers.astype(np.uint8)) == numbers).all():
+        numbers = narrow
+    return numbers.tobytes() + numbers.dtype.char.encode()
+
+
+def _from_bytes(packed: bytes) -> np.ndarray:
+    return np.frombuffer(memoryview(packed)[:-1], chr(packed[-1]))
+
+
 def pack(bins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> dict[str, bytes]:
     """A block of examples, given a row of bins for each."""
     return Rows(to_words(bins), labels, weights).pack()
@@ -159,6 +178,20 @@ class Level:
             slot += first_bin
             np.add.at(histogram, slot, rows.weight)
 
+    def tally_node(
+        self,
+        node: int,
+        slots: np.ndarray,
+        chosen: np.ndarray,
+        weight: np.ndarray,
+        histograms: np.ndarray,
+    ) -> None:
+        """Add one node's `chosen` examples. `slots` has `label * BINS + bin` for each feature."""
+        cells = slice(*self.node.searchsorted([node, node + 1]))
+        for feature, histogram in zip(self._tried[:, cells.start], histograms):
+            counts = np.bincount(slots[feature].take(chosen), weight, self.rules.classes * BINS)
+            histogram.reshape(-1, BINS)[cells] += counts.reshape(-1, BINS)[self.label[cells]]
+
     def split(
         self, histograms: np.ndarray, is_due: np.ndarray | bool = True
     ) -> tuple[pa.Table, "Level"]:

@@ -35,6 +35,14 @@ def to_words(bins: np.ndarray) -> np.ndarray:
     return words
 
 
+def to_columns(words: np.ndarray, features: int) -> np.ndarray:
+    """Unpack the bins as bytes, with a row for each feature."""
+    columns = np.empty((features, len(words)), np.uint8)
+    for feature, column in enumerate(columns):
+        column[:] = words[:, feature // PER_WORD] >> feature % PER_WORD * BITS & BINS - 1
+    return columns
+
+
 def bins_at(words: np.ndarray, features: np.ndarray, choice: np.ndarray) -> np.ndarray:
     """Each example's bin in the one of `features` that its `choice` points to."""
     bins = (features % PER_WORD * BITS).take(choice)
